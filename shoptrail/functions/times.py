@@ -1,5 +1,7 @@
 """Dates and times. Everything is UTC, whatever the session's time zone is."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,3 +60,8 @@ def _time_of_day(column: str) -> str:
 def week_start(column: str) -> Column:
     """The Monday on or before a date."""
     return F.expr(f"date_sub({column}, weekday({column}))")
+
+
+def epoch_second(day: dt.date) -> int:
+    """The second at which a day begins."""
+    return (day - dt.date(1970, 1, 1)).days * DAY

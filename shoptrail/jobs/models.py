@@ -1 +1,59 @@
-"""Jobs that learn models."""
+"""Jobs that learn a model from the past and apply it. Each ``cutoff`` is the first day that isn't learned from."""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail.functions.times import epoch_second
+from shoptrail.learning.demand import forecast_category_clicks
+from shoptrail.learning.fraud import fraud_scores
+from shoptrail.learning.next_page import predict_next_pages
+from shoptrail.learning.payment import payment_scores
+from shoptrail.learning.recommendations import recommend_products
+from shoptrail.learning.segments import user_segments
+from shoptrail.learning.vectors import product_vectors
+from shoptrail.plans.actions import timed_actions
+from shoptrail.plans.ad_log import ad_clicks
+from shoptrail.sources.tables import read_table, read_tables
+
+
+def learn_click_fraud(spark: SparkSession, source: str, *, cutoff: str = "2020-01-09") -> DataFrame:
+    """Score every ad user for fraud from the verdicts on some, to catch those whom the daily limit misses."""
+    records, verdicts = read_tables(spark, source, "ads_log", "fraud_reviews")
+    known = verdicts.where(F.unix_seconds("reviewed_at") < epoch_second(dt.date.fromisoformat(cutoff)))
+    return fraud_scores(ad_clicks(records), known)
+
+
+def learn_session_payment(spark: SparkSession, source: str, *, cutoff: str = "2019-12-16") -> DataFrame:
+    """Predict from a session's first minute whether it will end up paying."""
+    actions, users = read_tables(spark, source, "user_visit_action", "user_info")
+    return payment_scores(actions, users, dt.date.fromisoformat(cutoff))
+
+
+def learn_product_recommendations(
+    spark: SparkSession, source: str, *, cutoff: str = "2019-12-23", n: int = 10
+) -> DataFrame:
+    """Recommend to every user products that they haven't clicked yet."""
+    actions = timed_actions(read_table(spark, source, "user_visit_action"))
+    return recommend_products(actions.where(F.col("action_time") < dt.date.fromisoformat(cutoff).isoformat()), n)
+
+
+def learn_user_segments(spark: SparkSession, source: str, *, segments: int = 8) -> DataFrame:
+    """Cluster users into segments by the categories that they click."""
+    return user_segments(read_table(spark, source, "user_visit_action"), segments)
+
+
+def learn_next_page(spark: SparkSession, source: str, *, cutoff: str = "2019-12-16") -> DataFrame:
+    """Predict each visitor's next page, for prefetching."""
+    return predict_next_pages(read_table(spark, source, "user_visit_action"), dt.date.fromisoformat(cutoff))
+
+
+def learn_category_demand(spark: SparkSession, source: str, *, cutoff: str = "2019-12-30") -> DataFrame:
+    """Forecast each category's daily clicks for the week from the cutoff."""
+    return forecast_category_clicks(read_table(spark, source, "user_visit_action"), dt.date.fromisoformat(cutoff))
+
+
+def learn_product_vectors(spark: SparkSession, source: str, *, size: int = 16) -> DataFrame:
+    """Learn a vector for each product from the order of clicks in sessions, for search and recommendation."""
+    return product_vectors(read_table(spark, source, "user_visit_action"), size)

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.plans.ad_bans import STANDARD_RULE, BanRule
-from shoptrail.sources.broker import AD_TOPIC, as_ad_records, read_ad_topic
+from shoptrail.sources.broker import AD_TOPIC, read_ad_topic
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import work_folder
 from shoptrail.sources.serving import KeyValueStore, ServingTable
 from shoptrail.sources.tables import read_table, read_tables, stream_table
 from shoptrail.streaming import ad_monitors, outputs
-from shoptrail.streaming.app import TREND_MINUTES, start_ad_app
+from shoptrail.streaming.app import TREND_MINUTES, start_ad_app, start_live_app
 from shoptrail.streaming.conversion import OrderConversion
 from shoptrail.streaming.gate import FraudGate, Output
 from shoptrail.streaming.ledger import LedgerGate
@@ -99,8 +99,7 @@ def stream_broker_to_store(
     Here the source is the list of brokers. A first run starts at the topic's newest offset.
     """
     store = KeyValueStore.from_url(store_url)
-    records = as_ad_records(read_ad_topic(spark, source, topic))
-    run_to_end(start_ad_app(records, Folder(spark, target), store, rule, trend_minutes, f"{rule.tick_seconds} seconds"))
+    run_to_end(start_live_app(read_ad_topic(spark, source, topic), Folder(spark, target), store, rule, trend_minutes))
 
 
 def stream_admitted_clicks(

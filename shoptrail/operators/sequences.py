@@ -10,28 +10,30 @@ few rows per slice then meet in a second, small window that joins the slices up.
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import Order
 from shoptrail.sources.scratch import checkpoint
 
 
-def look_ahead(
-    rows: DataFrame, keys: Sequence[str], order: Order, slice_by: Column, leads: Mapping[str, tuple[str, int]]
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Order, slice_by: Column, wanted: Mapping[str, tuple[str, int]]
 ) -> DataFrame:
-    """Add ``lead`` columns: ``leads`` maps each new name to a column and the number of rows to look ahead."""
-    depth = max(steps for _, steps in leads.values())
+    """Add values of nearby rows. ``wanted`` maps each new name to a column and a distance, negative for earlier."""
+    depth = max(abs(steps) for _, steps in wanted.values())
     inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(*order)
 
-    def ahead(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lead(column, steps).over(window) for name, (column, steps) in leads.items()}
-
+    nearby = {name: F.lead(column, steps).over(inside) for name, (column, steps) in wanted.items()}
     edges = {"_head": F.row_number().over(inside) <= depth, "_tail": F.lead("_slice", depth).over(inside).isNull()}
-    marked = rows.withColumn("_slice", slice_by).withColumns(ahead(inside) | edges)
-    tails = marked.where("_head OR _tail").withColumns(ahead(across)).where("_tail")
-    return marked.where("NOT _tail").unionByName(tails).drop("_slice", "_head", "_tail")
+    marked = rows.withColumn("_slice", slice_by).withColumns(nearby | edges)
+    mended = {
+        name: F.when(F.col("_tail" if steps > 0 else "_head"), F.lead(column, steps).over(across)).otherwise(F.col(name))
+        for name, (column, steps) in wanted.items()
+    }
+    on_edges = marked.where("_head OR _tail").withColumns(mended)
+    return marked.where("NOT (_head OR _tail)").unionByName(on_edges).drop("_slice", "_head", "_tail")
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Order, slice_by: Column, amount: str) -> DataFrame:

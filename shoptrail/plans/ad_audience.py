@@ -8,7 +8,7 @@ from shoptrail.functions.times import DAY, HOUR
 from shoptrail.operators.joins import asof_join, lookup
 from shoptrail.plans.actions import timed_actions
 
-# 2^14 registers give a standard error of 0.8% in 8 KB. Overlaps are differences, so they get 0.4%.
+# 2^14 registers give a standard error of 0.8% in 16 KB. Overlaps are differences, so they get 0.4%.
 REACH_SKETCH_BITS = 14
 OVERLAP_SKETCH_BITS = 16
 

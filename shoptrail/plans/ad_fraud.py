@@ -7,7 +7,7 @@ from shoptrail.functions.times import DAY, MINUTE
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.cooccurrence import shared_groups
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.sequences import look_ahead, running_total, with_even_slices
+from shoptrail.operators.sequences import with_neighbours, running_total, with_even_slices
 from shoptrail.plans.ad_bans import STANDARD_RULE
 from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
@@ -54,7 +54,7 @@ def area_hoppers(clicks: DataFrame, within_seconds: int = 10 * MINUTE, min_hops:
     rows = with_even_slices(
         clicks.selectExpr("userid", "unix_millis(event_time) AS ms", "record_id", "area"), ["userid", *order]
     )
-    paired = look_ahead(rows, ["userid"], order, F.col("slice"), {"next_ms": ("ms", 1), "next_area": ("area", 1)})
+    paired = with_neighbours(rows, ["userid"], order, F.col("slice"), {"next_ms": ("ms", 1), "next_area": ("area", 1)})
     hop = f"if(next_area != area AND next_ms - ms <= {int(within_seconds) * 1000}, next_ms - ms, NULL)"
     return (
         paired.groupBy("userid")

@@ -12,7 +12,7 @@ from shoptrail.operators.joins import lookup
 from shoptrail.operators.markov import expected_rewards
 from shoptrail.operators.ranking import top_n
 from shoptrail.plans.pages import SHOPPING_FLOW, page_steps, with_next_page
-from shoptrail.plans.sessions import look_ahead_in_session, session_hour
+from shoptrail.plans.sessions import with_session_neighbours, session_hour
 from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
 MAX_SEQUENCE_PAGES = 4
@@ -85,7 +85,7 @@ def top_page_paths(actions: DataFrame, length: int = 4, n: int = 100) -> DataFra
     departures = with_next_page(page_steps(actions)).where("NOT next_page <=> page_id")
     leads = {f"page_{steps}": ("page_id", steps) for steps in range(1, length)}
     paths = (
-        look_ahead_in_session(departures.select("session_id", "action_time", "page_id"), ["page_id"], leads)
+        with_session_neighbours(departures.select("session_id", "action_time", "page_id"), ["page_id"], leads)
         .where(f"page_{length - 1} IS NOT NULL")
         .groupBy("page_id", *leads)
         .agg(F.expr("count(*) AS occurrence_count"), F.expr("count(DISTINCT session_id) AS session_count"))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.communities import find_communities
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.pagerank import pagerank
 from shoptrail.operators.similarity import similar_sets
 from shoptrail.plans.products import product_clicks, product_moves
+from shoptrail.plans.sessions import HAS_PLACE_IN_SESSION
 from shoptrail.sources.scratch import checkpoint
 
 
@@ -20,6 +22,27 @@ def product_pagerank(actions: DataFrame, iterations: int = 20, damping: float =
     return pagerank(product_graph(actions), iterations, damping).selectExpr("node AS product_id", "score")
 
 
+def product_communities(actions: DataFrame, min_improvement: float = 0.1) -> DataFrame:
+    """Groups of products that shoppers move within, each named after its least product.
+
+    The search starts from the categories, which saves most passes over the whole graph. If that doesn't
+    raise the modularity by ``min_improvement``, it is tried again from single products.
+    """
+    edges = checkpoint(product_graph(actions))
+    categories = (
+        product_clicks(actions)
+        .where(HAS_PLACE_IN_SESSION)
+        .groupBy(F.expr("product_id AS node"), F.expr("coalesce(click_category_id, -1) AS category"))
+        .count()
+        .groupBy("node")
+        .agg(F.expr("min_by(category, (-count, category)) AS community"))
+    )
+    best = find_communities(edges, categories)
+    if best.modularity < best.starting_modularity + min_improvement:
+        best = max(best, find_communities(edges), key=lambda grouping: grouping.modularity)
+    return best.members.selectExpr("node AS product_id", "degree AS move_count", "community AS community_id")
+
+
 def similar_products(actions: DataFrame, min_similarity: float = 0.5, min_users: int = 5) -> DataFrame:
     """Pairs of products that nearly the same users click, such as variants and double listings."""
     audiences = product_clicks(actions).selectExpr("product_id AS set_id", "user_id AS element").distinct()

@@ -10,7 +10,7 @@ from shoptrail.operators.joins import asof_join, lookup
 from shoptrail.operators.ranking import leading_labels, top_n_per_group
 from shoptrail.operators.sequences import rank_all
 from shoptrail.plans.actions import order_pay_lines, timed_actions
-from shoptrail.plans.sessions import HAS_PLACE_IN_SESSION, look_ahead_in_session
+from shoptrail.plans.sessions import HAS_PLACE_IN_SESSION, with_session_neighbours
 
 # A product is in band A or B while those ranked before it hold less than this percentage of all clicks.
 BAND_LIMITS = {"A": 80, "B": 95}
@@ -139,7 +139,7 @@ def product_moves(actions: DataFrame) -> DataFrame:
     """``move_count``: how often a session's click on ``product_id`` is followed by one on ``next_product_id``."""
     clicks = product_clicks(actions).where(HAS_PLACE_IN_SESSION).select("session_id", "action_time", "product_id")
     return (
-        look_ahead_in_session(clicks.distinct(), ["product_id"], {"next_product_id": ("product_id", 1)})
+        with_session_neighbours(clicks.distinct(), ["product_id"], {"next_product_id": ("product_id", 1)})
         .where("next_product_id != product_id")
         .groupBy("product_id", "next_product_id")
         .agg(F.expr("count(*) AS move_count"))

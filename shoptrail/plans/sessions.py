@@ -9,7 +9,7 @@ from shoptrail.functions.kinds import action_kind
 from shoptrail.functions.times import HOUR, MINUTE, span_start
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.runs import activity_spans, merge_spans
-from shoptrail.operators.sequences import look_ahead, running_total
+from shoptrail.operators.sequences import with_neighbours, running_total
 from shoptrail.plans.actions import timed_actions, with_action_at
 
 HAS_PLACE_IN_SESSION = "session_id IS NOT NULL AND action_time IS NOT NULL"
@@ -27,9 +27,9 @@ def session_hour() -> Column:
     return F.expr(f"left(action_time, {len('yyyy-MM-dd HH')})")
 
 
-def look_ahead_in_session(steps: DataFrame, ties: Sequence[str], leads: Mapping[str, tuple[str, int]]) -> DataFrame:
-    """``look_ahead`` along each session, ordered by the time text and then by ``ties``."""
-    return look_ahead(steps, ["session_id"], ["action_time", *ties], session_hour(), leads)
+def with_session_neighbours(steps: DataFrame, ties: Sequence[str], wanted: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """``with_neighbours`` along each session, ordered by the time text and then by ``ties``."""
+    return with_neighbours(steps, ["session_id"], ["action_time", *ties], session_hour(), wanted)
 
 
 def session_summary(actions: DataFrame) -> DataFrame:

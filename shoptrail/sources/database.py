@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.sources.scratch import is_local
 
@@ -12,7 +13,7 @@ SETTING_PREFIX = "spark.shoptrail.jdbc."
 # Text columns are VARCHAR rather than Spark's default large objects, which databases can't compare.
 _TEXT_WIDTHS = {"task_id": 255}
 _DEFAULT_TEXT_WIDTH = 4000
-_COPY_NUMBER = "copy_number"
+_ROW_KEY = "staged_row_key"
 
 
 class Database:
@@ -45,19 +46,26 @@ class Database:
         return self.spark.read.format("jdbc").options(**self.options, dbtable=table).load()
 
     def _publish(self, table: str, rows: DataFrame, first: list[str]) -> DataFrame:
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(self._dialect.quoteIdentifier(name) for name in rows.columns)
-        # A task that is retried after its commit stages its rows twice. Numbering equal rows lets
-        # DISTINCT drop those repeats and keep the ones that the report really has.
-        names = ", ".join(f"`{name}`" for name in rows.columns)
-        numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {names} ORDER BY {names}) AS {_COPY_NUMBER}")
-        staged = f"SELECT DISTINCT {columns}, {self._dialect.quoteIdentifier(_COPY_NUMBER)} FROM {staging}"
+        run = uuid.uuid4().hex
+        staging, quote = f"{table}_{run[:12]}", self._dialect.quoteIdentifier
+        # A task that is retried after its commit stages its rows twice. With a key that tells apart even
+        # equal rows, DISTINCT drops just those repeats, whatever the database's collation.
+        keyed = rows.selectExpr("*", f"sha2(to_json(struct(*)), 256) AS {_ROW_KEY}").withColumn(
+            _ROW_KEY, F.expr(f"concat({_ROW_KEY}, row_number() OVER (PARTITION BY {_ROW_KEY} ORDER BY {_ROW_KEY}))")
+        )
+        # Spark binds a null text as a large object, which some databases refuse, so nulls travel as the run's id.
+        staged = keyed.fillna(run)
+        values = [f"NULLIF({quote(name)}, '{run}')" if kind == "string" else quote(name) for name, kind in rows.dtypes]
+        move = (
+            f"INSERT INTO {table} ({', '.join(map(quote, rows.columns))}) "
+            f"SELECT {', '.join(values)} FROM (SELECT DISTINCT * FROM {staging}) staged"
+        )
 
         self._insert(table, rows.limit(0))
-        self._insert(staging, numbered.limit(0))
+        self._insert(staging, staged.limit(0))
         try:
-            self._insert(staging, numbered)
-            self._transact(table, [*first, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM ({staged}) staged"])
+            self._insert(staging, staged)
+            self._transact(table, [*first, move])
         finally:
             self._transact(staging, [f"DROP TABLE {staging}"])
         return self.read(table)

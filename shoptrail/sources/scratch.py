@@ -57,6 +57,17 @@ def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measures["rows_stored"]
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Cut lineage through a table in the shared folder.
+
+    Slower than ``checkpoint``, but it also resets Spark's size estimate, which in a loop of self-joins
+    grows until planning takes longer than running.
+    """
+    path = work_folder(rows.sparkSession).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` computed for the length of a block, which also tells Spark their true size."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.plans.ad_bans import STANDARD_RULE, BanRule
+from shoptrail.sources.broker import as_ad_records
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.serving import ServingStore
 from shoptrail.streaming.gate import FraudGate
@@ -32,3 +33,14 @@ def start_ad_app(
         RecentTrend(folder, store, trend_minutes),
     ]
     return FraudGate(folder, rule).start(records, outputs, every)
+
+
+def start_live_app(
+    messages: DataFrame,
+    folder: Folder,
+    store: ServingStore,
+    rule: BanRule = STANDARD_RULE,
+    trend_minutes: int = TREND_MINUTES,
+) -> StreamingQuery:
+    """Run the application on a broker's messages, with a micro-batch for every tick of the rule."""
+    return start_ad_app(as_ad_records(messages), folder, store, rule, trend_minutes, f"{rule.tick_seconds} seconds")

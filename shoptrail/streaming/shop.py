@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.times import DAY, HOUR
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.sequences import look_ahead
+from shoptrail.operators.sequences import with_neighbours
 from shoptrail.plans.actions import timed_actions
 from shoptrail.plans.pages import SHOPPING_FLOW, flow_figures, with_ratio
 from shoptrail.plans.products import product_clicks
@@ -73,7 +73,7 @@ def _dated(steps: DataFrame) -> DataFrame:
 
 def _signed_jumps(versions: DataFrame) -> DataFrame:
     """The jumps of both versions. Those across hours that weren't read are in both, and cancel out."""
-    steps = look_ahead(
+    steps = with_neighbours(
         versions, ["session_id", "sign"], ["second", "page_id"], F.col("hour"), {"next_page": ("page_id", 1)}
     )
     moves = "stack(2, next_page, bigint(sign), page_id, sign * (copies - 1)) AS (to_page, jumps)"

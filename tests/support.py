@@ -67,13 +67,15 @@ def query(source: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
-def assert_matches_statement(result: DataFrame, job: str, source: Path | str) -> None:
-    """The result has the columns, types and rows of the job's SQL statement."""
+def assert_matches_statement(result: DataFrame, job: str, source: Path | str) -> int:
+    """The result has the columns, types and rows of the job's SQL statement. Returns the number of rows."""
     expected = query(source, statement(job))
     names = {"VARCHAR": "string", "INTEGER": "int", "BIGINT[]": "array<bigint>"}
     kinds = [names.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, kinds)), f"{result.dtypes} != {expected.columns}, {kinds}"
-    assert_same_rows(rows_of(result), expected.fetchall())
+    rows = rows_of(result)
+    assert_same_rows(rows, expected.fetchall())
+    return len(rows)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
