@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY, HOUR, MINUTE
 from shoptrail.learning.scoring import with_score
-from shoptrail.sources.scratch import checkpoint
+from shoptrail.operators.joins import lookup
+from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
 # Volume, focus on one ad, pace, travel, night work and lockstep with others.
 _FEATURES = [
@@ -27,7 +28,8 @@ def user_behaviour(clicks: DataFrame) -> DataFrame:
     occasion = ["adid", "city", "second"]
     attended = checkpoint(clicks.groupBy("userid", "adid", "city", F.expr("unix_seconds(event_time) AS second")).count())
     crowded = attended.groupBy(*occasion).agg(F.expr("count(*) AS crowd")).where("crowd > 1")
-    rows = attended.join(crowded, occasion, "left").selectExpr(
+    crowded, crowded_count = counted_checkpoint(crowded)
+    rows = lookup(attended, crowded, occasion, "left", crowded_count).selectExpr(
         "*", f"second div {DAY} AS day", f"second div {MINUTE} AS minute"
     )
     facets = [["userid", "day", "adid"], ["userid", "minute"], ["userid", "city"]]
@@ -50,5 +52,5 @@ def user_behaviour(clicks: DataFrame) -> DataFrame:
 def fraud_scores(clicks: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each user's ``peak_count`` and ``score`` from 0 to 1. Undecided ``verdicts`` are ignored."""
     users = checkpoint(user_behaviour(clicks))
-    examples = users.join(verdicts.where("is_fraud IS NOT NULL"), "userid")
+    examples = checkpoint(users.join(verdicts.where("is_fraud IS NOT NULL"), "userid"))
     return with_score(users, examples, "is_fraud", _FEATURES).select("userid", "peak_count", "score")

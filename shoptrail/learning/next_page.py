@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import epoch_second
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.sequences import running_total, with_even_slices, with_neighbours
+from shoptrail.operators.sequences import Sequences
 from shoptrail.plans.actions import timed_actions
 from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
@@ -18,15 +18,17 @@ _PRIOR_JUMPS = 20
 def numbered_jumps(actions: DataFrame) -> DataFrame:
     """Every jump with its ``step_no``, the ``previous_page``, and the ``second`` and ``end_second`` of its rows."""
     # Each copy of a row is a jump of its own here, so copies get ids by which slices can split them.
-    order = ["second", "from_page", "row_id"]
     rows = timed_actions(actions.where("session_id IS NOT NULL")).selectExpr(
-        "session_id", "second", "page_id AS from_page", "monotonically_increasing_id() AS row_id", "1 AS steps"
+        "session_id", "second", "page_id AS from_page", "monotonically_increasing_id() AS row_id"
+    )
+    return (
+        Sequences.in_even_slices(checkpoint(rows), ["session_id"], ["second", "from_page", "row_id"])
+        .numbered("step_no")
+        .with_neighbours(previous_page=("from_page", -1), to_page=("from_page", 1), end_second=("second", 1))
+        .rows()
+        .where("to_page IS NOT NULL")
+        .drop("row_id")
     )
-    sliced = with_even_slices(rows, ["session_id", *order])
-    nearby = {"previous_page": ("from_page", -1), "to_page": ("from_page", 1), "end_second": ("second", 1)}
-    numbered = running_total(sliced, ["session_id"], order, F.col("slice"), "steps")
-    jumps = with_neighbours(numbered, ["session_id"], order, F.col("slice"), nearby).where("to_page IS NOT NULL")
-    return jumps.selectExpr("session_id", "running AS step_no", "from_page", "second", *nearby)
 
 
 def predict_next_pages(actions: DataFrame, cutoff: dt.date) -> DataFrame:

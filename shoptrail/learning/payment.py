@@ -70,12 +70,11 @@ def payment_scores(actions: DataFrame, users: DataFrame, cutoff: dt.date, openin
         sessions.where("is_example")
         .groupBy("user_id")
         .agg(F.expr("count(*) AS known_sessions"), F.expr("count_if(paid_in_time) AS known_paid"))
+        .join(users.select("user_id", "age"), "user_id", "full")
     )
     # An example's own outcome is taken out of its user's history, or the model would just read it there.
     described = checkpoint(
-        lookup(sessions, users.select("user_id", "age"), "user_id", "left")
-        .join(histories, "user_id", "left")
-        .selectExpr(
+        lookup(sessions, histories, "user_id", "left").selectExpr(
             "*",
             "coalesce(known_sessions, 0) - int(is_example) AS other_sessions",
             "coalesce(known_paid, 0) - int(paid_in_time) AS other_paid",

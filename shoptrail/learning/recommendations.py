@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.operators.sequences import rank_all
+from shoptrail.operators.skew import busy_key_test
 from shoptrail.plans.products import product_clicks, product_moves
-from shoptrail.sources.scratch import checkpoint, counted_checkpoint
+from shoptrail.sources.scratch import checkpoint_all, counted_checkpoint
 
 # Imagined moves to nowhere, which weaken the word of a product that has been seen only a few times.
 _PRIOR_MOVES = 20
 _BLOCK = 10_000
+_BALLOT = "array<struct<product_id: bigint, votes: bigint, popularity: bigint, own: int>>"
 
 
 def related_products(actions: DataFrame, neighbours: int) -> DataFrame:
@@ -37,33 +39,47 @@ def recommend_products(actions: DataFrame, n: int = 10, neighbours: int = 20) ->
     Each of a user's products votes for its related ones. Products without a vote follow by popularity, so
     everyone gets ``n``, or all that are left, without users and products ever being crossed.
     """
-    clicked = checkpoint(product_clicks(actions).groupBy("user_id", "product_id").count())
-    model, product_count = counted_checkpoint(related_products(actions, neighbours))
-    # Whole-number votes add up alike in any order, so the ranks don't depend on the partitioning.
-    votes = (
-        lookup(clicked, model, "product_id", row_count=product_count * neighbours)
-        .selectExpr("user_id", "count", "inline(related)")
-        .selectExpr("user_id", "candidate AS product_id", "bigint(affinity * sqrt(count) * 1e9) AS votes")
+    clicked, model = checkpoint_all(
+        product_clicks(actions).groupBy("user_id", "product_id").count(), related_products(actions, neighbours)
     )
-    offers = votes.unionByName(_popular_reserve(clicked, n), allowMissingColumns=True).unionByName(
-        clicked, allowMissingColumns=True
+    chart, product_count = counted_checkpoint(
+        rank_all(clicked.groupBy("product_id").count(), [F.desc("count"), "product_id"]).select("rank", "product_id")
     )
-    unseen = (
-        offers.groupBy("user_id", "product_id")
-        .agg(F.expr("sum(votes) AS votes"), F.expr("min(place) AS place"), F.expr("count(count) AS own"))
-        .where("own = 0")
+    # Whole-number votes add up alike in any order, so the ranks don't depend on the partitioning.
+    votes = "transform(coalesce(related, array()), r -> (r.candidate, bigint(r.affinity * sqrt(count) * 1e9), 0L, 0))"
+    ballots = (
+        lookup(clicked, model, "product_id", "left", product_count * neighbours)
+        .selectExpr("user_id", f"cast({votes} AS {_BALLOT}) || cast(array((product_id, 0, 0, 1)) AS {_BALLOT}) AS ballot")
+        .union(
+            lookup(_reserve_ranks(clicked, n), chart, "rank", row_count=product_count).selectExpr(
+                "user_id", f"cast(array((product_id, 0, {product_count} - rank + 1, 0)) AS {_BALLOT})"
+            )
+        )
     )
-    order = [F.desc_nulls_last("votes"), F.asc_nulls_last("place"), "product_id"]
-    return top_n_per_group(unseen, ["user_id"], order, n).select("user_id", "rank", "product_id")
 
+    def best(ballots: DataFrame) -> DataFrame:
+        unseen = (
+            ballots.selectExpr("user_id", "inline(ballot)")
+            .groupBy("user_id", "product_id")
+            .agg(*(F.expr(f"sum({column}) AS {column}") for column in ("votes", "popularity", "own")))
+            .where("own = 0")
+        )
+        order = [F.desc("votes"), F.desc("popularity"), "product_id"]
+        return top_n_per_group(unseen, ["user_id"], order, n).select("user_id", "rank", "product_id")
+
+    # An ordinary user's ballots meet before they are unpacked, so the many votes are never shuffled.
+    is_busy = busy_key_test(clicked, ["user_id"])
+    if is_busy is None:
+        return best(ballots.repartition("user_id"))
+    return best(ballots.where(~is_busy).repartition("user_id")).union(best(ballots.where(is_busy)))
 
-def _popular_reserve(clicked: DataFrame, n: int) -> DataFrame:
-    """For each user, so many of the most popular products that ``n`` of them must be new to the user."""
-    chart = rank_all(clicked.groupBy("product_id").count(), [F.desc("count"), "product_id"])
-    places = (
+
+def _reserve_ranks(clicked: DataFrame, n: int) -> DataFrame:
+    """For each user, so many of the first places by popularity that ``n`` of them must be new to the user."""
+    return (
         clicked.groupBy("user_id")
         .agg(F.expr(f"count(*) + {int(n)} AS depth"))
         .selectExpr("*", f"explode(sequence(1, depth, {_BLOCK})) AS block")
-        .selectExpr("user_id", f"explode(sequence(block, least(block + {_BLOCK - 1}, depth))) AS place")
+        .repartition("user_id", "block")
+        .selectExpr("user_id", f"explode(sequence(block, least(block + {_BLOCK - 1}, depth))) AS rank")
     )
-    return places.join(chart.selectExpr("rank AS place", "product_id"), "place")

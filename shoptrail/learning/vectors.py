@@ -4,6 +4,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import rank_all
 from shoptrail.plans.networks import product_graph
 from shoptrail.sources.scratch import counted_checkpoint
@@ -24,10 +25,11 @@ def product_vectors(actions: DataFrame, size: int = 16, iterations: int = 6, see
     if not pair_count:
         return neighbours.selectExpr("product_id", "array(strength) AS vector")
 
-    numbers = rank_all(neighbours.select("product_id").distinct(), ["product_id"])
-    cells = neighbours.join(numbers.selectExpr("product_id", "int(rank) AS row"), "product_id").join(
-        numbers.selectExpr("product_id AS context_id", "int(rank) AS column"), "context_id"
+    numbers, product_count = counted_checkpoint(
+        rank_all(neighbours.select("product_id").distinct(), ["product_id"]).selectExpr("product_id", "int(rank) AS id")
     )
+    cells = lookup(neighbours, numbers.toDF("product_id", "row"), "product_id", row_count=product_count)
+    cells = lookup(cells, numbers.toDF("context_id", "column"), "context_id", row_count=product_count)
     blocks = actions.sparkSession.sparkContext.defaultParallelism
     model = ALS(
         rank=size,
@@ -42,8 +44,11 @@ def product_vectors(actions: DataFrame, size: int = 16, iterations: int = 6, see
         numItemBlocks=blocks,
         seed=seed,
     ).fit(cells)
+    # All factors lean the same way, towards what is popular. Without that lean, cosines compare tastes.
+    lean = model.userFactors.select(F.array(*(F.avg(F.col("features")[axis]) for axis in range(size)))).first()[0]
     return (
-        model.userFactors.join(numbers.selectExpr("product_id", "int(rank) AS id"), "id")
+        model.userFactors.join(numbers, "id")
+        .withColumn("features", F.zip_with("features", F.lit(lean), lambda factor, mean: factor - mean))
         .selectExpr("*", "sqrt(aggregate(features, 0D, (squares, x) -> squares + x * x)) AS length")
         .selectExpr("product_id", "transform(features, x -> float(coalesce(try_divide(x, length), 0))) AS vector")
     )

@@ -7,12 +7,16 @@ moves of a pass decided at once by a join and two aggregations.
 from dataclasses import dataclass
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
 from shoptrail.sources.scratch import checkpoint, measured_checkpoint, written
 
+MAX_DENSE_COMMUNITIES = 500
+
 # If all nodes moved at once, neighbours would swap communities forever.
 _MOVING_PERCENT = 70
 _MERGING_PASSES = 3
@@ -28,84 +32,121 @@ class Grouping:
     starting_modularity: float
 
 
+@dataclass(frozen=True)
+class _Graph:
+    """``links`` has the ``weight`` from every ``node`` to each ``neighbour`` and to itself.
+
+    ``alone`` has every node's ``degree`` and makes it a ``community`` of its own, which gives ``modularity``.
+    """
+
+    links: DataFrame
+    alone: DataFrame
+    size: int
+    total_degree: int
+    modularity: float
+
+
 def find_communities(edges: DataFrame, start: DataFrame | None = None, min_gain: float = 0.02) -> Grouping:
     """Group the integer nodes of the edges ``(source, target, weight)``, whose direction doesn't matter.
 
     ``start`` gives every ``node`` a first ``community``; without it each is alone. A cycle lets whole
-    communities join others and then single nodes. Cycles go on while they gain at least ``min_gain``, and
-    the result is never worse than the start.
+    communities join others, and then single nodes. Cycles go on while communities join and the modularity
+    gains at least ``min_gain``. The result is never worse than the start.
     """
-    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)", "weight")
-    links = _with_degrees(both_ways)
-    members = _alone(links)
-    if start is not None:
-        members = members.drop("community").join(start, "node")
-    members = written(members)
-
-    best, first = None, None
+    graph = _graph(edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)", "weight"))
+    members = graph.alone if start is None else checkpoint(graph.alone.drop("community").join(start, "node"))
+    coarse = graph if start is None else _contract(graph, members)
+    starting_modularity = coarse.modularity
+
     for cycle in count():
-        between = _with_degrees(_between_communities(links, members))
-        modularity, total_degree, community_count = _measure(between)
-        first = modularity if first is None else first
-        gain = modularity - best.modularity if best else min_gain
-        if best is None or gain > 0:
-            best = Grouping(_named_after_least(members), modularity, first)
-        if gain < min_gain or community_count < 2:
-            return best
-
-        merged = _alone(between)
-        for step in range(_MERGING_PASSES):
-            merged = _move(between, merged, community_count, total_degree, f"merge {cycle} {step}")
+        merged = _merge(coarse, cycle)
+        if merged is None:
+            break
         renaming = merged.selectExpr("node AS community", "community AS merged")
-        members = lookup(members, renaming, "community", row_count=community_count)
-        members, measures = measured_checkpoint(members.selectExpr("node", "degree", "merged AS community"), nodes="count(*)")
+        moved = lookup(members, renaming, "community", row_count=coarse.size)
+        moved = moved.selectExpr("node", "degree", "merged AS community")
         for step in range(_REFINING_PASSES):
-            members = _move(links, members, measures["nodes"], total_degree, f"refine {cycle} {step}")
-        members = written(members)
+            moved = _move(graph, checkpoint(moved), f"refine {cycle} {step}")
+        moved = written(moved)
+        contracted = _contract(graph, moved)
+        gain = contracted.modularity - coarse.modularity
+        if gain > 0:
+            members, coarse = moved, contracted
+        if gain < min_gain:
+            break
+
+    names = members.groupBy("community").agg(F.expr("min(node) AS least"))
+    named = lookup(members, names, "community", row_count=coarse.size)
+    return Grouping(named.selectExpr("node", "degree", "least AS community"), coarse.modularity, starting_modularity)
 
 
-def _with_degrees(links: DataFrame) -> DataFrame:
-    """One row per ``node`` and ``neighbour``, itself included, with the ``weight`` and the node's ``degree``."""
-    summed = (
+def _graph(links: DataFrame) -> _Graph:
+    summed = checkpoint(
         links.selectExpr("node", "stack(2, neighbour, weight, node, 0L) AS (neighbour, weight)")
         .groupBy("node", "neighbour")
         .agg(F.expr("sum(weight) AS weight"))
     )
-    return checkpoint(summed.join(summed.groupBy("node").agg(F.expr("sum(weight) AS degree")), "node"))
-
-
-def _alone(links: DataFrame) -> DataFrame:
-    return links.where("node = neighbour").selectExpr("node", "degree", "node AS community")
+    nodes, measures = measured_checkpoint(
+        summed.groupBy("node").agg(F.expr("sum(weight) AS degree"), F.expr("sum(if(node = neighbour, weight, 0)) AS own")),
+        size="count(*)",
+        total_degree="sum(degree)",
+        modularity="coalesce(sum(own) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2), 0)",
+    )
+    return _Graph(summed, nodes.selectExpr("node", "degree", "node AS community"), **measures)
 
 
-def _between_communities(links: DataFrame, members: DataFrame) -> DataFrame:
+def _contract(graph: _Graph, members: DataFrame) -> _Graph:
+    """The graph whose nodes are the communities."""
+    links = graph.links
     for end in ("node", "neighbour"):
-        links = lookup(links, members.selectExpr(f"node AS {end}", f"community AS {end}_community"), end)
-    return links.selectExpr("node_community AS node", "neighbour_community AS neighbour", "weight")
-
-
-def _measure(between: DataFrame) -> tuple[float, int, int]:
-    """The modularity, the total degree and the number of communities, from the links between them."""
-    sums = ["sum(weight)", "sum(degree)", "sum(double(degree) * degree)", "count(*)"]
-    inside, total, squares, communities = between.where("node = neighbour").selectExpr(*sums).first()
-    return (inside / total - squares / total**2 if communities else 0.0), total, communities
-
-
-def _move(links: DataFrame, members: DataFrame, node_count: int, total_degree: int, seed: str) -> DataFrame:
+        homes = members.selectExpr(f"node AS {end}", f"community AS {end}_community")
+        links = lookup(links, homes, end, row_count=graph.size)
+    return _graph(links.selectExpr("node_community AS node", "neighbour_community AS neighbour", "weight"))
+
+
+def _merge(coarse: _Graph, cycle: int) -> DataFrame | None:
+    """The ``community`` that each ``node`` of a contracted graph joins, or None if no two gain by joining."""
+    if coarse.size <= MAX_DENSE_COMMUNITIES:
+        return _merge_densely(coarse) if coarse.size > 1 else None
+    merged = coarse.alone
+    for step in range(_MERGING_PASSES):
+        merged = checkpoint(_move(coarse, merged, f"merge {cycle} {step}"))
+    return merged
+
+
+def _merge_densely(coarse: _Graph) -> DataFrame | None:
+    """Few communities are one small matrix, in which the best two are joined for as long as that gains."""
+    links = coarse.links.toArrow()
+    nodes, ends = np.unique([links["node"].to_numpy(), links["neighbour"].to_numpy()], return_inverse=True)
+    weights = np.zeros((coarse.size, coarse.size))
+    weights[tuple(ends.reshape(2, -1))] = links["weight"].to_numpy()
+    gains = weights - np.outer(weights.sum(axis=1), weights.sum(axis=1)) / coarse.total_degree
+    np.fill_diagonal(gains, -np.inf)
+
+    communities = nodes.copy()
+    while gains.max() > 0:
+        kept, joining = np.unravel_index(gains.argmax(), gains.shape)
+        communities[communities == nodes[joining]] = nodes[kept]
+        gains[kept] = gains[:, kept] = gains[kept] + gains[joining]
+        gains[joining] = gains[:, joining] = -np.inf
+    if (communities == nodes).all():
+        return None
+    return coarse.links.sparkSession.createDataFrame(pa.table({"node": nodes, "community": communities}))
+
+
+def _move(graph: _Graph, members: DataFrame, seed: str) -> DataFrame:
     """Move a pseudo-random share of the nodes to the neighbouring community where each adds most modularity."""
     volumes = members.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-    homes = members.join(volumes, "community").selectExpr("node AS neighbour", "community", "volume")
+    homes = lookup(members, volumes, "community", row_count=graph.size)
     choices = (
-        lookup(links, homes, "neighbour", row_count=node_count)
-        .groupBy("node", "degree", "community", "volume")
+        lookup(graph.links, homes.selectExpr("node AS neighbour", "community", "volume"), "neighbour", row_count=graph.size)
+        .where(f"node = neighbour OR pmod(xxhash64(node, '{seed}'), 100) < {_MOVING_PERCENT}")
+        .groupBy("node", "community", "volume")
         .agg(F.expr("sum(if(node = neighbour, 0, weight)) AS pull"), F.expr("bool_or(node = neighbour) AS is_home"))
-        .where(f"is_home OR pmod(xxhash64(node, '{seed}'), 100) < {_MOVING_PERCENT}")
     )
-    gain = f"pull - degree / {total_degree} * (volume - if(is_home, degree, 0))"
-    best = f"max_by(community, ({gain}, is_home, community)) AS community"
-    return checkpoint(choices.groupBy("node", "degree").agg(F.expr(best)))
-
-
-def _named_after_least(members: DataFrame) -> DataFrame:
-    names = members.groupBy("community").agg(F.expr("min(node) AS least"))
-    return members.join(names, "community").selectExpr("node", "degree", "least AS community")
+    gain = f"pull - degree / {graph.total_degree} * (volume - if(is_home, degree, 0))"
+    return (
+        lookup(choices, graph.alone.drop("community"), "node", row_count=graph.size)
+        .groupBy("node", "degree")
+        .agg(F.expr(f"max_by(community, ({gain}, is_home, community)) AS community"))
+    )

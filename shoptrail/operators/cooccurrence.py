@@ -39,7 +39,7 @@ def shared_groups(members: DataFrame, min_shared: int, large_group: int = LARGE_
     they weigh less than ``min_shared`` together. A pair that qualifies still meets in its smallest common
     group, and the groups set aside are then looked up for the pairs that did meet.
     """
-    members, largest = _eligible(checkpoint(members), min_shared)
+    members, largest = _eligible(members, min_shared)
     if largest <= large_group:
         return _count_meetings(members).where(F.col("shared") >= min_shared)
 
@@ -57,7 +57,7 @@ def shared_groups(members: DataFrame, min_shared: int, large_group: int = LARGE_
         found = lookup(rows, table, member, "left", aside_count * min_shared)
         return found.withColumn(f"aside_{member}", F.expr(f"coalesce(aside_{member}, array())"))
 
-    met = _count_meetings(with_aside(members, "member").where("NOT array_contains(aside_member, group)"))
+    met = checkpoint(_count_meetings(with_aside(members, "member").where("NOT array_contains(aside_member, group)")))
     unseen = (
         with_aside(with_aside(met, "a"), "b")
         .selectExpr("*", "explode_outer(array_union(aside_a, aside_b)) AS group")
@@ -74,11 +74,15 @@ def shared_groups(members: DataFrame, min_shared: int, large_group: int = LARGE_
 
 def _eligible(members: DataFrame, min_shared: int) -> tuple[DataFrame, int]:
     """The rows that can be part of a qualifying pair, with their group's ``size``, and the greatest size."""
-    frequent = members.groupBy("member").agg(F.expr("sum(weight) AS total")).where(F.col("total") >= min_shared)
-    regulars = members.join(frequent, "member", "left_semi")
-    sizes = regulars.groupBy("group").agg(F.expr("count(*) AS size")).where("size > 1")
-    sized, measures = measured_checkpoint(regulars.join(sizes, "group"), largest="coalesce(max(size), 0)")
-    return sized, measures["largest"]
+    members, row_count = counted_checkpoint(members)
+    sizes = members.groupBy("group").agg(F.expr("count(*) AS size")).where("size > 1")
+    sizes, group_count = counted_checkpoint(sizes)
+    sized = lookup(members, sizes, "group", row_count=group_count)
+    regulars = sized.groupBy("member").agg(F.expr("sum(weight) AS total")).where(F.col("total") >= min_shared)
+    eligible, measures = measured_checkpoint(
+        lookup(sized, regulars.select("member"), "member", "left_semi", row_count), largest="coalesce(max(size), 0)"
+    )
+    return eligible, measures["largest"]
 
 
 def _count_meetings(members: DataFrame) -> DataFrame:

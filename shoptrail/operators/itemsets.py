@@ -21,9 +21,9 @@ def frequent_itemsets(lines: DataFrame, min_count: int, max_size: int) -> DataFr
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
     is_frequent = F.col("count") >= min_count
-    frequent_items = lines.groupBy("item").agg(F.expr("sum(weight) AS count")).where(is_frequent)
+    items, item_count = counted_checkpoint(lines.groupBy("item").agg(F.expr("sum(weight) AS count")).where(is_frequent))
     offers = checkpoint(
-        lines.join(frequent_items, "item", "left_semi")
+        lookup(lines, items, "item", "left_semi", item_count)
         .groupBy("basket", "weight")
         .agg(F.expr("sort_array(collect_list(item)) AS offered"))
         .where("size(offered) > 1")

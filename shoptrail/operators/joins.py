@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import busy_key_test
+
 _BYTES_PER_VALUE = 16
-_PROBE_FRACTION = 0.01
-_HOT_KEY_ROWS = 50_000
-_MAX_HOT_KEYS = 2000
 
 
 def fits_broadcast(table: DataFrame, row_count: int | None = None) -> bool:
@@ -23,38 +22,26 @@ def fits_broadcast(table: DataFrame, row_count: int | None = None) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def broadcast_if_small(table: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark a table for broadcast if it fits; otherwise the join shuffles it as usual."""
-    return F.broadcast(table) if fits_broadcast(table, row_count) else table
-
-
 def lookup(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", row_count: int | None = None
 ) -> DataFrame:
     """Join facts to a table that has at most one row per key, with keys of the same types.
 
     A table that fits is broadcast. Otherwise the facts' busiest keys get their few table rows by
-    broadcast and stay where they are, and only the rest is shuffled. Which keys count as busy changes
-    the route of a row, never the result. ``how`` is inner, left, left_semi or left_anti.
+    broadcast and stay where they are, and only the rest is shuffled. Spark's own skew handling can't be
+    relied on for that: it leaves a join alone if either side is an aggregation. The facts are then read three
+    times, so costly ones should be checkpointed. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, row_count):
         return facts.join(F.broadcast(table), keys, how)
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    busy = [] if facts.isStreaming else _busiest_values(facts, fingerprint)
-    if not busy:
+    is_busy = None if facts.isStreaming else busy_key_test(facts, keys)
+    if is_busy is None:
         return facts.join(table, keys, how)
-    is_busy = F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in busy)})")
     in_place = facts.where(is_busy).join(F.broadcast(table.where(is_busy)), keys, how)
     return facts.where(~is_busy).join(table, keys, how).unionByName(in_place)
 
 
-def _busiest_values(rows: DataFrame, expression: str) -> list[int]:
-    counts = rows.selectExpr(f"{expression} AS value").sample(_PROBE_FRACTION, seed=0).groupBy("value").count()
-    busy = counts.where(F.col("count") >= _HOT_KEY_ROWS * _PROBE_FRACTION).orderBy(F.desc("count"))
-    return [row.value for row in busy.take(_MAX_HOT_KEYS)]
-
-
 def asof_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, slice_width: int, forward: bool = False
 ) -> DataFrame:
@@ -62,7 +49,7 @@ def asof_join(
 
     With ``forward`` it is the earliest at or after. ``match`` holds the right row's columns but for the
     keys, or is null. ``time`` is an integer column of both sides, and both should be aggregated to one
-    row per key and time first.
+    row per key and time first. Both are read twice.
 
     The sides are merged and sorted in slices of ``slice_width``, and only one row per slice is handed
     on to the next ones. No key is sorted in one task, and no pairs of rows are formed.
@@ -70,7 +57,7 @@ def asof_join(
     payload = [time, *(column for column in right.columns if column != time and column not in keys)]
     offers = right.selectExpr(*keys, time, f"struct({', '.join(payload)}) AS _offer")
     merged = left.unionByName(offers, allowMissingColumns=True)
-    merged = merged.withColumn("_slice", F.expr(f"floor({time} / {slice_width})")).repartition(*keys, "_slice")
+    merged = merged.withColumn("_slice", F.expr(f"floor({time} / {slice_width})"))
 
     nearest, direction = (F.min, F.desc) if forward else (F.max, F.asc)
     earlier_slices = Window.partitionBy(*keys).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)

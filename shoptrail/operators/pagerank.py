@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import fits_broadcast
+from shoptrail.operators.joins import fits_broadcast, lookup
 from shoptrail.sources.scratch import cached, checkpoint, counted_checkpoint, measured_checkpoint
 
 _BLOCK_LINKS = 100_000
@@ -26,7 +26,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     if not node_count:
         return scores.drop("blocks")
 
-    links = edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+    links = lookup(edges, nodes.withColumnRenamed("node", "source"), "source", row_count=node_count).selectExpr(
         "source", "int(pmod(xxhash64(target), blocks)) AS block", "target", "weight / total AS share", "0 AS blocks"
     )
     # An empty link to itself keeps every node, with its number of blocks, in the next iteration.

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.sequences import running_total
+from shoptrail.sources.scratch import checkpoint
 
 _SLICE_BITS = 16
 
 
 def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
     """One row per group and value, with its ``frequency``, the ``running`` frequency and the group's ``total``."""
-    histogram = rows.groupBy(*keys, value).agg(F.expr(f"sum({weight}) AS frequency"))
+    histogram = checkpoint(rows.groupBy(*keys, value).agg(F.expr(f"sum({weight}) AS frequency")))
     return running_total(histogram, keys, [value], F.shiftright(value, _SLICE_BITS), "frequency")
 
 

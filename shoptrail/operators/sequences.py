@@ -1,63 +1,137 @@
-"""Ordered work per key without sorting a whole key in one task.
+"""Ordered work per key without sorting a busy key in one task.
 
 A plain window puts a robot's session, with its third of the log, into a single task. These operators
-cut every key into slices that follow its order, such as hours, and run the window per slice. Only a
+cut such a key into slices that follow its order, such as hours, and run the window per slice. Only a
 few rows per slice then meet in a second, small window that joins the slices up.
 
 ``slice_by`` must never decrease along ``order``. Keys and slices must not be null.
 """
 
-from collections.abc import Mapping, Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import Order
+from shoptrail.operators.skew import busy_key_test
 from shoptrail.sources.scratch import checkpoint
 
+# New column names, each with the column to read and its distance in rows, negative for earlier ones.
+Nearby = Mapping[str, tuple[str, int]]
 
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Order, slice_by: Column, wanted: Mapping[str, tuple[str, int]]
-) -> DataFrame:
-    """Add values of nearby rows. ``wanted`` maps each new name to a column and a distance, negative for earlier."""
-    depth = max(abs(steps) for _, steps in wanted.values())
-    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy(*order)
 
-    nearby = {name: F.lead(column, steps).over(inside) for name, (column, steps) in wanted.items()}
+@dataclass(frozen=True)
+class Sequences:
+    """Rows in order within their keys. Ordinary keys take a plain window, and only busy ones pay for slices."""
+
+    keys: Sequence[str]
+    order: Order
+    ordinary: DataFrame
+    busy: DataFrame | None = None
+
+    @classmethod
+    def in_slices(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column) -> Sequences:
+        """For orders with a natural unit. Keeps the key and order columns, and adds ``copies``.
+
+        Equal rows of a busy key become one row with their number, so a flood of copies is sorted once.
+        """
+        rows = rows.selectExpr(*keys, *order)
+        single = rows.selectExpr("*", "1L AS copies")
+        is_busy = busy_key_test(rows, keys)
+        if is_busy is None:
+            return cls(keys, order, single)
+        counted = rows.where(is_busy).groupBy(*keys, *order).agg(F.expr("count(*) AS copies"))
+        return cls(keys, order, single.where(~is_busy), counted.withColumn("slice", slice_by))
+
+    @classmethod
+    def in_even_slices(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """For total orders that no unit of time is sure to split. Keeps all rows and columns."""
+        is_busy = busy_key_test(rows, keys)
+        if is_busy is None:
+            return cls(keys, order, rows)
+        return cls(keys, order, rows.where(~is_busy), with_even_slices(rows.where(is_busy), [*keys, *order]))
+
+    def with_neighbours(self, **nearby: tuple[str, int]) -> Sequences:
+        """Add values of ``Nearby`` rows, null beyond the ends of a key."""
+        return self._apply(
+            lambda rows: rows.withColumns(_leads(nearby, self._window())),
+            lambda rows: with_neighbours(rows, self.keys, self.order, F.col("slice"), nearby),
+        )
+
+    def numbered(self, name: str) -> Sequences:
+        """Add each row's place in its key, from 1."""
+
+        def number_in_slices(rows: DataFrame) -> DataFrame:
+            counted = running_total(rows, self.keys, self.order, F.col("slice"), "1")
+            return counted.withColumnRenamed("running", name).drop("total")
+
+        place = F.row_number().over(self._window()).cast("bigint")
+        return self._apply(lambda rows: rows.withColumn(name, place), number_in_slices)
+
+    def where(self, condition: str) -> Sequences:
+        """Drop rows, so that those around them become neighbours."""
+        return self._apply(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
+
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.busy is None else self.ordinary.unionByName(self.busy.drop("slice"))
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
+    def _apply(self, ordinary: Callable[[DataFrame], DataFrame], busy: Callable[[DataFrame], DataFrame]) -> Sequences:
+        return replace(self, ordinary=ordinary(self.ordinary), busy=None if self.busy is None else busy(self.busy))
+
+
+def _leads(nearby: Nearby, window: WindowSpec) -> dict[str, Column]:
+    return {name: F.lead(column, steps).over(window) for name, (column, steps) in nearby.items()}
+
+
+def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Order, slice_by: Column, nearby: Nearby) -> DataFrame:
+    """Add values of ``Nearby`` rows, slicing every key."""
+    depth = max(abs(steps) for _, steps in nearby.values())
+    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
     edges = {"_head": F.row_number().over(inside) <= depth, "_tail": F.lead("_slice", depth).over(inside).isNull()}
-    marked = rows.withColumn("_slice", slice_by).withColumns(nearby | edges)
+    marked = rows.withColumn("_slice", slice_by).withColumns(_leads(nearby, inside) | edges)
+
+    across = _leads(nearby, Window.partitionBy(*keys).orderBy(*order))
     mended = {
-        name: F.when(F.col("_tail" if steps > 0 else "_head"), F.lead(column, steps).over(across)).otherwise(F.col(name))
-        for name, (column, steps) in wanted.items()
+        name: F.when(F.col("_tail" if steps > 0 else "_head"), across[name]).otherwise(F.col(name))
+        for name, (_, steps) in nearby.items()
     }
     on_edges = marked.where("_head OR _tail").withColumns(mended)
     return marked.where("NOT (_head OR _tail)").unionByName(on_edges).drop("_slice", "_head", "_tail")
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Order, slice_by: Column, amount: str) -> DataFrame:
-    """Add ``running``, the sum of ``amount`` up to and including each row, and its key's ``total``."""
-    sliced = rows.withColumn("_slice", slice_by)
+    """Add ``running``, the sum of ``amount`` up to and including each row, and its key's ``total``.
+
+    ``rows`` are read twice, so costly ones should be checkpointed.
+    """
+    sliced, summed = rows.withColumn("_slice", slice_by), F.expr(f"sum({amount})")
     slices = Window.partitionBy(*keys).orderBy("_slice")
     whole_key = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.expr(f"sum({amount}) AS _sum"))
+        .agg(summed.alias("_sum"))
         .withColumns({"_offset": F.sum("_sum").over(slices) - F.col("_sum"), "total": F.sum("_sum").over(whole_key)})
         .drop("_sum")
     )
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     joined = sliced.join(offsets, [*keys, "_slice"])
-    return joined.withColumn("running", F.col("_offset") + F.sum(amount).over(so_far)).drop("_slice", "_offset")
+    return joined.withColumn("running", F.col("_offset") + summed.over(so_far)).drop("_slice", "_offset")
 
 
 def with_even_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``slice``, which cuts a total order into equal parts, for orders with no natural unit.
+    """Add ``slice``, which cuts a total order into equal parts, one per shuffle partition.
 
     The cuts come from a sample, so the rows are checkpointed: all readers must see the same ones.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpoint(rows.repartitionByRange(parts, *order).withColumn("slice", F.spark_partition_id()))
 
 
 def rank_all(rows: DataFrame, order: Order, amount: str = "1") -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.cooccurrence import meetings
-from shoptrail.sources.scratch import checkpoint
+from shoptrail.operators.joins import lookup
+from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
 
 def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> DataFrame:
@@ -26,9 +27,13 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
     def enough(shared: str, size_a: str, size_b: str) -> str:
         return f"({shared}) * {over + under} >= ({size_a} + {size_b}) * {over}"
 
-    sizes = members.groupBy("set_id").agg(F.expr("count(*) AS size")).where(F.col("size") >= min_size)
-    members = members.join(sizes, "set_id")
-    members = checkpoint(members.join(members.groupBy("element").agg(F.expr("count(*) AS spread")), "element"))
+    members = checkpoint(members)
+    sizes, set_count = counted_checkpoint(
+        members.groupBy("set_id").agg(F.expr("count(*) AS size")).where(F.col("size") >= min_size)
+    )
+    spreads, element_count = counted_checkpoint(members.groupBy("element").agg(F.expr("count(*) AS spread")))
+    sized = lookup(members, sizes, "set_id", row_count=set_count)
+    members = checkpoint(lookup(sized, spreads, "element", row_count=element_count))
 
     # The cutoff is the least spread at which the set's remaining elements are too few to make a match.
     too_few = f"rest * {under} < size * {over} OR NOT {enough('rest', 'size', str(min_size))}"
@@ -40,7 +45,7 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
         .groupBy("set_id")
         .agg(F.expr("min(spread) AS cutoff"), F.expr("max(rest) AS rest"))
     )
-    rare = members.join(cutoffs, "set_id").where("spread <= cutoff")
+    rare = lookup(members, checkpoint(cutoffs), "set_id", row_count=set_count).where("spread <= cutoff")
     # All common elements up to the lower cutoff are counted, so only that set's rest can add to them.
     unseen = "if(a.cutoff <= b.cutoff, a.rest, b.rest) AS unseen"
     candidates = (

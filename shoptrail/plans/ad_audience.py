@@ -7,6 +7,7 @@ from shoptrail.functions.labels import age_band, text_segment
 from shoptrail.functions.times import DAY, HOUR
 from shoptrail.operators.joins import asof_join, lookup
 from shoptrail.plans.actions import timed_actions
+from shoptrail.sources.scratch import checkpoint_all
 
 # 2^14 registers give a standard error of 0.8% in 16 KB. Overlaps are differences, so they get 0.4%.
 REACH_SKETCH_BITS = 14
@@ -45,7 +46,7 @@ def payment_attribution(clicks: DataFrame, actions: DataFrame, reach_seconds: in
         .agg(F.expr("max(struct(ms, record_id, adid)) AS click"))
     )
     credit = (
-        asof_join(payments, last_clicks, ["userid"], "second", HOUR)
+        asof_join(*checkpoint_all(payments, last_clicks), ["userid"], "second", HOUR)
         .selectExpr("match.click.adid", "userid", "second * 1000 - match.click.ms AS delay_ms")
         .where(F.col("delay_ms") <= reach_seconds * 1000)
         .groupBy("adid")

@@ -7,7 +7,7 @@ from shoptrail.functions.times import DAY, MINUTE
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.cooccurrence import shared_groups
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.sequences import with_neighbours, running_total, with_even_slices
+from shoptrail.operators.sequences import Sequences, running_total
 from shoptrail.plans.ad_bans import STANDARD_RULE
 from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
@@ -22,19 +22,18 @@ def sliding_day_offenders(clicks: DataFrame, threshold: int = STANDARD_RULE.thre
     out only where two neighbouring days together are over the threshold.
     """
     pair = ["userid", "adid"]
-    instants = checkpoint(clicks.groupBy(*pair, F.expr("unix_millis(event_time) AS ms")).count())
-    two_days = "sum(count) OVER (PARTITION BY userid, adid ORDER BY day RANGE 1 PRECEDING) AS two_days"
+    two_days = "sum(count) OVER (PARTITION BY userid, adid ORDER BY event_day RANGE 1 PRECEDING) AS two_days"
     suspects, suspect_count = counted_checkpoint(
-        instants.groupBy(*pair, F.expr(f"ms div {_DAY_MS} AS day"))
-        .agg(F.expr("sum(count) AS count"))
+        clicks.groupBy(*pair, "event_day")
+        .count()
         .selectExpr("*", two_days)
         .groupBy(*pair)
         .agg(F.expr("max(count) AS peak_day_count"), F.expr("max(two_days) AS most"))
         .where(F.col("most") > threshold)
     )
-    changes = (
-        lookup(instants, suspects, pair, "left_semi", suspect_count)
-        .selectExpr(*pair, f"stack(2, ms, count, ms + {_DAY_MS}, -count) AS (ms, change)")
+    changes = checkpoint(
+        lookup(clicks.selectExpr(*pair, "unix_millis(event_time) AS ms"), suspects, pair, "left_semi", suspect_count)
+        .selectExpr(*pair, f"stack(2, ms, 1, ms + {_DAY_MS}, -1) AS (ms, change)")
         .groupBy(*pair, "ms")
         .agg(F.expr("sum(change) AS change"))
     )
@@ -49,12 +48,10 @@ def sliding_day_offenders(clicks: DataFrame, threshold: int = STANDARD_RULE.thre
 
 def area_hoppers(clicks: DataFrame, within_seconds: int = 10 * MINUTE, min_hops: int = 3) -> DataFrame:
     """The users whose neighbouring clicks change area within ``within_seconds``, at least ``min_hops`` times."""
-    order = ["ms", "record_id"]
+    rows = clicks.selectExpr("userid", "unix_millis(event_time) AS ms", "record_id", "area")
     # Resent clicks share their millisecond, so no unit of time is sure to split a user.
-    rows = with_even_slices(
-        clicks.selectExpr("userid", "unix_millis(event_time) AS ms", "record_id", "area"), ["userid", *order]
-    )
-    paired = with_neighbours(rows, ["userid"], order, F.col("slice"), {"next_ms": ("ms", 1), "next_area": ("area", 1)})
+    in_order = Sequences.in_even_slices(checkpoint(rows), ["userid"], ["ms", "record_id"])
+    paired = in_order.with_neighbours(next_ms=("ms", 1), next_area=("area", 1)).rows()
     hop = f"if(next_area != area AND next_ms - ms <= {int(within_seconds) * 1000}, next_ms - ms, NULL)"
     return (
         paired.groupBy("userid")

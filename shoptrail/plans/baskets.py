@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.ids import id_list
 from shoptrail.operators.cooccurrence import shared_groups
 from shoptrail.operators.itemsets import frequent_itemsets
-from shoptrail.sources.scratch import measured_checkpoint
+from shoptrail.operators.joins import lookup
+from shoptrail.sources.scratch import checkpoint, counted_checkpoint, measured_checkpoint
 
 
 def _basket_lines(actions: DataFrame, column: str) -> tuple[DataFrame, int]:
@@ -27,10 +28,11 @@ def _basket_lines(actions: DataFrame, column: str) -> tuple[DataFrame, int]:
 def product_pairs(actions: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs of products in at least ``min_baskets`` baskets, with confidence both ways and lift."""
     lines, orders = _basket_lines(actions, "order_product_ids")
-    pairs = shared_groups(lines.selectExpr("item AS member", "basket AS group", "weight"), min_baskets)
-    baskets = lines.groupBy("item").agg(F.expr("sum(weight) AS baskets"))
+    pairs = checkpoint(shared_groups(lines.selectExpr("item AS member", "basket AS group", "weight"), min_baskets))
+    baskets, products = counted_checkpoint(lines.groupBy("item").agg(F.expr("sum(weight) AS baskets")))
     for side in ("a", "b"):
-        pairs = pairs.join(baskets.selectExpr(f"item AS {side}", f"baskets AS baskets_{side}"), side)
+        counts = baskets.selectExpr(f"item AS {side}", f"baskets AS baskets_{side}")
+        pairs = lookup(pairs, counts, side, row_count=products)
     return pairs.selectExpr(
         "a AS product_a",
         "b AS product_b",

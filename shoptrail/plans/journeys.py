@@ -4,19 +4,19 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.markov import expected_rewards
 from shoptrail.operators.ranking import top_n
-from shoptrail.plans.pages import SHOPPING_FLOW, page_steps, with_next_page
-from shoptrail.plans.sessions import with_session_neighbours, session_hour
+from shoptrail.operators.subsequences import frequent_subsequences
+from shoptrail.plans.pages import SHOPPING_FLOW, page_steps
+from shoptrail.plans.sessions import HAS_PLACE_IN_SESSION, session_hour, session_steps
 from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
 MAX_SEQUENCE_PAGES = 4
-_LONG_SESSION_STEPS = 256
+_LONG_SESSION_STEPS = 1000
 
 
 def _pages_in_order(most_copies: int) -> str:
@@ -44,7 +44,8 @@ def page_flow_funnel(actions: DataFrame, flow: Sequence[int] = SHOPPING_FLOW) ->
         return f"transform(array({text}), text -> {found})[0]"
 
     hours = (
-        page_steps(actions)
+        session_steps(actions, "page_id")
+        .rows()
         .groupBy("session_id", session_hour().alias("hour"))
         .agg(F.expr(f"{_pages_in_order(length)} AS pages"))
         .selectExpr("*", f"filter(pages, page -> array_contains({wanted}, page)) AS on_flow")
@@ -82,10 +83,12 @@ def top_page_paths(actions: DataFrame, length: int = 4, n: int = 100) -> DataFra
     """The ``n`` most travelled paths of ``length`` pages, where staying on a page counts as one step."""
     if length < 2:
         raise ValueError("a path has at least two pages")
-    departures = with_next_page(page_steps(actions)).where("NOT next_page <=> page_id")
     leads = {f"page_{steps}": ("page_id", steps) for steps in range(1, length)}
     paths = (
-        with_session_neighbours(departures.select("session_id", "action_time", "page_id"), ["page_id"], leads)
+        page_steps(actions)
+        .where("NOT next_page <=> page_id")
+        .with_neighbours(**leads)
+        .rows()
         .where(f"page_{length - 1} IS NOT NULL")
         .groupBy("page_id", *leads)
         .agg(F.expr("count(*) AS occurrence_count"), F.expr("count(DISTINCT session_id) AS session_count"))
@@ -96,23 +99,16 @@ def top_page_paths(actions: DataFrame, length: int = 4, n: int = 100) -> DataFra
 
 def frequent_page_sequences(actions: DataFrame, min_sessions: int = 3, min_share: float = 0.02) -> DataFrame:
     """Sequences of two to four pages that many sessions show in that order, with any pages in between."""
-    steps = checkpoint(page_steps(actions))
+    steps = actions.where(HAS_PLACE_IN_SESSION).select("session_id", "action_time", "page_id")
     trails, sessions = counted_checkpoint(
         _essential_steps(steps)
         .groupBy("session_id")
-        .agg(F.expr(f"transform({_pages_in_order(MAX_SEQUENCE_PAGES)}, page -> array(page)) AS sequence"))
-        .select("sequence")
+        .agg(F.expr(f"{_pages_in_order(MAX_SEQUENCE_PAGES)} AS items"))
+        .select("items")
     )
     needed = max(min_sessions, math.ceil(sessions * Fraction(str(min_share))))
-    if sessions < needed:
-        found = trails.selectExpr("sequence", "0L AS freq").limit(0)
-    else:
-        # The miner rounds share times sessions up; half a session less keeps float error from adding one.
-        miner = PrefixSpan(minSupport=(needed - 0.5) / sessions, maxPatternLength=MAX_SEQUENCE_PAGES)
-        found = miner.findFrequentSequentialPatterns(trails)
-    return found.where("size(sequence) > 1").selectExpr(
-        "array_join(flatten(sequence), '-') AS pages", "size(sequence) AS page_count", "freq AS session_count"
-    )
+    found = frequent_subsequences(trails, needed, MAX_SEQUENCE_PAGES).where("size(pattern) > 1")
+    return found.selectExpr("array_join(pattern, '-') AS pages", "size(pattern) AS page_count", "count AS session_count")
 
 
 def _essential_steps(steps: DataFrame) -> DataFrame:
@@ -122,18 +118,20 @@ def _essential_steps(steps: DataFrame) -> DataFrame:
     with the times of every page's first and last visit as marks, only a page's first and last visit
     between two marks can matter. What is left depends on the number of pages, not on the session's length.
     """
-    long_sessions = (
-        steps.groupBy("session_id", "page_id")
-        .agg(F.expr("array(min(action_time), max(action_time)) AS marks"), F.expr("count(*) AS steps"))
+    long_sessions, long_count = counted_checkpoint(
+        steps.groupBy("session_id").count().where(F.col("count") > _LONG_SESSION_STEPS)
+    )
+    short, long = (lookup(steps, long_sessions, "session_id", how, long_count) for how in ("left_anti", "left_semi"))
+    long = checkpoint(long.groupBy(*steps.columns).agg(F.expr("count(*) AS copies")))
+    marks = (
+        long.groupBy("session_id", "page_id")
+        .agg(F.expr("array(min(action_time), max(action_time)) AS marks"))
         .groupBy("session_id")
-        .agg(F.expr("flatten(collect_list(marks)) AS marks"), F.expr("sum(steps) AS steps"))
-        .where(F.col("steps") > _LONG_SESSION_STEPS)
-        .drop("steps")
+        .agg(F.expr("flatten(collect_list(marks)) AS marks"))
     )
-    marked = lookup(steps, checkpoint(long_sessions), "session_id", "left")
     stretch = "aggregate(marks, 0, (passed, mark) -> passed + int(mark < action_time) + int(mark <= action_time))"
     shortened = (
-        marked.where("marks IS NOT NULL")
+        lookup(long, marks, "session_id")
         .groupBy("session_id", "page_id", F.expr(f"{stretch} AS stretch"))
         .agg(
             F.expr("array_distinct(array(min(action_time), max(action_time))) AS times"),
@@ -141,7 +139,7 @@ def _essential_steps(steps: DataFrame) -> DataFrame:
         )
         .selectExpr("session_id", "page_id", "explode(times) AS action_time", "if(size(times) = 1, copies, 1) AS copies")
     )
-    return marked.where("marks IS NULL").drop("marks").unionByName(shortened)
+    return short.selectExpr("*", "1L AS copies").unionByName(shortened)
 
 
 def page_payment_probability(actions: DataFrame) -> DataFrame:
@@ -151,7 +149,8 @@ def page_payment_probability(actions: DataFrame) -> DataFrame:
     the end of a session. Among rows that tie in time and page, payments come last.
     """
     flagged = actions.selectExpr("*", "pay_category_ids IS NOT NULL AS pays")
-    steps = with_next_page(page_steps(flagged, "pays"), "pays").selectExpr(
+    steps = page_steps(flagged, "pays").rows()
+    steps = steps.selectExpr(
         "page_id AS state", "pays", "stack(2, next_page, 1L, page_id, copies - 1) AS (next_state, steps)"
     )
     moves = (

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.communities import find_communities
 from shoptrail.operators.components import connected_components
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.pagerank import pagerank
 from shoptrail.operators.similarity import similar_sets
 from shoptrail.plans.products import product_clicks, product_moves
 from shoptrail.plans.sessions import HAS_PLACE_IN_SESSION
-from shoptrail.sources.scratch import checkpoint
+from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
 
 def product_graph(actions: DataFrame) -> DataFrame:
@@ -57,13 +58,14 @@ def linked_accounts(actions: DataFrame) -> DataFrame:
     Linking each user of a session to its least one connects them all without forming their pairs.
     """
     logins = checkpoint(actions.select("session_id", "user_id").distinct())
-    shared = (
+    shared, shared_count = counted_checkpoint(
         logins.where("session_id IS NOT NULL")
         .groupBy("session_id")
         .agg(F.expr("min(user_id) AS b"), F.expr("count(*) AS users"))
         .where("users > 1")
     )
-    households = connected_components(logins.join(shared, "session_id").selectExpr("user_id AS a", "b"))
+    links = lookup(logins, shared, "session_id", row_count=shared_count).selectExpr("user_id AS a", "b")
+    households = connected_components(links)
     return (
         logins.selectExpr("user_id AS node")
         .distinct()

@@ -10,7 +10,8 @@ from shoptrail.operators.joins import asof_join, lookup
 from shoptrail.operators.ranking import leading_labels, top_n_per_group
 from shoptrail.operators.sequences import rank_all
 from shoptrail.plans.actions import order_pay_lines, timed_actions
-from shoptrail.plans.sessions import HAS_PLACE_IN_SESSION, with_session_neighbours
+from shoptrail.plans.sessions import session_steps
+from shoptrail.sources.scratch import checkpoint
 
 # A product is in band A or B while those ranked before it hold less than this percentage of all clicks.
 BAND_LIMITS = {"A": 80, "B": 95}
@@ -121,8 +122,8 @@ def product_click_pareto(actions: DataFrame, products: DataFrame) -> DataFrame:
 def unpaid_order_lines(actions: DataFrame, grace_seconds: int = 30 * MINUTE) -> DataFrame:
     """Ordered products that the user paid for later than ``grace_seconds`` after the order, or never."""
     keys = ["user_id", "product_id"]
-    lines = timed_actions(order_pay_lines(actions))
-    orders, payments = (lines.where(f"stage = '{stage}'").select(*keys, "second").distinct() for stage in ("order", "pay"))
+    lines = checkpoint(timed_actions(order_pay_lines(actions)).select(*keys, "second", "stage").distinct())
+    orders, payments = (lines.where(F.col("stage") == stage).drop("stage") for stage in ("order", "pay"))
     return (
         asof_join(orders, payments, keys, "second", HOUR, forward=True)
         .where(f"match IS NULL OR match.second - second > {int(grace_seconds)}")
@@ -137,9 +138,10 @@ def unpaid_order_lines(actions: DataFrame, grace_seconds: int = 30 * MINUTE) ->
 
 def product_moves(actions: DataFrame) -> DataFrame:
     """``move_count``: how often a session's click on ``product_id`` is followed by one on ``next_product_id``."""
-    clicks = product_clicks(actions).where(HAS_PLACE_IN_SESSION).select("session_id", "action_time", "product_id")
     return (
-        with_session_neighbours(clicks.distinct(), ["product_id"], {"next_product_id": ("product_id", 1)})
+        session_steps(product_clicks(actions), "product_id")
+        .with_neighbours(next_product_id=("product_id", 1))
+        .rows()
         .where("next_product_id != product_id")
         .groupBy("product_id", "next_product_id")
         .agg(F.expr("count(*) AS move_count"))

@@ -1,5 +1,8 @@
 """Checking and cleaning the action log."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +19,12 @@ def _checks() -> dict[str, Column]:
     return {
         "bad_date": F.expr("NOT good_date"),
         "bad_time": F.expr("NOT good_time"),
-        "late": F.expr("good_date AND good_time AND try_cast(date AS date) > try_cast(action_time AS date)"),
+        "late": F.expr("date > action_time AND good_date AND good_time"),
         "no_session": F.expr("session_id IS NULL"),
         "unknown_user": F.expr("known_user IS NULL"),
         "unknown_city": F.expr("known_city IS NULL"),
         "unknown_product": F.expr("click_product_id != -1 AND known_product IS NULL"),
-        "bad_list": F.greatest(*map(has_bad_piece, ID_LISTS)),
+        "bad_list": reduce(or_, map(has_bad_piece, ID_LISTS)),
         "repeat": F.expr("copies > 1"),
     }
 
@@ -42,9 +45,9 @@ def failing_actions(actions: DataFrame, users: DataFrame, products: DataFrame, c
         cities.selectExpr("city_id", "true AS known_city"),
     ):
         rows = lookup(rows, known, known.columns[0], "left")
-    checks = _checks()
-    failed = F.array_compact(F.array(*(F.when(fails, F.lit(name)) for name, fails in checks.items())))
-    return rows.where(F.greatest(*checks.values())).select(*actions.columns, "copies", failed.alias("failed_checks"))
+    failed = F.concat_ws(",", *(F.when(fails, F.lit(name)) for name, fails in _checks().items()))
+    failing = rows.select(*actions.columns, "copies", failed.alias("failed_checks")).where("failed_checks != ''")
+    return failing.withColumn("failed_checks", F.split("failed_checks", ","))
 
 
 def quality_summary(failing: DataFrame, total_rows: int) -> DataFrame:
@@ -75,6 +78,14 @@ def refiling_summary(actions: DataFrame, stored: DataFrame) -> DataFrame:
 
 def column_profile(table: str, rows: DataFrame) -> DataFrame:
     """For each column of a table, its ``row_count``, ``null_count`` and exact ``distinct_count``."""
-    columns = [f"'{name}', count(*), count(*) - count(`{name}`), count(DISTINCT `{name}`)" for name in rows.columns]
-    names = "column_name, row_count, null_count, distinct_count"
-    return rows.select(F.lit(table).alias("table_name"), F.expr(f"stack({len(columns)}, {', '.join(columns)}) AS ({names})"))
+    columns = rows.columns
+    cells = ", ".join(f"{place}, string(`{name}`)" for place, name in enumerate(columns))
+    values = rows.selectExpr(f"stack({len(columns)}, {cells}) AS (place, value)").groupBy("place", "value").count()
+    figures = ", ".join(
+        f"""'{name}', coalesce(sum(if(place = 0, count, 0)), 0),
+            coalesce(sum(if(place = {place} AND value IS NULL, count, 0)), 0),
+            count_if(place = {place} AND value IS NOT NULL)"""
+        for place, name in enumerate(columns)
+    )
+    profile = F.expr(f"stack({len(columns)}, {figures}) AS (column_name, row_count, null_count, distinct_count)")
+    return values.select(F.lit(table).alias("table_name"), profile)

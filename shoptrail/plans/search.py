@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.kinds import HAS_PRODUCT_CLICK
 from shoptrail.functions.labels import keyword
 from shoptrail.functions.times import HOUR, MINUTE
 from shoptrail.operators.joins import asof_join, lookup
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.plans.actions import timed_actions
-from shoptrail.plans.products import product_clicks
-from shoptrail.sources.scratch import measured_checkpoint
+from shoptrail.sources.scratch import checkpoint, measured_checkpoint
 
 
 def searches(actions: DataFrame) -> DataFrame:
@@ -34,9 +34,14 @@ def search_click_through(actions: DataFrame, reach_seconds: int = 30 * MINUTE) -
     searches in one second, to the smaller keyword.
     """
     rows = timed_actions(actions.where("session_id IS NOT NULL"))
-    searched = searches(rows).select("session_id", "second", "keyword").distinct()
+    moments = checkpoint(
+        rows.where(f"{HAS_PRODUCT_CLICK} OR search_keyword IS NOT NULL")
+        .groupBy("session_id", "second", keyword("search_keyword").alias("keyword"))
+        .agg(F.expr(f"count_if({HAS_PRODUCT_CLICK}) AS count"))
+    )
+    searched = moments.where("keyword IS NOT NULL")
     creditable = searched.groupBy("session_id", "second").agg(F.expr("min(keyword) AS keyword"))
-    clicks = product_clicks(rows).groupBy("session_id", "second").count()
+    clicks = moments.where("count > 0").drop("keyword")
     credited = (
         asof_join(clicks, creditable, ["session_id"], "second", HOUR)
         .where(f"second - match.second <= {int(reach_seconds)}")

@@ -1,7 +1,5 @@
 """Sessions as the client names them, and visits cut from users' actions by pauses."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +7,9 @@ from shoptrail.functions.kinds import action_kind
 from shoptrail.functions.times import HOUR, MINUTE, span_start
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.runs import activity_spans, merge_spans
-from shoptrail.operators.sequences import with_neighbours, running_total
+from shoptrail.operators.sequences import Sequences, running_total
 from shoptrail.plans.actions import timed_actions, with_action_at
+from shoptrail.sources.scratch import checkpoint
 
 HAS_PLACE_IN_SESSION = "session_id IS NOT NULL AND action_time IS NOT NULL"
 
@@ -27,9 +26,9 @@ def session_hour() -> Column:
     return F.expr(f"left(action_time, {len('yyyy-MM-dd HH')})")
 
 
-def with_session_neighbours(steps: DataFrame, ties: Sequence[str], wanted: Mapping[str, tuple[str, int]]) -> DataFrame:
-    """``with_neighbours`` along each session, ordered by the time text and then by ``ties``."""
-    return with_neighbours(steps, ["session_id"], ["action_time", *ties], session_hour(), wanted)
+def session_steps(actions: DataFrame, *ties: str) -> Sequences:
+    """Every session's rows, ordered by the time text and then by ``ties``. A step stands for ``copies`` equal rows."""
+    return Sequences.in_slices(actions.where(HAS_PLACE_IN_SESSION), ["session_id"], ["action_time", *ties], session_hour())
 
 
 def session_summary(actions: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def session_length_distribution(actions: DataFrame) -> DataFrame:
 
 def visits(actions: DataFrame, pause_seconds: int = 30 * MINUTE) -> DataFrame:
     """Cut each user's actions into visits wherever they pause for longer than ``pause_seconds``."""
-    spans = activity_spans(timed_actions(actions), "user_id", "session_id", "second", pause_seconds)
+    spans = checkpoint(activity_spans(timed_actions(actions), "user_id", "session_id", "second", pause_seconds))
     return (
         merge_spans(spans, "user_id", "session_id", pause_seconds)
         .groupBy("user_id", F.expr("run_no AS visit_no"))
@@ -92,14 +91,10 @@ def sample_sessions_by_hour(actions: DataFrame, one_in: int = 10) -> DataFrame:
 
     The sessions with the least SHA-256 digests are taken, so any system draws the same sample.
     """
-    sessions = session_spans(actions).select(
-        "session_id",
-        span_start("started_at", HOUR).alias("start_hour"),
-        "steps",
-        F.expr("sha2(session_id, 256) AS digest"),
-        F.expr("1 AS sessions"),
+    sessions = checkpoint(session_spans(actions)).withColumns(
+        {"start_hour": span_start("started_at", HOUR), "digest": F.sha2("session_id", 256)}
     )
-    numbered = running_total(sessions, ["start_hour"], ["digest"], F.expr("left(digest, 2)"), "sessions")
+    numbered = running_total(sessions, ["start_hour"], ["digest"], F.expr("left(digest, 3)"), "1")
     drawn = numbered.where((F.col("running") - 1) * one_in < F.col("total"))
     return drawn.selectExpr("session_id", "start_hour", "total AS hour_sessions", "steps AS action_count")
 

@@ -12,6 +12,10 @@ folders, runs of them are folded into one, ``batches=<first>-<last>``. Nothing i
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +24,8 @@ from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import cached
 
 FOLD_WIDTH = 16
-_MAX_PRUNING_VALUES = 2000
+_MAX_RANGES = 12
+_MAX_LISTED_PERIODS = 100_000
 _SPAN_NAME = re.compile(r"batches=(\d+)-(\d+)")
 
 Span = tuple[int, int]
@@ -114,9 +119,8 @@ class FoldedTable(BatchTable):
         rows = self._scan(spans)
         if among is not None and spans:
             if self.period in among.columns:
-                periods = among.select(self.period).distinct().take(_MAX_PRUNING_VALUES + 1)
-                if len(periods) <= _MAX_PRUNING_VALUES:
-                    rows = rows.where(F.col(self.period).isin([row[0] for row in periods]))
+                ranges = covering_ranges(among, self.period)
+                rows = rows.where(reduce(or_, (F.col(self.period).between(*ends) for ends in ranges), F.lit(False)))
             rows = rows.join(among, among.columns, "left_semi")
         return self._visible(self._merge(rows) if len(spans) > 1 else rows)
 
@@ -179,6 +183,17 @@ class CountTable(KeyedTable):
             return self.upsert(added.unionByName(stored).groupBy(*self.keys).agg(*sums), batch_id)
 
 
+def covering_ranges(rows: DataFrame, period: str) -> list[tuple]:
+    """A few inclusive ranges that hold all of a column's periods, and leave out the widest gaps between them."""
+    listed = rows.select(period).distinct().dropna().limit(_MAX_LISTED_PERIODS + 1).toArrow()
+    if len(listed) > _MAX_LISTED_PERIODS:
+        return [tuple(rows.select(F.min(period), F.max(period)).toArrow().to_pylist()[0].values())]
+    periods = sorted(listed[period].to_pylist())
+    gaps = sorted(nlargest(_MAX_RANGES - 1, pairwise(periods), key=lambda gap: gap[1] - gap[0]))
+    ends = [*periods[:1], *(end for gap in gaps for end in gap), *periods[-1:]]
+    return list(zip(ends[::2], ends[1::2]))
+
+
 def _foldable(spans: list[Span]) -> list[Span]:
     """The newest folders, once there are enough of one size class; so a row is rewritten log(batches) times."""
     run = spans[-FOLD_WIDTH:]

@@ -45,7 +45,6 @@ SCHEMAS = {
 }
 
 SHOP_TABLES = ("user_visit_action", "user_info", "product_info", "city_info")
-ACTION_COLUMNS = SCHEMAS["user_visit_action"].fieldNames()
 
 
 class SchemaError(ValueError):

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.concurrency import together
 from shoptrail.sources.folders import Folder
 
 
@@ -44,6 +45,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent tables side by side."""
+    spark = tables[0].sparkSession
+    shared_root(spark)
+    return together(spark, *(table.checkpoint for table in tables))
+
+
 def measured_checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate some SQL aggregates over them in the same pass."""
     observation = Observation()
@@ -73,7 +81,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` computed for the length of a block, which also tells Spark their true size."""
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

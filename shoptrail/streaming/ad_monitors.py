@@ -10,14 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.functions.times import DAY, HOUR, MINUTE, span_number
 from shoptrail.operators.runs import activity_spans, merge_spans
 from shoptrail.plans.ad_log import CLICK_FIELDS, ad_clicks
-from shoptrail.sources.batch_tables import KeyedTable, LogTable
+from shoptrail.sources.batch_tables import KeyedTable, LogTable, covering_ranges
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import cached
 from shoptrail.streaming.outputs import CLICK_SCHEMA
 from shoptrail.streaming.runner import start_batches
 
-_MAX_SCAN_RANGES = 50
-
 
 class DistinctClicks:
     """Each different click once, however far apart its copies arrive."""
@@ -114,10 +112,12 @@ class ClickBursts:
         reach = spans.groupBy(F.expr("userid AS clicker"), F.expr(f"first div {day_ms} AS day")).agg(
             F.expr(f"min(first) - {self.gap} AS low"), F.expr(f"max(last) + {self.gap} AS high")
         )
-        # Naming the batch's months lets the scan skip the files of all other times.
-        months = reach.groupBy(F.expr("day div 30")).agg(F.min("low"), F.max("high")).take(_MAX_SCAN_RANGES + 1)
-        if 0 < len(months) <= _MAX_SCAN_RANGES:
-            stored = stored.where(" OR ".join(f"(last >= {low} AND first <= {high})" for _, low, high in months))
+        # Naming the batch's days lets the scan skip the files of all other times.
+        near = [
+            f"(last >= {low * day_ms - self.gap} AND first <= {(high + 1) * day_ms + 2 * self.gap})"
+            for low, high in covering_ranges(reach, "day")
+        ]
+        stored = stored.where(" OR ".join(["false", *near]))
         return stored.join(reach, F.expr("userid = clicker AND last >= low AND first <= high"), "left_semi")
 
 

@@ -8,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.concurrency import together
 from shoptrail.functions.times import MINUTE
+from shoptrail.operators.joins import lookup
 from shoptrail.plans.actions import timed_actions
 from shoptrail.plans.ad_log import ad_clicks
 from shoptrail.sources.batch_tables import HistoryTable, KeyedTable
 from shoptrail.sources.folders import Folder
+from shoptrail.sources.scratch import cached
 from shoptrail.streaming.runner import start_batches
 
 _PLACE = ["slot", "userid"]
@@ -51,18 +53,15 @@ class OrderConversion:
             partial(self._orders.append, orders, batch_id),
         )
         affected = new_clicks.unionByName(self._clicks.read(before=batch_id, among=new_orders.select(*_PLACE)))
-        places = new_clicks.select(*_PLACE).union(new_orders.select(*_PLACE))
-        order_times = (
-            new_orders.unionByName(self._orders.read(before=batch_id, among=places))
-            .groupBy(*_PLACE)
-            .agg(F.expr("collect_set(ms) AS times"))
-        )
-        matches = (
-            affected.join(order_times, _PLACE)
-            .selectExpr("*", f"filter(times, time -> time BETWEEN ms AND ms + {self.reach}) AS matched")
-            .where("size(matched) > 0")
-            .selectExpr(
-                "*", "bigint(size(matched)) AS order_count", "timestamp_millis(array_min(matched)) AS first_order_at"
+        places = new_clicks.select(*_PLACE).union(new_orders.select(*_PLACE)).distinct()
+        all_orders = new_orders.unionByName(self._orders.read(before=batch_id, among=places))
+        with cached(all_orders.groupBy(*_PLACE).agg(F.expr("collect_set(ms) AS times"))) as order_times:
+            matches = (
+                lookup(affected, order_times, _PLACE)
+                .selectExpr("*", f"filter(times, time -> time BETWEEN ms AND ms + {self.reach}) AS matched")
+                .where("size(matched) > 0")
+                .selectExpr(
+                    "*", "bigint(size(matched)) AS order_count", "timestamp_millis(array_min(matched)) AS first_order_at"
+                )
             )
-        )
-        self.matches.upsert(matches, batch_id)
+            self.matches.upsert(matches, batch_id)

@@ -78,15 +78,8 @@ class FraudGate:
             judged = lookup(both, self._bans.read(before=batch_id + 1), "userid", "left").selectExpr(
                 "*", "if(reject_reason IS NULL, tick > coalesce(ban_tick, tick), NULL) AS dropped"
             )
-            # A counter that admits a click now has never dropped one before this batch.
-            counters = (
-                judged.groupBy(*COUNTER)
-                .agg(F.expr("max(click_count) - count_if(dropped) AS click_count"), F.expr("min(dropped) AS frozen"))
-                .where("NOT frozen")
-                .drop("frozen")
-            )
             records = judged.where("click_count IS NULL").drop("click_count")
-            publish(GatedBatch(batch_id, records, new_bans, counters), outputs)
+            publish(GatedBatch(batch_id, records, new_bans, _admitted_totals(judged)), outputs)
 
     def _ban_offenders(self, both: DataFrame, batch_id: int) -> DataFrame:
         over_limit = both.where(F.col("click_count") > self.rule.threshold).selectExpr(*COUNTER, "click_count")
@@ -102,3 +95,15 @@ class FraudGate:
                 .agg(F.expr("min(tick) AS ban_tick"))
             )
             return self._bans.append(bans, batch_id)
+
+
+def _admitted_totals(judged: DataFrame) -> DataFrame:
+    """The counters that admitted a click in this batch, without the dropped clicks that their state includes."""
+    untouched = judged.where("ban_tick IS NULL AND click_count IS NOT NULL").selectExpr(*COUNTER, "click_count")
+    # A counter that admits a click now can't have dropped one in an earlier batch.
+    corrected = (
+        judged.where("ban_tick IS NOT NULL")
+        .groupBy(*COUNTER)
+        .agg(F.expr("max(click_count) - count_if(dropped) AS click_count"), F.expr("bool_and(dropped) AS frozen"))
+    )
+    return untouched.unionByName(corrected.where("NOT frozen").drop("frozen"))

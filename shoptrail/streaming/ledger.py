@@ -30,7 +30,7 @@ from shoptrail.streaming.runner import start_batches
 
 _CARRIED_BATCH = 0
 _SLICE_TICKS = 20_000
-_COUNTER_KEY = ["day", "counter_field"]
+_COUNTER_KEY = ["event_day", "counter_field"]
 
 
 class LedgerGate:
@@ -55,23 +55,24 @@ class LedgerGate:
         self.rule = rule
         self.edits = edits
         self.separator = separator
-        self._counters = CountTable(
-            folder / "counters", "day string, counter_field string, counter_value bigint", _COUNTER_KEY, "day"
-        )
+        schema = "event_day date, counter_field string, counter_value bigint"
+        self._counters = CountTable(folder / "counters", schema, _COUNTER_KEY, "event_day")
         self._bans = KeyedTable(folder / "bans", "userid string, ban_tick bigint", ["userid", "ban_tick"])
         self._seen = HistoryTable(folder / "seen", "minute bigint, record_id bigint", "minute")
 
     def carry_over(self, counters: DataFrame) -> None:
         """Start from an earlier run's ``counter_field`` and ``counter_value``, unless the gate has started."""
         if self._counters.last_batch() is None:
-            dated = counters.withColumn("day", F.substring_index("counter_field", self.separator, 1))
+            # No click can raise a counter without a real day, so any day will do for filing it.
+            day = F.substring_index("counter_field", self.separator, 1).try_cast("date")
+            dated = counters.withColumn("event_day", F.coalesce(day, F.expr("DATE '1970-01-01'")))
             self._counters.upsert(dated, _CARRIED_BATCH)
 
     def start(self, records: DataFrame, outputs: Sequence[Output], every: str | None = None) -> StreamingQuery:
         return start_batches(records, self.folder, partial(self._advance, outputs), every)
 
     def counters(self) -> DataFrame:
-        return self._counters.read().drop("day")
+        return self._counters.read().drop("event_day")
 
     def automatic_bans(self) -> DataFrame:
         """One row per ``userid`` and ``ban_tick`` after which the rule added them."""
@@ -79,11 +80,7 @@ class LedgerGate:
 
     def _advance(self, outputs: Sequence[Output], records: DataFrame, micro_batch: int) -> None:
         batch_id = _CARRIED_BATCH + 1 + micro_batch
-        named = {
-            "tick": self.rule.tick(),
-            "day": F.expr("string(event_day)"),
-            "counter_field": joined_name(*COUNTER, separator=self.separator),
-        }
+        named = {"tick": self.rule.tick(), "counter_field": joined_name(*COUNTER, separator=self.separator)}
         with (
             cached(parse_ad_log(self._unseen(records, batch_id)).withColumns(named)) as parsed,
             cached(self._standings(parsed, batch_id)) as standings,

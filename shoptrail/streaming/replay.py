@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoptrail.functions.times import MINUTE, span_number
 from shoptrail.sources.folders import Folder

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shoptrail.operators import skew
 from shoptrail.session import build_session
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.schemas import SCHEMAS
@@ -38,6 +39,14 @@ def no_broadcast(spark) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def at_scale(no_broadcast, monkeypatch) -> None:
+    """Take the routes meant for huge data: no table is small, and a key with a few rows already counts as busy."""
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "BUSY_KEY_ROWS", 5)
+    monkeypatch.setattr(skew, "MAX_BUSY_KEYS", 3)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "work"))

@@ -15,7 +15,7 @@ def test_sample_shop(spark, sample, job):
 
 
 @every_job
-def test_awkward_rows_without_broadcasts(spark, awkward, no_broadcast, job):
+def test_awkward_rows_on_the_routes_for_huge_data(spark, awkward, at_scale, job):
     assert assert_matches_statement(JOBS[job](spark, awkward), job, awkward) > 0
 
 
