@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.concurrency import together
-from shoptrail.plans import ad_audience, ad_bans, ad_fraud, ad_log
+from shoptrail.plans import ad_audience, ad_bans, ad_counts, ad_fraud, ad_log
 from shoptrail.plans.ad_bans import STANDARD_RULE, BanRule
 from shoptrail.plans.ad_log import CLICK_FIELDS
 from shoptrail.sources.batch_tables import SnapshotTable
@@ -66,6 +66,29 @@ def blacklist_merge(
     return table.replace(ad_bans.merge_offenders(stored, _clicks(spark, source), threshold), version + 1)
 
 
+def ad_blacklist(spark: SparkSession, source: str, *, rule: BanRule = STANDARD_RULE) -> DataFrame:
+    """Work out from the archive, with no stream or state, whom the fraud gate bans and what it drops of theirs."""
+    return ad_bans.ad_blacklist(_clicks(spark, source), rule)
+
+
+def daily_ad_counts(spark: SparkSession, source: str, *, rule: BanRule = STANDARD_RULE) -> DataFrame:
+    """Recount the admitted clicks per day, area, city and ad from the archive, to check the live totals."""
+    return ad_counts.daily_ad_counts(ad_bans.admitted_clicks(_clicks(spark, source), rule))
+
+
+def daily_top_ads(spark: SparkSession, source: str, *, rule: BanRule = STANDARD_RULE, n: int = 3) -> DataFrame:
+    """Rank each day's and area's ads by admitted clicks from the archive, to any depth."""
+    return ad_counts.daily_top_ads(ad_bans.admitted_clicks(_clicks(spark, source), rule), n)
+
+
+def ad_click_trend(
+    spark: SparkSession, source: str, *, rule: BanRule = STANDARD_RULE, window_minutes: int = 3, slide_minutes: int = 1
+) -> DataFrame:
+    """Rebuild the per-minute trend of admitted clicks from the archive, for windows of any length."""
+    admitted = ad_bans.admitted_clicks(_clicks(spark, source), rule)
+    return ad_counts.ad_click_trend(admitted, window_minutes, slide_minutes)
+
+
 def ad_counts_backfill(
     spark: SparkSession, source: str, *, target: str | None = None, rule: BanRule = STANDARD_RULE
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH checked AS (
-    SELECT *, CASE WHEN regexp_full_match(date, '\d{4}-\d\d-\d\d') AND date >= '0001' THEN try_cast(date AS DATE) END AS filed_on
+    SELECT *, CASE WHEN regexp_full_match(date, '\d{4}-\d\d-\d\d') AND date >= '0001'
+        THEN try_cast(date AS DATE) END AS filed_on
     FROM typed_actions
 ), counts AS (
     SELECT count(*) AS total_rows,

@@ -1,5 +1,6 @@
 WITH steps AS MATERIALIZED (
-    SELECT session_id, page_id, place, lag(place, 1, 0) OVER (PARTITION BY session_id, page_id ORDER BY place) AS last_seen
+    SELECT session_id, page_id, place,
+        lag(place, 1, 0) OVER (PARTITION BY session_id, page_id ORDER BY place) AS last_seen
     FROM session_rows
 ), onward AS MATERIALIZED (
     -- From every place in a session, the next place of each page; place 0 is the session's start.

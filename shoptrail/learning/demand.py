@@ -62,7 +62,9 @@ def forecast_week(daily_totals: np.ndarray) -> np.ndarray:
         return open_weeks[-1]
     levels = np.median(open_weeks[:, pattern > 0] / pattern[pattern > 0], axis=1)
     weeks_ago = np.arange(len(levels), 0, -1)
-    slopes = [(levels[later] - levels[earlier]) / (later - earlier) for earlier, later in combinations(range(len(levels)), 2)]
+    slopes = [
+        (levels[later] - levels[earlier]) / (later - earlier) for earlier, later in combinations(range(len(levels)), 2)
+    ]
     trending = np.median(levels + np.median(slopes or [0]) * weeks_ago)
     steady = np.average(levels, weights=0.5**weeks_ago)
     return pattern * max((trending + steady) / 2, 0)

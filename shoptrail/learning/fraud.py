@@ -26,7 +26,8 @@ _FEATURES = [
 def user_behaviour(clicks: DataFrame) -> DataFrame:
     """Per user, the counts that tell machines and rings from people. No verdict goes into them."""
     occasion = ["adid", "city", "second"]
-    attended = checkpoint(clicks.groupBy("userid", "adid", "city", F.expr("unix_seconds(event_time) AS second")).count())
+    attended = clicks.withColumn("second", F.unix_seconds("event_time")).groupBy("userid", *occasion).count()
+    attended = checkpoint(attended)
     crowded = attended.groupBy(*occasion).agg(F.expr("count(*) AS crowd")).where("crowd > 1")
     crowded, crowded_count = counted_checkpoint(crowded)
     rows = lookup(attended, crowded, occasion, "left", crowded_count).selectExpr(

@@ -54,7 +54,9 @@ def predict_next_pages(actions: DataFrame, cutoff: dt.date) -> DataFrame:
     special = (
         counts.join(habits, ["from_page", "to_page"])
         .groupBy("from_page", "context")
-        .agg(F.expr(f"min_by(to_page, (-({evidence}), to_page)) AS special_page"), F.expr(f"max({evidence}) AS evidence"))
+        .agg(
+            F.expr(f"min_by(to_page, (-({evidence}), to_page)) AS special_page"), F.expr(f"max({evidence}) AS evidence")
+        )
     )
     later = lookup(jumps.where(F.col("second") >= end), usual, "from_page", "left", count_rows)
     choice = f"if(evidence > {_PRIOR_JUMPS} * usual_share, special_page, coalesce(usual_page, from_page))"

@@ -13,14 +13,16 @@ from shoptrail.sources.scratch import checkpoint_all, counted_checkpoint
 # Imagined moves to nowhere, which weaken the word of a product that has been seen only a few times.
 _PRIOR_MOVES = 20
 _BLOCK = 10_000
-_BALLOT = "array<struct<product_id: bigint, votes: bigint, popularity: bigint, own: int>>"
 
 
 def related_products(actions: DataFrame, neighbours: int) -> DataFrame:
     """The model: for each ``product_id``, its ``neighbours`` closest products as ``related (candidate, affinity)``."""
     links = (
         product_moves(actions)
-        .selectExpr("stack(2, product_id, next_product_id, next_product_id, product_id) AS (product_id, candidate)", "move_count")
+        .selectExpr(
+            "stack(2, product_id, next_product_id, next_product_id, product_id) AS (product_id, candidate)",
+            "move_count",
+        )
         .groupBy("product_id", "candidate")
         .agg(F.expr("sum(move_count) AS moves"))
     )
@@ -45,24 +47,27 @@ def recommend_products(actions: DataFrame, n: int = 10, neighbours: int = 20) ->
     chart, product_count = counted_checkpoint(
         rank_all(clicked.groupBy("product_id").count(), [F.desc("count"), "product_id"]).select("rank", "product_id")
     )
-    # Whole-number votes add up alike in any order, so the ranks don't depend on the partitioning.
-    votes = "transform(coalesce(related, array()), r -> (r.candidate, bigint(r.affinity * sqrt(count) * 1e9), 0L, 0))"
-    ballots = (
-        lookup(clicked, model, "product_id", "left", product_count * neighbours)
-        .selectExpr("user_id", f"cast({votes} AS {_BALLOT}) || cast(array((product_id, 0, 0, 1)) AS {_BALLOT}) AS ballot")
-        .union(
-            lookup(_reserve_ranks(clicked, n), chart, "rank", row_count=product_count).selectExpr(
-                "user_id", f"cast(array((product_id, 0, {product_count} - rank + 1, 0)) AS {_BALLOT})"
-            )
-        )
+    # A ballot lists candidates. The clicked product is on its own with no affinity, which rules it out.
+    own = "array(named_struct('candidate', product_id, 'affinity', double(NULL)))"
+    voting = lookup(clicked, model, "product_id", "left", product_count * neighbours).selectExpr(
+        "user_id", f"coalesce(related || {own}, {own}) AS ballot", "sqrt(count) AS say", "0L AS popularity"
     )
+    reserve = lookup(_reserve_ranks(clicked, n), chart, "rank", row_count=product_count).selectExpr(
+        "user_id", "array(struct(product_id AS candidate, 0D AS affinity))", "0D", f"{product_count} - rank + 1"
+    )
+    ballots = voting.union(reserve)
 
     def best(ballots: DataFrame) -> DataFrame:
         unseen = (
-            ballots.selectExpr("user_id", "inline(ballot)")
-            .groupBy("user_id", "product_id")
-            .agg(*(F.expr(f"sum({column}) AS {column}") for column in ("votes", "popularity", "own")))
-            .where("own = 0")
+            ballots.selectExpr("*", "inline(ballot)")
+            .groupBy("user_id", F.expr("candidate AS product_id"))
+            .agg(
+                # Whole numbers add up alike in any order, so the ranks don't depend on the partitioning.
+                F.expr("sum(bigint(affinity * say * 1e9)) AS votes"),
+                F.expr("max(popularity) AS popularity"),
+                F.expr("bool_or(affinity IS NULL) AS clicked"),
+            )
+            .where("NOT clicked")
         )
         order = [F.desc("votes"), F.desc("popularity"), "product_id"]
         return top_n_per_group(unseen, ["user_id"], order, n).select("user_id", "rank", "product_id")

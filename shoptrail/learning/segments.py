@@ -28,7 +28,8 @@ def user_segments(actions: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
 
     # K-means can leave clusters empty. Each gets the profile that fits its own cluster worst.
     while len(clusters := _clusters_in_order(clustered)) < k:
-        misfit = _with_distance(clustered).where(F.col("distance") > _SAME_POINT).orderBy(F.desc("distance"), "user_id").first()
+        off_centre = _with_distance(clustered).where(F.col("distance") > _SAME_POINT)
+        misfit = off_centre.orderBy(F.desc("distance"), "user_id").first()
         if misfit is None:
             break
         profile = clustered.where(F.col("user_id") == misfit.user_id).select(F.xxhash64("weights")).first()[0]
@@ -58,7 +59,9 @@ def _profiles(actions: DataFrame) -> DataFrame:
     # A vector column can be read from JSON, which builds it without leaving the JVM.
     fields = "struct(0 AS type, size, weights.position AS indices, weights.weight AS values) AS features"
     vector = F.from_json(F.expr(f"to_json(struct({fields}))"), StructType().add("features", VectorUDT()))["features"]
-    return users.withColumn("weights", F.expr(weights)).select("user_id", "click_count", "weights", vector.alias("features"))
+    return users.withColumn("weights", F.expr(weights)).select(
+        "user_id", "click_count", "weights", vector.alias("features")
+    )
 
 
 def _clusters_in_order(clustered: DataFrame) -> list[int]:

@@ -87,7 +87,9 @@ def _graph(links: DataFrame) -> _Graph:
         .agg(F.expr("sum(weight) AS weight"))
     )
     nodes, measures = measured_checkpoint(
-        summed.groupBy("node").agg(F.expr("sum(weight) AS degree"), F.expr("sum(if(node = neighbour, weight, 0)) AS own")),
+        summed.groupBy("node").agg(
+            F.expr("sum(weight) AS degree"), F.expr("sum(if(node = neighbour, weight, 0)) AS own")
+        ),
         size="count(*)",
         total_degree="sum(degree)",
         modularity="coalesce(sum(own) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2), 0)",
@@ -138,8 +140,9 @@ def _move(graph: _Graph, members: DataFrame, seed: str) -> DataFrame:
     """Move a pseudo-random share of the nodes to the neighbouring community where each adds most modularity."""
     volumes = members.groupBy("community").agg(F.expr("sum(degree) AS volume"))
     homes = lookup(members, volumes, "community", row_count=graph.size)
+    homes = homes.selectExpr("node AS neighbour", "community", "volume")
     choices = (
-        lookup(graph.links, homes.selectExpr("node AS neighbour", "community", "volume"), "neighbour", row_count=graph.size)
+        lookup(graph.links, homes, "neighbour", row_count=graph.size)
         .where(f"node = neighbour OR pmod(xxhash64(node, '{seed}'), 100) < {_MOVING_PERCENT}")
         .groupBy("node", "community", "volume")
         .agg(F.expr("sum(if(node = neighbour, 0, weight)) AS pull"), F.expr("bool_or(node = neighbour) AS is_home"))

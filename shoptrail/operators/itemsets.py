@@ -31,9 +31,8 @@ def frequent_itemsets(lines: DataFrame, min_count: int, max_size: int) -> DataFr
     )
     levels = []
     for size in range(2, max_size + 1):
-        offers = (
-            offers.selectExpr("*", "posexplode(slice(offered, 1, size(offered) - 1)) AS (place, item)")
-            .selectExpr("weight", "array_append(itemset, item) AS itemset", "slice(offered, place + 2, size(offered)) AS offered")
+        offers = offers.selectExpr("*", "posexplode(slice(offered, 1, size(offered) - 1)) AS (place, item)").selectExpr(
+            "weight", "array_append(itemset, item) AS itemset", "slice(offered, place + 2, size(offered)) AS offered"
         )
         found, found_count = counted_checkpoint(
             offers.selectExpr("weight", "itemset", "explode(offered) AS item")

@@ -51,7 +51,9 @@ def _sum_step_by_step(states: DataFrame, state_count: int, onward: DataFrame, na
     # Staying put is folded into one step, or a state that a robot never leaves would take ages to settle.
     stays = onward.where("state = next_state").selectExpr("state", "weight AS stays")
     leaving = states.join(stays, "state", "left").selectExpr("*", "weight - coalesce(stays, 0) AS exits")
-    links = lookup(onward.where("state != next_state"), leaving.select("state", "exits"), "state", row_count=state_count)
+    links = lookup(
+        onward.where("state != next_state"), leaving.select("state", "exits"), "state", row_count=state_count
+    )
     links = checkpoint(links.selectExpr("state", "next_state", "weight / exits AS chance"))
 
     values = leaving.selectExpr(

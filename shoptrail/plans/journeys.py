@@ -108,7 +108,9 @@ def frequent_page_sequences(actions: DataFrame, min_sessions: int = 3, min_share
     )
     needed = max(min_sessions, math.ceil(sessions * Fraction(str(min_share))))
     found = frequent_subsequences(trails, needed, MAX_SEQUENCE_PAGES).where("size(pattern) > 1")
-    return found.selectExpr("array_join(pattern, '-') AS pages", "size(pattern) AS page_count", "count AS session_count")
+    return found.selectExpr(
+        "array_join(pattern, '-') AS pages", "size(pattern) AS page_count", "count AS session_count"
+    )
 
 
 def _essential_steps(steps: DataFrame) -> DataFrame:
@@ -127,17 +129,22 @@ def _essential_steps(steps: DataFrame) -> DataFrame:
         long.groupBy("session_id", "page_id")
         .agg(F.expr("array(min(action_time), max(action_time)) AS marks"))
         .groupBy("session_id")
-        .agg(F.expr("flatten(collect_list(marks)) AS marks"))
+        .agg(F.expr("sort_array(flatten(collect_list(marks))) AS marks"))
     )
-    stretch = "aggregate(marks, 0, (passed, mark) -> passed + int(mark < action_time) + int(mark <= action_time))"
+    stretch = [
+        "array_position(sort_array(array_append(marks, action_time)), action_time)",
+        "array_contains(marks, action_time)",
+    ]
     shortened = (
         lookup(long, marks, "session_id")
-        .groupBy("session_id", "page_id", F.expr(f"{stretch} AS stretch"))
+        .groupBy("session_id", "page_id", *map(F.expr, stretch))
         .agg(
             F.expr("array_distinct(array(min(action_time), max(action_time))) AS times"),
             F.expr("sum(copies) AS copies"),
         )
-        .selectExpr("session_id", "page_id", "explode(times) AS action_time", "if(size(times) = 1, copies, 1) AS copies")
+        .selectExpr(
+            "session_id", "page_id", "explode(times) AS action_time", "if(size(times) = 1, copies, 1) AS copies"
+        )
     )
     return short.selectExpr("*", "1L AS copies").unionByName(shortened)
 

@@ -15,7 +15,9 @@ from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
 def product_graph(actions: DataFrame) -> DataFrame:
     """Shoppers' moves from one product to the next, as weighted edges."""
-    return product_moves(actions).selectExpr("product_id AS source", "next_product_id AS target", "move_count AS weight")
+    return product_moves(actions).selectExpr(
+        "product_id AS source", "next_product_id AS target", "move_count AS weight"
+    )
 
 
 def product_pagerank(actions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -69,7 +69,7 @@ def heavy_keywords(actions: DataFrame, one_in: int = 200) -> DataFrame:
     """
     keywords = searches(actions).selectExpr("keyword", "xxhash64(keyword) AS fingerprint")
     short_list = keywords.freqItems(["fingerprint"], support=1 / (one_in + 1)).first()[0]
-    listed = F.expr(f"if(fingerprint IN ({', '.join([*(f'{value}L' for value in short_list), 'NULL'])}), keyword, NULL)")
+    listed = F.when(F.col("fingerprint").isin(short_list), F.col("keyword"))
     counts, measures = measured_checkpoint(
         keywords.groupBy(listed.alias("keyword")).agg(F.expr("count(*) AS search_count")),
         total="coalesce(sum(search_count), 0)",

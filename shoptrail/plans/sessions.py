@@ -28,7 +28,8 @@ def session_hour() -> Column:
 
 def session_steps(actions: DataFrame, *ties: str) -> Sequences:
     """Every session's rows, ordered by the time text and then by ``ties``. A step stands for ``copies`` equal rows."""
-    return Sequences.in_slices(actions.where(HAS_PLACE_IN_SESSION), ["session_id"], ["action_time", *ties], session_hour())
+    placed = actions.where(HAS_PLACE_IN_SESSION)
+    return Sequences.in_slices(placed, ["session_id"], ["action_time", *ties], session_hour())
 
 
 def session_summary(actions: DataFrame) -> DataFrame:

@@ -71,7 +71,9 @@ def rejected_tasks(checked: DataFrame, report: str) -> DataFrame:
 def flow_pairs(flows: DataFrame) -> DataFrame:
     """The different ``from_page`` and ``to_page`` of each task. A piece that is no page breaks the flow."""
     pages = flows.select("task_id", F.transform(F.split("flow", ","), parse_id).alias("pages"))
-    pairs = pages.selectExpr("task_id", "inline(arrays_zip(pages, slice(pages, 2, size(pages)))) AS (from_page, to_page)")
+    pairs = pages.selectExpr(
+        "task_id", "inline(arrays_zip(pages, slice(pages, 2, size(pages)))) AS (from_page, to_page)"
+    )
     return pairs.dropna().distinct()
 
 

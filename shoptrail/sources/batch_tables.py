@@ -5,12 +5,11 @@ once: a batch that is delivered again changes nothing, and a stop leaves the las
 As with streaming checkpoints, the file system must rename folders atomically.
 
 A write costs as much as its own rows, not as much as the table. So that reads don't open ever more
-folders, runs of them are folded into one, ``batches=<first>-<last>``. Nothing is deleted here;
-``superseded`` names the folders that a retention job may remove.
+folders, runs of them are folded into one, ``batches=<first>-<last>``. A table object deletes only folders
+that it wrote itself, some batches after they were folded; ``superseded`` names any that earlier runs left.
 """
 
 import re
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 from heapq import nlargest
@@ -20,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.sources.folders import Folder
+from shoptrail.sources.folders import Folder, NewFolder
 from shoptrail.sources.scratch import cached
 
 FOLD_WIDTH = 16
@@ -38,6 +37,7 @@ class BatchTable:
         self.folder = folder
         self.columns = [column.split()[0] for column in schema.split(",")]
         self._stored_schema = schema
+        self._own_parts: dict[Span, NewFolder] = {}
 
     def last_batch(self, before: int | None = None) -> int | None:
         """The number of the newest complete batch, if there is one."""
@@ -46,8 +46,11 @@ class BatchTable:
 
     def superseded(self) -> list[str]:
         """The folders that neither readers nor a repeat of the newest batch need any more."""
-        needed = {*self._spans(), *self._spans(before=self.last_batch())}
-        return [self._part(span).path for span in self._all_spans() if span not in needed]
+        return [self._part(span).path for span in self._unused(before=self.last_batch() or 0)]
+
+    def _unused(self, before: int) -> list[Span]:
+        needed = self._spans(before)
+        return [span for span in self._all_spans() if span[1] < before and span not in needed]
 
     def _all_spans(self) -> list[Span]:
         matches = filter(None, map(_SPAN_NAME.fullmatch, self.folder.names()))
@@ -70,10 +73,17 @@ class BatchTable:
 
     def _commit(self, rows: DataFrame, span: Span) -> DataFrame:
         # A repeated batch is still computed, since a stateful query saves its state only by running.
-        staging = self.folder / f"_staging-{uuid.uuid4().hex}"
-        rows.write.parquet(staging.path)
-        if not self._part(span).exists():
-            staging.rename(self._part(span))
+        part = NewFolder(self.folder)
+        rows.write.parquet(part.path)
+        if self._part(span).exists():
+            part.discard()
+        else:
+            part.publish(self._part(span))
+            self._own_parts[span] = part
+        if len(self._own_parts) > FOLD_WIDTH:
+            # Readers that started within the last batches still find their folders.
+            for unused in self._own_parts.keys() & self._unused(before=span[1] - FOLD_WIDTH):
+                self._own_parts.pop(unused).discard()
         return self._scan([span])
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from shoptrail.sources.scratch import is_local
 
 SETTING_PREFIX = "spark.shoptrail.jdbc."
+_ROW_KEY = "staged_row_key"
 
 # Text columns are VARCHAR rather than Spark's default large objects, which databases can't compare.
-_TEXT_WIDTHS = {"task_id": 255}
+_TEXT_WIDTHS = {"task_id": 255, _ROW_KEY: 100}
 _DEFAULT_TEXT_WIDTH = 4000
-_ROW_KEY = "staged_row_key"
 
 
 class Database:

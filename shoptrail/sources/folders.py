@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +44,19 @@ class Folder:
     def _locate(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class NewFolder(Folder):
+    """A folder under a fresh name that readers ignore. Only such a folder, made in this run, can be deleted."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/_new-{uuid.uuid4().hex}")
+
+    def publish(self, destination: Folder) -> None:
+        """Give the folder its public name, which must be free."""
+        self.rename(destination)
+        self.path = destination.path
+
+    def discard(self) -> None:
+        system, path = self._locate()
+        system.delete(path, True)

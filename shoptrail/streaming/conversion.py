@@ -61,7 +61,9 @@ class OrderConversion:
                 .selectExpr("*", f"filter(times, time -> time BETWEEN ms AND ms + {self.reach}) AS matched")
                 .where("size(matched) > 0")
                 .selectExpr(
-                    "*", "bigint(size(matched)) AS order_count", "timestamp_millis(array_min(matched)) AS first_order_at"
+                    "*",
+                    "bigint(size(matched)) AS order_count",
+                    "timestamp_millis(array_min(matched)) AS first_order_at",
                 )
             )
             self.matches.upsert(matches, batch_id)

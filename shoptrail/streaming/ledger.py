@@ -105,7 +105,7 @@ class LedgerGate:
         return dated.distinct().join(seen, "record_id", "left_anti")
 
     def _standings(self, parsed: DataFrame, batch_id: int) -> DataFrame:
-        """For users with earlier edits or bans: whether they are ``listed`` at each tick, and since which ``period``."""
+        """Whether a user is ``listed`` at a tick, and the ``period`` since their last edit or ban, if any."""
         changes = self._bans.read(before=batch_id).selectExpr(
             "userid", "ban_tick + 1 AS tick", "true AS banned", "timestamp(NULL) AS edited_at", "0L AS edit_id"
         )

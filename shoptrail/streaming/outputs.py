@@ -78,11 +78,21 @@ class _ServedCounts:
 
     def serve(self, totals: DataFrame, batch_id: int) -> None:
         named = totals.withColumns({"field": joined_name(*self.parts), "name": joined_name(*self.parts, separator=" ")})
-        remembered = self._ambiguous.upsert(named.where("contains(name, ':')"), batch_id)
-        namesakes = self._ambiguous.read(before=batch_id + 1, among=remembered.select("event_day", "field"))
-        added_up = namesakes.groupBy("field").agg(F.expr("sum(click_count) AS click_count"))
-        fields = named.where("NOT contains(name, ':')").select("field", "click_count").unionByName(added_up)
-        self.store.upsert(self.key, _entries(fields, F.lit(self.key), F.col("field"), F.col("click_count")), batch_id)
+        together(
+            totals.sparkSession,
+            partial(self._upsert, self.key, named.where("NOT contains(name, ':')"), batch_id),
+            partial(self._serve_ambiguous, named.where("contains(name, ':')"), batch_id),
+        )
+
+    def _serve_ambiguous(self, named: DataFrame, batch_id: int) -> None:
+        changed = self._ambiguous.upsert(named, batch_id)
+        namesakes = self._ambiguous.read(before=batch_id, among=changed.select("event_day", "field"))
+        current = changed.unionByName(namesakes.join(changed, "name", "left_anti"))
+        added_up = current.groupBy("field").agg(F.expr("sum(click_count) AS click_count"))
+        self._upsert(f"{self.key}-ambiguous", added_up, batch_id)
+
+    def _upsert(self, section: str, fields: DataFrame, batch_id: int) -> None:
+        self.store.upsert(section, _entries(fields, F.lit(self.key), F.col("field"), F.col("click_count")), batch_id)
 
 
 class Blacklist:
@@ -136,7 +146,9 @@ class WindowTrend:
     def __init__(self, folder: Folder, window_minutes: int = 3, slide_minutes: int = 1, clock: str = "event_time"):
         self._count = partial(ad_click_trend, window_minutes=window_minutes, slide_minutes=slide_minutes, clock=clock)
         schema = "window_end timestamp, adid string, event_minute string, click_count bigint"
-        self.table = CountTable(folder / f"{clock}_windows", schema, ["window_end", "adid", "event_minute"], "window_end")
+        self.table = CountTable(
+            folder / f"{clock}_windows", schema, ["window_end", "adid", "event_minute"], "window_end"
+        )
 
     def update(self, batch: GatedBatch) -> None:
         self.table.add(self._count(batch.admitted), batch.id)

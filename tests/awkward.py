@@ -187,7 +187,8 @@ def _ad_records(dice: random.Random) -> list[tuple]:
 
     ids = dice.sample(range(10 * len(lines)), len(lines))
     return sorted(
-        (record, record % 3, LOG_START + dt.timedelta(seconds=second), line) for record, (second, line) in zip(ids, lines)
+        (record, record % 3, LOG_START + dt.timedelta(seconds=second), line)
+        for record, (second, line) in zip(ids, lines)
     )
 
 

@@ -20,7 +20,9 @@ class GateRun:
     bans: Counter = field(default_factory=Counter)
 
     def tallies(self) -> list[tuple]:
-        return [(user, self.admitted[user], self.dropped[user], self.bans[user]) for user in self.admitted | self.dropped]
+        return [
+            (user, self.admitted[user], self.dropped[user], self.bans[user]) for user in self.admitted | self.dropped
+        ]
 
 
 def run_gate(
@@ -31,7 +33,9 @@ def run_gate(
     for record in records:
         if click := re.match(r"([0-9]{1,13}) [^ ]+ [^ ]+ ([^ ]+) ([^ ]+)", record["value"] or ""):
             day = (EPOCH + dt.timedelta(milliseconds=int(click[1]))).date()
-            ticks[(record["arrival_time"] - EPOCH) // TICK].append((click[2], separator.join([str(day), click[2], click[3]])))
+            ticks[(record["arrival_time"] - EPOCH) // TICK].append(
+                (click[2], separator.join([str(day), click[2], click[3]]))
+            )
 
     run = GateRun(Counter({row["counter_field"]: row["counter_value"] for row in carried}))
     waiting, listed = sorted(edits, key=lambda edit: (edit["edited_at"], edit["edit_id"])), set()

@@ -22,6 +22,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Hundreds of tiny queries run sooner without the optimising compiler and the checkpoint checksums.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # No result may depend on the session's zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shoptrail.jobs.sql import statement
 from shoptrail.sources.schemas import SCHEMAS
@@ -28,6 +29,12 @@ def frame(spark: SparkSession, table: str, rows: Iterable[dict | tuple]) -> Data
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows under any DDL schema as a DataFrame."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout))
+
+
 def deliver(source: Path, table: str, rows: Iterable[dict | tuple]) -> None:
     """Add one file of rows to a table of a source folder."""
     folder = source / f"{table}.parquet"

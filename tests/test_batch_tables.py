@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.sources import batch_tables
 from shoptrail.sources.batch_tables import CountTable, HistoryTable, KeyedTable, LogTable, SnapshotTable
-from tests.support import rows_of
+from tests.support import rows_of, table_of
 
 SCHEMA = "day int, name string, total bigint"
 KEYS = ["day", "name"]
@@ -15,7 +15,7 @@ KEYS = ["day", "name"]
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: spark.createDataFrame(list(values), SCHEMA)
+    return lambda *values: table_of(spark, list(values), SCHEMA)
 
 
 def test_upserts_update_insert_and_remove(folder, rows):
@@ -64,3 +64,13 @@ def test_folding_keeps_the_contents_and_few_folders(folder, rows, monkeypatch):
     in_use = {file.split("/")[-2] for file in counts.read().inputFiles()}
     assert in_use == {"batches=0-7", "batches=8-8"}
     assert not in_use & {path.split("/")[-1] for path in counts.superseded()}
+
+
+def test_a_table_deletes_its_own_old_folders_but_not_those_of_an_earlier_run(folder, rows, monkeypatch):
+    monkeypatch.setattr(batch_tables, "FOLD_WIDTH", 2)
+    SnapshotTable(folder, SCHEMA).replace(rows(), 0)
+    table = SnapshotTable(folder, SCHEMA)
+    for batch in range(1, 7):
+        table.replace(rows(), batch)
+    assert folder.names() == [f"batches={batch}-{batch}" for batch in (0, 3, 4, 5, 6)]
+    assert table.superseded() == [(folder / f"batches={batch}-{batch}").path for batch in (0, 3, 4)]

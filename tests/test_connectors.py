@@ -8,7 +8,7 @@ import pytest
 from shoptrail.sources import broker, serving
 from shoptrail.sources.tables import stream_table
 from shoptrail.streaming.app import start_ad_app
-from tests.support import assert_matches_statement, rows_of
+from tests.support import assert_matches_statement, rows_of, table_of
 
 
 @pytest.fixture
@@ -73,13 +73,13 @@ def test_the_live_app_fills_a_key_value_store_from_broker_messages(spark, awkwar
         assert app.isActive
     finally:
         app.stop()
-    entries = spark.createDataFrame(contents(database), "store_key string, field string, value string, kind string")
+    entries = table_of(spark, contents(database), "store_key string, field string, value string, kind string")
     assert_matches_statement(entries.drop("kind"), "realtime_ad_app", awkward)
     assert rows_of(entries.where("kind = 'set'").select("store_key").distinct()) == [(serving.BLACKLIST_KEY,)]
 
 
 def test_replacing_a_key_leaves_no_stale_fields(spark, store, database):
-    entries = spark.createDataFrame([("k", "a", "1"), ("k", "b", "2")], "store_key string, field string, value string")
+    entries = table_of(spark, [("k", "a", "1"), ("k", "b", "2")], "store_key string, field string, value string")
     store.replace("k", entries, 0)
     store.replace("k", entries.where("field = 'b'"), 1)
     assert contents(database) == [("k", "b", "2", "hash")]

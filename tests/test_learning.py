@@ -34,7 +34,9 @@ def test_fraud_scores_beat_the_daily_peak_on_later_verdicts(spark, sample):
         if row["is_fraud"] is not None and row["reviewed_at"] >= dt.datetime(2020, 1, 9)
     }
     judged = [row for row in models.learn_click_fraud(spark, sample).collect() if row.userid in held_out]
-    by_peak, by_score = (area_under_curve((row[name], held_out[row.userid]) for row in judged) for name in ("peak_count", "score"))
+    by_peak, by_score = (
+        area_under_curve((row[name], held_out[row.userid]) for row in judged) for name in ("peak_count", "score")
+    )
     assert by_score >= min(by_peak + 0.03, 0.95)
 
 
@@ -87,7 +89,9 @@ def test_recommendations(spark, request, data):
 
     advice = rows_of(models.learn_product_recommendations(spark, source))
     pairs = {(user, product) for user, _, product in advice}
-    assert [row[:2] for row in advice] == [(user, rank + 1) for user in sorted(known) for rank in range(len(popular[user]))]
+    assert [row[:2] for row in advice] == [
+        (user, rank + 1) for user in sorted(known) for rank in range(len(popular[user]))
+    ]
     assert len(pairs) == len(advice) and all(product in fans and product not in known[user] for user, product in pairs)
     if data == "sample":
         assert len(pairs & later) >= 1.2 * sum((user, product) in later for user in known for product in popular[user])
@@ -122,7 +126,9 @@ def test_few_profiles_get_a_segment_each(spark, different):
         for category in [1, *[2] * profile] * (user % 3 + 1)
     ]
     found = rows_of(user_segments(frame(spark, "user_visit_action", rows)))
-    assert [(segment, round(distance, 6)) for _, _, segment, distance in found] == [(profile + 1, 0) for profile in owners]
+    assert [(segment, round(distance, 6)) for _, _, segment, distance in found] == [
+        (profile + 1, 0) for profile in owners
+    ]
 
 
 @both_shops
@@ -183,7 +189,9 @@ def test_vectors_foresee_moves_that_were_held_out(spark, sample, tmp_path):
     actions = stored_rows(sample, "user_visit_action")
     earlier = [row for row in actions if (row["action_time"] or "") < "2019-12-16"]
     deliver(tmp_path, "user_visit_action", earlier)
-    vectors = {product: np.array(vector) for product, vector in rows_of(models.learn_product_vectors(spark, str(tmp_path)))}
+    vectors = {
+        product: np.array(vector) for product, vector in rows_of(models.learn_product_vectors(spark, str(tmp_path)))
+    }
     seen = {frozenset(pair) for pair in product_moves(earlier)}
     assert set(vectors) == set().union(*seen)
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-5)

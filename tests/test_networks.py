@@ -11,7 +11,7 @@ from shoptrail.jobs import pages, products
 from shoptrail.operators import pagerank
 from shoptrail.plans import journeys
 from tests.brute_force import modularity, product_moves, sessions_in_order
-from tests.support import action, assert_same_rows, frame, rows_of, stored_rows
+from tests.support import action, assert_same_rows, frame, rows_of, stored_rows, table_of
 
 
 def brute_pagerank(moves: Counter, iterations: int) -> list[tuple]:
@@ -38,7 +38,9 @@ def test_product_pagerank(spark, request, data):
 def test_pagerank_with_a_split_hub_and_dead_ends(spark, no_broadcast, monkeypatch, iterations):
     monkeypatch.setattr(pagerank, "_BLOCK_LINKS", 4)
     moves = Counter({(0, leaf): leaf for leaf in range(1, 30)} | {(3, 0): 1, (3, 4): 2, (40, 3): 1})
-    edges = spark.createDataFrame([(*pair, count) for pair, count in moves.items()], "source bigint, target bigint, weight bigint")
+    edges = table_of(
+        spark, [(*pair, count) for pair, count in moves.items()], "source bigint, target bigint, weight bigint"
+    )
     assert_same_rows(rows_of(pagerank.pagerank(edges, iterations)), brute_pagerank(moves, iterations))
 
 
@@ -49,7 +51,9 @@ def test_communities_fit_better_than_categories(spark, sample):
         categories[row["click_product_id"]][row["click_category_id"] or -1] += 1
     for pair, count in moves.items():
         degrees.update(dict.fromkeys(pair, count))
-    baseline = {node: min(counts, key=lambda category: (-counts[category], category)) for node, counts in categories.items()}
+    baseline = {
+        node: min(counts, key=lambda category: (-counts[category], category)) for node, counts in categories.items()
+    }
 
     found = rows_of(products.product_communities(spark, sample))
     community = {node: name for node, _, name in found}
@@ -70,7 +74,9 @@ def test_payment_probability_is_the_limit_of_long_walks(spark, request, data):
             steps[row["page_id"]]["paid" if row["pay_category_ids"] is not None else following["page_id"]] += 1
 
     def step_back(values: Counter, cost: int) -> Counter:
-        means = {page: sum(count * values[to] for to, count in out.items()) / out.total() for page, out in steps.items()}
+        means = {
+            page: sum(count * values[to] for to, count in out.items()) / out.total() for page, out in steps.items()
+        }
         return Counter({page: cost + mean for page, mean in means.items()}, paid=values["paid"])
 
     chance, length = Counter(paid=1), Counter()
@@ -84,7 +90,9 @@ def test_shortening_sessions_keeps_exactly_their_sequences(spark, monkeypatch):
     monkeypatch.setattr(journeys, "_LONG_SESSION_STEPS", 3)
     dice = random.Random(5)
     rows = [
-        action(f"s{session}", f"2019-11-26 10:00:{dice.randrange(60):02}", dice.choices(range(1, 6), [20, 8, 3, 2, 1])[0])
+        action(
+            f"s{session}", f"2019-11-26 10:00:{dice.randrange(60):02}", dice.choices(range(1, 6), [20, 8, 3, 2, 1])[0]
+        )
         for session in range(40)
         for _ in range(dice.choice([2, 8, 30, 90]))
     ]
@@ -97,6 +105,8 @@ def test_shortening_sessions_keeps_exactly_their_sequences(spark, monkeypatch):
     assert_same_rows(rows_of(found), [(*key, count) for key, count in expected.items() if count])
 
 
-@pytest.mark.parametrize("job", [products.product_pagerank, products.product_communities, pages.page_payment_probability])
+@pytest.mark.parametrize(
+    "job", [products.product_pagerank, products.product_communities, pages.page_payment_probability]
+)
 def test_no_actions_give_no_rows(spark, empty, job):
     assert job(spark, empty).count() == 0

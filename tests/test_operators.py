@@ -18,7 +18,7 @@ from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.operators.runs import activity_spans, merge_spans
 from shoptrail.operators.sequences import rank_all, running_total, with_neighbours
 from shoptrail.operators.similarity import similar_sets
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, table_of
 
 
 @pytest.fixture
@@ -34,7 +34,7 @@ def random_events(dice: random.Random, count: int) -> list[tuple]:
 
 @pytest.fixture
 def events(spark, dice):
-    return spark.createDataFrame(random_events(dice, 400), "key string, time bigint, value bigint")
+    return table_of(spark, random_events(dice, 400), "key string, time bigint, value bigint")
 
 
 @pytest.mark.parametrize("width", [1, 7, 1000])
@@ -47,7 +47,9 @@ def test_neighbours_equal_a_plain_window(events, width):
 
 @pytest.mark.parametrize("width", [1, 20])
 def test_running_totals_equal_a_plain_window(events, width):
-    plain = events.selectExpr("*", "sum(value) OVER (PARTITION BY key ORDER BY time)", "sum(value) OVER (PARTITION BY key)")
+    plain = events.selectExpr(
+        "*", "sum(value) OVER (PARTITION BY key ORDER BY time)", "sum(value) OVER (PARTITION BY key)"
+    )
     sliced = running_total(events, ["key"], ["time"], F.floor(F.col("time") / width), "value")
     assert rows_of(sliced.select(*events.columns, "running", "total")) == rows_of(plain)
 
@@ -64,10 +66,12 @@ def test_asof_join_finds_the_nearest_row(spark, events, dice, forward):
     offers = random_events(dice, 60)
 
     def nearest(key, time):
-        fitting = [(at, value) for owner, at, value in offers if owner == key and (at >= time if forward else at <= time)]
+        fitting = [
+            (at, value) for owner, at, value in offers if owner == key and (at >= time if forward else at <= time)
+        ]
         return (min if forward else max)(fitting, default=(None, None))
 
-    right = spark.createDataFrame(offers, "key string, time bigint, price bigint")
+    right = table_of(spark, offers, "key string, time bigint, price bigint")
     joined = asof_join(events, right, ["key"], "time", 10, forward).select("key", "time", "match.time", "match.price")
     assert_same_rows(joined.collect(), [(key, time, *nearest(key, time)) for key, time, _ in rows_of(events)])
 
@@ -84,13 +88,16 @@ def test_lookup_routes_hot_keys_around_the_shuffle(spark, no_broadcast, how):
 
 
 def test_top_n_with_and_without_ties(spark):
-    counts = spark.createDataFrame([("g", count) for count in (5, 4, 3, 3, 1)], "key string, count int")
-    sizes = [top_n_per_group(counts, ["key"], [F.desc("count")], n, ties).count() for n, ties in [(3, True), (3, False), (None, False)]]
+    counts = table_of(spark, [("g", count) for count in (5, 4, 3, 3, 1)], "key string, count int")
+    sizes = [
+        top_n_per_group(counts, ["key"], [F.desc("count")], n, ties).count()
+        for n, ties in [(3, True), (3, False), (None, False)]
+    ]
     assert sizes == [4, 3, 5]
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_run(spark):
-    clicks = spark.createDataFrame([("u", "a", time) for time in (-1, 9, 19, 19, 30)], "key string, item string, time bigint")
+    clicks = table_of(spark, [("u", "a", time) for time in (-1, 9, 19, 19, 30)], "key string, item string, time bigint")
     runs = merge_spans(activity_spans(clicks, "key", "item", "time", 10), "key", "item", 10)
     assert rows_of(runs) == [("u", 1, -1, 19, "a", 4), ("u", 2, 30, 30, "a", 1)]
 
@@ -99,12 +106,14 @@ def test_a_pause_of_exactly_the_gap_continues_a_run(spark):
 @pytest.mark.parametrize("min_shared", [1, 3])
 def test_shared_groups_are_exact_whatever_is_set_aside(spark, dice, monkeypatch, large_group, min_shared):
     monkeypatch.setattr(cooccurrence, "_TILE_SIDE", 7)
-    groups = [(dice.sample(range(40), size), dice.choice([1, 1, 1, 2, 3])) for size in [40, 35, 30, 12, *[1, 2, 3, 5] * 8]]
+    groups = [
+        (dice.sample(range(40), size), dice.choice([1, 1, 1, 2, 3])) for size in [40, 35, 30, 12, *[1, 2, 3, 5] * 8]
+    ]
     shared = Counter()
     for members, weight in groups:
         shared.update(dict.fromkeys(combinations(sorted(members), 2), weight))
     rows = [(member, group, weight) for group, (members, weight) in enumerate(groups) for member in members]
-    members = spark.createDataFrame(rows, "member bigint, group bigint, weight bigint")
+    members = table_of(spark, rows, "member bigint, group bigint, weight bigint")
     expected = [(*pair, weight) for pair, weight in shared.items() if weight >= min_shared]
     assert_same_rows(rows_of(cooccurrence.shared_groups(members, min_shared, large_group)), expected)
 
@@ -126,7 +135,7 @@ def test_similar_sets_are_exact(spark, dice, least):
         if min(len(one), len(other)) >= 4 and len(one & other) / len(one | other) >= least
     ]
     rows = [(number, element) for number, elements in enumerate(sets) for element in elements]
-    assert_same_rows(rows_of(similar_sets(spark.createDataFrame(rows, "set_id bigint, element bigint"), least, 4)), expected)
+    assert_same_rows(rows_of(similar_sets(table_of(spark, rows, "set_id bigint, element bigint"), least, 4)), expected)
 
 
 def test_frequent_itemsets_are_exact(spark, dice):
@@ -136,7 +145,7 @@ def test_frequent_itemsets_are_exact(spark, dice):
         for size in (2, 3, 4):
             counts.update(dict.fromkeys(combinations(items, size), weight))
     rows = [(basket, weight, item) for basket, (items, weight) in enumerate(baskets) for item in items]
-    found = frequent_itemsets(spark.createDataFrame(rows, "basket bigint, weight bigint, item bigint"), 6, 4)
+    found = frequent_itemsets(table_of(spark, rows, "basket bigint, weight bigint, item bigint"), 6, 4)
     assert_same_rows(rows_of(found), [row for row in counts.items() if row[1] >= 6])
 
 
@@ -144,7 +153,7 @@ def test_components_of_a_long_chain_and_a_hub(spark, dice):
     chain = dice.sample(range(300), 300)
     links = [*pairwise(chain), *((2000, leaf) for leaf in range(1000, 1100)), (5000, 5001), (5001, 5000), (7000, 7000)]
     members = defaultdict(set)
-    for node, component, size in rows_of(connected_components(spark.createDataFrame(links, "a bigint, b bigint"))):
+    for node, component, size in rows_of(connected_components(table_of(spark, links, "a bigint, b bigint"))):
         members[component, size].add(node)
     assert members == {(0, 300): set(chain), (1000, 101): {2000, *range(1000, 1100)}, (5000, 2): {5000, 5001}}
 
@@ -153,8 +162,10 @@ def test_communities_recover_cliques_on_a_ring(spark):
     cliques = [range(start, start + 6) for start in range(0, 30, 6)]
     edges = [(*pair, 2) for clique in cliques for pair in combinations(clique, 2)]
     edges += [(clique[0], (clique[0] + 7) % 30, 1) for clique in cliques]
-    found = find_communities(spark.createDataFrame(edges, "source bigint, target bigint, weight bigint"))
-    assert rows_of(found.members.select("node", "community")) == [(node, clique[0]) for clique in cliques for node in clique]
+    found = find_communities(table_of(spark, edges, "source bigint, target bigint, weight bigint"))
+    assert rows_of(found.members.select("node", "community")) == [
+        (node, clique[0]) for clique in cliques for node in clique
+    ]
     assert found.modularity == pytest.approx(150 / 155 - 1 / 5)
 
 
@@ -162,7 +173,7 @@ def test_communities_recover_cliques_on_a_ring(spark):
 def test_expected_rewards_of_a_walk(spark, max_dense_states):
     # State 1 nearly always stays. State 2 wins 30% of the time, and goes back to state 1 once in a thousand.
     moves = [(1, 1, 999_999, 0), (1, 2, 1, 0), (2, 1, 1, 0), (2, None, 999, 300)]
-    chain = spark.createDataFrame(moves, "state bigint, next_state bigint, weight bigint, wins bigint")
+    chain = table_of(spark, moves, "state bigint, next_state bigint, weight bigint, wins bigint")
     steps = (1 + 1000) / 0.999
     assert_same_rows(
         rows_of(expected_rewards(chain, {"chance": "wins", "steps": "weight"}, max_dense_states)),

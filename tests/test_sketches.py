@@ -34,7 +34,9 @@ def test_ad_reach(spark, source):
     def week(ad, day) -> set:
         return {user for back in range(7) for user in users.get((ad, day - timedelta(back)), [])}
 
-    expected = [(*key, len(found), near(len(set(found))), near(len(week(*key)))) for key, found in sorted(users.items())]
+    expected = [
+        (*key, len(found), near(len(set(found))), near(len(week(*key)))) for key, found in sorted(users.items())
+    ]
     assert rows_of(ads.approx_ad_reach(spark, source)) == expected
 
 

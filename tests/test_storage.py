@@ -27,12 +27,16 @@ def test_loading_twice_gives_the_same_tables_and_jobs_can_read_them(spark, awkwa
         profile = warehouse.warehouse_load(spark, awkward, database="twice", location=str(tmp_path), preview=1)
     assert_matches_statement(profile, "warehouse_load", awkward)
     assert "product_name" in capsys.readouterr().out
-    assert_matches_statement(categories.category_top10(spark, "catalog:twice", target="catalog:twice"), "category_top10", awkward)
+    assert_matches_statement(
+        categories.category_top10(spark, "catalog:twice", target="catalog:twice"), "category_top10", awkward
+    )
     assert spark.table("twice.category_top10").count() == 10
 
 
 def test_columns_bind_by_name_and_must_have_their_types(spark, tmp_path):
-    pq.write_table(pa.table({"area": ["N"], "extra": [1], "city_name": ["A"], "city_id": [7]}), tmp_path / "city_info.parquet")
+    pq.write_table(
+        pa.table({"area": ["N"], "extra": [1], "city_name": ["A"], "city_id": [7]}), tmp_path / "city_info.parquet"
+    )
     assert rows_of(read_checked_table(spark, str(tmp_path), "city_info")) == [(7, "A", "N")]
     pq.write_table(pa.table({"product_id": ["7"], "product_name": ["A"]}), tmp_path / "product_info.parquet")
     with pytest.raises(SchemaError, match="product_id is string, not bigint; extend_info is missing"):
@@ -55,8 +59,17 @@ def test_report_tables_have_one_layout_whichever_job_fills_them(spark, awkward):
     database = Database(spark, url)
     assert database.read("jump_page_ratio").columns == ["task_id", "jump", "ratio"]
     assert database.read("jump_page_ratio").count() == single.count() + many.count()
-    assert database.read("area_count_info").columns == ["task_id", "area", "product_name", "product_count", "city_click_ratio"]
-    assert {row.reject_reason for row in database.read("rejected_tasks").collect()} == {"not_a_json_object", "no_page_flow"}
+    assert database.read("area_count_info").columns == [
+        "task_id",
+        "area",
+        "product_name",
+        "product_count",
+        "city_click_ratio",
+    ]
+    assert {row.reject_reason for row in database.read("rejected_tasks").collect()} == {
+        "not_a_json_object",
+        "no_page_flow",
+    }
 
 
 def test_a_failed_database_write_leaves_no_rows(spark):
@@ -73,7 +86,9 @@ def test_a_failed_database_write_leaves_no_rows(spark):
 
 
 def test_refiling_replaces_only_its_own_days(spark, tmp_path, stored):
-    deliver(tmp_path / "first", "user_visit_action", [action(time="2019-11-01 10:00:00"), action(), action(time="soon")])
+    deliver(
+        tmp_path / "first", "user_visit_action", [action(time="2019-11-01 10:00:00"), action(), action(time="soon")]
+    )
     deliver(tmp_path / "second", "user_visit_action", [action(page=2), action(page=2), action(page=3, date=None)])
     warehouse.action_dedup_refile(spark, str(tmp_path / "first"), target=str(tmp_path))
     summary = warehouse.action_dedup_refile(spark, str(tmp_path / "second"), target=str(tmp_path))
@@ -88,7 +103,8 @@ def test_a_backfill_leaves_other_days_alone(spark, tmp_path, stored):
         records = [(number, 0, time, f"{epoch_ms(time)} North Alba u {name}") for number, time in enumerate(times)]
         deliver(tmp_path / name, "ads_log", [*records, (9, 0, times[0], "cut short")])
         ads.ad_counts_backfill(spark, str(tmp_path / name), target=str(tmp_path))
-    assert rows_of(stored("ad_daily_counts").select(F.day("event_day"), "adid", "raw_clicks")) == [(1, "first", 1), (2, "second", 2)]
+    days = stored("ad_daily_counts").select(F.day("event_day"), "adid", "raw_clicks")
+    assert rows_of(days) == [(1, "first", 1), (2, "second", 2)]
     assert rows_of(stored("ad_quarantine").select("value", "reject_reason")) == [("cut short", "short")]
 
 
@@ -114,7 +130,9 @@ def test_formatted_lines_are_stored_as_text(spark, awkward, tmp_path):
 
 def test_the_quarantine_names_the_failed_checks(spark, tmp_path, stored):
     source = tmp_path / "source"
-    deliver(source, "user_visit_action", [action(), action(page=2), action(page=2), action(None, "never", 3, user_id=2)])
+    deliver(
+        source, "user_visit_action", [action(), action(page=2), action(page=2), action(None, "never", 3, user_id=2)]
+    )
     deliver(source, "user_info", [{"user_id": 1}])
     deliver(source, "city_info", [(1, "Alba", "North")])
     deliver(source, "product_info", [])
@@ -133,7 +151,9 @@ def test_the_command_line_passes_options_and_prints_or_saves(spark, awkward, tmp
     main(["page_jump_ratio", awkward, "--flow", "3,4", "--task-id", "t1", "--target", str(tmp_path)])
     assert "3-4" in capsys.readouterr().out
     assert rows_of(stored("jump_page_ratio").drop("ratio")) == [("t1", "3-4")]
-    main(["filter_actions", awkward, "--start-date", "", "--start-age", "51", "--end-age", "60", "--save", str(tmp_path)])
+    main(
+        ["filter_actions", awkward, "--start-date", "", "--start-age", "51", "--end-age", "60", "--save", str(tmp_path)]
+    )
     assert rows_of(stored("filter_actions_result").select("user_id").distinct()) == [(4,)]
 
 

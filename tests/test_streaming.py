@@ -20,7 +20,16 @@ from shoptrail.streaming.ledger import LedgerGate
 from shoptrail.streaming.outputs import Quarantine
 from shoptrail.streaming.runner import run_to_end, start_batches
 from tests.brute_force import run_gate
-from tests.support import action, assert_matches_statement, assert_same_rows, deliver, epoch_ms, rows_of, stored_rows
+from tests.support import (
+    action,
+    assert_matches_statement,
+    assert_same_rows,
+    deliver,
+    epoch_ms,
+    rows_of,
+    stored_rows,
+    table_of,
+)
 
 STREAMS_WITH_STATEMENTS = [job for job in statement_names() if JOBS[job].__module__ == streams.__name__]
 NOON = dt.datetime(2019, 12, 25, 12)
@@ -103,9 +112,15 @@ def test_a_batch_that_fails_halfway_is_counted_once(spark, awkward, source, fold
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_carried_counters_and_edits_follow_the_rule(spark, request, data):
     source = request.getfixturevalue(data)
-    records, edits, carried = (stored_rows(source, table) for table in ("ads_log", "blacklist_edits", "carried_counters"))
-    assert_same_rows(rows_of(streams.stream_restart_counters(spark, source)), run_gate(records, carried=carried).counters.items())
-    assert_same_rows(rows_of(streams.stream_gate_with_edits(spark, source)), run_gate(records, edits, separator=" ").tallies())
+    records, edits, carried = (
+        stored_rows(source, table) for table in ("ads_log", "blacklist_edits", "carried_counters")
+    )
+    assert_same_rows(
+        rows_of(streams.stream_restart_counters(spark, source)), run_gate(records, carried=carried).counters.items()
+    )
+    assert_same_rows(
+        rows_of(streams.stream_gate_with_edits(spark, source)), run_gate(records, edits, separator=" ").tallies()
+    )
 
 
 def test_edits_are_taken_up_between_batches(awkward, resume):
@@ -142,7 +157,9 @@ def test_users_whose_counter_names_coincide_share_the_counter(spark, source, fol
 
 
 def test_ads_leave_the_trend_when_the_clock_moves_on(resume, folder):
-    resume(streams.stream_last_hour_trend, {"ads_log": [record(1, 0, ad="old"), record(2, 1, ad="early", happens=3600)]})
+    resume(
+        streams.stream_last_hour_trend, {"ads_log": [record(1, 0, ad="old"), record(2, 1, ad="early", happens=3600)]}
+    )
     store = serving.ServingTable(folder / "serving")
     assert rows_of(store.read()) == [(serving.TREND_KEY, "old", '[{"12:00":1}]')]
     resume(streams.stream_last_hour_trend, {"ads_log": [(3, 0, NOON + dt.timedelta(hours=1), None)]})
@@ -181,6 +198,6 @@ def test_a_static_blacklist_filters_a_stream(spark, source, folder):
     deliver(source, "ads_log", [record(1, 0, "7"), record(2, 0, "07")])
     clicks = ad_clicks(stream_table(spark, str(source), "ads_log"))
     kept = []
-    filtered = drop_blacklisted(clicks, spark.createDataFrame([("7",)], "userid string"))
+    filtered = drop_blacklisted(clicks, table_of(spark, [("7",)], "userid string"))
     run_to_end(start_batches(filtered, folder, lambda rows, _: kept.extend(rows_of(rows.select("userid")))))
     assert kept == [("07",)]

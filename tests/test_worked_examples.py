@@ -10,7 +10,7 @@ from shoptrail.functions.rendering import share_text
 from shoptrail.operators.ranking import leading_labels
 from shoptrail.plans import ad_bans, ad_counts, ad_log, categories, journeys, pages, tasks
 from shoptrail.plans.actions import Audience, filter_actions
-from tests.support import action, assert_same_rows, epoch_ms, frame, rows_of
+from tests.support import action, assert_same_rows, epoch_ms, frame, rows_of, table_of
 
 NOON = dt.datetime(2019, 12, 25, 12)
 
@@ -80,14 +80,19 @@ def test_a_detour_is_no_jump(actions):
 
 
 def test_a_flow_may_repeat_pairs_or_have_none(actions):
-    assert rows_of(pages.page_conversion(actions, [1, 2, 1, 2, 1, 9]).select("jump", "jump_count")) == [("1-2", 2), ("1-9", 1)]
+    assert rows_of(pages.page_conversion(actions, [1, 2, 1, 2, 1, 9]).select("jump", "jump_count")) == [
+        ("1-2", 2),
+        ("1-9", 1),
+    ]
     assert pages.page_conversion(actions, [1]).count() == 0
 
 
 def test_an_unbroken_run_may_cross_hours(spark):
     filler = [action("s", f"2019-11-26 {hour}:30:{second:02}", 9) for hour in (10, 12) for second in range(30)]
     run = [("10:59:59", 1), ("11:20:00", 2), ("11:20:00", 2), ("12:00:00", 3)]
-    actions = frame(spark, "user_visit_action", filler + [action("s", f"2019-11-26 {time}", page) for time, page in run])
+    actions = frame(
+        spark, "user_visit_action", filler + [action("s", f"2019-11-26 {time}", page) for time, page in run]
+    )
     assert rows_of(journeys.page_flow_funnel(actions, [1, 2, 2, 3]))[-1] == (4, 1, 1, 1.0)
     assert rows_of(journeys.page_flow_funnel(actions, [1, 2, 3]))[-1] == (3, 1, 0, 1.0)
 
@@ -103,7 +108,7 @@ def test_an_unbroken_run_may_cross_hours(spark):
     ],
 )
 def test_share_text(spark, counts, options, text):
-    cities = spark.createDataFrame([("p", *city) for city in zip("ABC", counts)], "key string, city string, count bigint")
+    cities = table_of(spark, [("p", *city) for city in zip("ABC", counts)], "key string, city string, count bigint")
     summary = leading_labels(cities, ["key"], "city", 2).select(share_text(F.col("leaders"), F.col("total"), **options))
     assert rows_of(summary) == [(text,)]
 
@@ -111,7 +116,9 @@ def test_share_text(spark, counts, options, text):
 def test_rejected_tasks_have_reasons(spark):
     params = ["{}", "{", '{"startAge": 3}', '{"endAge": "adult", "targetPageFlow": "1,2"}']
     submitted = frame(spark, "task_conditions", zip("abcd", params))
-    reasons = [[row.reject_reason for row in check(submitted).collect()] for check in (tasks.task_conditions, tasks.task_flows)]
+    reasons = [
+        [row.reject_reason for row in check(submitted).collect()] for check in (tasks.task_conditions, tasks.task_flows)
+    ]
     assert reasons == [
         [None, "not_a_json_object", "value_is_not_text", "bad_age_bound"],
         ["no_page_flow", "not_a_json_object", "no_page_flow", None],
@@ -122,7 +129,9 @@ def clicks_at(spark, *clicks: tuple[int, str, str]):
     """Clicks given as seconds after noon, user and ad; they arrive at once."""
     times = [NOON + dt.timedelta(seconds=second) for second, _, _ in clicks]
     lines = [f"{epoch_ms(time)} North Alba {user} {ad}" for time, (_, user, ad) in zip(times, clicks)]
-    return ad_log.ad_clicks(frame(spark, "ads_log", [(number, 0, *record) for number, record in enumerate(zip(times, lines))]))
+    return ad_log.ad_clicks(
+        frame(spark, "ads_log", [(number, 0, *record) for number, record in enumerate(zip(times, lines))])
+    )
 
 
 def test_the_crossing_tick_is_admitted_whole_and_the_ban_covers_every_ad_and_day(spark):
@@ -172,7 +181,9 @@ def test_a_field_that_the_format_cannot_carry_is_refused(spark, city):
 
 def test_merging_the_same_log_again_changes_nothing(spark):
     clicks = clicks_at(spark, *[(0, "u1", "a"), (0, "u2", "a")] * 3, (0, "u3", "a"))
-    listed = spark.createDataFrame([(user, "edit", 0) for user in ("u2", "u3")], "userid string, origin string, peak_count bigint")
+    listed = table_of(
+        spark, [(user, "edit", 0) for user in ("u2", "u3")], "userid string, origin string, peak_count bigint"
+    )
     once = ad_bans.merge_offenders(listed, clicks, threshold=2)
     assert rows_of(once) == [("u1", "clicks", 3), ("u2", "both", 3), ("u3", "edit", 1)]
     assert rows_of(ad_bans.merge_offenders(once, clicks, threshold=2)) == rows_of(once)
