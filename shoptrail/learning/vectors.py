@@ -1,54 +1,54 @@
 """A vector for each product, close to those of the products that are browsed around the same ones."""
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.sequences import rank_all
 from shoptrail.plans.networks import product_graph
-from shoptrail.sources.scratch import counted_checkpoint
+from shoptrail.sources.scratch import checkpoint, measured_checkpoint
 
+# The most that popularity can take of a vector's squared length.
+_MAX_POPULARITY = 0.75
 
-def product_vectors(actions: DataFrame, size: int = 16, iterations: int = 6, seed: int = 0) -> DataFrame:
+
+def product_vectors(actions: DataFrame, size: int = 16, iterations: int = 6) -> DataFrame:
     """A ``vector`` of length 1 for every ``product_id`` at either end of a move, so dot products are cosines.
 
-    The table of which products are clicked next to each other is factorised by alternating least squares.
-    Unlike word2vec, that keeps the vectors partitioned, so no machine has to hold the whole catalog.
+    Every product starts at a pseudo-random point and repeatedly moves to the mean of the products clicked
+    next to it, as in Lin and Cohen, "Power Iteration Clustering" (2010). The mean of all is taken off each
+    time, or they would all meet. Fewer iterations keep finer differences. Unlike with word2vec, the vectors
+    stay partitioned, so no machine has to hold the whole catalog.
+
+    The last axis holds the product's popularity, since shoppers also move between best sellers that have
+    nothing else in common. Leave it out to compare tastes alone.
     """
-    neighbours, pair_count = counted_checkpoint(
+    if size < 2:
+        raise ValueError("a vector needs an axis for taste and one for popularity")
+    links = checkpoint(
         product_graph(actions)
-        .selectExpr("stack(2, source, target, target, source) AS (product_id, context_id)", "weight")
-        .groupBy("product_id", "context_id")
-        .agg(F.expr("float(ln(1 + sum(weight))) AS strength"))
+        .selectExpr("stack(2, source, target, target, source) AS (product_id, neighbour)", "weight")
+        .groupBy("product_id", "neighbour")
+        .agg(F.expr("sum(weight) AS weight"))
     )
-    if not pair_count:
-        return neighbours.selectExpr("product_id", "array(strength) AS vector")
+    axes = [f"x{axis}" for axis in range(size - 1)]
+    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
+    means = {axis: f"coalesce(sum(weight * {axis}) / sum(weight), 0)" for axis in axes}
 
-    numbers, product_count = counted_checkpoint(
-        rank_all(neighbours.select("product_id").distinct(), ["product_id"]).selectExpr("product_id", "int(rank) AS id")
-    )
-    cells = lookup(neighbours, numbers.toDF("product_id", "row"), "product_id", row_count=product_count)
-    cells = lookup(cells, numbers.toDF("context_id", "column"), "context_id", row_count=product_count)
-    blocks = actions.sparkSession.sparkContext.defaultParallelism
-    model = ALS(
-        rank=size,
-        maxIter=iterations,
-        implicitPrefs=True,
-        alpha=10.0,
-        regParam=0.1,
-        userCol="row",
-        itemCol="column",
-        ratingCol="strength",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(cells)
-    # All factors lean the same way, towards what is popular. Without that lean, cosines compare tastes.
-    lean = model.userFactors.select(F.array(*(F.avg(F.col("features")[axis]) for axis in range(size)))).first()[0]
-    return (
-        model.userFactors.join(numbers, "id")
-        .withColumn("features", F.zip_with("features", F.lit(lean), lambda factor, mean: factor - mean))
-        .selectExpr("*", "sqrt(aggregate(features, 0D, (squares, x) -> squares + x * x)) AS length")
-        .selectExpr("product_id", "transform(features, x -> float(coalesce(try_divide(x, length), 0))) AS vector")
-    )
+    pulls = links.selectExpr("*", *(f"xxhash64(neighbour, '{axis}') / {2.0**63}D AS {axis}" for axis in axes))
+    for remaining in reversed(range(max(iterations, 1))):
+        points, measures = measured_checkpoint(
+            pulls.groupBy("product_id")
+            .agg(F.expr("sum(weight) AS weight"), *(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes))
+            .selectExpr("*", length)
+            .selectExpr("product_id", "weight", *(f"if(length > 0, {axis} / length, 0) AS {axis}" for axis in axes)),
+            products="count(*)",
+            mean_weight="coalesce(avg(weight), 1)",
+            **means,
+        )
+        if remaining:
+            centred = (f"{axis} - {measures[axis]!r}D AS {axis}" for axis in axes)
+            neighbours = points.selectExpr("product_id AS neighbour", *centred)
+            pulls = lookup(links, neighbours, "neighbour", row_count=measures["products"])
+    popularity = f"{_MAX_POPULARITY}D * weight / (weight + {measures['mean_weight']!r}D) AS popularity"
+    vector = f"array({', '.join(f'{axis} * sqrt(1 - popularity)' for axis in axes)}, sqrt(popularity))"
+    return points.selectExpr("*", popularity).selectExpr("product_id", f"cast({vector} AS array<float>) AS vector")

@@ -31,6 +31,7 @@ from shoptrail.streaming.runner import start_batches
 _CARRIED_BATCH = 0
 _SLICE_TICKS = 20_000
 _COUNTER_KEY = ["event_day", "counter_field"]
+_BAN_SCHEMA = "userid string, period string, ban_tick bigint"
 
 
 class LedgerGate:
@@ -57,7 +58,7 @@ class LedgerGate:
         self.separator = separator
         schema = "event_day date, counter_field string, counter_value bigint"
         self._counters = CountTable(folder / "counters", schema, _COUNTER_KEY, "event_day")
-        self._bans = KeyedTable(folder / "bans", "userid string, ban_tick bigint", ["userid", "ban_tick"])
+        self._bans = KeyedTable(folder / "bans", _BAN_SCHEMA, ["userid", "ban_tick"])
         self._seen = HistoryTable(folder / "seen", "minute bigint, record_id bigint", "minute")
 
     def carry_over(self, counters: DataFrame) -> None:
@@ -86,18 +87,18 @@ class LedgerGate:
             cached(self._standings(parsed, batch_id)) as standings,
         ):
             placed = lookup(parsed, standings, ["userid", "tick"], "left").fillna({"period": "", "listed": False})
-            with cached(self._find_bans(placed.where("reject_reason IS NULL AND NOT listed"), batch_id)) as bans:
-                judged = lookup(placed, bans, ["userid", "period"], "left").selectExpr(
-                    "*", "if(reject_reason IS NULL, listed OR tick > coalesce(ban_tick, tick), NULL) AS dropped"
-                )
-                raised = judged.where("NOT dropped").groupBy(*_COUNTER_KEY).agg(F.expr("count(*) AS counter_value"))
-                counters, new_bans, _ = together(
-                    records.sparkSession,
-                    partial(self._counters.add, raised, batch_id),
-                    partial(self._bans.upsert, bans, batch_id),
-                    partial(self._seen.append, parsed, batch_id),
-                )
-                publish(GatedBatch(batch_id, judged, new_bans, counters), outputs)
+            bans = self._find_bans(placed.where("reject_reason IS NULL AND NOT listed"), batch_id)
+            bans = self._bans.upsert(bans, batch_id)
+            judged = lookup(placed, bans, ["userid", "period"], "left").selectExpr(
+                "*", "if(reject_reason IS NULL, listed OR tick > coalesce(ban_tick, tick), NULL) AS dropped"
+            )
+            raised = judged.where("NOT dropped").groupBy(*_COUNTER_KEY).agg(F.expr("count(*) AS counter_value"))
+            counters, _ = together(
+                records.sparkSession,
+                partial(self._counters.add, raised, batch_id),
+                partial(self._seen.append, parsed, batch_id),
+            )
+            publish(GatedBatch(batch_id, judged, bans, counters), outputs)
 
     def _unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
         dated = records.withColumn("minute", span_number("arrival_time", MINUTE))
@@ -145,7 +146,7 @@ class LedgerGate:
             .repartition("party")
             .sortWithinPartitions("party", "tick")
         )
-        return in_order.mapInArrow(_ban_finder(threshold), "userid string, period string, ban_tick bigint")
+        return in_order.mapInArrow(_ban_finder(threshold), _BAN_SCHEMA)
 
 
 def _ban_finder(threshold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -22,18 +23,36 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Hundreds of tiny queries run sooner without the optimising compiler and the checkpoint checksums.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         # No result may depend on the session's zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("shoptrail tests", "local[4]", settings)
+    session = build_session("shoptrail tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def finished_checks() -> dict[Callable, dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_checks) -> Callable[[Callable[[str], None], str], None]:
+    """For a test with a case per ``job``: its first case checks all selected jobs at once, as they are small."""
+
+    def report(check: Callable[[str], None], job: str) -> None:
+        if request.function not in finished_checks:
+            jobs = [item.callspec.params["job"] for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                finished_checks[request.function] = {name: pool.submit(check, name) for name in jobs}
+        finished_checks[request.function][job].result()
+
+    return report
+
+
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
     """Treat every table as too large to broadcast."""

@@ -55,5 +55,5 @@ def test_groups_are_cut_before_they_are_shuffled_for_ranking(reports, name):
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(reports()[name]))
 
 
-def test_sessions_are_sorted_in_slices(reports):
+def test_busy_sessions_are_sorted_in_slices(reports, at_scale):
     assert re.search(r"hashpartitioning\(session_id#\d+, _slice", plan_of(reports()["pages"]))

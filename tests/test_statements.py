@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns what the statement does."""
 
+from functools import partial
+
 import pytest
 
 from shoptrail.cli import JOBS
@@ -9,16 +11,21 @@ from tests.support import assert_matches_statement
 every_job = pytest.mark.parametrize("job", statement_names())
 
 
+def check(spark, source: str, job: str, has_rows: bool = True) -> None:
+    row_count = assert_matches_statement(JOBS[job](spark, source), job, source)
+    assert row_count > 0 or not has_rows
+
+
 @every_job
-def test_sample_shop(spark, sample, job):
-    assert assert_matches_statement(JOBS[job](spark, sample), job, sample) > 0
+def test_sample_shop(spark, sample, side_by_side, job):
+    side_by_side(partial(check, spark, sample), job)
 
 
 @every_job
-def test_awkward_rows_on_the_routes_for_huge_data(spark, awkward, at_scale, job):
-    assert assert_matches_statement(JOBS[job](spark, awkward), job, awkward) > 0
+def test_awkward_rows_on_the_routes_for_huge_data(spark, awkward, at_scale, side_by_side, job):
+    side_by_side(partial(check, spark, awkward), job)
 
 
 @every_job
-def test_empty_tables(spark, empty, job):
-    assert_matches_statement(JOBS[job](spark, empty), job, empty)
+def test_empty_tables(spark, empty, side_by_side, job):
+    side_by_side(partial(check, spark, empty, has_rows=False), job)

@@ -66,13 +66,20 @@ def resume(spark, source, folder):
 
 
 @pytest.mark.parametrize("job", STREAMS_WITH_STATEMENTS)
-def test_three_deliveries_with_restarts_equal_one(awkward, source, resume, job):
-    for table in ("city_info", "product_info"):
-        shutil.copytree(f"{awkward}/{table}.parquet", source / f"{table}.parquet")
+def test_three_deliveries_with_restarts_equal_one(spark, awkward, tmp_path, side_by_side, job):
     actions = stored_rows(awkward, "user_visit_action")
-    for number, records in enumerate(ad_deliveries(awkward)):
-        result = resume(JOBS[job], {"ads_log": records, "user_visit_action": actions[number::3]})
-    assert_matches_statement(result, job, awkward)
+
+    def check(job: str) -> None:
+        source = tmp_path / job / "source"
+        for table in ("city_info", "product_info"):
+            shutil.copytree(f"{awkward}/{table}.parquet", source / f"{table}.parquet")
+        for number, records in enumerate(ad_deliveries(awkward)):
+            deliver(source, "ads_log", records)
+            deliver(source, "user_visit_action", actions[number::3])
+            result = JOBS[job](spark, str(source), target=str(tmp_path / job / "work"))
+        assert_matches_statement(result, job, awkward)
+
+    side_by_side(check, job)
 
 
 def test_an_archive_can_be_cut_into_deliveries_and_run_again(spark, awkward, folder):
