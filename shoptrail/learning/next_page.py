@@ -11,8 +11,8 @@ from shoptrail.operators.sequences import Sequences
 from shoptrail.plans.actions import timed_actions
 from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
-# How many jumps the habits of a page count for, against the jumps seen after one particular earlier page.
-_PRIOR_JUMPS = 20
+# By how many standard errors a page must beat the usual successor before it is predicted instead.
+_MIN_LEAD = 2
 
 
 def numbered_jumps(actions: DataFrame) -> DataFrame:
@@ -34,32 +34,33 @@ def numbered_jumps(actions: DataFrame) -> DataFrame:
 def predict_next_pages(actions: DataFrame, cutoff: dt.date) -> DataFrame:
     """Learn from the jumps that end before ``cutoff``, and add ``predicted_page`` to those that start from then on.
 
-    The prediction is the likeliest successor of the last two pages, smoothed towards that of the last one.
-    A page that was never left is predicted to be followed by itself.
+    The prediction is a page's usual successor, unless another one clearly follows more often when the visitor
+    comes from a certain page. A page that was never left is predicted to be followed by itself.
     """
     jumps, end = checkpoint(numbered_jumps(actions)), epoch_second(cutoff)
     jumps = jumps.selectExpr("*", "coalesce(string(previous_page), 'start') AS context")
     counts, count_rows = counted_checkpoint(
         jumps.where(F.col("end_second") < end).groupBy("from_page", "context", "to_page").count()
     )
-    habits = (
+    most_frequent = F.expr("min_by(to_page, (-count, to_page))")
+    usual = (
         counts.groupBy("from_page", "to_page")
-        .agg(F.expr("sum(count) AS jumps"))
-        .selectExpr("from_page", "to_page", "jumps / sum(jumps) OVER (PARTITION BY from_page) AS share")
+        .agg(F.expr("sum(count) AS count"))
+        .groupBy("from_page")
+        .agg(most_frequent.alias("usual_page"))
     )
-    usual = habits.groupBy("from_page").agg(
-        F.expr("min_by(to_page, (-share, to_page)) AS usual_page"), F.expr("max(share) AS usual_share")
-    )
-    evidence = f"count + {_PRIOR_JUMPS} * share"
     special = (
-        counts.join(habits, ["from_page", "to_page"])
+        counts.join(usual, "from_page")
         .groupBy("from_page", "context")
         .agg(
-            F.expr(f"min_by(to_page, (-({evidence}), to_page)) AS special_page"), F.expr(f"max({evidence}) AS evidence")
+            most_frequent.alias("special_page"),
+            F.expr("max(count) AS special_count"),
+            F.expr("sum(if(to_page = usual_page, count, 0)) AS usual_count"),
         )
+        .where(f"special_count - usual_count > {_MIN_LEAD} * sqrt(special_count + usual_count)")
     )
     later = lookup(jumps.where(F.col("second") >= end), usual, "from_page", "left", count_rows)
-    choice = f"if(evidence > {_PRIOR_JUMPS} * usual_share, special_page, coalesce(usual_page, from_page))"
+    choice = "coalesce(special_page, usual_page, from_page) AS predicted_page"
     return lookup(later, special, ["from_page", "context"], "left", count_rows).selectExpr(
-        "session_id", "step_no", "from_page", "to_page", f"{choice} AS predicted_page"
+        "session_id", "step_no", "from_page", "to_page", choice
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_n_per_group
+from shoptrail.session import task_count
 from shoptrail.sources.scratch import checkpoint, counted_checkpoint, measured_checkpoint
 
 LARGE_GROUP = 64
@@ -24,7 +25,7 @@ def meetings(members: DataFrame, group: str, size: str, payload: list[str]) -> D
     left = members.selectExpr(group, f"{own} AS tile_row", f"{every} AS tile_column", f"{fields} AS a")
     right = members.selectExpr(group, f"{every} AS tile_row", f"{own} AS tile_column", f"{fields} AS b")
     # The rows multiply in the join, so their small size before it mustn't shrink the number of tasks.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(members.sparkSession)
     tile = [group, "tile_row", "tile_column"]
     met = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
     return met.where(f"a.{member} < b.{member}").select("a", "b")

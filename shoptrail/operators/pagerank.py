@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import fits_broadcast, lookup
+from shoptrail.session import task_count
 from shoptrail.sources.scratch import cached, checkpoint, counted_checkpoint, measured_checkpoint
 
 _BLOCK_LINKS = 100_000
@@ -31,7 +32,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     )
     # An empty link to itself keeps every node, with its number of blocks, in the next iteration.
     links = links.union(nodes.selectExpr("node", "0", "node", "0D", "blocks"))
-    with cached(links.repartition("source", "block")) as placed:
+    with cached(links.repartition(task_count(edges.sparkSession), "source", "block")) as placed:
         for _ in range(iterations):
             copies = scores.selectExpr("node AS source", "explode(sequence(0, blocks - 1)) AS block", "score")
             copies = copies.hint("broadcast" if fits_broadcast(copies, node_count) else "shuffle_hash")

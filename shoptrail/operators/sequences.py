@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import Order
 from shoptrail.operators.skew import busy_key_test
+from shoptrail.session import task_count
 from shoptrail.sources.scratch import checkpoint
 
 # New column names, each with the column to read and its distance in rows, negative for earlier ones.
@@ -130,8 +131,8 @@ def with_even_slices(rows: DataFrame, order: Order) -> DataFrame:
 
     The cuts come from a sample, so the rows are checkpointed: all readers must see the same ones.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return checkpoint(rows.repartitionByRange(parts, *order).withColumn("slice", F.spark_partition_id()))
+    parts = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    return checkpoint(parts.withColumn("slice", F.spark_partition_id()))
 
 
 def rank_all(rows: DataFrame, order: Order, amount: str = "1") -> DataFrame:

@@ -11,7 +11,7 @@ from shoptrail.operators.ranking import leading_labels, top_n_per_group
 from shoptrail.operators.sequences import rank_all
 from shoptrail.plans.actions import order_pay_lines, timed_actions
 from shoptrail.plans.sessions import session_steps
-from shoptrail.sources.scratch import checkpoint
+from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
 # A product is in band A or B while those ranked before it hold less than this percentage of all clicks.
 BAND_LIMITS = {"A": 80, "B": 95}
@@ -36,24 +36,28 @@ def enrich_clicks(actions: DataFrame, cities: DataFrame, products: DataFrame) ->
     )
 
 
-def _city_counts(clicks: DataFrame, cities: DataFrame, products: DataFrame, *product: str) -> DataFrame:
-    """Clicks per area, ``product`` columns and city name. Counting comes first, so the joins see no hot key."""
-    counted = with_city_and_product(clicks.groupBy("product_id", "city_id").count(), cities, products)
-    return counted.groupBy("area", *product, "city_name").agg(F.expr("sum(count) AS count"))
+def area_product_counts(actions: DataFrame, cities: DataFrame) -> DataFrame:
+    """``count`` of clicks per area and product id."""
+    located = lookup(product_clicks(actions), cities.select("city_id", "area"), "city_id")
+    return located.groupBy("area", "product_id").count()
 
 
 def area_product_city_counts(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """``count`` of clicks per area, product name and city name. The voucher counts if the catalog has it."""
-    return _city_counts(actions.withColumnRenamed("click_product_id", "product_id"), cities, products, "product_name")
+    return enrich_clicks(actions, cities, products).groupBy("area", "product_name", "city_name").count()
 
 
 def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
-    """Each area's ``n`` most clicked products, ties kept, with a text of their two leading cities' shares."""
-    product = ["product_id", "product_name"]
-    counts = _city_counts(product_clicks(actions), cities, products, *product)
-    leading_cities = leading_labels(counts, ["area", *product], "city_name", 2)
-    return top_n_per_group(leading_cities, ["area"], [F.desc("total")], n, ties=True).select(
-        "area",
+    """Each area's ``n`` most clicked products, ties kept, with a text of their two leading cities' shares.
+
+    Only the leaders are counted by city, in a second scan of two columns that shuffles next to nothing.
+    """
+    known = area_product_counts(actions, cities).join(products.select("product_id", "product_name"), "product_id")
+    leaders, leader_count = counted_checkpoint(top_n_per_group(known, ["area"], [F.desc("count")], n, ties=True))
+    product = ["area", "product_id", "product_name"]
+    located = lookup(product_clicks(actions), cities, "city_id")
+    clicks = lookup(located, leaders.select(*product), ["area", "product_id"], row_count=leader_count)
+    return leading_labels(clicks.groupBy(*product, "city_name").count(), product, "city_name", 2).select(
         *product,
         F.expr("total AS product_count"),
         share_text(F.col("leaders"), F.col("total")).alias("city_click_ratio"),

@@ -1,13 +1,17 @@
 """Starting and ending streaming queries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.session import SHUFFLE_PARTITIONS, task_count
 from shoptrail.sources.folders import Folder
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_STARTING = Lock()
 
 
 def start_batches(
@@ -18,21 +22,32 @@ def start_batches(
     Progress is saved in ``folder``, and a query started on it again resumes there. ``every`` is the pace
     of a live query, such as ``3 seconds``; without it the query ends when it has caught up.
     """
+    spark = stream.sparkSession
 
     def adaptively(rows: DataFrame, batch_id: int) -> None:
         # Spark switches adaptive execution off for a stateful query, whose plan is fixed by now. The batch
         # plans that follow need it, to split skewed joins and to write few files.
-        settings = rows.sparkSession.conf
-        before = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, stream.sparkSession.conf.get(_ADAPTIVE))
-        try:
+        with _setting(rows.sparkSession, _ADAPTIVE, spark.conf.get(_ADAPTIVE)):
             advance(rows, batch_id)
-        finally:
-            settings.set(_ADAPTIVE, before)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(adaptively)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", (folder / "progress").path).start()
+    # A query keeps the partitions that it first starts with, and Spark's default of 200 suits hardly any cluster.
+    with _STARTING, _setting(spark, SHUFFLE_PARTITIONS, str(task_count(spark))):
+        return writer.option("checkpointLocation", (folder / "progress").path).start()
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
