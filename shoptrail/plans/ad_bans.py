@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.reshaping import fixed_rows
 from shoptrail.functions.times import span_number
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_n_per_group
@@ -111,23 +112,19 @@ def threshold_sweep(
         .groupBy("userid")
         .agg(*(F.expr(f"min(if(level > {limit}, tick, NULL)) AS ban_{limit}") for limit in thresholds))
     )
-    outcomes = ", ".join(
-        f"{limit}, count(ban_{limit}) > 0, sum(if(tick > ban_{limit}, clicks, 0))" for limit in thresholds
-    )
-    per_user = (
-        lookup(counts, bans, "userid", row_count=ban_count)
-        .groupBy("userid")
-        .agg(F.expr(f"stack({len(thresholds)}, {outcomes}) AS (threshold, banned, dropped)"))
-        .where("banned")
-        .join(verdicts, "userid", "left")
-    )
-    totals = ", ".join(
-        f"""{limit}, count_if(threshold = {limit}), coalesce(sum(if(threshold = {limit}, dropped, 0)), 0),
-            count_if(threshold = {limit} AND is_fraud), count_if(threshold = {limit} AND NOT is_fraud)"""
+    dropped = [F.expr(f"sum(if(tick > ban_{limit}, clicks, 0)) AS dropped_{limit}") for limit in thresholds]
+    users = lookup(counts, bans, "userid", row_count=ban_count).groupBy(*bans.columns).agg(*dropped)
+    outcomes = [
+        {
+            "threshold": limit,
+            "banned_users": f"count(ban_{limit})",
+            "dropped_clicks": f"coalesce(sum(dropped_{limit}), 0)",
+            "confirmed_users": f"count(ban_{limit}) FILTER (WHERE is_fraud)",
+            "cleared_users": f"count(ban_{limit}) FILTER (WHERE NOT is_fraud)",
+        }
         for limit in thresholds
-    )
-    names = "threshold, banned_users, dropped_clicks, confirmed_users, cleared_users"
-    return per_user.selectExpr(f"stack({len(thresholds)}, {totals}) AS ({names})")
+    ]
+    return users.join(verdicts, "userid", "left").select(fixed_rows(outcomes))
 
 
 def listed_users(edits: DataFrame) -> DataFrame:

@@ -66,15 +66,45 @@ def area_hoppers(clicks: DataFrame, within_seconds: int = 10 * MINUTE, min_hops:
 
 
 def click_rings(clicks: DataFrame, min_occasions: int = 3, min_members: int = 3) -> DataFrame:
-    """Groups of users connected by clicking in lockstep: the same ad, in one city, in the same second."""
-    attendance = clicks.selectExpr(
-        "userid AS member", "concat_ws(' ', adid, city, unix_seconds(event_time)) AS group", "1L AS weight"
+    """Groups of users connected by clicking in lockstep: the same ad, in one city, in the same second.
+
+    Users who share exactly the same occasions are all linked, so one of them stands for the whole squad. A
+    farm of a million accounts on one script is then a single node, and none of its pairs is ever formed.
+    """
+    attendance = _shared_attendance(clicks)
+    # Two independent 64-bit hashes of the set of occasions; different sets don't collide in practice.
+    habit = "struct(bit_xor(xxhash64(1, occasion)), bit_xor(xxhash64(2, occasion))) AS habit"
+    regulars = attendance.groupBy("userid").agg(F.expr(habit), F.expr("count(*) AS occasions"))
+    regulars, user_count = counted_checkpoint(regulars.where(F.col("occasions") >= min_occasions))
+    squads = checkpoint(regulars.groupBy("habit").agg(F.expr("min(userid) AS node"), F.expr("count(*) AS members")))
+
+    leaders = lookup(attendance.withColumnRenamed("userid", "node"), squads, "node", "left_semi", user_count)
+    leaders = leaders.selectExpr("node AS member", "occasion AS group", "1L AS weight")
+    links = checkpoint(shared_groups(leaders, min_occasions))
+    partners = (
+        lookup(links.selectExpr("stack(2, a, b, b, a) AS (squad, node)"), squads, "node", row_count=user_count)
+        .groupBy(F.expr("squad AS node"))
+        .agg(F.expr("sum(members) AS partners"))
     )
-    links = checkpoint(shared_groups(attendance.distinct(), min_occasions))
-    link_counts = links.selectExpr("explode(array(a, b)) AS node").groupBy("node").count()
-    return (
-        connected_components(links)
-        .where(F.col("size") >= min_members)
-        .join(link_counts, "node")
-        .selectExpr("node AS userid", "component AS ring_id", "size AS ring_size", "count AS link_count")
+    placed = checkpoint(
+        squads.join(connected_components(links), "node", "left")
+        .join(partners, "node", "left")
+        .selectExpr(
+            "habit",
+            "members",
+            "coalesce(component, node) AS ring_id",
+            "members - 1 + coalesce(partners, 0) AS link_count",
+        )
     )
+    rings = placed.groupBy("ring_id").agg(F.expr("sum(members) AS ring_size")).where(F.col("ring_size") >= min_members)
+    in_rings = lookup(placed, rings, "ring_id", row_count=user_count)
+    members = lookup(regulars, in_rings, "habit", row_count=user_count)
+    return members.select("userid", "ring_id", "ring_size", "link_count")
+
+
+def _shared_attendance(clicks: DataFrame) -> DataFrame:
+    """Each ``userid`` with each ``occasion`` on which they and someone else clicked."""
+    occasion = "concat_ws(' ', adid, city, unix_seconds(event_time)) AS occasion"
+    attendance = checkpoint(clicks.selectExpr("userid", occasion).distinct())
+    shared, shared_count = counted_checkpoint(attendance.groupBy("occasion").count().where("count > 1"))
+    return checkpoint(lookup(attendance, shared, "occasion", "left_semi", shared_count))

@@ -9,17 +9,16 @@ from shoptrail.operators.quantiles import cumulative_histogram, percentile
 TEXT_FIELDS = ["area", "city", "userid", "adid"]
 CLICK_FIELDS = ["event_time", *TEXT_FIELDS]
 
-# Five fields, none empty, between single spaces. Whatever follows them is ignored.
-_IS_CLICK = "value RLIKE '^[0-9]{1,13}+ [^ ]++ [^ ]++ [^ ]++ [^ ]'"
-_FLAW = """CASE WHEN value IS NULL OR value = '' THEN 'empty'
-                WHEN size(split(value, ' ', 5)) < 5 THEN 'short'
-                WHEN array_contains(slice(split(value, ' ', 6), 1, 5), '') THEN 'blank_field'
-                ELSE 'bad_time' END"""
+# A click has five fields, none empty, between single spaces. Whatever follows them is ignored.
+_FLAW = r"""CASE WHEN value IS NULL OR value = '' THEN 'empty'
+                 WHEN size(fields) < 5 THEN 'short'
+                 WHEN '' IN (fields[0], fields[1], fields[2], fields[3], fields[4]) THEN 'blank_field'
+                 WHEN fields[0] NOT RLIKE r'^[0-9]{1,13}\z' THEN 'bad_time' END"""
 
 
 def ad_clicks(records: DataFrame) -> DataFrame:
     """The well-formed records, with their fields typed and the click's ``event_day``."""
-    return _with_fields(records.where(_IS_CLICK), "value").drop("value")
+    return _typed(_split(records).where(f"{_FLAW} IS NULL")).drop("value")
 
 
 def parse_ad_log(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -27,21 +26,22 @@ def parse_ad_log(records: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, a malformed line fails the query instead.
     """
-    flaw = f"string(raise_error(concat('malformed ad record ', record_id, ': ', {_FLAW})))" if strict else _FLAW
-    checked = records.selectExpr("*", f"if({_IS_CLICK}, NULL, {flaw}) AS reject_reason")
-    return _with_fields(checked, "if(reject_reason IS NULL, value, NULL)")
+    failure = f"string(assert_true({_FLAW} IS NULL, concat('malformed ad record ', record_id, ': ', {_FLAW})))"
+    checked = _split(records).selectExpr("*", f"{failure if strict else _FLAW} AS reject_reason")
+    return _typed(checked.withColumn("fields", F.expr("if(reject_reason IS NULL, fields, NULL)")))
 
 
-def _with_fields(records: DataFrame, line: str) -> DataFrame:
-    return (
-        records.selectExpr("*", f"split({line}, ' ', 6) AS fields")
-        .selectExpr(
-            "* EXCEPT (fields)",
-            "timestamp_millis(try_cast(if(length(fields[0]) <= 13, fields[0], NULL) AS bigint)) AS event_time",
-            *(f"get(fields, {place}) AS {name}" for place, name in enumerate(TEXT_FIELDS, start=1)),
-        )
-        .withColumn("event_day", utc_day("event_time"))
-    )
+def _split(records: DataFrame) -> DataFrame:
+    # Spark would copy a plain projection into every filter on it. Behind a generator, a line is split once.
+    return records.selectExpr("*", "explode(array(split(value, ' ', 6))) AS fields")
+
+
+def _typed(records: DataFrame) -> DataFrame:
+    return records.selectExpr(
+        "* EXCEPT (fields)",
+        "timestamp_micros(try_multiply(try_cast(fields[0] AS bigint), 1000)) AS event_time",
+        *(f"get(fields, {place}) AS {name}" for place, name in enumerate(TEXT_FIELDS, start=1)),
+    ).withColumn("event_day", utc_day("event_time"))
 
 
 def malformed_records(parsed: DataFrame) -> DataFrame:

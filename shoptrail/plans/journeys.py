@@ -1,7 +1,6 @@
-"""Whole journeys through the shop: funnels, common paths and the chance of ending in a payment."""
+"""Whole journeys through the shop: common paths and sequences, and the chance of ending in a payment."""
 
 import math
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -11,74 +10,14 @@ from shoptrail.operators.joins import lookup
 from shoptrail.operators.markov import expected_rewards
 from shoptrail.operators.ranking import top_n
 from shoptrail.operators.subsequences import frequent_subsequences
-from shoptrail.plans.pages import SHOPPING_FLOW, page_steps
-from shoptrail.plans.sessions import HAS_PLACE_IN_SESSION, session_hour, session_steps
+from shoptrail.plans.pages import page_steps, pages_in_order
+from shoptrail.plans.sessions import HAS_PLACE_IN_SESSION
 from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
 MAX_SEQUENCE_PAGES = 4
 _LONG_SESSION_STEPS = 1000
 
 
-def _pages_in_order(most_copies: int) -> str:
-    """SQL that aggregates a bounded set of steps to their pages, with as many repeats as can matter."""
-    steps = "sort_array(collect_list(struct(action_time, page_id, copies)))"
-    return f"flatten(transform({steps}, step -> array_repeat(step.page_id, int(least(step.copies, {most_copies})))))"
-
-
-def page_flow_funnel(actions: DataFrame, flow: Sequence[int] = SHOPPING_FLOW) -> DataFrame:
-    """For each step of a flow, the sessions that get that far at all and those that do without a detour.
-
-    Each hour of a session is reduced to a summary of fixed size, and the summaries are then chained:
-    ``advance`` says how far the hour takes a visitor from each step, and ``outline`` keeps the pages at
-    both ends, where an unbroken run can cross into another hour, around the longest run inside.
-    """
-    length = len(flow)
-    if not length:
-        raise ValueError("a funnel needs at least one page")
-    wanted = f"array({', '.join(f'{int(page)}L' for page in flow)})"
-    beginnings = [",".join(str(int(page)) for page in flow[:steps]) for steps in range(1, length + 1)]
-
-    def longest_run(pages: str) -> str:
-        text = f"concat(',', array_join({pages}, ',', 'break'), ',')"
-        found = " + ".join(f"int(contains(text, ',{beginning},'))" for beginning in beginnings)
-        return f"transform(array({text}), text -> {found})[0]"
-
-    hours = (
-        session_steps(actions, "page_id")
-        .rows()
-        .groupBy("session_id", session_hour().alias("hour"))
-        .agg(F.expr(f"{_pages_in_order(length)} AS pages"))
-        .selectExpr("*", f"filter(pages, page -> array_contains({wanted}, page)) AS on_flow")
-        .selectExpr(
-            "session_id",
-            "hour",
-            f"""transform(sequence(0, {length}), start ->
-                    aggregate(on_flow, start, (done, page) -> done + int(page <=> get({wanted}, done)))) AS advance""",
-            f"""if(size(pages) <= {3 * length}, pages, concat(
-                    slice(pages, 1, {length}), array(NULL),
-                    slice({wanted}, 1, {longest_run("pages")}), array(NULL),
-                    slice(pages, -{length}, {length}))) AS outline""",
-        )
-    )
-    sessions = (
-        hours.groupBy("session_id")
-        .agg(F.expr("sort_array(collect_list(struct(hour, advance, outline))) AS hours"))
-        .selectExpr(
-            "aggregate(hours, 0, (done, hour) -> hour.advance[done]) AS reached",
-            f"{longest_run('flatten(hours.outline)')} AS direct",
-        )
-    )
-    rows = ", ".join(
-        f"{step}, count_if(reached >= {step}), count_if(direct >= {step}), count_if(reached >= {step - 1})"
-        for step in range(1, length + 1)
-    )
-    return sessions.selectExpr(
-        f"stack({length}, {rows}) AS (step, reached_sessions, direct_sessions, reached_before)"
-    ).selectExpr(
-        "* EXCEPT (reached_before)", "if(step > 1, try_divide(reached_sessions, reached_before), NULL) AS step_rate"
-    )
-
-
 def top_page_paths(actions: DataFrame, length: int = 4, n: int = 100) -> DataFrame:
     """The ``n`` most travelled paths of ``length`` pages, where staying on a page counts as one step."""
     if length < 2:
@@ -103,7 +42,7 @@ def frequent_page_sequences(actions: DataFrame, min_sessions: int = 3, min_share
     trails, sessions = counted_checkpoint(
         _essential_steps(steps)
         .groupBy("session_id")
-        .agg(F.expr(f"{_pages_in_order(MAX_SEQUENCE_PAGES)} AS items"))
+        .agg(pages_in_order(most_copies=MAX_SEQUENCE_PAGES).alias("items"))
         .select("items")
     )
     needed = max(min_sessions, math.ceil(sessions * Fraction(str(min_share))))
@@ -131,6 +70,7 @@ def _essential_steps(steps: DataFrame) -> DataFrame:
         .groupBy("session_id")
         .agg(F.expr("sort_array(flatten(collect_list(marks))) AS marks"))
     )
+    # A stretch is named by the number of marks before it, and a mark itself is a stretch of its own.
     stretch = [
         "array_position(sort_array(array_append(marks, action_time)), action_time)",
         "array_contains(marks, action_time)",

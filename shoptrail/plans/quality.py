@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.ids import has_bad_piece
 from shoptrail.functions.labels import UNKNOWN
+from shoptrail.functions.reshaping import fixed_rows
 from shoptrail.functions.times import is_real_day, is_real_time
 from shoptrail.operators.joins import lookup
 
@@ -52,13 +53,12 @@ def failing_actions(actions: DataFrame, users: DataFrame, products: DataFrame, c
 
 def quality_summary(failing: DataFrame, total_rows: int) -> DataFrame:
     """``failed_rows`` per check, also for those that nothing fails. A row's first copy is no repeat."""
-    counts = [
-        f"'{name}', coalesce(sum(if(array_contains(failed_checks, '{name}'), copies - {int(name == 'repeat')}, 0)), 0)"
-        for name in _checks()
-    ]
-    return failing.selectExpr(
-        f"stack({len(counts)}, {', '.join(counts)}) AS (check_name, failed_rows)", f"{total_rows}L AS total_rows"
-    )
+    checks = []
+    for name in _checks():
+        rows = "copies - 1" if name == "repeat" else "copies"
+        failed = f"coalesce(sum({rows}) FILTER (WHERE array_contains(failed_checks, '{name}')), 0)"
+        checks.append({"check_name": f"'{name}'", "failed_rows": failed, "total_rows": f"{total_rows}L"})
+    return failing.select(fixed_rows(checks))
 
 
 def with_filing_day(actions: DataFrame) -> DataFrame:
@@ -78,14 +78,15 @@ def refiling_summary(actions: DataFrame, stored: DataFrame) -> DataFrame:
 
 def column_profile(table: str, rows: DataFrame) -> DataFrame:
     """For each column of a table, its ``row_count``, ``null_count`` and exact ``distinct_count``."""
-    columns = rows.columns
-    cells = ", ".join(f"{place}, string(`{name}`)" for place, name in enumerate(columns))
-    values = rows.selectExpr(f"stack({len(columns)}, {cells}) AS (place, value)").groupBy("place", "value").count()
-    figures = ", ".join(
-        f"""'{name}', coalesce(sum(if(place = 0, count, 0)), 0),
-            coalesce(sum(if(place = {place} AND value IS NULL, count, 0)), 0),
-            count_if(place = {place} AND value IS NOT NULL)"""
-        for place, name in enumerate(columns)
-    )
-    profile = F.expr(f"stack({len(columns)}, {figures}) AS (column_name, row_count, null_count, distinct_count)")
-    return values.select(F.lit(table).alias("table_name"), profile)
+    cells = [{"place": place, "value": f"string(`{name}`)"} for place, name in enumerate(rows.columns)]
+    figures = [
+        {
+            "column_name": f"'{name}'",
+            "row_count": "coalesce(sum(count) FILTER (WHERE place = 0), 0)",
+            "null_count": f"coalesce(sum(count) FILTER (WHERE place = {place} AND value IS NULL), 0)",
+            "distinct_count": f"count(value) FILTER (WHERE place = {place})",
+        }
+        for place, name in enumerate(rows.columns)
+    ]
+    values = rows.select(fixed_rows(cells)).groupBy("place", "value").count()
+    return values.select(F.lit(table).alias("table_name"), fixed_rows(figures))

@@ -1,9 +1,13 @@
 """Sessions as the client names them, and visits cut from users' actions by pauses."""
 
+import sys
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import action_kind
+from shoptrail.functions.reshaping import fixed_rows
 from shoptrail.functions.times import HOUR, MINUTE, span_start
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.runs import activity_spans, merge_spans
@@ -62,13 +66,16 @@ def session_spans(actions: DataFrame) -> DataFrame:
 def session_length_distribution(actions: DataFrame) -> DataFrame:
     """How many sessions fall in each of ``LENGTH_BUCKETS``, empty buckets included."""
     buckets = [
-        f"'{measure}', {start}, count_if({measure} >= {start}{f' AND {measure} < {end}' if end else ''})"
+        {
+            "measure": f"'{measure}'",
+            "bucket_start": start,
+            "session_count": f"count_if({measure} >= {start} AND {measure} < {end})",
+            "sessions": "count(*)",
+        }
         for measure, starts in LENGTH_BUCKETS.items()
-        for start, end in zip(starts, (*starts[1:], None))
+        for start, end in pairwise((*starts, sys.maxsize))
     ]
-    counted = session_spans(actions).selectExpr(
-        "count(*) AS sessions", f"stack({len(buckets)}, {', '.join(buckets)}) AS (measure, bucket_start, session_count)"
-    )
+    counted = session_spans(actions).select(fixed_rows(buckets))
     return counted.selectExpr("* EXCEPT (sessions)", "try_divide(session_count, sessions) AS share")
 
 
@@ -95,6 +102,7 @@ def sample_sessions_by_hour(actions: DataFrame, one_in: int = 10) -> DataFrame:
     sessions = checkpoint(session_spans(actions)).withColumns(
         {"start_hour": span_start("started_at", HOUR), "digest": F.sha2("session_id", 256)}
     )
+    # The leading digits of the digest cut a crowded hour into even slices.
     numbered = running_total(sessions, ["start_hour"], ["digest"], F.expr("left(digest, 3)"), "1")
     drawn = numbered.where((F.col("running") - 1) * one_in < F.col("total"))
     return drawn.selectExpr("session_id", "start_hour", "total AS hour_sessions", "steps AS action_count")

@@ -21,7 +21,10 @@ def read_ad_topic(
 
 
 def as_ad_records(messages: DataFrame) -> DataFrame:
-    """Kafka messages in the layout of ``ads_log``. The offset and the shard together give the record's id."""
+    """Kafka messages in the layout of ``ads_log``. The offset and the shard together give the record's id.
+
+    The topic should stamp messages with the broker's own clock (``message.timestamp.type=LogAppendTime``).
+    """
     return messages.selectExpr(
         f"shiftleft(offset, {_SHARD_BITS}) + partition AS record_id",
         "partition AS shard",

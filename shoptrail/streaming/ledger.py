@@ -125,10 +125,11 @@ class LedgerGate:
     def _find_bans(self, unlisted: DataFrame, batch_id: int) -> DataFrame:
         """The ``ban_tick``, if any, that ends each period in which a user starts out unlisted."""
         threshold = self.rule.threshold
+        # The users behind one counter name are its beginnings, so different users differ in length.
         raised = unlisted.groupBy(*_COUNTER_KEY).agg(
             F.expr("count(*) AS clicks"), F.expr("min(length(userid)) != max(length(userid)) AS shared")
         )
-        stored = self._counters.read(before=batch_id, among=unlisted.select(*_COUNTER_KEY))
+        stored = self._counters.read(before=batch_id, among=unlisted.select(*_COUNTER_KEY).distinct())
         near_limit = (
             raised.join(stored, _COUNTER_KEY, "left")
             .selectExpr("counter_field", "shared", "coalesce(counter_value, 0) AS start", "clicks")

@@ -11,6 +11,7 @@ from shoptrail.session import SHUFFLE_PARTITIONS, task_count
 from shoptrail.sources.folders import Folder
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_CACHE_COMPRESSION = "spark.sql.inMemoryColumnarStorage.compressed"
 _STARTING = Lock()
 
 
@@ -24,13 +25,17 @@ def start_batches(
     """
     spark = stream.sparkSession
 
-    def adaptively(rows: DataFrame, batch_id: int) -> None:
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
         # Spark switches adaptive execution off for a stateful query, whose plan is fixed by now. The batch
         # plans that follow need it, to split skewed joins and to write few files.
-        with _setting(rows.sparkSession, _ADAPTIVE, spark.conf.get(_ADAPTIVE)):
+        with (
+            _setting(rows.sparkSession, _ADAPTIVE, spark.conf.get(_ADAPTIVE)),
+            # A batch is cached for seconds, so compressing it costs more than it saves.
+            _setting(rows.sparkSession, _CACHE_COMPRESSION, spark.conf.get(_CACHE_COMPRESSION, "false")),
+        ):
             advance(rows, batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(adaptively)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query keeps the partitions that it first starts with, and Spark's default of 200 suits hardly any cluster.
     with _STARTING, _setting(spark, SHUFFLE_PARTITIONS, str(task_count(spark))):

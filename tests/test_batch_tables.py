@@ -27,6 +27,14 @@ def test_upserts_update_insert_and_remove(folder, rows):
     assert rows_of(table.read(before=1, among=rows((1, "", 0)).select("day"))) == [(1, "a", 1), (1, "b", 2)]
 
 
+def test_a_lookup_of_many_periods_leaves_out_the_widest_gaps(spark, rows, monkeypatch):
+    monkeypatch.setattr(batch_tables, "_MAX_RANGES", 3)
+    days = rows(*[(day, "a", 1) for day in (0, 50, 51, 53, 54, 400, 402)])
+    assert batch_tables.covering_ranges(days, "day") == [(0, 0), (50, 54), (400, 402)]
+    monkeypatch.setattr(batch_tables, "_MAX_LISTED_PERIODS", 5)
+    assert batch_tables.covering_ranges(days, "day") == [(0, 402)]
+
+
 def test_a_repeated_batch_counts_once(folder, rows):
     table = CountTable(folder, SCHEMA, KEYS)
     table.add(rows((1, "a", 1), (1, "b", 5)), 0)

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from shoptrail.jobs import pages, products
-from shoptrail.operators import pagerank
+from shoptrail.operators import pagerank, subsequences
 from shoptrail.plans import journeys
+from shoptrail.plans.ad_fraud import click_rings
 from tests.brute_force import modularity, product_moves, sessions_in_order
 from tests.support import action, assert_same_rows, frame, rows_of, stored_rows, table_of
 
@@ -86,7 +87,19 @@ def test_payment_probability_is_the_limit_of_long_walks(spark, request, data):
     assert_same_rows(rows_of(pages.page_payment_probability(spark, source)), expected)
 
 
+def test_a_farm_in_lockstep_is_one_ring_without_its_pairs_being_formed(spark):
+    farm = spark.range(400_000).selectExpr("concat('bot', id div 4) AS userid", "id % 4 AS second")
+    # One outsider joins the farm three times, and another only twice.
+    outsiders = [("guest", 0), ("guest", 1), ("guest", 2), ("passer", 0), ("passer", 1), ("passer", 9)]
+    clicks = farm.union(table_of(spark, outsiders, "userid string, second bigint")).selectExpr(
+        "userid", "'7' AS adid", "'Alba' AS city", "timestamp_seconds(second) AS event_time"
+    )
+    rings = click_rings(clicks).groupBy("ring_id", "ring_size", "link_count").count()
+    assert rows_of(rings) == [("bot0", 100_001, 100_000, 100_001)]
+
+
 def test_shortening_sessions_keeps_exactly_their_sequences(spark, monkeypatch):
+    monkeypatch.setattr(subsequences, "PATTERNS_PER_PASS", 50)
     monkeypatch.setattr(journeys, "_LONG_SESSION_STEPS", 3)
     dice = random.Random(5)
     rows = [

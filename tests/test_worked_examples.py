@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.rendering import share_text
 from shoptrail.operators.ranking import leading_labels
-from shoptrail.plans import ad_bans, ad_counts, ad_log, categories, journeys, pages, tasks
+from shoptrail.plans import ad_bans, ad_counts, ad_log, categories, funnel, pages, tasks
 from shoptrail.plans.actions import Audience, filter_actions
 from tests.support import action, assert_same_rows, epoch_ms, frame, rows_of, table_of
 
@@ -93,8 +93,8 @@ def test_an_unbroken_run_may_cross_hours(spark):
     actions = frame(
         spark, "user_visit_action", filler + [action("s", f"2019-11-26 {time}", page) for time, page in run]
     )
-    assert rows_of(journeys.page_flow_funnel(actions, [1, 2, 2, 3]))[-1] == (4, 1, 1, 1.0)
-    assert rows_of(journeys.page_flow_funnel(actions, [1, 2, 3]))[-1] == (3, 1, 0, 1.0)
+    assert rows_of(funnel.page_flow_funnel(actions, [1, 2, 2, 3]))[-1] == (4, 1, 1, 1.0)
+    assert rows_of(funnel.page_flow_funnel(actions, [1, 2, 3]))[-1] == (3, 1, 0, 1.0)
 
 
 @pytest.mark.parametrize(
