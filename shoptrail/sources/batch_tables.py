@@ -11,20 +11,20 @@ that it wrote itself, some batches after they were folded; ``superseded`` names
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 from heapq import nlargest
 from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import fits_broadcast
 from shoptrail.sources.folders import Folder, NewFolder
 from shoptrail.sources.scratch import cached
 
 FOLD_WIDTH = 16
 _MAX_RANGES = 12
 _MAX_LISTED_PERIODS = 100_000
+_AS_NUMBER = {"date": ("unix_date", "date_from_unix_date"), "timestamp": ("unix_micros", "timestamp_micros")}
 _SPAN_NAME = re.compile(r"batches=(\d+)-(\d+)")
 
 Span = tuple[int, int]
@@ -116,7 +116,7 @@ class FoldedTable(BatchTable):
     """A table that later batches look things up in.
 
     ``period`` names a column of days, hours or the like. Batches follow the clock, so a lookup of a
-    few periods skips most files by their statistics.
+    few periods in a large table skips most files by their statistics.
     """
 
     def __init__(self, folder: Folder, schema: str, period: str | None = None):
@@ -128,9 +128,8 @@ class FoldedTable(BatchTable):
         spans = self._spans(before)
         rows = self._scan(spans)
         if among is not None and spans:
-            if self.period in among.columns:
-                ranges = covering_ranges(among, self.period)
-                rows = rows.where(reduce(or_, (F.col(self.period).between(*ends) for ends in ranges), F.lit(False)))
+            if self.period in among.columns and not fits_broadcast(rows):
+                rows = rows.where(_around_periods(among, self.period))
             rows = rows.join(among, among.columns, "left_semi")
         return self._visible(self._merge(rows) if len(spans) > 1 else rows)
 
@@ -193,12 +192,20 @@ class CountTable(KeyedTable):
             return self.upsert(added.unionByName(stored).groupBy(*self.keys).agg(*sums), batch_id)
 
 
-def covering_ranges(rows: DataFrame, period: str) -> list[tuple]:
-    """A few inclusive ranges that hold all of a column's periods, and leave out the widest gaps between them."""
-    listed = rows.select(period).distinct().dropna().limit(_MAX_LISTED_PERIODS + 1).toArrow()
-    if len(listed) > _MAX_LISTED_PERIODS:
-        return [tuple(rows.select(F.min(period), F.max(period)).toArrow().to_pylist()[0].values())]
-    periods = sorted(listed[period].to_pylist())
+def _around_periods(rows: DataFrame, period: str) -> str:
+    """A condition that all periods of ``rows`` meet, and that a Parquet scan can check against its statistics."""
+    to_number, from_number = _AS_NUMBER.get(dict(rows.dtypes)[period], ("bigint", "bigint"))
+    ranges = covering_ranges(rows, f"{to_number}({period})")
+    tests = [f"{period} BETWEEN {from_number}({low}) AND {from_number}({high})" for low, high in ranges]
+    return " OR ".join(tests) or "false"
+
+
+def covering_ranges(rows: DataFrame, number: str) -> list[tuple[int, int]]:
+    """A few inclusive ranges that hold all values of an integer expression, without the widest gaps between them."""
+    numbers = rows.selectExpr(f"{number} AS number").dropna()
+    periods = sorted(numbers.distinct().limit(_MAX_LISTED_PERIODS + 1).toArrow()["number"].to_pylist())
+    if len(periods) > _MAX_LISTED_PERIODS:
+        return [tuple(numbers.selectExpr("min(number)", "max(number)").first())]
     gaps = sorted(nlargest(_MAX_RANGES - 1, pairwise(periods), key=lambda gap: gap[1] - gap[0]))
     ends = [*periods[:1], *(end for gap in gaps for end in gap), *periods[-1:]]
     return list(zip(ends[::2], ends[1::2]))

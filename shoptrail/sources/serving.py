@@ -5,7 +5,7 @@ Values are always absolute, never increments, so writing a batch twice does no h
 
 import uuid
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import islice
 from typing import Any, Protocol
 
@@ -41,6 +41,9 @@ class ServingTable:
     def __init__(self, folder: Folder):
         self._upserted = folder / "upserted"
         self._replaced = folder / "replaced"
+        # A table tidies up only what it wrote itself, so each is opened once.
+        self._keyed = cache(lambda section: KeyedTable(self._upserted / section, _ENTRY, ["store_key", "field"]))
+        self._snapshot = cache(lambda key: SnapshotTable(self._replaced / key, _ENTRY))
 
     def upsert(self, section: str, entries: DataFrame, batch_id: int) -> None:
         self._keyed(section).upsert(entries, batch_id)
@@ -53,12 +56,6 @@ class ServingTable:
         tables = [*map(self._keyed, self._upserted.names()), *map(self._snapshot, self._replaced.names())]
         return reduce(DataFrame.unionByName, (table.read() for table in tables or [self._snapshot(TREND_KEY)]))
 
-    def _keyed(self, section: str) -> KeyedTable:
-        return KeyedTable(self._upserted / section, _ENTRY, ["store_key", "field"])
-
-    def _snapshot(self, key: str) -> SnapshotTable:
-        return SnapshotTable(self._replaced / key, _ENTRY)
-
 
 class KeyValueStore:
     """A serving store in Redis: the blacklist is a set and every other key a hash.

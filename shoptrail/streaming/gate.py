@@ -84,6 +84,8 @@ class FraudGate:
     def _ban_offenders(self, both: DataFrame, batch_id: int) -> DataFrame:
         over_limit = both.where(F.col("click_count") > self.rule.threshold).selectExpr(*COUNTER, "click_count")
         with cached(over_limit.join(self._bans.read(before=batch_id), "userid", "left_anti")) as offenders:
+            if offenders.isEmpty():
+                return offenders.select("userid").limit(0)
             ticks = lookup(both.where("click_count IS NULL").drop("click_count"), offenders, COUNTER)
             from_here_on = F.sum("count").over(Window.partitionBy(*COUNTER).orderBy(F.desc("tick")))
             bans = (

@@ -64,6 +64,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return _sorted(zip(*columns))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def query(source: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over a source folder's tables."""
     connection = duckdb.connect()

@@ -1,5 +1,7 @@
 """Tables that advance by batches: repeats, failures and folding."""
 
+import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.sources import batch_tables
 from shoptrail.sources.batch_tables import CountTable, HistoryTable, KeyedTable, LogTable, SnapshotTable
-from tests.support import rows_of, table_of
+from tests.support import plan_of, rows_of, table_of
 
 SCHEMA = "day int, name string, total bigint"
 KEYS = ["day", "name"]
@@ -35,6 +37,16 @@ def test_a_lookup_of_many_periods_leaves_out_the_widest_gaps(spark, rows, monkey
     assert batch_tables.covering_ranges(days, "day") == [(0, 402)]
 
 
+def test_a_lookup_pushes_its_days_down_to_the_scan(spark, folder, no_broadcast):
+    table = CountTable(folder, "day date, total bigint", ["day"], "day")
+    days = table_of(spark, [(dt.date.min, 1), (dt.date(2019, 12, 25), 1), (dt.date.max, 1)], "day date, total bigint")
+    for batch in range(2):
+        table.add(days, batch)
+    found = table.read(among=days.select("day"))
+    assert [total for _, total in rows_of(found)] == [2, 2, 2]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(day,2019-12-25\)", plan_of(found))
+
+
 def test_a_repeated_batch_counts_once(folder, rows):
     table = CountTable(folder, SCHEMA, KEYS)
     table.add(rows((1, "a", 1), (1, "b", 5)), 0)

@@ -4,14 +4,11 @@ import re
 
 import pytest
 
+from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.plans import categories, pages, products, tasks
 from shoptrail.plans.actions import STANDARD_AUDIENCE, filter_actions
 from shoptrail.sources.tables import read_tables
-
-
-def plan_of(rows) -> str:
-    formatted = rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    return rows._jdf.queryExecution().explainString(formatted)
+from tests.support import plan_of
 
 
 @pytest.fixture
@@ -26,6 +23,7 @@ def reports(spark, awkward):
             "sessions": categories.top_sessions_per_category(actions, leaders),
             "pages": pages.page_conversion(actions),
             "products": products.area_top_products(actions, cities, catalog),
+            "names": products.area_top_product_names(actions, cities, catalog),
             "unpaid": products.unpaid_order_lines(actions),
             "tasks": tasks.task_sessions(tasks.task_conditions(submitted), actions, users),
         }
@@ -50,10 +48,15 @@ def test_bounds_reach_the_scans_and_unused_columns_are_not_read(reports):
     assert "TakeOrderedAndProject" in plan
 
 
-@pytest.mark.parametrize("name", ["sessions", "products"])
+@pytest.mark.parametrize("name", ["sessions", "names"])
 def test_groups_are_cut_before_they_are_shuffled_for_ranking(reports, name):
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(reports()[name]))
 
 
 def test_busy_sessions_are_sorted_in_slices(reports, at_scale):
     assert re.search(r"hashpartitioning\(session_id#\d+, _slice", plan_of(reports()["pages"]))
+
+
+def test_keeping_ties_still_cuts_groups_before_the_shuffle(spark):
+    leaders = top_n_per_group(spark.range(100).selectExpr("id", "id % 3 AS key"), ["key"], ["id"], 3, ties=True)
+    assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(leaders))

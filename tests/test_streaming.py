@@ -66,7 +66,7 @@ def resume(spark, source, folder):
 
 
 @pytest.mark.parametrize("job", STREAMS_WITH_STATEMENTS)
-def test_three_deliveries_with_restarts_equal_one(spark, awkward, tmp_path, side_by_side, job):
+def test_three_deliveries_with_restarts_equal_one(spark, awkward, at_scale, tmp_path, side_by_side, job):
     actions = stored_rows(awkward, "user_visit_action")
 
     def check(job: str) -> None:
@@ -141,7 +141,7 @@ def test_edits_are_taken_up_between_batches(awkward, resume):
     assert_same_rows(rows_of(tallies), expected.tallies())
 
 
-def test_a_repeated_delivery_changes_no_counter(awkward, source, resume):
+def test_a_repeated_delivery_changes_no_counter(awkward, at_scale, source, resume):
     carried = stored_rows(awkward, "carried_counters")
     deliver(source, "carried_counters", carried)
     first, second, third = ad_deliveries(awkward)
