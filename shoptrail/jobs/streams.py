@@ -22,7 +22,7 @@ from shoptrail.streaming.app import TREND_MINUTES, start_ad_app, start_live_app
 from shoptrail.streaming.conversion import OrderConversion
 from shoptrail.streaming.gate import FraudGate, Output
 from shoptrail.streaming.ledger import LedgerGate
-from shoptrail.streaming.replay import replay_ad_log
+from shoptrail.streaming.replay import BYTES_PER_BATCH, replay_ad_log
 from shoptrail.streaming.runner import run_to_end
 from shoptrail.streaming.shop import DailyPageJumps, HotProducts
 
@@ -32,27 +32,24 @@ class Pace:
     """How a job takes in the ad log.
 
     With ``every``, such as ``3 seconds``, it follows the table live until it is stopped. Otherwise it
-    catches up, in as many ``deliveries`` as are asked for.
+    catches up, in as many ``deliveries`` as are asked for, or as the size of the table calls for.
     """
 
     every: str | None = None
-    deliveries: int = 1
+    deliveries: int | None = None
 
     def __post_init__(self) -> None:
-        if self.every and self.deliveries > 1:
+        if self.every and self.deliveries:
             raise ValueError("a live job takes deliveries as they come")
 
 
 CATCH_UP = Pace()
 
-# Jobs that take their input in any order work off a backlog in micro-batches of about this size.
-BYTES_PER_BATCH = 256 * 2**30
-
 
 def _follow_ad_log(
     source: str, folder: Folder, pace: Pace, start: Callable[[DataFrame, str | None], Iterable[StreamingQuery]]
 ) -> None:
-    for records in replay_ad_log(source, folder, pace.deliveries):
+    for records in replay_ad_log(source, folder, 1 if pace.every else pace.deliveries):
         run_to_end(*start(records, pace.every))
 
 

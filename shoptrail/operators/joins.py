@@ -10,16 +10,20 @@ from shoptrail.operators.skew import busy_key_test
 _BYTES_PER_VALUE = 16
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which is sound for files and cached rows and far too high after joins."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame, row_count: int | None = None) -> bool:
     """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The size is Spark's estimate, which is sound for files and cached rows and far too high after
-    joins. For a computed table of ids and numbers, pass its counted rows instead.
+    For a computed table of ids and numbers, pass its counted rows, which say more than the estimate.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if row_count is not None:
         return row_count * len(table.columns) * _BYTES_PER_VALUE <= limit
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def lookup(

@@ -1 +1,5 @@
-"""The reports themselves, as functions from DataFrames to DataFrames."""
+"""The reports themselves, as functions from DataFrames to DataFrames.
+
+Most are lazy. Those that probe for busy keys, or checkpoint a result that they read twice, run that part
+when they are called.
+"""

@@ -1,14 +1,21 @@
 """Feeding an archived ad log to the streaming jobs."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from shoptrail.functions.times import MINUTE, span_number
+from shoptrail.operators.joins import estimated_bytes, lookup
+from shoptrail.operators.sequences import rank_all
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.schemas import SCHEMAS
+from shoptrail.sources.scratch import counted_checkpoint
 from shoptrail.sources.tables import read_table, stream_table
 
+# A backlog is worked off in micro-batches of about this size on disk.
+BYTES_PER_BATCH = 256 * 2**30
+
 
 class Inbox:
     """A folder that a stream of ad records follows, and that deliveries enter whole."""
@@ -31,25 +38,31 @@ def cut_into_deliveries(records: DataFrame, folder: Folder, count: int) -> list[
     """
     if not (folder / "_SUCCESS").exists():
         dated = records.withColumn("minute", span_number("arrival_time", MINUTE))
-        cuts = dated.approxQuantile("minute", [part / count for part in range(1, count)], 0.001)
-        number = " + ".join(["0", *(f"int(minute > {int(cut)})" for cut in cuts)])
-        parts = dated.selectExpr("* EXCEPT (minute)", f"lpad({number}, 6, '0') AS delivery")
+        minutes = rank_all(dated.groupBy("minute").count(), ["minute"], "count")
+        numbers = minutes.selectExpr("minute", f"lpad((running - count) * {int(count)} div total, 6, '0') AS delivery")
+        numbers, minute_count = counted_checkpoint(numbers)
+        parts = lookup(dated, numbers, "minute", row_count=minute_count).drop("minute")
         parts.write.partitionBy("delivery").mode("overwrite").parquet(folder.path)
     return [folder / name for name in folder.names() if name.startswith("delivery=")]
 
 
-def replay_ad_log(source: str, folder: Folder, deliveries: int = 1) -> Iterator[DataFrame]:
+def replay_ad_log(source: str, folder: Folder, deliveries: int | None = None) -> Iterator[DataFrame]:
     """Yield the log's stream once per delivery; the caller runs its query to the end each time.
 
     As one delivery, the table is followed where it lies, along with files that are added later. Several
-    deliveries cost a copy of the archive, but bound the size of a micro-batch and the work lost in a stop.
+    deliveries cost a copy of the archive as it is now, but bound the size of a micro-batch and the work lost
+    in a stop. By default there is one per ``BYTES_PER_BATCH``. A job goes on the way it began.
     """
-    if deliveries <= 1:
+    records = read_table(folder.spark, source, "ads_log")
+    deliveries = deliveries or math.ceil(estimated_bytes(records) / BYTES_PER_BATCH)
+    in_place, waiting = folder / "follows-in-place", folder / "waiting"
+    if in_place.exists() or (deliveries <= 1 and not waiting.exists()):
+        in_place.create()
         yield stream_table(folder.spark, source, "ads_log")
         return
     inbox = Inbox(folder / "inbox")
     if inbox.folder.exists():
         yield inbox.stream()
-    for delivery in cut_into_deliveries(read_table(folder.spark, source, "ads_log"), folder / "waiting", deliveries):
+    for delivery in cut_into_deliveries(records, waiting, deliveries):
         inbox.receive(delivery, delivery.path.rpartition("=")[2])
         yield inbox.stream()

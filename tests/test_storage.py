@@ -1,6 +1,7 @@
 """What the batch jobs store, and what happens when they run again or fail."""
 
 import datetime as dt
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from shoptrail.cli import JOBS, main
 from shoptrail.jobs import ads, categories, pages, products, tasks, visitors, warehouse
 from shoptrail.sources.database import Database, configured_url
 from shoptrail.sources.schemas import SchemaError
+from shoptrail.sources.scratch import work_folder
 from shoptrail.sources.tables import read_checked_table, read_table
 from shoptrail.streaming.loads import DailyCategoryCounts
 from tests.support import action, assert_matches_statement, deliver, epoch_ms, frame, rows_of
@@ -162,3 +164,12 @@ def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit):
         main([job, "--help"])
     assert "source" in capsys.readouterr().out
+
+
+def test_a_cluster_gets_no_local_folder_and_no_in_memory_database():
+    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    cluster.conf.get.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_folder(cluster)
+    with pytest.raises(ValueError, match="spark.shoptrail.jdbc.url"):
+        configured_url(cluster)

@@ -10,10 +10,12 @@ import pytest
 from shoptrail.cli import JOBS
 from shoptrail.jobs import streams
 from shoptrail.jobs.sql import statement_names
+from shoptrail.operators.joins import estimated_bytes
 from shoptrail.plans.ad_bans import BanRule, drop_blacklisted
 from shoptrail.plans.ad_log import ad_clicks
 from shoptrail.sources import serving
-from shoptrail.sources.tables import stream_table
+from shoptrail.sources.tables import read_table, stream_table
+from shoptrail.streaming import replay
 from shoptrail.streaming.ad_monitors import ClosedDayCounts
 from shoptrail.streaming.app import start_ad_app
 from shoptrail.streaming.ledger import LedgerGate
@@ -91,6 +93,14 @@ def test_an_archive_can_be_cut_into_deliveries_and_run_again(spark, awkward, fol
     assert rows_of(reasons) == [("bad_time",), ("blank_field",), ("empty",), ("short",)]
 
 
+def test_a_large_archive_is_cut_by_itself_and_a_stop_loses_no_delivery(spark, awkward, folder, monkeypatch):
+    monkeypatch.setattr(replay, "BYTES_PER_BATCH", estimated_bytes(read_table(spark, awkward, "ads_log")) - 1)
+    next(replay.replay_ad_log(awkward, folder))
+    clicks = streams.stream_dedup_ad_clicks(spark, awkward, target=folder.path)
+    assert_matches_statement(clicks, "stream_dedup_ad_clicks", awkward)
+    assert len((folder / "distinct_clicks").names()) == 2
+
+
 def test_a_batch_that_fails_halfway_is_counted_once(spark, awkward, source, folder):
     class UnreliableStore(serving.ServingTable):
         failed = False
