@@ -50,11 +50,8 @@ def utc_day(column: str) -> Column:
 
 def clock_minute(column: str) -> Column:
     """A timestamp's time of day as ``HH:mm``."""
-    return F.expr(f"substr(cast(TIMESTAMP_NTZ '1970-01-01' + {_time_of_day(column)} AS string), 12, 5)")
-
-
-def _time_of_day(column: str) -> str:
-    return f"pmod(unix_seconds({column}), {DAY}) * INTERVAL 1 SECOND"
+    second = f"pmod(unix_seconds({column}), {DAY})"
+    return F.expr(f"concat(lpad({second} div {HOUR}, 2, '0'), ':', lpad({second} % {HOUR} div {MINUTE}, 2, '0'))")
 
 
 def week_start(column: str) -> Column:

@@ -7,7 +7,7 @@ from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.operators.sequences import rank_all
 from shoptrail.operators.skew import busy_key_test
-from shoptrail.plans.products import product_clicks, product_moves
+from shoptrail.plans.products import product_clicks, product_neighbours
 from shoptrail.sources.scratch import checkpoint_all, counted_checkpoint
 
 # Imagined moves to nowhere, which weaken the word of a product that has been seen only a few times.
@@ -17,15 +17,7 @@ _BLOCK = 10_000
 
 def related_products(actions: DataFrame, neighbours: int) -> DataFrame:
     """The model: for each ``product_id``, its ``neighbours`` closest products as ``related (candidate, affinity)``."""
-    links = (
-        product_moves(actions)
-        .selectExpr(
-            "stack(2, product_id, next_product_id, next_product_id, product_id) AS (product_id, candidate)",
-            "move_count",
-        )
-        .groupBy("product_id", "candidate")
-        .agg(F.expr("sum(move_count) AS moves"))
-    )
+    links = product_neighbours(actions).toDF("product_id", "candidate", "moves")
     totals = links.groupBy("product_id").agg(F.expr("sum(moves) AS total"))
     return (
         top_n_per_group(links, ["product_id"], [F.desc("moves"), "candidate"], neighbours)
@@ -47,7 +39,7 @@ def recommend_products(actions: DataFrame, n: int = 10, neighbours: int = 20) ->
     chart, product_count = counted_checkpoint(
         rank_all(clicked.groupBy("product_id").count(), [F.desc("count"), "product_id"]).select("rank", "product_id")
     )
-    # A ballot lists candidates. The clicked product is on its own with no affinity, which rules it out.
+    # A ballot lists candidates. It also lists the clicked product itself, with no affinity, to rule it out.
     own = "array(named_struct('candidate', product_id, 'affinity', double(NULL)))"
     voting = lookup(clicked, model, "product_id", "left", product_count * neighbours).selectExpr(
         "user_id", f"coalesce(related || {own}, {own}) AS ballot", "sqrt(count) AS say", "0L AS popularity"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.plans.networks import product_graph
+from shoptrail.plans.products import product_neighbours
 from shoptrail.sources.scratch import checkpoint, measured_checkpoint
 
 # The most that popularity can take of a vector's squared length.
@@ -24,12 +24,7 @@ def product_vectors(actions: DataFrame, size: int = 16, iterations: int = 6) ->
     """
     if size < 2:
         raise ValueError("a vector needs an axis for taste and one for popularity")
-    links = checkpoint(
-        product_graph(actions)
-        .selectExpr("stack(2, source, target, target, source) AS (product_id, neighbour)", "weight")
-        .groupBy("product_id", "neighbour")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
+    links = checkpoint(product_neighbours(actions))
     axes = [f"x{axis}" for axis in range(size - 1)]
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
     means = {axis: f"coalesce(sum(weight * {axis}) / sum(weight), 0)" for axis in axes}

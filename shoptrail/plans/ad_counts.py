@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.rendering import counts_json
-from shoptrail.functions.times import MINUTE, clock_minute, span_number, span_start
+from shoptrail.functions.times import DAY, MINUTE, clock_minute, span_number, span_start
 from shoptrail.operators.ranking import top_n_per_group
 
 
@@ -35,15 +35,17 @@ def ad_click_trend(
 
     Clicks are counted per minute first, so only the counts are copied into the overlapping windows.
     """
-    minutes = clicks.groupBy(
-        span_start(clock, MINUTE).alias("clock_minute"), "adid", span_start("event_time", MINUTE).alias("minute")
-    ).count()
-    window = F.window("clock_minute", f"{window_minutes} minutes", f"{slide_minutes} minutes")
-    return (
-        minutes.select(window["end"].alias("window_end"), "adid", clock_minute("minute").alias("event_minute"), "count")
-        .groupBy("window_end", "adid", "event_minute")
-        .agg(F.expr("sum(count) AS click_count"))
+    minutes = (
+        clicks.groupBy(span_start(clock, MINUTE).alias("at"), "adid", span_start("event_time", MINUTE).alias("minute"))
+        .agg(F.expr("count(*) AS click_count"))
+        .withColumn("event_minute", clock_minute("minute"))
     )
+    window = F.window("at", f"{window_minutes} minutes", f"{slide_minutes} minutes")
+    windows = minutes.select(window["end"].alias("window_end"), "adid", "event_minute", "click_count")
+    if clock == "event_time" and window_minutes * MINUTE <= DAY:
+        # Such a window holds no time of day twice, so there is nothing left to add up.
+        return windows
+    return windows.groupBy("window_end", "adid", "event_minute").agg(F.expr("sum(click_count) AS click_count"))
 
 
 def minute_counts(clicks: DataFrame) -> DataFrame:

@@ -71,13 +71,14 @@ def _essential_steps(steps: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(flatten(collect_list(marks))) AS marks"))
     )
     # A stretch is named by the number of marks before it, and a mark itself is a stretch of its own.
-    stretch = [
-        "array_position(sort_array(array_append(marks, action_time)), action_time)",
-        "array_contains(marks, action_time)",
-    ]
+    stretch = {
+        "marks_before": F.expr("array_position(sort_array(array_append(marks, action_time)), action_time) - 1"),
+        "is_mark": F.expr("array_contains(marks, action_time)"),
+    }
     shortened = (
         lookup(long, marks, "session_id")
-        .groupBy("session_id", "page_id", *map(F.expr, stretch))
+        .withColumns(stretch)
+        .groupBy("session_id", "page_id", *stretch)
         .agg(
             F.expr("array_distinct(array(min(action_time), max(action_time))) AS times"),
             F.expr("sum(copies) AS copies"),

@@ -152,6 +152,13 @@ def product_moves(actions: DataFrame) -> DataFrame:
     )
 
 
+def product_neighbours(actions: DataFrame) -> DataFrame:
+    """For each ``product_id`` and ``neighbour``, the moves between the two in either direction, as ``weight``."""
+    both_ways = "stack(2, product_id, next_product_id, next_product_id, product_id) AS (product_id, neighbour)"
+    moves = product_moves(actions).selectExpr(both_ways, "move_count")
+    return moves.groupBy("product_id", "neighbour").agg(F.expr("sum(move_count) AS weight"))
+
+
 def top_next_products(actions: DataFrame, n: int = 5) -> DataFrame:
     """For every product, the ``n`` that are most often clicked next, with their share of its moves."""
     moves = product_moves(actions)

@@ -13,8 +13,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Micro-batches build their plans anew, and recording call sites triples the time that takes.
+    # Micro-batches build their plans anew, and recording call sites slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs checkpoint every pass; Spark drops each one when nothing needs it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

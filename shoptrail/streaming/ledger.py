@@ -87,8 +87,9 @@ class LedgerGate:
             cached(self._standings(parsed, batch_id)) as standings,
         ):
             placed = lookup(parsed, standings, ["userid", "tick"], "left").fillna({"period": "", "listed": False})
-            bans = self._find_bans(placed.where("reject_reason IS NULL AND NOT listed"), batch_id)
-            bans = self._bans.upsert(bans, batch_id)
+            unlisted = placed.where("reject_reason IS NULL AND NOT listed")
+            with cached(self._near_limit(unlisted, batch_id)) as near_limit:
+                bans = self._bans.upsert(self._find_bans(lookup(unlisted, near_limit, "counter_field")), batch_id)
             judged = lookup(placed, bans, ["userid", "period"], "left").selectExpr(
                 "*", "if(reject_reason IS NULL, listed OR tick > coalesce(ban_tick, tick), NULL) AS dropped"
             )
@@ -122,21 +123,24 @@ class LedgerGate:
             .selectExpr("userid", "tick", "string(match.tick) AS period", "match.listed")
         )
 
-    def _find_bans(self, unlisted: DataFrame, batch_id: int) -> DataFrame:
-        """The ``ban_tick``, if any, that ends each period in which a user starts out unlisted."""
-        threshold = self.rule.threshold
+    def _near_limit(self, unlisted: DataFrame, batch_id: int) -> DataFrame:
+        """The counters that these clicks could take over the threshold, with the value they ``start`` from."""
         # The users behind one counter name are its beginnings, so different users differ in length.
         raised = unlisted.groupBy(*_COUNTER_KEY).agg(
             F.expr("count(*) AS clicks"), F.expr("min(length(userid)) != max(length(userid)) AS shared")
         )
         stored = self._counters.read(before=batch_id, among=unlisted.select(*_COUNTER_KEY).distinct())
-        near_limit = (
+        return (
             raised.join(stored, _COUNTER_KEY, "left")
             .selectExpr("counter_field", "shared", "coalesce(counter_value, 0) AS start", "clicks")
-            .where(f"start + clicks > {threshold}")
+            .where(f"start + clicks > {self.rule.threshold}")
             .drop("clicks")
         )
-        ticks = unlisted.groupBy("counter_field", "userid", "period", "tick").count().join(near_limit, "counter_field")
+
+    def _find_bans(self, clicks: DataFrame) -> DataFrame:
+        """The ``ban_tick``, if any, that ends each period in which a user starts out unlisted."""
+        threshold = self.rule.threshold
+        ticks = clicks.groupBy("counter_field", "shared", "start", "userid", "period", "tick").count()
         # A period is over by a counter's tick number threshold + 1, so even a robot leaves few rows.
         decisive = top_n_per_group(ticks, ["userid", "period", "counter_field"], ["tick"], threshold + 1)
         # Users who share a counter agree up to the first separator and must be followed together.

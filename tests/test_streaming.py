@@ -15,7 +15,7 @@ from shoptrail.plans.ad_bans import BanRule, drop_blacklisted
 from shoptrail.plans.ad_log import ad_clicks
 from shoptrail.sources import serving
 from shoptrail.sources.tables import read_table, stream_table
-from shoptrail.streaming import replay
+from shoptrail.streaming import gate, replay
 from shoptrail.streaming.ad_monitors import ClosedDayCounts
 from shoptrail.streaming.app import start_ad_app
 from shoptrail.streaming.ledger import LedgerGate
@@ -126,6 +126,22 @@ def test_a_batch_that_fails_halfway_is_counted_once(spark, awkward, source, fold
     assert_matches_statement(store.read(), "realtime_ad_app", awkward)
 
 
+def test_losing_the_cached_batch_counts_no_click_twice(spark, awkward, resume, monkeypatch):
+    publish = gate.publish
+
+    def lose_blocks_and_publish(batch, outputs) -> None:
+        """What the loss of an executor does: the batch, with its update of the state, is computed again."""
+        context = spark.sparkContext._jsc
+        for rdd_id in list(context.getPersistentRDDs()):
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        publish(batch, outputs)
+
+    monkeypatch.setattr(gate, "publish", lose_blocks_and_publish)
+    for records in ad_deliveries(awkward):
+        served = resume(streams.realtime_ad_app, {"ads_log": records})
+    assert_matches_statement(served, "realtime_ad_app", awkward)
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_carried_counters_and_edits_follow_the_rule(spark, request, data):
     source = request.getfixturevalue(data)
@@ -168,9 +184,9 @@ def test_users_whose_counter_names_coincide_share_the_counter(spark, source, fol
         for user, ad in [(stem, "x:y:z"), (f"{stem}:x", "y:z"), (f"{stem}:x:y", "z"), (stem, "own")]
     ]
     deliver(source, "ads_log", [record(number, dice.uniform(0, 60), *dice.choice(clicks)) for number in range(200)])
-    gate = LedgerGate(folder, BanRule(threshold=6))
-    run_to_end(gate.start(stream_table(spark, str(source), "ads_log"), []))
-    assert_same_rows(rows_of(gate.counters()), run_gate(stored_rows(source, "ads_log"), threshold=6).counters.items())
+    ledger = LedgerGate(folder, BanRule(threshold=6))
+    run_to_end(ledger.start(stream_table(spark, str(source), "ads_log"), []))
+    assert_same_rows(rows_of(ledger.counters()), run_gate(stored_rows(source, "ads_log"), threshold=6).counters.items())
 
 
 def test_ads_leave_the_trend_when_the_clock_moves_on(resume, folder):
