@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.kinds import HAS_CATEGORY_CLICK
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import rank_all
-from shoptrail.sources.scratch import checkpoint
+from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
 _SAME_POINT = 1e-7
 
@@ -43,22 +44,23 @@ def user_segments(actions: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
 def _profiles(actions: DataFrame) -> DataFrame:
     """Per user, ``weights`` as an array of ``(position, weight)`` and the same as the sparse vector ``features``."""
     counts = checkpoint(actions.where(HAS_CATEGORY_CLICK).groupBy("user_id", "click_category_id").count())
-    positions = rank_all(counts.select("click_category_id").distinct(), ["click_category_id"])
+    categories = counts.select("click_category_id").distinct()
+    positions, category_count = counted_checkpoint(rank_all(categories, ["click_category_id"]))
     users = (
-        counts.join(positions, "click_category_id")
+        lookup(counts, positions, "click_category_id", row_count=category_count)
         .groupBy("user_id")
         .agg(
             F.expr("sum(count) AS click_count"),
             F.expr("sum(double(count) * count) AS squares"),
             F.expr("sort_array(collect_list(struct(int(rank - 1) AS position, count))) AS counts"),
-            F.expr("int(max(total)) AS size"),
         )
     )
     # Dividing before the root makes proportional counts give the very same floats.
     weights = "transform(counts, c -> struct(c.position, sqrt(double(c.count) * c.count / squares) AS weight))"
     # A vector column can be read from JSON, which builds it without leaving the JVM.
-    fields = "struct(0 AS type, size, weights.position AS indices, weights.weight AS values) AS features"
-    vector = F.from_json(F.expr(f"to_json(struct({fields}))"), StructType().add("features", VectorUDT()))["features"]
+    fields = f"0 AS type, {category_count} AS size, weights.position AS indices, weights.weight AS values"
+    text = F.expr(f"to_json(struct(struct({fields}) AS features))")
+    vector = F.from_json(text, StructType().add("features", VectorUDT()))["features"]
     return users.withColumn("weights", F.expr(weights)).select(
         "user_id", "click_count", "weights", vector.alias("features")
     )

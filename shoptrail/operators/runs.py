@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import lookup
+
 
 def activity_spans(events: DataFrame, key: str, item: str, time: str, gap: int) -> DataFrame:
     """Condense events to spans ``(key, item, first, last, events)`` that are each shorter than the gap.
@@ -20,7 +22,8 @@ def merge_spans(spans: DataFrame, key: str, item: str, gap: int) -> DataFrame:
     """Join spans that overlap or lie at most ``gap`` apart into runs, numbered per key in ``run_no``.
 
     There is one row per run and item, with the run's ``first`` and ``last``. So the result can be merged
-    again with later spans. The window sees one row per key and gap length, whatever the items.
+    again with later spans. The window sees one row per key and gap length, whatever the items. ``spans`` are
+    read more than once.
     """
     placed = spans.withColumn("_cell", F.expr(f"floor(first / {gap})"))
     in_order = Window.partitionBy(key).orderBy("_cell")
@@ -33,5 +36,5 @@ def merge_spans(spans: DataFrame, key: str, item: str, gap: int) -> DataFrame:
         .withColumn("run_no", F.expr(f"count_if(_pause IS NULL OR _pause > {gap})").over(in_order))
         .withColumns({"first": F.min("first").over(whole_run), "last": F.max("last").over(whole_run)})
     )
-    members = placed.drop("first", "last").join(runs, [key, "_cell"])
+    members = lookup(placed.drop("first", "last"), runs, [key, "_cell"])
     return members.groupBy(key, "run_no", "first", "last", item).agg(F.expr("sum(events) AS events"))

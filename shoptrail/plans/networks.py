@@ -57,20 +57,23 @@ def similar_products(actions: DataFrame, min_similarity: float = 0.5, min_users:
 def linked_accounts(actions: DataFrame) -> DataFrame:
     """Every user's household: those connected to them by shared sessions, directly or through others.
 
-    Linking each user of a session to its least one connects them all without forming their pairs.
+    A shared session is represented by its least user, its host. Only the hosts that some user connects go
+    into the graph, so a kiosk with a million visitors is one node, and no pairs of users are formed.
     """
     logins = checkpoint(actions.select("session_id", "user_id").distinct())
     shared, shared_count = counted_checkpoint(
         logins.where("session_id IS NOT NULL")
         .groupBy("session_id")
-        .agg(F.expr("min(user_id) AS b"), F.expr("count(*) AS users"))
+        .agg(F.expr("min(user_id) AS host"), F.expr("count(*) AS users"))
         .where("users > 1")
     )
-    links = lookup(logins, shared, "session_id", row_count=shared_count).selectExpr("user_id AS a", "b")
-    households = connected_components(links)
-    return (
-        logins.selectExpr("user_id AS node")
-        .distinct()
-        .join(households, "node", "left")
-        .selectExpr("node AS user_id", "coalesce(component, node) AS group_id", "coalesce(size, 1) AS group_size")
+    hosted = lookup(logins, shared, "session_id", "left", shared_count)
+    users, user_count = counted_checkpoint(
+        hosted.groupBy("user_id").agg(F.expr("coalesce(min(host), user_id) AS node"))
     )
+    links = lookup(hosted.where("host IS NOT NULL"), users, "user_id", row_count=user_count)
+    households = connected_components(links.selectExpr("host AS a", "node AS b"))
+    members = lookup(users, households, "node", "left", shared_count)
+    members = checkpoint(members.selectExpr("user_id", "coalesce(component, node) AS group_id"))
+    sizes = members.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
+    return lookup(members, sizes, "group_id", row_count=user_count).select("user_id", "group_id", "group_size")

@@ -15,7 +15,7 @@ from shoptrail.operators.joins import lookup
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
 
-def _checks() -> dict[str, Column]:
+def _rules() -> dict[str, Column]:
     """When a row fails each check."""
     return {
         "bad_date": F.expr("NOT good_date"),
@@ -46,7 +46,7 @@ def failing_actions(actions: DataFrame, users: DataFrame, products: DataFrame, c
         cities.selectExpr("city_id", "true AS known_city"),
     ):
         rows = lookup(rows, known, known.columns[0], "left")
-    failed = F.concat_ws(",", *(F.when(fails, F.lit(name)) for name, fails in _checks().items()))
+    failed = F.concat_ws(",", *(F.when(fails, F.lit(name)) for name, fails in _rules().items()))
     failing = rows.select(*actions.columns, "copies", failed.alias("failed_checks")).where("failed_checks != ''")
     return failing.withColumn("failed_checks", F.split("failed_checks", ","))
 
@@ -54,7 +54,7 @@ def failing_actions(actions: DataFrame, users: DataFrame, products: DataFrame, c
 def quality_summary(failing: DataFrame, total_rows: int) -> DataFrame:
     """``failed_rows`` per check, also for those that nothing fails. A row's first copy is no repeat."""
     checks = []
-    for name in _checks():
+    for name in _rules():
         rows = "copies - 1" if name == "repeat" else "copies"
         failed = f"coalesce(sum({rows}) FILTER (WHERE array_contains(failed_checks, '{name}')), 0)"
         checks.append({"check_name": f"'{name}'", "failed_rows": failed, "total_rows": f"{total_rows}L"})

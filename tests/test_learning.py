@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from shoptrail.cli import JOBS
@@ -131,6 +132,13 @@ def test_few_profiles_get_a_segment_each(spark, different):
     ]
 
 
+def test_segments_that_k_means_leaves_empty_are_filled(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.learning.segments.KMeans", lambda k, **options: KMeans(k=2, **options))
+    rows = [action(user_id=user, click_category_id=user % 4) for user in range(8)]
+    found = rows_of(user_segments(frame(spark, "user_visit_action", rows), k=4))
+    assert [segment for _, _, segment, _ in found] == [1, 2, 3, 4] * 2
+
+
 @both_shops
 def test_next_page(spark, request, data):
     source, successors, expected = request.getfixturevalue(data), defaultdict(Counter), []

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import product, zip_longest
+from itertools import pairwise, product, zip_longest
 
 import numpy as np
 import pytest
@@ -11,6 +11,7 @@ from shoptrail.jobs import pages, products
 from shoptrail.operators import pagerank, subsequences
 from shoptrail.plans import journeys
 from shoptrail.plans.ad_fraud import click_rings
+from shoptrail.plans.networks import linked_accounts
 from tests.brute_force import modularity, product_moves, sessions_in_order
 from tests.support import action, assert_same_rows, frame, rows_of, stored_rows, table_of
 
@@ -87,6 +88,15 @@ def test_payment_probability_is_the_limit_of_long_walks(spark, request, data):
     assert_same_rows(rows_of(pages.page_payment_probability(spark, source)), expected)
 
 
+def test_households_follow_chains_of_sessions(spark):
+    chain = random.Random(1).sample(range(1, 41), 40)
+    logins = [(f"s{link}", user) for link, pair in enumerate(pairwise(chain)) for user in pair]
+    logins += [("kiosk", 50), ("kiosk", 51), ("kiosk", 52), ("own", 52), ("KIOSK", 60), (None, 60), (None, 61)]
+    actions = frame(spark, "user_visit_action", [action(session, user_id=user) for session, user in logins])
+    households = [range(1, 41), range(50, 53), [60], [61]]
+    assert rows_of(linked_accounts(actions)) == [(user, group[0], len(group)) for group in households for user in group]
+
+
 def test_a_farm_in_lockstep_is_one_ring_without_its_pairs_being_formed(spark):
     farm = spark.range(400_000).selectExpr("concat('bot', id div 4) AS userid", "id % 4 AS second")
     # One outsider joins the farm three times, and another only twice.
