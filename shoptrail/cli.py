@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -26,6 +27,8 @@ JOBS: dict[str, Job] = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print the first rows of its result or save all of them."""
     given = _parser().parse_args(arguments)
+    logging.basicConfig()
+    logging.getLogger("shoptrail").setLevel(logging.INFO)
     job = JOBS[given.job]
     spark = SparkSession.getActiveSession() or build_session(f"shoptrail {given.job}", given.master)
     result = job(spark, given.source, **{option.name: _value(option, given) for option in _options(job)})

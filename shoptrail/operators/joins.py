@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import busy_key_test
+from shoptrail.session import task_count
 
 _BYTES_PER_VALUE = 16
 
@@ -15,12 +16,16 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame, row_count: int | None = None) -> bool:
     """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     For a computed table of ids and numbers, pass its counted rows, which say more than the estimate.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(table.sparkSession)
     if row_count is not None:
         return row_count * len(table.columns) * _BYTES_PER_VALUE <= limit
     return estimated_bytes(table) <= limit
@@ -46,6 +51,23 @@ def lookup(
     return facts.where(~is_busy).join(table, keys, how).unionByName(in_place)
 
 
+def band_join(facts: DataFrame, rules: DataFrame, band: str, low: str, high: str, band_count: int) -> DataFrame:
+    """Pair each fact with the rules whose range from ``low`` to ``high`` holds its ``band``.
+
+    All three are SQL expressions for one of ``band_count`` consecutive integers. A rule is listed under each
+    of its bands, so this is a hash join. Too many rules for a broadcast are copied to every task instead,
+    since a shuffle by so few bands would leave most tasks idle.
+    """
+    placed = facts.selectExpr("*", f"{band} AS _band")
+    listed = rules.where(f"{low} <= {high}").selectExpr("*", f"explode(sequence({low}, {high})) AS _band")
+    if estimated_bytes(rules) * band_count <= _broadcast_limit(rules.sparkSession):
+        return placed.join(F.broadcast(listed), "_band").drop("_band")
+    salts = task_count(facts.sparkSession)
+    placed = placed.selectExpr("*", f"int(pmod(xxhash64(*, spark_partition_id()), {salts})) AS _salt")
+    listed = listed.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    return placed.join(listed.hint("merge"), ["_band", "_salt"]).drop("_band", "_salt")
+
+
 def asof_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, slice_width: int, forward: bool = False
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ids import parse_id
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import band_join, lookup
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.plans.categories import category_counts, popularity, sum_counts
 
@@ -19,6 +19,7 @@ LISTS = {
 }
 FLOW = "targetPageFlow"
 
+# Tasks and actions meet by decade of age. Missing and negative ages come before all real ones.
 _NO_AGE, _NEGATIVE_AGE, _LAST_DECADE = -2, -1, 10
 
 
@@ -78,20 +79,16 @@ def flow_pairs(flows: DataFrame) -> DataFrame:
 
 
 def _within_bounds(rows: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Pair rows that have a ``date`` and an ``age`` with each valid task whose bounds they meet.
-
-    A task is listed under every decade of age that it covers, so that this is a hash join.
-    """
+    """Pair rows that have a ``date`` and an ``age`` with each valid task whose bounds they meet."""
 
     def decade(age: str, if_null: int) -> str:
         known = f"if({age} < 0, {_NEGATIVE_AGE}, least({age} div 10, {_LAST_DECADE}))"
         return f"if({age} IS NULL, {if_null}, {known})"
 
-    decades = f"sequence({decade('start_age', _NO_AGE)}, {decade('end_age', _LAST_DECADE)})"
-    tasks = conditions.where("reject_reason IS NULL").selectExpr("*", f"explode({decades}) AS decade")
+    valid = conditions.where("reject_reason IS NULL").drop("params")
+    bounds = decade("start_age", _NO_AGE), decade("end_age", _LAST_DECADE)
     return (
-        rows.selectExpr("*", f"{decade('age', _NO_AGE)} AS decade")
-        .join(tasks, "decade")
+        band_join(rows, valid, decade("age", _NO_AGE), *bounds, band_count=_LAST_DECADE - _NO_AGE + 1)
         .where("(start_date IS NULL OR date >= start_date) AND (end_date IS NULL OR date <= end_date)")
         .where("(start_age IS NULL OR age >= start_age) AND (end_age IS NULL OR age <= end_age)")
     )

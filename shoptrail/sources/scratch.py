@@ -4,6 +4,7 @@ They go to the shared folder named by ``spark.checkpoint.dir``. Only a local ses
 setting out, and then gets a temporary folder.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -36,7 +37,15 @@ def is_local(spark: SparkSession) -> bool:
 
 def work_folder(spark: SparkSession, path: str | None = None) -> Folder:
     """The folder at ``path``, or a new one in the shared folder if none is given."""
-    return Folder(spark, path) if path else Folder(spark, shared_root(spark)) / f"shoptrail-{uuid.uuid4().hex}"
+    if path:
+        return Folder(spark, path)
+    folder = _fresh_folder(spark)
+    logging.getLogger(__name__).info("no target given; writing to %s", folder.path)
+    return folder
+
+
+def _fresh_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, shared_root(spark)) / f"shoptrail-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -71,7 +80,7 @@ def written(rows: DataFrame) -> DataFrame:
     Slower than ``checkpoint``, but it also resets Spark's size estimate, which in a loop of self-joins
     grows until planning takes longer than running.
     """
-    path = work_folder(rows.sparkSession).path
+    path = _fresh_folder(rows.sparkSession).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
