@@ -43,6 +43,15 @@ class Output(Protocol):
     def update(self, batch: GatedBatch) -> None: ...
 
 
+def register_outputs(folder: Folder, outputs: Sequence[Output]) -> None:
+    """Refuse to resume with other outputs than before: those would silently miss some of the batches."""
+    kinds = "+".join(["gate", *sorted(type(output).__name__ for output in outputs)])
+    earlier = (folder / "outputs").names()
+    if earlier and earlier != [kinds]:
+        raise ValueError(f"{folder.path} belongs to a job with {earlier[0]}, not {kinds}; use another target")
+    (folder / "outputs" / kinds).create()
+
+
 def publish(batch: GatedBatch, outputs: Sequence[Output]) -> None:
     """Update all outputs side by side."""
     together(batch.records.sparkSession, *(partial(output.update, batch) for output in outputs))
@@ -62,6 +71,7 @@ class FraudGate:
         self._bans = HistoryTable(folder / "bans", "userid string, ban_tick bigint")
 
     def start(self, records: DataFrame, outputs: Sequence[Output], every: str | None = None) -> StreamingQuery:
+        register_outputs(self.folder, outputs)
         parsed = parse_ad_log(records).withColumns(
             {"tick": self.rule.tick(), "value": F.expr("if(reject_reason IS NULL, NULL, value)")}
         )

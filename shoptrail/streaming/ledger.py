@@ -25,7 +25,7 @@ from shoptrail.plans.ad_log import parse_ad_log
 from shoptrail.sources.batch_tables import CountTable, HistoryTable, KeyedTable
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import cached
-from shoptrail.streaming.gate import GatedBatch, Output, publish
+from shoptrail.streaming.gate import GatedBatch, Output, publish, register_outputs
 from shoptrail.streaming.runner import start_batches
 
 _CARRIED_BATCH = 0
@@ -70,6 +70,7 @@ class LedgerGate:
             self._counters.upsert(dated, _CARRIED_BATCH)
 
     def start(self, records: DataFrame, outputs: Sequence[Output], every: str | None = None) -> StreamingQuery:
+        register_outputs(self.folder, outputs)
         return start_batches(records, self.folder, partial(self._advance, outputs), every)
 
     def counters(self) -> DataFrame:

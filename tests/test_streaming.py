@@ -199,6 +199,12 @@ def test_ads_leave_the_trend_when_the_clock_moves_on(resume, folder):
     assert rows_of(store.read()) == [(serving.TREND_KEY, "early", '[{"13:00":1}]')]
 
 
+def test_a_target_is_not_shared_with_another_job(resume):
+    resume(streams.stream_admitted_clicks, {"ads_log": [record(1, 0)]})
+    with pytest.raises(ValueError, match="use another target"):
+        resume(streams.stream_daily_ad_counts, {})
+
+
 def test_a_late_click_joins_two_bursts(resume):
     assert resume(streams.stream_ad_click_bursts, {"ads_log": [record(1, 0), record(2, 600, ad="8")]}).count() == 2
     bursts = resume(streams.stream_ad_click_bursts, {"ads_log": [record(3, 9000, happens=300)]})
