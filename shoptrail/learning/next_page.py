@@ -9,7 +9,7 @@ from shoptrail.functions.times import epoch_second
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import Sequences
 from shoptrail.plans.actions import timed_actions
-from shoptrail.sources.scratch import checkpoint, counted_checkpoint
+from shoptrail.sources.scratch import counted_checkpoint
 
 # By how many standard errors a page must beat the usual successor before it is predicted instead.
 _MIN_LEAD = 2
@@ -22,7 +22,7 @@ def numbered_jumps(actions: DataFrame) -> DataFrame:
         "session_id", "second", "page_id AS from_page", "monotonically_increasing_id() AS row_id"
     )
     return (
-        Sequences.in_even_slices(checkpoint(rows), ["session_id"], ["second", "from_page", "row_id"])
+        Sequences.of_rows(rows, ["session_id"], ["second", "from_page", "row_id"])
         .numbered("step_no")
         .with_neighbours(previous_page=("from_page", -1), to_page=("from_page", 1), end_second=("second", 1))
         .rows()
@@ -37,7 +37,7 @@ def predict_next_pages(actions: DataFrame, cutoff: dt.date) -> DataFrame:
     The prediction is a page's usual successor, unless another one clearly follows more often when the visitor
     comes from a certain page. A page that was never left is predicted to be followed by itself.
     """
-    jumps, end = checkpoint(numbered_jumps(actions)), epoch_second(cutoff)
+    jumps, end = numbered_jumps(actions), epoch_second(cutoff)
     jumps = jumps.selectExpr("*", "coalesce(string(previous_page), 'start') AS context")
     counts, count_rows = counted_checkpoint(
         jumps.where(F.col("end_second") < end).groupBy("from_page", "context", "to_page").count()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.operators.sequences import rank_all
-from shoptrail.operators.skew import busy_key_test
+from shoptrail.operators.skew import find_busy_keys
 from shoptrail.plans.products import product_clicks, product_neighbours
 from shoptrail.sources.scratch import checkpoint_all, counted_checkpoint
 
@@ -65,10 +65,10 @@ def recommend_products(actions: DataFrame, n: int = 10, neighbours: int = 20) ->
         return top_n_per_group(unseen, ["user_id"], order, n).select("user_id", "rank", "product_id")
 
     # An ordinary user's ballots meet before they are unpacked, so the many votes are never shuffled.
-    is_busy = busy_key_test(clicked, ["user_id"])
-    if is_busy is None:
+    [busy] = find_busy_keys(clicked, ["user_id"])
+    if not busy:
         return best(ballots.repartition("user_id"))
-    return best(ballots.where(~is_busy).repartition("user_id")).union(best(ballots.where(is_busy)))
+    return best(ballots.where(~busy.test()).repartition("user_id")).union(best(ballots.where(busy.test())))
 
 
 def _reserve_ranks(clicked: DataFrame, n: int) -> DataFrame:

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from shoptrail.operators.skew import busy_key_test
+from shoptrail.operators.skew import BusyKeys, find_busy_keys
 from shoptrail.session import task_count
 
 _BYTES_PER_VALUE = 16
+_UNBOUNDED_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -23,32 +25,46 @@ def _broadcast_limit(spark: SparkSession) -> int:
 def fits_broadcast(table: DataFrame, row_count: int | None = None) -> bool:
     """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    For a computed table of ids and numbers, pass its counted rows, which say more than the estimate.
+    For a computed table, pass its counted rows, which say more than the estimate. If they are few
+    enough, its text and nested values are measured as well.
     """
     limit = _broadcast_limit(table.sparkSession)
-    if row_count is not None:
-        return row_count * len(table.columns) * _BYTES_PER_VALUE <= limit
-    return estimated_bytes(table) <= limit
+    if row_count is None:
+        return estimated_bytes(table) <= limit
+    room = limit - row_count * len(table.columns) * _BYTES_PER_VALUE
+    unbounded = [field.name for field in table.schema if isinstance(field.dataType, _UNBOUNDED_TYPES)]
+    if room < 0 or not unbounded or not row_count:
+        return room >= 0
+    lengths = table.agg(*(F.sum(F.octet_length(table[name].cast("string"))) for name in unbounded)).first()
+    return sum(length or 0 for length in lengths) <= room
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", row_count: int | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    row_count: int | None = None,
+    busy: BusyKeys | None = None,
 ) -> DataFrame:
-    """Join facts to a table that has at most one row per key, with keys of the same types.
+    """Join facts to a table that has few rows per key, with keys of the same types.
 
-    A table that fits is broadcast. Otherwise the facts' busiest keys get their few table rows by
-    broadcast and stay where they are, and only the rest is shuffled. Spark's own skew handling can't be
-    relied on for that: it leaves a join alone if either side is an aggregation. The facts are then read three
-    times, so costly ones should be checkpointed. ``how`` is inner, left, left_semi or left_anti.
+    A table that fits is broadcast. Otherwise both sides are shuffled once, with the facts of each busy key
+    dealt over several tasks that all get a copy of its table rows. Spark's own skew handling can't be relied
+    on for that: it leaves a join alone if either side is an aggregation. The facts are probed for busy keys
+    unless ``busy`` names them. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, row_count):
         return facts.join(F.broadcast(table), keys, how)
-    is_busy = None if facts.isStreaming else busy_key_test(facts, keys)
-    if is_busy is None:
+    if busy is None and not facts.isStreaming:
+        [busy] = find_busy_keys(facts, keys)
+    if not busy:
         return facts.join(table, keys, how)
-    in_place = facts.where(is_busy).join(F.broadcast(table.where(is_busy)), keys, how)
-    return facts.where(~is_busy).join(table, keys, how).unionByName(in_place)
+    # Salting by input partition also spreads copies of one row, and a retried task salts as before.
+    dealt = facts.withColumn("_salt", F.spark_partition_id() % busy.task_count())
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), busy.task_count() - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def band_join(facts: DataFrame, rules: DataFrame, band: str, low: str, high: str, band_count: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Ordered work per key without sorting a busy key in one task.
 
 A plain window puts a robot's session, with its third of the log, into a single task. These operators
-cut such a key into slices that follow its order, such as hours, and run the window per slice. Only a
-few rows per slice then meet in a second, small window that joins the slices up.
+cut such a key into slices that follow its order, and run the window per slice. Only a few rows per
+slice then meet in a second, small window that joins the slices up.
 
 ``slice_by`` must never decrease along ``order``. Keys and slices must not be null.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import Order
-from shoptrail.operators.skew import busy_key_test
+from shoptrail.operators.skew import BusyKeys, find_busy_keys
 from shoptrail.session import task_count
 from shoptrail.sources.scratch import checkpoint
 
@@ -35,26 +35,30 @@ class Sequences:
     busy: DataFrame | None = None
 
     @classmethod
-    def in_slices(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column) -> Sequences:
-        """For orders with a natural unit. Keeps the key and order columns, and adds ``copies``.
+    def of_steps(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], busy: BusyKeys | None = None
+    ) -> Sequences:
+        """Keep the key and order columns, and add ``copies``. The rows are probed unless ``busy`` is given.
 
         Equal rows of a busy key become one row with their number, so a flood of copies is sorted once.
         """
         rows = rows.selectExpr(*keys, *order)
         single = rows.selectExpr("*", "1L AS copies")
-        is_busy = busy_key_test(rows, keys)
-        if is_busy is None:
+        if busy is None:
+            [busy] = find_busy_keys(rows, keys)
+        if not busy:
             return cls(keys, order, single)
-        counted = rows.where(is_busy).groupBy(*keys, *order).agg(F.expr("count(*) AS copies"))
-        return cls(keys, order, single.where(~is_busy), counted.withColumn("slice", slice_by))
+        counted = rows.where(busy.test()).groupBy(*keys, *order).agg(F.expr("count(*) AS copies"))
+        return cls(keys, order, single.where(~busy.test()), with_even_slices(counted, [*keys, *order]))
 
     @classmethod
-    def in_even_slices(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """For total orders that no unit of time is sure to split. Keeps all rows and columns."""
-        is_busy = busy_key_test(rows, keys)
-        if is_busy is None:
+    def of_rows(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """Keep all rows and columns. The order must be total."""
+        [busy] = find_busy_keys(rows, keys)
+        if not busy:
             return cls(keys, order, rows)
-        return cls(keys, order, rows.where(~is_busy), with_even_slices(rows.where(is_busy), [*keys, *order]))
+        sliced = with_even_slices(checkpoint(rows.where(busy.test())), [*keys, *order])
+        return cls(keys, order, rows.where(~busy.test()), sliced)
 
     def with_neighbours(self, **nearby: tuple[str, int]) -> Sequences:
         """Add values of ``Nearby`` rows, null beyond the ends of a key."""

@@ -1,24 +1,71 @@
-"""Finding the keys that are too busy for one task."""
+"""Finding the keys that are too busy for one task.
 
-from collections.abc import Sequence
+The keys are estimated from a probe of the key columns. Callers send busy keys down another route to the
+same result, so a wrong estimate can cost time but never a row.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.session import task_count
+
 PROBE_FRACTION = 0.01
 BUSY_KEY_ROWS = 2000
-MAX_BUSY_KEYS = 5000
+BUSY_KEYS_PER_TASK = 4
+
+
+@dataclass(frozen=True)
+class BusyKeys:
+    """The busy values of some key columns, by their hashes, each with the number of tasks that it needs."""
+
+    keys: Sequence[str]
+    tasks: Mapping[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.tasks)
+
+    def test(self) -> Column:
+        """Whether a row has a busy key; never null."""
+        return F.expr(self._among(list(self.tasks)))
 
+    def task_count(self) -> Column:
+        """The number of tasks to spread a row's key over, 1 for an ordinary key."""
+        by_count = defaultdict(list)
+        for key, count in self.tasks.items():
+            by_count[count].append(key)
+        cases = " ".join(f"WHEN {self._among(keys)} THEN {count}" for count, keys in by_count.items())
+        return F.expr(f"CASE {cases} ELSE 1 END")
 
-def busy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test, never null, for the rows of the busiest keys; None if no key is busy.
+    def _among(self, hashes: Sequence[int]) -> str:
+        return f"{_key_hash(self.keys)} IN ({', '.join(f'{key}L' for key in hashes)})"
 
-    The keys are estimated from a probe of the key columns, and any key that is left out holds less than
-    about one in ``MAX_BUSY_KEYS`` rows. Callers send busy keys down another route to the same result, so a
-    wrong estimate can cost time but never a row.
+
+def find_busy_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[BusyKeys]:
+    """Probe several sets of key columns in one scan.
+
+    A key that is left out has few rows or fills only a fraction of one task's share, on a cluster of any size.
     """
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    probe = rows.selectExpr(f"{fingerprint} AS fingerprint").sample(PROBE_FRACTION, seed=0)
-    counts = probe.groupBy("fingerprint").count().where(f"count >= {BUSY_KEY_ROWS * PROBE_FRACTION}")
-    busy = [f"{row.fingerprint}L" for row in counts.orderBy(F.desc("count")).take(MAX_BUSY_KEYS)]
-    return F.expr(f"{fingerprint} IN ({', '.join(busy)})") if busy else None
+    tasks = task_count(rows.sparkSession)
+    # The extra null counts all probed rows.
+    hashes = ", ".join([*map(_key_hash, key_sets), "NULL"])
+    probe = rows.selectExpr(f"array({hashes}) AS hashes").sample(PROBE_FRACTION, seed=0)
+    counts = probe.selectExpr("posexplode(hashes) AS (key_set, hash)").groupBy("key_set", "hash").count()
+    crowded = counts.where(f"count >= {BUSY_KEY_ROWS * PROBE_FRACTION}").orderBy(F.desc("count"))
+    found = crowded.take(BUSY_KEYS_PER_TASK * tasks * len(key_sets) + 1)
+
+    def tasks_for(count: int) -> int:
+        return 2 ** math.ceil(math.log2(1 + BUSY_KEYS_PER_TASK * tasks * count / found[0]["count"]))
+
+    return [
+        BusyKeys(keys, {row.hash: tasks_for(row["count"]) for row in found if row.key_set == number})
+        for number, keys in enumerate(key_sets)
+    ]
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"

@@ -9,6 +9,7 @@ from shoptrail.functions.ids import id_list
 from shoptrail.functions.kinds import action_kind, credited_categories
 from shoptrail.functions.times import is_real_time, read_time
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.skew import BusyKeys
 
 
 @dataclass(frozen=True)
@@ -25,11 +26,11 @@ class Audience:
 STANDARD_AUDIENCE = Audience(start_date="2019-11-01", end_date="2019-12-28", start_age=20, end_age=50)
 
 
-def filter_actions(actions: DataFrame, users: DataFrame, audience: Audience) -> DataFrame:
+def filter_actions(actions: DataFrame, users: DataFrame, audience: Audience, busy: BusyKeys | None = None) -> DataFrame:
     """The audience's actions, unchanged. Users who aren't registered are dropped even without age bounds."""
     dated = _within(actions, "date", audience.start_date, audience.end_date, str)
     members = _within(users, "age", audience.start_age, audience.end_age, int).select("user_id")
-    return lookup(dated, members, "user_id", "left_semi").selectExpr(*actions.columns)
+    return lookup(dated, members, "user_id", "left_semi", busy=busy).selectExpr(*actions.columns)
 
 
 def _within(rows: DataFrame, column: str, low: int | str | None, high: int | str | None, kind: type) -> DataFrame:

@@ -50,7 +50,7 @@ def area_hoppers(clicks: DataFrame, within_seconds: int = 10 * MINUTE, min_hops:
     """The users whose neighbouring clicks change area within ``within_seconds``, at least ``min_hops`` times."""
     rows = clicks.selectExpr("userid", "unix_millis(event_time) AS ms", "record_id", "area")
     # Resent clicks share their millisecond, so no unit of time is sure to split a user.
-    in_order = Sequences.in_even_slices(checkpoint(rows), ["userid"], ["ms", "record_id"])
+    in_order = Sequences.of_rows(rows, ["userid"], ["ms", "record_id"])
     paired = in_order.with_neighbours(next_ms=("ms", 1), next_area=("area", 1)).rows()
     hop = f"if(next_area != area AND next_ms - ms <= {int(within_seconds) * 1000}, next_ms - ms, NULL)"
     return (

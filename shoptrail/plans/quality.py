@@ -11,6 +11,7 @@ from shoptrail.functions.labels import UNKNOWN
 from shoptrail.functions.reshaping import fixed_rows
 from shoptrail.functions.times import is_real_day, is_real_time
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.skew import find_busy_keys
 
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
@@ -36,19 +37,19 @@ def count_copies(actions: DataFrame) -> DataFrame:
 
 
 def failing_actions(actions: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame) -> DataFrame:
-    """Each different row that fails a check, with its ``copies`` and the names of its ``failed_checks``."""
+    """Each different row that fails a check, with its ``copies`` and its ``failed_checks``, joined by commas."""
     rows = count_copies(actions).withColumns(
         {"good_date": is_real_day("date"), "good_time": is_real_time("action_time")}
     )
-    for known in (
+    dimensions = (
         products.selectExpr("product_id AS click_product_id", "true AS known_product"),
         users.selectExpr("user_id", "true AS known_user"),
         cities.selectExpr("city_id", "true AS known_city"),
-    ):
-        rows = lookup(rows, known, known.columns[0], "left")
+    )
+    for known, busy in zip(dimensions, find_busy_keys(actions, *(known.columns[:1] for known in dimensions))):
+        rows = lookup(rows, known, busy.keys, "left", busy=busy)
     failed = F.concat_ws(",", *(F.when(fails, F.lit(name)) for name, fails in _rules().items()))
-    failing = rows.select(*actions.columns, "copies", failed.alias("failed_checks")).where("failed_checks != ''")
-    return failing.withColumn("failed_checks", F.split("failed_checks", ","))
+    return rows.select(*actions.columns, "copies", failed.alias("failed_checks")).where("failed_checks != ''")
 
 
 def quality_summary(failing: DataFrame, total_rows: int) -> DataFrame:
@@ -56,7 +57,7 @@ def quality_summary(failing: DataFrame, total_rows: int) -> DataFrame:
     checks = []
     for name in _rules():
         rows = "copies - 1" if name == "repeat" else "copies"
-        failed = f"coalesce(sum({rows}) FILTER (WHERE array_contains(failed_checks, '{name}')), 0)"
+        failed = f"coalesce(sum({rows}) FILTER (WHERE find_in_set('{name}', failed_checks) > 0), 0)"
         checks.append({"check_name": f"'{name}'", "failed_rows": failed, "total_rows": f"{total_rows}L"})
     return failing.select(fixed_rows(checks))
 

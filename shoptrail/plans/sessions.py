@@ -22,18 +22,13 @@ LENGTH_BUCKETS = {"seconds": (0, 10, 60, 300, 1800), "steps": (1, 2, 4, 10, 30)}
 
 
 def session_hour() -> Column:
-    """The slice of a session that a row is sorted in: the day and hour that its time text begins with.
-
-    It only spreads a long session over tasks. It follows the order of the whole texts even if they are
-    malformed, so no result depends on it.
-    """
+    """The day and hour that a row's time text begins with, which follow the order of even malformed texts."""
     return F.expr(f"left(action_time, {len('yyyy-MM-dd HH')})")
 
 
 def session_steps(actions: DataFrame, *ties: str) -> Sequences:
     """Every session's rows, ordered by the time text and then by ``ties``. A step stands for ``copies`` equal rows."""
-    placed = actions.where(HAS_PLACE_IN_SESSION)
-    return Sequences.in_slices(placed, ["session_id"], ["action_time", *ties], session_hour())
+    return Sequences.of_steps(actions.where(HAS_PLACE_IN_SESSION), ["session_id"], ["action_time", *ties])
 
 
 def session_summary(actions: DataFrame) -> DataFrame:

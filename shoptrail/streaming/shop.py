@@ -10,7 +10,7 @@ from shoptrail.functions.times import DAY, HOUR
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import with_neighbours
 from shoptrail.plans.actions import timed_actions
-from shoptrail.plans.pages import SHOPPING_FLOW, flow_figures, with_ratio
+from shoptrail.plans.pages import SHOPPING_FLOW, flow_targets, with_ratio
 from shoptrail.plans.products import product_clicks
 from shoptrail.sources.batch_tables import CountTable, HistoryTable
 from shoptrail.sources.folders import Folder
@@ -64,7 +64,19 @@ class DailyPageJumps:
             )
             stored = self._steps.read(before=batch_id, among=needed)
             versions = new.selectExpr("*", "1 AS sign").union(stored.selectExpr("*", "explode(array(1, -1)) AS sign"))
-            self._figures.add(flow_figures(_dated(rows), _signed_jumps(versions), self.flow, "action_day"), batch_id)
+            self._figures.add(_daily_figures(_dated(rows), _signed_jumps(versions), self.flow), batch_id)
+
+
+def _daily_figures(visits: DataFrame, jumps: DataFrame, flow: Sequence[int]) -> DataFrame:
+    """Per day, ``jump_count`` and ``visit_count`` for the pairs of the flow."""
+    seen = visits.withColumn("to_page", F.explode(flow_targets(flow, "page_id")))
+    seen = seen.selectExpr("action_day", "page_id AS from_page", "to_page", "0L AS jumps", "1L AS visits")
+    taken = jumps.where(F.array_contains(flow_targets(flow, "from_page"), F.col("to_page")))
+    return (
+        seen.unionByName(taken.selectExpr("action_day", "from_page", "to_page", "jumps", "0L AS visits"))
+        .groupBy("action_day", "from_page", "to_page")
+        .agg(F.expr("sum(jumps) AS jump_count"), F.expr("sum(visits) AS visit_count"))
+    )
 
 
 def _dated(steps: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def at_scale(no_broadcast, monkeypatch) -> None:
     """Take the routes meant for huge data: no table is small, and a key with a few rows already counts as busy."""
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "BUSY_KEY_ROWS", 5)
-    monkeypatch.setattr(skew, "MAX_BUSY_KEYS", 3)
+    monkeypatch.setattr(skew, "BUSY_KEYS_PER_TASK", 1)
 
 
 @pytest.fixture

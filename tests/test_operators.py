@@ -12,13 +12,13 @@ from shoptrail.operators import cooccurrence
 from shoptrail.operators.communities import find_communities
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.itemsets import frequent_itemsets
-from shoptrail.operators.joins import asof_join, lookup
+from shoptrail.operators.joins import asof_join, fits_broadcast, lookup
 from shoptrail.operators.markov import expected_rewards
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.operators.runs import activity_spans, merge_spans
 from shoptrail.operators.sequences import rank_all, running_total, with_neighbours
 from shoptrail.operators.similarity import similar_sets
-from tests.support import assert_same_rows, rows_of, table_of
+from tests.support import assert_same_rows, plan_of, rows_of, table_of
 
 
 @pytest.fixture
@@ -77,16 +77,21 @@ def test_asof_join_finds_the_nearest_row(spark, events, dice, forward):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_routes_hot_keys_around_the_shuffle(spark, no_broadcast, how):
+def test_lookup_salts_hot_keys(spark, no_broadcast, how):
     # Key 3 is in the table and key 4 isn't; they and null have a quarter of the rows each.
     facts = spark.range(400_000).selectExpr("element_at(array(3, 4, NULL, id), int(id % 4) + 1) AS key")
     table = spark.range(0, 1000, 3).selectExpr("id AS key", "-id AS label")
     joined = lookup(facts, table, "key", how)
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan_of(joined) and "Union" not in plan_of(joined)
     totals = ["count(*)", "sum(hash(*))"]
     assert joined.selectExpr(*totals).first() == facts.join(table, "key", how).selectExpr(*totals).first()
 
 
+def test_the_broadcast_check_measures_text(spark):
+    tables = [spark.range(100).selectExpr("id", f"repeat('x', {width}) AS label") for width in (10, 200_000)]
+    assert [fits_broadcast(table, row_count=100) for table in tables] == [True, False]
+
+
 def test_top_n_with_and_without_ties(spark):
     counts = table_of(spark, [("g", count) for count in (5, 4, 3, 3, 1)], "key string, count int")
     sizes = [
