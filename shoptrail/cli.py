@@ -5,7 +5,8 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +17,26 @@ from shoptrail.sources.targets import open_target
 
 Job = Callable[..., DataFrame | None]
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in (warehouse, categories, pages, products, visitors, tasks, ads, streams, models)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
 
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that some modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+JOBS = jobs_of(warehouse, categories, pages, products, visitors, tasks, ads, streams, models)
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, and print the first rows of its result or save all of them."""
-    given = _parser().parse_args(arguments)
+    given = _parser(jobs).parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    job = JOBS[given.job]
+    job = jobs[given.job]
     spark = SparkSession.getActiveSession() or build_session(f"shoptrail {given.job}", given.master)
     result = job(spark, given.source, **{option.name: _value(option, given) for option in _options(job)})
     if result is None:
@@ -40,10 +47,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given.show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shoptrail", description="Clickstream reports and ad-click fraud control.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shoptrail", description="Run a job on a set of stored tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="a folder of Parquet tables, or catalog:<database>")

@@ -22,6 +22,11 @@ class Folder:
         """The path with its wildcard characters escaped, as the start of a glob pattern."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
+    def uri(self) -> str:
+        """The absolute address with its scheme, for readers and writers that don't know Spark's default file system."""
+        system, path = self._locate()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._locate()
         return system.exists(path)

@@ -61,11 +61,20 @@ def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
     return together(spark, *(table.checkpoint for table in tables))
 
 
-def measured_checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and evaluate some SQL aggregates over them in the same pass."""
+def measured_checkpoint(
+    rows: DataFrame, free_shuffles: bool = False, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``rows`` and evaluate some SQL aggregates over them in the same pass.
+
+    ``free_shuffles`` lets Spark drop the shuffle files behind them at once, not at a later garbage collection.
+    """
     observation = Observation()
     measures = [F.expr(f"{aggregate} AS `{name}`") for name, aggregate in aggregates.items()]
-    return checkpoint(rows.observe(observation, *measures)), observation.get
+    observed = rows.observe(observation, *measures)
+    stored = checkpoint(observed)
+    if free_shuffles:
+        observed.rdd.cleanShuffleDependencies(blocking=True)
+    return stored, observation.get
 
 
 def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
