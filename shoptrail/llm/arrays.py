@@ -27,7 +27,7 @@ def offsets_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
-def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     """``count`` consecutive numbers from each start, all in a row."""
     return np.repeat(starts - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
 

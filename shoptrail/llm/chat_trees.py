@@ -142,16 +142,16 @@ class _Tree:
         for turn in turns[len(self._path) :]:
             ancestors = _visible(self._nodes[self._path[-1]]) if self._path else []
             self._path.append(len(self._nodes))
-            self._nodes.append({"start": self.size, "end": self.size + len(turn.ids), "weight": 0, "ancestors": ancestors})
+            start, self.size = self.size, self.size + len(turn.ids)
+            self._nodes.append({"start": start, "end": self.size, "weight": 0, "ancestors": ancestors})
             self._turns.append(turn)
-            self.size += len(turn.ids)
         for node in self._path:
             self._nodes[node]["weight"] += 1
         self.conversations.append({"conv_id": conv_id, "node": self._path[-1]})
 
     def as_row(self) -> dict:
         depths = (sum(span["end"] - span["start"] for span in node["ancestors"]) for node in self._nodes)
-        positions = [np.arange(depth, depth + len(turn.ids), dtype=np.int32) for depth, turn in zip(depths, self._turns)]
+        positions = [depth + np.arange(len(turn.ids), dtype=np.int32) for depth, turn in zip(depths, self._turns)]
         return {
             "input_ids": np.concatenate([turn.ids for turn in self._turns]).astype(np.int32),
             "position_ids": np.concatenate(positions),

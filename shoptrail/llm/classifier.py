@@ -13,20 +13,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import cut_binary, join_binary, offsets_of, owners, sorted_distinct
+from shoptrail.llm.arrays import cut_binary, join_binary, offsets_of, owners, ranges, sorted_distinct
 from shoptrail.llm.text import AS_WRITTEN, in_chunks, ngram_hashes, utf8, word_hashes
 from shoptrail.sources.scratch import checkpoint
 
 FEATURE_BITS = 21
-FEATURES = 1 << FEATURE_BITS
+REPETITION_STEPS = 10
+FEATURES = (1 << FEATURE_BITS) + REPETITION_STEPS
 NGRAM_LENGTHS = (1, 2)
 CALIBRATION_FOLDS = 3
+_HASH_MASK = (1 << FEATURE_BITS) - 1
 _TOLERANCE = 0.05
 
 
 @dataclass(frozen=True)
 class Indicators:
-    """The distinct ``features`` of some texts, one text after another, and how many each has."""
+    """The distinct ``features`` of some texts, one text after another, and how many each has.
+
+    A set of n-grams can't tell a line repeated fifty times from a short text, so there is one more indicator for
+    each tenth of a text's n-grams that are repeats.
+    """
 
     features: np.ndarray
     sizes: np.ndarray
@@ -34,11 +40,14 @@ class Indicators:
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> "Indicators":
         words = word_hashes(texts, AS_WRITTEN)
-        ngrams = (ngram_hashes(*words, length) for length in NGRAM_LENGTHS)
-        cells = [owners(counts) << FEATURE_BITS | hashes.view(np.int64) & (FEATURES - 1) for hashes, counts in ngrams]
+        ngrams = [ngram_hashes(*words, length) for length in NGRAM_LENGTHS]
+        cells = [owners(counts) << FEATURE_BITS | hashes.view(np.int64) & _HASH_MASK for hashes, counts in ngrams]
         distinct = sorted_distinct(np.concatenate(cells))
-        sizes = np.diff(np.searchsorted(distinct, np.arange(len(texts) + 1) << FEATURE_BITS))
-        return cls((distinct & (FEATURES - 1)).astype(np.int32), sizes)
+        offsets = np.searchsorted(distinct, np.arange(len(texts) + 1) << FEATURE_BITS)
+        sizes, totals = np.diff(offsets), sum(counts for _, counts in ngrams)
+        steps = REPETITION_STEPS * (totals - sizes) // np.maximum(totals, 1)
+        features = np.insert(distinct & _HASH_MASK, np.repeat(offsets[1:], steps), ranges(_HASH_MASK + 1, steps))
+        return cls(features.astype(np.int32), sizes + steps)
 
     def where(self, chosen: np.ndarray) -> "Indicators":
         return Indicators(self.features[np.repeat(chosen, self.sizes)], self.sizes[chosen])
@@ -127,7 +136,8 @@ class NaiveBayesSvm:
 
     def log_count_ratios(self, texts: Indicators, is_positive: np.ndarray) -> np.ndarray:
         """Per feature, the logarithm of its smoothed share among the positive texts over that among the others."""
-        counts = np.array([np.bincount(texts.where(it).features, minlength=FEATURES) for it in (is_positive, ~is_positive)])
+        classes = (texts.where(is_positive), texts.where(~is_positive))
+        counts = np.array([np.bincount(each.features, minlength=FEATURES) for each in classes])
         known = counts.sum(axis=0) >= self.min_documents
         positive, negative = counts[:, known] + self.smoothing
         ratios = np.zeros(FEATURES, dtype=np.float32)
@@ -146,14 +156,14 @@ class NaiveBayesSvm:
             .where("agreed")
             .join(docs.select("doc_id"), "doc_id", "left_semi")
         )
-        drawn = agreed.select("doc_id", "is_positive", F.xxhash64("doc_id").alias("draw"))
-        rows = docs.select("doc_id", utf8("text")).join(F.broadcast(drawn.orderBy("draw").limit(self.max_rows)), "doc_id")
+        drawn = agreed.select("doc_id", "is_positive", F.xxhash64("doc_id").alias("draw")).orderBy("draw")
+        rows = docs.select("doc_id", utf8("text")).join(F.broadcast(drawn.limit(self.max_rows)), "doc_id")
         described = rows.drop("doc_id").mapInArrow(_describe, "is_positive boolean, draw bigint, features binary")
         examples = checkpoint(described.groupBy("draw", "is_positive").agg(F.max("features").alias("features")))
 
-        so_far = F.sum("size").over(Window.orderBy("draw"))
-        sizes = examples.select("draw", (F.length("features") / np.dtype(np.int32).itemsize).alias("size"))
-        last = sizes.withColumn("total", so_far).where(F.col("total") <= self.max_features).agg(F.max("draw")).first()[0]
+        so_far = F.sum(F.length("features") / np.dtype(np.int32).itemsize).over(Window.orderBy("draw"))
+        fitting = examples.select("draw", so_far.alias("total")).where(F.col("total") <= self.max_features)
+        last = fitting.agg(F.max("draw")).first()[0]
         sample = examples.where(F.col("draw") <= last).toArrow().sort_by("draw")
         features, offsets = join_binary(sample["features"], np.int32)
         return Indicators(features, np.diff(offsets)), sample["is_positive"].to_numpy().astype(bool)

@@ -58,12 +58,15 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL_PATTERN, 2), F.lit(""))
 
 
-def label_by_content(pages: DataFrame, max_symbols_per_word: float = 0.1, max_capitals_per_word: float = 1) -> DataFrame:
-    """``url`` and ``good`` for a crawl that nobody has reviewed: whether the visible text of ``html`` is prose."""
+def label_by_content(pages: DataFrame, symbols_per_word: float = 0.1, capitals_per_word: float = 1) -> DataFrame:
+    """``url`` and ``good`` for a crawl that nobody has reviewed: whether the visible text of ``html`` is prose.
+
+    That takes ten words, and no more than the given rates of symbols and capitals. A null page isn't good.
+    """
     visible = pages.select("url", F.regexp_replace(or_empty("html"), _MARKUP_PATTERN, " ").alias("text"))
     patterns = {"words": WORD_PATTERN, "symbols": SYMBOL_PATTERN, "capitals": "[A-Z]"}
     counts = visible.select("url", *(F.regexp_count("text", F.lit(it)).alias(name) for name, it in patterns.items()))
-    is_prose = f"symbols <= {max_symbols_per_word} * words AND capitals <= {max_capitals_per_word} * words"
+    is_prose = f"symbols <= {symbols_per_word} * words AND capitals <= {capitals_per_word} * words"
     return counts.selectExpr("url", f"words >= {MIN_WORDS} AND {is_prose} AS good")
 
 
@@ -109,7 +112,8 @@ class UrlFilter:
 
     def reputations(self, outcomes: DataFrame) -> DataFrame:
         """Per non-empty ``host``: its ``domain``, and the posterior mean and lower bound of its share of ``good``."""
-        counts = outcomes.groupBy("host").agg(F.count("good").alias("host_pages"), F.count_if("good").alias("host_good"))
+        labels = (F.count("good").alias("host_pages"), F.count_if("good").alias("host_good"))
+        counts = outcomes.groupBy("host").agg(*labels)
         hosts, totals = measured_checkpoint(
             counts.where("host != ''").withColumns(self._ancestors()), pages="sum(host_pages)", good="sum(host_good)"
         )
@@ -134,7 +138,10 @@ class UrlFilter:
         is_address = name.rlike(r"^([0-9.]+|\[.*\])\z")
         domain = F.regexp_extract(name, rf"(?:^|\.)((?:[^.]*\.)?(?:{suffixes}))\z", 1)
         suffix = F.regexp_extract(name, rf"(?:^|\.)({suffixes})\z", 1)
-        return {"domain": F.when(is_address, name).otherwise(domain), "suffix": F.when(is_address, "").otherwise(suffix)}
+        return {
+            "domain": F.when(is_address, name).otherwise(domain),
+            "suffix": F.when(is_address, "").otherwise(suffix),
+        }
 
     def _fitting_rule(self) -> Column:
         fit = F.lit(None).cast("struct<rule: string, verdict: string>")

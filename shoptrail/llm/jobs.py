@@ -79,7 +79,9 @@ def quality_predictions(
     return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def warc_export(spark: SparkSession, source: str, *, target: str | None = None, min_revisit_bytes: int = 0) -> DataFrame:
+def warc_export(
+    spark: SparkSession, source: str, *, target: str | None = None, min_revisit_bytes: int = 0
+) -> DataFrame:
     """Store the pages as seekable WARC bundles, and account for each page from those bundles."""
     return export_pages(read_corpus_table(spark, source, "pages"), work_folder(spark, target), min_revisit_bytes)
 

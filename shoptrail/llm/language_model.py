@@ -100,7 +100,8 @@ class DeletedInterpolation:
         return events.coalesce(max(found["blocks"] // _BLOCKS_PER_TASK, cores))
 
     def _scores(self, corpus: CountedCorpus, weights: np.ndarray) -> DataFrame:
-        order, documents, tokens, vocabulary = self.order, corpus.documents.sum(), corpus.tokens.sum(), corpus.vocabulary
+        order, vocabulary = self.order, corpus.vocabulary
+        documents, tokens = corpus.documents.sum(), corpus.tokens.sum()
 
         def score_block(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block.from_row(row)

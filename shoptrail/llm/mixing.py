@@ -91,7 +91,8 @@ class TemperatureMix:
         pools, pool_count = counted_checkpoint(documents.groupBy("pool").agg(F.sum("n_tokens").alias("pool_tokens")))
 
         block = F.pmod(F.xxhash64(F.lit(self.seed), "doc_id"), F.ceil(F.col("pool_tokens") / self.block_tokens))
-        members = checkpoint(lookup(documents, self._quotas(pools), "pool", row_count=pool_count).withColumn("block", block))
+        budgeted = lookup(documents, self._quotas(pools), "pool", row_count=pool_count)
+        members = checkpoint(budgeted.withColumn("block", block))
         in_block = Window.partitionBy("pool", "block", "epoch").orderBy(F.xxhash64("draw", "doc_id"), "doc_id")
         return (
             members.join(self._visits(members), ["pool", "block"])
@@ -111,7 +112,7 @@ class TemperatureMix:
         return pools.withColumns({"exponent": F.lit(exponent), "weight": weight, "quota": quota}).where("quota > 0")
 
     def _visits(self, members: DataFrame) -> DataFrame:
-        """The blocks that each epoch reaches, with the source's tokens before them and how far into its quota they lie."""
+        """The blocks that each epoch reaches, with their offset in the source's draws and their place in its quota."""
         visits = checkpoint(
             members.groupBy("pool", "block", "pool_tokens", "quota")
             .agg(F.sum("n_tokens").alias("size"))

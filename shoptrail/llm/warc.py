@@ -167,7 +167,7 @@ def _parse_records(content: bytes) -> Iterator[dict]:
         payload = content[payload_start:end] if fields["WARC-Type"] == "response" else None
         if payload is not None and _digest(payload) != digest:
             raise CorruptFileError(f"the payload of {fields['WARC-Record-ID']} doesn't match its digest")
-        page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        page_id, refers_to = (int(fields[it]) if it in fields else None for it in ("Page-ID", "Refers-To-Page-ID"))
         yield {
             "record_id": fields["WARC-Record-ID"].strip("<>"),
             "page_id": page_id,
