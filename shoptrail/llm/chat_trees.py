@@ -21,10 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail.llm.arrays import run_starts
 from shoptrail.llm.chat_template import parse_turns, render_turn, unescape
+from shoptrail.llm.tasks import map_batches
 from shoptrail.llm.text import sized_groups
 from shoptrail.llm.tokenizing import Encoder, encoder_for, read_tokenizer
 
@@ -80,14 +80,14 @@ class ChatTrees:
             .sortWithinPartitions("path", "conv_id")
             .selectExpr("conv_id", "turns.role AS roles", "turns.text AS texts")
         )
-        return conversations.mapInArrow(partial(self._pack, read_tokenizer(self.tokenizer)), from_arrow_schema(_TREES))
+        return map_batches(conversations, partial(self._pack, read_tokenizer(self.tokenizer)), _TREES)
 
     def unpack(self, trees: DataFrame) -> DataFrame:
         """What the last token of each conversation attends to.
 
         That is ``conv_id``, the ``formatted`` text, the ``turns`` parsed from it, and the unescaped ``loss_text``.
         """
-        return trees.mapInArrow(partial(_unpack, read_tokenizer(self.tokenizer)), from_arrow_schema(_CONVERSATIONS))
+        return map_batches(trees, partial(_unpack, read_tokenizer(self.tokenizer)), _CONVERSATIONS)
 
     def _pack(self, tokenizer: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = self._grow(_tokenized(tokenizer, batches))

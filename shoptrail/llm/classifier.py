@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import cut_binary, join_binary, offsets_of, owners, ranges, sorted_distinct
+from shoptrail.llm.tasks import map_batches
 from shoptrail.llm.text import AS_WRITTEN, in_chunks, ngram_hashes, utf8, word_hashes
 from shoptrail.sources.scratch import checkpoint
 
@@ -100,7 +101,7 @@ class Classifier:
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
 
         texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text"))
-        return texts.mapInArrow(score_batches, "doc_id bigint, score double")
+        return map_batches(texts, score_batches, "doc_id bigint, score double")
 
 
 @dataclass(frozen=True)
@@ -158,7 +159,7 @@ class NaiveBayesSvm:
         )
         drawn = agreed.select("doc_id", "is_positive", F.xxhash64("doc_id").alias("draw")).orderBy("draw")
         rows = docs.select("doc_id", utf8("text")).join(F.broadcast(drawn.limit(self.max_rows)), "doc_id")
-        described = rows.drop("doc_id").mapInArrow(_describe, "is_positive boolean, draw bigint, features binary")
+        described = map_batches(rows.drop("doc_id"), _describe, "is_positive boolean, draw bigint, features binary")
         examples = checkpoint(described.groupBy("draw", "is_positive").agg(F.max("features").alias("features")))
 
         so_far = F.sum(F.length("features") / np.dtype(np.int32).itemsize).over(Window.orderBy("draw"))

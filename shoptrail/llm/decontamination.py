@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import offsets_of, owners, ranges, run_starts, sorted_distinct
+from shoptrail.llm.tasks import map_batches
 from shoptrail.llm.text import WITHOUT_PUNCTUATION, in_chunks, ngram_hashes, sized_groups, utf8, word_hashes
 from shoptrail.operators.joins import lookup
 from shoptrail.sources.scratch import checkpoint, counted_checkpoint
@@ -106,7 +107,7 @@ class ContainmentSearch:
         listed = items.select(F.col("item_id").cast("bigint"), utf8("text")).toLocalIterator()
         for block in sized_groups(listed, lambda item: len(item.text) + _PARTITIONS, BLOCK_BYTES):
             index = spark.sparkContext.broadcast(ItemIndex(self, *zip(*block)))
-            matches = matches.union(checkpoint(texts.mapInArrow(partial(_search, index), _MATCH_SCHEMA)))
+            matches = matches.union(checkpoint(map_batches(texts, partial(_search, index), _MATCH_SCHEMA)))
             index.unpersist()
         found = (F.expr("sort_array(collect_set(item_id)) AS item_ids"), F.expr("max(containment) AS containment"))
         return counted_checkpoint(matches.groupBy("key").agg(*found))

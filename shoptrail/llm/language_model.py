@@ -26,6 +26,7 @@ from shoptrail.llm.ngram_counts import (
     counts_at_tokens,
     retained_counts_at_deleted_tokens,
 )
+from shoptrail.llm.tasks import map_batches, single_rows
 from shoptrail.sources.scratch import measured_checkpoint
 
 # A context's bucket is the number of bits in its count. Bucket 0, of unseen contexts, has no weight.
@@ -147,7 +148,7 @@ def _expectations(events: DataFrame, weights: np.ndarray, uniform: float) -> tup
 
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used, offered, likelihood = np.zeros_like(weights), np.zeros_like(weights), 0.0
-        for row in (batch.slice(place, 1) for batch in batches for place in range(batch.num_rows)):
+        for row in single_rows(batches):
             estimates = join_binary(row["estimates"], "<f4")[0].reshape(-1, order).T
             buckets = join_binary(row["buckets"], np.uint8)[0].reshape(-1, order).T.astype(np.intp, order="C")
             mixed, shares = uniform, []
@@ -165,7 +166,7 @@ def _expectations(events: DataFrame, weights: np.ndarray, uniform: float) -> tup
         sums = np.concatenate([used.ravel(), offered.ravel(), [likelihood]])
         yield pa.record_batch({"place": np.arange(len(sums)), "sum": sums})
 
-    totals = events.mapInArrow(expect, "place bigint, sum double").groupBy("place").sum("sum").collect()
+    totals = map_batches(events, expect, "place bigint, sum double").groupBy("place").sum("sum").collect()
     sums = np.array([total for _, total in sorted(totals)])
     used, offered = sums[:-1].reshape(2, order, BUCKETS)
     return used, offered, sums[-1]

@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import cut_binary, join_binary, offsets_of, run_starts, sorted_distinct
+from shoptrail.llm.tasks import map_batches, single_rows
 from shoptrail.llm.text import LOWER_CASE, in_chunks, join_hashes, utf8, word_hashes
 from shoptrail.session import task_count
 from shoptrail.sources.scratch import measured_checkpoint
@@ -112,8 +113,8 @@ def count_ngrams(docs: DataFrame, part: Column, order: int) -> CountedCorpus:
         lengths = f"filter(lengths, (length, place) -> parts[place] = {each.value})"
         sizes[f"documents_{each.value}"] = f"coalesce(sum(size({lengths})), 0)"
         sizes[f"tokens_{each.value}"] = f"coalesce(sum(aggregate({lengths}, 0L, (a, b) -> a + b)), 0)"
-    packed = rows.mapInArrow(_pack_blocks, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
-    blocks, found = measured_checkpoint(packed, **sizes)
+    packed = map_batches(rows, partial(_pack_blocks, BLOCK_BYTES), _BLOCK_SCHEMA)
+    blocks, found = measured_checkpoint(packed.withColumn("block", F.monotonically_increasing_id()), **sizes)
     documents, tokens = (np.array([found[f"{kind}_{each.value}"] for each in Part]) for kind in ("documents", "tokens"))
 
     shards = max(math.ceil(order * int(tokens.sum()) / (SWEEPS * NGRAMS_PER_SHARD)), task_count(docs.sparkSession))
@@ -142,8 +143,8 @@ def _totals(answers: pa.Table, part: Part) -> np.ndarray:
     return np.concatenate([_unpack(each, "<i8") for each in answers.sort_by("sweep")[part.name.lower()].to_pylist()])
 
 
-def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches, "text", BLOCK_BYTES):
+def _pack_blocks(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches, "text", size):
         hashes, counts = word_hashes(chunk["text"].to_pylist(), LOWER_CASE)
         words, tokens = np.unique(np.insert(hashes, np.cumsum(counts), _END), return_inverse=True)
         lists = {"doc_ids": chunk["doc_id"], "parts": chunk["part"], "lengths": pa.array(counts + 1)}
@@ -160,7 +161,7 @@ def _sweep(blocks: DataFrame, order: int, sweep: int, shards: int) -> tuple[Data
     shard_width = np.uint64((width - 1) // shards)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(place, 1) for batch in batches for place in range(batch.num_rows)):
+        for row in single_rows(batches):
             block = Block.from_row(row)
             keys = block.keys(order)
             in_sweep = (keys >= low) & (keys <= high)
@@ -178,7 +179,7 @@ def _sweep(blocks: DataFrame, order: int, sweep: int, shards: int) -> tuple[Data
         return pa.table({"block": answers["block"][:1], "sweep": [sweep], **parts, "vocabulary": [vocabulary]})
 
     gathered, found = measured_checkpoint(
-        blocks.mapInArrow(ask, _REQUEST_SCHEMA)
+        map_batches(blocks, ask, _REQUEST_SCHEMA)
         .groupBy("shard")
         .applyInArrow(_answer, _ANSWER_SCHEMA)
         .groupBy("block")

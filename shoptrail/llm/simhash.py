@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import run_starts, sorted_distinct
 from shoptrail.llm.golay import MAX_DISTANCE, fuzzy_keys
+from shoptrail.llm.tasks import map_batches
 from shoptrail.llm.text import in_chunks, utf8
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.joins import lookup
@@ -96,11 +97,11 @@ class SimHash:
                 .selectExpr("*", "explode_outer(array_remove(sequence(0, tiles - 1), own)) AS other")
                 .selectExpr("xxhash64(key, least(own, other), greatest(own, other)) AS key", "fingerprint")
             )
-        return members.repartition("key").sortWithinPartitions("key").mapInArrow(self._verify, "a bigint, b bigint")
+        return map_batches(members.repartition("key").sortWithinPartitions("key"), self._verify, "a bigint, b bigint")
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), utf8("text"))
-        signed = checkpoint(texts.mapInArrow(self._sign, "doc_id bigint, digest bigint, fingerprint bigint"))
+        signed = checkpoint(map_batches(texts, self._sign, "doc_id bigint, digest bigint, fingerprint bigint"))
         # Nodes are tiny rows that each turn into many keys, so Spark must not pack them into few tasks.
         distinct = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
         nodes = checkpoint(distinct.repartition(task_count(docs.sparkSession), F.xxhash64("fingerprint")))
@@ -135,7 +136,7 @@ def _keyed(fingerprints: DataFrame) -> DataFrame:
                 keys, positions = fuzzy_keys(part)
                 yield pa.record_batch({"key": keys, "fingerprint": part[positions]})
 
-    return fingerprints.mapInArrow(file_under_keys, "key bigint, fingerprint bigint")
+    return map_batches(fingerprints, file_under_keys, "key bigint, fingerprint bigint")
 
 
 def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.seekable import FrameReader, FrameWriter, task_file_name
+from shoptrail.llm.tasks import map_batches
 from shoptrail.llm.text import in_chunks, sized_groups, utf8
 from shoptrail.llm.tokenizing import encoder_for, read_tokenizer
 from shoptrail.session import task_count
 from shoptrail.sources.folders import Folder
 
 _ENCODED_AT_ONCE = 6 << 20
-_INDEX_SCHEMA = "doc_id bigint, file string, frame bigint, n_tokens bigint"
+_DOCUMENTS_PER_FILE = 1 << 18
+_INDEX = pa.schema({"doc_id": pa.int64(), "file": pa.string(), "frame": pa.int64(), "n_tokens": pa.int64()})
 _STORED = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 _FETCHED = pa.schema({"doc_id": pa.int64(), "ids": pa.binary()})
 
@@ -48,43 +50,44 @@ class TokenFiles:
         # The origin only lets a flood of one repeated row be cut into several ranges.
         rows = rows.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
         in_order = rows.repartitionByRange("doc_id", "digest", "origin").sortWithinPartitions("doc_id", "digest")
-        in_order.mapInArrow(write_files, _INDEX_SCHEMA).write.parquet(self._index_path)
+        map_batches(in_order, write_files, _INDEX).write.parquet(self._index_path)
 
     def index(self) -> DataFrame:
-        return self._spark.read.schema(_INDEX_SCHEMA).parquet(self._index_path)
+        return self._spark.read.parquet(self._index_path)
 
     def scan(self) -> DataFrame:
         """Every document in the files: ``doc_id``, the tokens before it (``start``), ``n_tokens`` and ``ids``."""
         sizes = self.index().groupBy("file").agg(F.sum("n_tokens").alias("size"))
         files = sizes.select("file", (F.sum("size").over(Window.orderBy("file")) - F.col("size")).alias("start"))
-        schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
-        return files.repartition(task_count(self._spark)).mapInArrow(partial(_scan_files, self._files.uri()), schema)
+        dealt = files.repartition(task_count(self._spark))
+        return map_batches(dealt, partial(_scan_files, self._files.uri()), _STORED)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """``doc_id`` and ``ids`` of the documents that ``wanted`` names. No other frame is read."""
         places = self.index().join(wanted.select("doc_id"), "doc_id", "left_semi")
         by_file = places.repartition("file").sortWithinPartitions("file", "frame")
-        return by_file.mapInArrow(partial(_fetch_frames, self._files.uri()), "doc_id bigint, ids binary")
+        return map_batches(by_file, partial(_fetch_frames, self._files.uri()), _FETCHED)
 
 
 def _write_files(
     folder: str, tokenizer: str, end_id: int, file_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    chunks = in_chunks(batches, "text", _ENCODED_AT_ONCE)
-    for sequence, first in enumerate(chunks):
-        encoder, name, doc_ids = encoder_for(tokenizer), task_file_name(sequence, ".tokens.zst"), []
-        end = np.array(end_id, dtype=encoder.dtype).tobytes()
+    def encoded() -> Iterator[tuple[int | None, np.ndarray]]:
+        for chunk in in_chunks(batches, "text", _ENCODED_AT_ONCE):
+            ids, offsets = encoder_for(tokenizer).encode(chunk["text"])
+            yield from zip(chunk["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]))
+
+    documents = encoded()
+    for sequence, first in enumerate(documents):
+        name, end, index = task_file_name(sequence, ".tokens.zst"), np.array(end_id, encoder_for(tokenizer).dtype), []
         with FrameWriter(f"{folder}/{name}") as file:
-            file.write_note(json.dumps({"dtype": encoder.dtype.str, "end_id": end_id}).encode())
-            for chunk in chain([first], chunks):
-                ids, offsets = encoder.encode(chunk["text"])
-                frames = [file.write(document.tobytes() + end) for document in np.split(ids, offsets[1:-1])]
-                doc_ids += chunk["doc_id"].to_pylist()
-                places = {"file": [name] * len(frames), "frame": frames, "n_tokens": np.diff(offsets) + 1}
-                yield pa.record_batch({"doc_id": chunk["doc_id"], **places})
-                if file.size >= file_bytes:
+            file.write_note(json.dumps({"dtype": end.dtype.str, "end_id": end_id}).encode())
+            for doc_id, ids in chain([first], documents):
+                index.append((doc_id, name, file.write(ids.tobytes() + end.tobytes()), len(ids) + 1))
+                if file.size >= file_bytes or len(index) == _DOCUMENTS_PER_FILE:
                     break
-            file.write_note(json.dumps(doc_ids).encode())
+            file.write_note(json.dumps([doc_id for doc_id, *_ in index]).encode())
+        yield pa.record_batch(list(zip(*index)), schema=_INDEX)
 
 
 def _read_ids(file: FrameReader, frames: Iterable[int]) -> Iterator[np.ndarray]:

@@ -21,10 +21,10 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail.llm.arrays import offsets_of
 from shoptrail.llm.seekable import CorruptFileError, FrameReader, FrameWriter, task_file_name
+from shoptrail.llm.tasks import map_batches
 from shoptrail.llm.text import in_chunks, sized_groups, utf8
 from shoptrail.operators.joins import lookup
 from shoptrail.session import task_count
@@ -92,21 +92,21 @@ class WarcArchive:
         self._files.create()
         write_bundles = partial(_write_bundles, self._files.uri(), date, frame_bytes, file_bytes)
         marked = lookup(rows, originals, "identity", "left", count).drop("identity")
-        marked.mapInArrow(write_bundles, from_arrow_schema(_INDEX)).write.parquet(self._index_path)
+        map_batches(marked, write_bundles, _INDEX).write.parquet(self._index_path)
 
     def index(self) -> DataFrame:
-        return self._spark.read.schema(from_arrow_schema(_INDEX)).parquet(self._index_path)
+        return self._spark.read.parquet(self._index_path)
 
     def scan(self) -> DataFrame:
         """Every record, parsed from the bundles and checked against its digest."""
         files = self.index().select("file").distinct().repartition(task_count(self._spark))
-        return files.mapInArrow(partial(_scan_bundles, self._files.uri()), from_arrow_schema(_RECORDS))
+        return map_batches(files, partial(_scan_bundles, self._files.uri()), _RECORDS)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The records whose ``record_id`` is in ``wanted``. Only their frames are read."""
         places = self.index().join(wanted.select("record_id"), "record_id", "left_semi")
         by_frame = places.repartition("file").sortWithinPartitions("file", "frame")
-        return by_frame.mapInArrow(partial(_fetch_records, self._files.uri()), from_arrow_schema(_RECORDS))
+        return map_batches(by_frame, partial(_fetch_records, self._files.uri()), _RECORDS)
 
 
 def _digest(payload: bytes) -> str:
