@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import cut_binary, join_binary, offsets_of, owners, ranges, sorted_distinct
 from shoptrail.llm.tasks import map_batches
-from shoptrail.llm.text import AS_WRITTEN, in_chunks, ngram_hashes, utf8, word_hashes
+from shoptrail.llm.text import AS_WRITTEN, SHAPES, in_chunks, ngram_hashes, utf8, word_hashes
 from shoptrail.sources.scratch import checkpoint
 
 FEATURE_BITS = 21
+FEATURES = 1 << FEATURE_BITS
 REPETITION_STEPS = 10
-FEATURES = (1 << FEATURE_BITS) + REPETITION_STEPS
 NGRAM_LENGTHS = (1, 2)
 CALIBRATION_FOLDS = 3
-_HASH_MASK = (1 << FEATURE_BITS) - 1
 _TOLERANCE = 0.05
 
 
@@ -31,7 +30,8 @@ _TOLERANCE = 0.05
 class Indicators:
     """The distinct ``features`` of some texts, one text after another, and how many each has.
 
-    A set of n-grams can't tell a line repeated fifty times from a short text, so there is one more indicator for
+    Beside the word n-grams there are the words' shapes, such as ``Aaaa.``, which give even a short text some known
+    features. And since a set can't tell a line repeated fifty times from a short text, there is one indicator for
     each tenth of a text's n-grams that are repeats.
     """
 
@@ -40,15 +40,19 @@ class Indicators:
 
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> "Indicators":
+        def cells(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            return owners(counts) * FEATURES | hashes.view(np.int64) & (FEATURES - 1)
+
+        def sizes(distinct: np.ndarray) -> np.ndarray:
+            return np.diff(np.searchsorted(distinct, np.arange(len(texts) + 1) * FEATURES))
+
         words = word_hashes(texts, AS_WRITTEN)
         ngrams = [ngram_hashes(*words, length) for length in NGRAM_LENGTHS]
-        cells = [owners(counts) << FEATURE_BITS | hashes.view(np.int64) & _HASH_MASK for hashes, counts in ngrams]
-        distinct = sorted_distinct(np.concatenate(cells))
-        offsets = np.searchsorted(distinct, np.arange(len(texts) + 1) << FEATURE_BITS)
-        sizes, totals = np.diff(offsets), sum(counts for _, counts in ngrams)
-        steps = REPETITION_STEPS * (totals - sizes) // np.maximum(totals, 1)
-        features = np.insert(distinct & _HASH_MASK, np.repeat(offsets[1:], steps), ranges(_HASH_MASK + 1, steps))
-        return cls(features.astype(np.int32), sizes + steps)
+        found, totals = sorted_distinct(np.concatenate([cells(*each) for each in ngrams])), sum(n for _, n in ngrams)
+        steps = REPETITION_STEPS * (totals - sizes(found)) // np.maximum(totals, 1)
+        more = [sorted_distinct(cells(*word_hashes(texts, SHAPES))), cells(ranges(0, steps), steps)]
+        found = sorted_distinct(np.concatenate([found, *more]))
+        return cls((found & (FEATURES - 1)).astype(np.int32), sizes(found))
 
     def where(self, chosen: np.ndarray) -> "Indicators":
         return Indicators(self.features[np.repeat(chosen, self.sizes)], self.sizes[chosen])

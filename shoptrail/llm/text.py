@@ -1,5 +1,6 @@
 """Words and n-grams of many texts at once, as arrays of 64-bit hashes."""
 
+import re
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -33,6 +34,7 @@ def _byte_map(separators: str, lower_case: bool) -> bytes:
 AS_WRITTEN = _byte_map(string.whitespace, lower_case=False)
 LOWER_CASE = _byte_map(string.whitespace, lower_case=True)
 WITHOUT_PUNCTUATION = _byte_map(string.whitespace + string.punctuation, lower_case=True)
+SHAPES = re.sub(rb"[a-z\x80-\xff]", b"a", re.sub(rb"[A-Z]", b"A", re.sub(rb"[0-9]", b"0", AS_WRITTEN)))
 
 
 def or_empty(column: str) -> Column:
