@@ -4,56 +4,41 @@ Each keeps its progress, state and tables in the folder ``target``, which it mus
 and resumes there when it is run again. By default a job catches up with the source and returns its result.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.plans.ad_bans import STANDARD_RULE, BanRule
-from shoptrail.sources.broker import AD_TOPIC, read_ad_topic
+from shoptrail.sources.broker import AD_TOPIC, as_ad_records, read_ad_topic
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import work_folder
 from shoptrail.sources.serving import KeyValueStore, ServingTable
-from shoptrail.sources.tables import read_table, read_tables, stream_table
+from shoptrail.sources.tables import read_fresh_table, read_table, read_tables, stream_table
 from shoptrail.streaming import ad_monitors, outputs
-from shoptrail.streaming.app import TREND_MINUTES, start_ad_app, start_live_app
+from shoptrail.streaming.app import TREND_MINUTES, AdApp
 from shoptrail.streaming.conversion import OrderConversion
-from shoptrail.streaming.gate import FraudGate, Output
+from shoptrail.streaming.gate import FraudGate, Gate, Output
 from shoptrail.streaming.ledger import LedgerGate
-from shoptrail.streaming.replay import BYTES_PER_BATCH, replay_ad_log
+from shoptrail.streaming.replay import Pace, named_values, replay_ad_log
 from shoptrail.streaming.runner import run_to_end
 from shoptrail.streaming.shop import DailyPageJumps, HotProducts
 
-
-@dataclass(frozen=True)
-class Pace:
-    """How a job takes in the ad log.
-
-    With ``every``, such as ``3 seconds``, it follows the table live until it is stopped. Otherwise it
-    catches up, in as many ``deliveries`` as are asked for, or as the size of the table calls for.
-    """
-
-    every: str | None = None
-    deliveries: int | None = None
-
-    def __post_init__(self) -> None:
-        if self.every and self.deliveries:
-            raise ValueError("a live job takes deliveries as they come")
-
-
 CATCH_UP = Pace()
+# Jobs that don't depend on the order of their input work off a backlog in micro-batches of this size on disk.
+BYTES_PER_BATCH = 256 * 2**30
 
 
 def _follow_ad_log(
     source: str, folder: Folder, pace: Pace, start: Callable[[DataFrame, str | None], Iterable[StreamingQuery]]
 ) -> None:
-    for records in replay_ad_log(source, folder, 1 if pace.every else pace.deliveries):
-        run_to_end(*start(records, pace.every))
+    for records, every in replay_ad_log(source, folder, pace):
+        run_to_end(*start(records, every))
 
 
-def _run_gate(source: str, gate: FraudGate | LedgerGate, pace: Pace, *kept: Output) -> None:
+def _run_gate(source: str, gate: Gate, pace: Pace, *kept: Output) -> None:
     """Run a gate that sets malformed lines aside and keeps the given outputs current."""
     kept = (outputs.Quarantine(gate.folder), *kept)
     _follow_ad_log(source, gate.folder, pace, lambda records, every: [gate.start(records, kept, every)])
@@ -63,6 +48,10 @@ def _serving_table(folder: Folder) -> ServingTable:
     return ServingTable(folder / "serving")
 
 
+def _edits(spark: SparkSession, source: str) -> Callable[[], DataFrame]:
+    return partial(read_fresh_table, spark, source, "blacklist_edits")
+
+
 def realtime_ad_app(
     spark: SparkSession,
     source: str,
@@ -71,13 +60,30 @@ def realtime_ad_app(
     rule: BanRule = STANDARD_RULE,
     pace: Pace = CATCH_UP,
     trend_minutes: int = TREND_MINUTES,
+    preview: int = 0,
 ) -> DataFrame:
     """Gate the ad clicks and keep blacklist, counters, daily counts, top ads and trend in the serving table."""
     folder = work_folder(spark, target)
     store = _serving_table(folder)
-    _follow_ad_log(
-        source, folder, pace, lambda records, every: [start_ad_app(records, folder, store, rule, trend_minutes, every)]
-    )
+    _follow_ad_log(source, folder, pace, AdApp(folder, store, rule, trend_minutes, preview=preview).start)
+    return store.read()
+
+
+def moderated_ad_app(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    rule: BanRule = STANDARD_RULE,
+    pace: Pace = CATCH_UP,
+    trend_minutes: int = TREND_MINUTES,
+    preview: int = 0,
+) -> DataFrame:
+    """Run the real-time ad application while operators' bans and pardons change what it counts and serves."""
+    folder = work_folder(spark, target)
+    store = _serving_table(folder)
+    app = AdApp(folder, store, rule, trend_minutes, _edits(spark, source), preview)
+    _follow_ad_log(source, folder, pace, app.start)
     return store.read()
 
 
@@ -88,15 +94,22 @@ def stream_broker_to_store(
     target: str,
     store_url: str,
     topic: str = AD_TOPIC,
+    reader_options: Sequence[str] = (),
+    edits_source: str | None = None,
     rule: BanRule = STANDARD_RULE,
     trend_minutes: int = TREND_MINUTES,
+    preview: int = 0,
 ) -> None:
     """Run the real-time ad application live, from a Kafka topic into Redis, until it is stopped.
 
-    Here the source is the list of brokers. A first run starts at the topic's newest offset.
+    Here the source is the list of brokers. A first run starts at the topic's newest offset. Reader options are
+    texts such as ``kafka.group.id=ads`` or ``maxOffsetsPerTrigger=1000000``. ``edits_source`` names the source
+    of a ``blacklist_edits`` table to take up.
     """
-    store = KeyValueStore.from_url(store_url)
-    run_to_end(start_live_app(read_ad_topic(spark, source, topic), Folder(spark, target), store, rule, trend_minutes))
+    edits = _edits(spark, edits_source) if edits_source else None
+    app = AdApp(Folder(spark, target), KeyValueStore.from_url(store_url), rule, trend_minutes, edits, preview)
+    messages = read_ad_topic(spark, source, topic, named_values(reader_options))
+    run_to_end(*app.start(as_ad_records(messages), every=f"{rule.tick_seconds} seconds"))
 
 
 def stream_admitted_clicks(
@@ -115,8 +128,9 @@ def stream_ad_blacklist(
     """Ban the users who click one ad too often in a day, and serve the blacklist and the counters."""
     folder = work_folder(spark, target)
     gate, tallies = FraudGate(folder, rule), outputs.UserTallies(folder)
-    _run_gate(source, gate, pace, tallies, outputs.Blacklist(folder, _serving_table(folder)))
-    return gate.blacklist().join(tallies.read(), "userid")
+    store = _serving_table(folder)
+    _run_gate(source, gate, pace, tallies, outputs.Blacklist(store), outputs.FraudCounters(folder, store))
+    return gate.blacklist().join(tallies.table.read(), "userid")
 
 
 def stream_daily_ad_counts(
@@ -198,11 +212,11 @@ def stream_gate_with_edits(
 ) -> DataFrame:
     """Run the fraud gate while operators ban and pardon users by hand, and account for every user's clicks."""
     folder = work_folder(spark, target)
-    gate = LedgerGate(folder, rule, edits=lambda: read_table(spark, source, "blacklist_edits"), separator=" ")
+    gate = LedgerGate(folder, rule, _edits(spark, source), separator=" ")
     tallies = outputs.UserTallies(folder)
     _run_gate(source, gate, pace, tallies)
     bans = gate.automatic_bans().groupBy("userid").agg(F.expr("count(*) AS automatic_bans"))
-    return tallies.read().join(bans, "userid", "left").fillna(0)
+    return tallies.table.read().join(bans, "userid", "left").fillna(0)
 
 
 def stream_dedup_ad_clicks(

@@ -49,7 +49,7 @@ class BatchTable:
         return [self._part(span).path for span in self._unused(before=self.last_batch() or 0)]
 
     def _unused(self, before: int) -> list[Span]:
-        needed = self._spans(before)
+        needed = set(self._spans(before))
         return [span for span in self._all_spans() if span[1] < before and span not in needed]
 
     def _all_spans(self) -> list[Span]:
@@ -79,12 +79,15 @@ class BatchTable:
             part.discard()
         else:
             part.publish(self._part(span))
-            self._own_parts[span] = part
+            self._tidy_up(span, part)
+        return self._scan([span])
+
+    def _tidy_up(self, newest: Span, part: NewFolder) -> None:
+        self._own_parts[newest] = part
         if len(self._own_parts) > FOLD_WIDTH:
             # Readers that started within the last batches still find their folders.
-            for unused in self._own_parts.keys() & self._unused(before=span[1] - FOLD_WIDTH):
+            for unused in self._own_parts.keys() & self._unused(before=newest[1] - FOLD_WIDTH):
                 self._own_parts.pop(unused).discard()
-        return self._scan([span])
 
 
 class SnapshotTable(BatchTable):
@@ -111,6 +114,9 @@ class LogTable(BatchTable):
     def read(self) -> DataFrame:
         return self._scan(self._spans())
 
+    def _tidy_up(self, newest: Span, part: NewFolder) -> None:
+        """No folder is ever superseded, so a commit needn't list them."""
+
 
 class FoldedTable(BatchTable):
     """A table that later batches look things up in.

@@ -77,14 +77,14 @@ class KeyValueStore:
         return cls(partial(redis.Redis.from_url, url))
 
     def upsert(self, section: str, entries: DataFrame, batch_id: int) -> None:
-        connect, chunk_size, set_key = self.connect, self.chunk_size, BLACKLIST_KEY
+        connect, chunk_size, is_set = self.connect, self.chunk_size, section == BLACKLIST_KEY
 
         def send(rows: Iterator[Row]) -> None:
             with connect() as client:
                 while chunk := list(islice(rows, chunk_size)):
                     commands = client.pipeline(transaction=False)
                     for key, field, value in chunk:
-                        if key == set_key:
+                        if is_set:
                             commands.sadd(key, field)
                         else:
                             commands.hset(key, field, value)

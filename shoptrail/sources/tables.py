@@ -4,6 +4,8 @@ A source is a folder that holds one ``<table>.parquet`` file or folder per table
 ``catalog:<database>`` for tables in the session's catalog.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.sources.folders import Folder
@@ -19,6 +21,13 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return _declared_columns(spark.read.schema(SCHEMAS[table]).parquet(_path(source, table)), table)
 
 
+def read_fresh_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Like ``read_table``, but with all that other processes have added, even if the catalog has cached its files."""
+    if source.startswith(CATALOG_PREFIX):
+        spark.catalog.refreshTable(_catalog_name(source, table))
+    return read_table(spark, source, table)
+
+
 def read_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:
     """Scan several input tables of one source."""
     return [read_table(spark, source, table) for table in tables]
@@ -34,9 +43,15 @@ def read_checked_table(spark: SparkSession, source: str, table: str) -> DataFram
     return _declared_columns(stored, table)
 
 
-def stream_table(spark: SparkSession, source: str, table: str, bytes_per_batch: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    bytes_per_batch: int | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Follow an input table as a stream: first the files it has, then each one that is added."""
-    reader = spark.readStream
+    reader = spark.readStream.options(**(options or {}))
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if source.startswith(CATALOG_PREFIX):

@@ -1,46 +1,51 @@
 """The real-time ad application: one stream, one gate, and everything that the dashboards show."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.plans.ad_bans import STANDARD_RULE, BanRule
-from shoptrail.sources.broker import as_ad_records
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.serving import ServingStore
+from shoptrail.streaming import outputs
 from shoptrail.streaming.gate import FraudGate
-from shoptrail.streaming.outputs import Blacklist, DailyCounts, Quarantine, RecentTrend, TopAds
+from shoptrail.streaming.ledger import LedgerGate
 
 TREND_MINUTES = 3
 
 
-def start_ad_app(
-    records: DataFrame,
-    folder: Folder,
-    store: ServingStore,
-    rule: BanRule = STANDARD_RULE,
-    trend_minutes: int = TREND_MINUTES,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep the blacklist, the fraud counters, the daily counts, the top ads and the recent trend in ``store``.
+class AdApp:
+    """Keeps the blacklist, the fraud counters, the daily counts, the top ads and the recent trend in ``store``.
 
-    It is a single query, so stopping it stops all outputs, and they all resume from the same batch.
+    With ``edits``, a function that returns the operators' edits so far, their bans and pardons take effect from
+    the next batch. ``preview`` prints so many admitted clicks of each batch.
     """
-    outputs = [
-        Quarantine(folder),
-        Blacklist(folder, store),
-        DailyCounts(folder, store),
-        TopAds(folder, store),
-        RecentTrend(folder, store, trend_minutes),
-    ]
-    return FraudGate(folder, rule).start(records, outputs, every)
-
-
-def start_live_app(
-    messages: DataFrame,
-    folder: Folder,
-    store: ServingStore,
-    rule: BanRule = STANDARD_RULE,
-    trend_minutes: int = TREND_MINUTES,
-) -> StreamingQuery:
-    """Run the application on a broker's messages, with a micro-batch for every tick of the rule."""
-    return start_ad_app(as_ad_records(messages), folder, store, rule, trend_minutes, f"{rule.tick_seconds} seconds")
+
+    def __init__(
+        self,
+        folder: Folder,
+        store: ServingStore,
+        rule: BanRule = STANDARD_RULE,
+        trend_minutes: int = TREND_MINUTES,
+        edits: Callable[[], DataFrame] | None = None,
+        preview: int = 0,
+    ):
+        self._gate = LedgerGate(folder, rule, edits, separator=" ") if edits else FraudGate(folder, rule)
+        self._edited = outputs.EditedBlacklist(store, self._gate) if edits else None
+        self._outputs = [
+            self._edited or outputs.Blacklist(store),
+            outputs.FraudCounters(folder, store),
+            outputs.DailyCounts(folder, store),
+            outputs.TopAds(folder, store),
+            outputs.RecentTrend(folder, store, trend_minutes),
+            outputs.Quarantine(folder),
+            outputs.Preview(preview),
+        ]
+
+    def start(self, records: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Start the one query behind all outputs, so that they stop together and resume from the same batch."""
+        if self._edited:
+            # Edits made while the application was stopped are served even if no click follows.
+            self._edited.serve()
+        return [self._gate.start(records, self._outputs, every)]

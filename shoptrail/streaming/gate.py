@@ -1,9 +1,9 @@
 """The fraud gate: one query judges every ad click once and hands the same verdicts to all outputs."""
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,45 +11,92 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.concurrency import together
 from shoptrail.operators.joins import lookup
-from shoptrail.plans.ad_bans import COUNTER, STANDARD_RULE, BanRule, user_ad_daily_counts
+from shoptrail.plans.ad_bans import COUNTER, STANDARD_RULE, BanRule
 from shoptrail.plans.ad_log import ad_clicks, parse_ad_log
 from shoptrail.sources.batch_tables import HistoryTable
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import cached
 from shoptrail.streaming.runner import start_batches
+from shoptrail.streaming.totals import ClickTotals
 
 
 @dataclass(frozen=True)
 class GatedBatch:
     """One judged micro-batch.
 
-    ``records`` are all parsed records with ``dropped``, which is null for a malformed one. ``bans`` has the
-    ``userid`` of everyone banned in this batch, and ``counters`` the new values of the counters it raised.
+    ``records`` are all parsed records with ``dropped``, which is null for a malformed one, and ``bans`` has the
+    ``userid`` of everyone banned in this batch. ``totals`` gives, for an output's keys that occur in the batch,
+    the admitted ``click_count`` and the ``dropped`` clicks since the job began.
     """
 
     id: int
     records: DataFrame
     bans: DataFrame
-    counters: DataFrame
+    totals: Callable[[Sequence[str]], DataFrame]
 
     @property
     def admitted(self) -> DataFrame:
         return self.records.where("NOT dropped")
 
+    def admitted_totals(self, keys: Sequence[str]) -> DataFrame:
+        """The keys and ``click_count`` of the totals above zero."""
+        return self.totals(keys).where("click_count > 0").select(*keys, "click_count")
 
-class Output(Protocol):
-    """Something that a gate keeps current. After a stop it may get the last batch again."""
 
-    def update(self, batch: GatedBatch) -> None: ...
+class Output(ABC):
+    """Something that a gate keeps current, with running totals for the keys ``counted_by`` if it names any."""
 
+    counted_by: Sequence[str] = ()
 
-def register_outputs(folder: Folder, outputs: Sequence[Output]) -> None:
-    """Refuse to resume with other outputs than before: those would silently miss some of the batches."""
-    kinds = "+".join(["gate", *sorted(type(output).__name__ for output in outputs)])
-    earlier = (folder / "outputs").names()
-    if earlier and earlier != [kinds]:
-        raise ValueError(f"{folder.path} belongs to a job with {earlier[0]}, not {kinds}; use another target")
-    (folder / "outputs" / kinds).create()
+    @abstractmethod
+    def update(self, batch: GatedBatch) -> None:
+        """Take a batch. After a stop the last one may come again."""
+
+
+class Gate(ABC):
+    """Applies a ``BanRule`` to a stream of ad records. A micro-batch may hold many ticks or end in the middle of one.
+
+    A click that is delivered after later ones is judged by the bans as they stand: it is admitted unless it
+    arrived after its user's ban. No verdict is ever taken back, so all outputs agree in any case.
+    """
+
+    counted_by: Sequence[str]
+
+    def __init__(self, folder: Folder, rule: BanRule):
+        self.folder = folder
+        self.rule = rule
+
+    def start(self, records: DataFrame, outputs: Sequence[Output], every: str | None = None) -> StreamingQuery:
+        self._register(outputs)
+        totals = ClickTotals(self.folder, [user.counted_by for user in (self, *outputs)])
+        parsed = self._labelled(parse_ad_log(records)).withColumn("value", F.expr("nvl2(reject_reason, value, NULL)"))
+        counted = totals.count(self._labelled(ad_clicks(records)))
+
+        def advance(both: DataFrame, batch_id: int) -> None:
+            with cached(both):
+                new_records = both.where("click_count IS NULL").select(*parsed.columns)
+                new_counts = both.where("click_count IS NOT NULL").select(*counted.columns)
+                self._advance(new_records, new_counts, totals, outputs, batch_id)
+
+        # The updated totals travel with the batch's records, so the tick of a ban can be found among those.
+        return start_batches(parsed.unionByName(counted, allowMissingColumns=True), self.folder, advance, every)
+
+    def _labelled(self, records: DataFrame) -> DataFrame:
+        return records.withColumn("tick", self.rule.tick())
+
+    def _register(self, outputs: Sequence[Output]) -> None:
+        """Refuse to resume with other outputs than before: those would silently miss some of the batches."""
+        kinds = "+".join([type(self).__name__, *sorted(type(output).__name__ for output in outputs)])
+        earlier = (self.folder / "outputs").names()
+        if earlier and earlier != [kinds]:
+            raise ValueError(f"{self.folder.path} belongs to a job with {earlier[0]}, not {kinds}; use another target")
+        (self.folder / "outputs" / kinds).create()
+
+    @abstractmethod
+    def _advance(
+        self, records: DataFrame, counted: DataFrame, totals: ClickTotals, outputs: Sequence[Output], batch_id: int
+    ) -> None:
+        """Judge a batch's records, given the totals that count them all, and publish the verdicts."""
 
 
 def publish(batch: GatedBatch, outputs: Sequence[Output]) -> None:
@@ -57,49 +104,39 @@ def publish(batch: GatedBatch, outputs: Sequence[Output]) -> None:
     together(batch.records.sparkSession, *(partial(output.update, batch) for output in outputs))
 
 
-class FraudGate:
-    """Applies a ``BanRule`` to a stream of ad records that comes in order of arrival.
+class FraudGate(Gate):
+    """The gate whose bans are final. Nothing is dropped before a ban, so bans follow from the raw counters."""
 
-    The counters are an ordinary streaming aggregation: they are combined before the shuffle, and a batch
-    touches only its own in the state store. Their updates travel with the batch's records, so the tick
-    of a ban can be found among those. A micro-batch may hold many ticks or end in the middle of one.
-    """
+    counted_by = COUNTER
 
     def __init__(self, folder: Folder, rule: BanRule = STANDARD_RULE):
-        self.folder = folder
-        self.rule = rule
+        super().__init__(folder, rule)
         self._bans = HistoryTable(folder / "bans", "userid string, ban_tick bigint")
 
-    def start(self, records: DataFrame, outputs: Sequence[Output], every: str | None = None) -> StreamingQuery:
-        register_outputs(self.folder, outputs)
-        parsed = parse_ad_log(records).withColumns(
-            {"tick": self.rule.tick(), "value": F.expr("if(reject_reason IS NULL, NULL, value)")}
-        )
-        both = parsed.unionByName(user_ad_daily_counts(ad_clicks(records)), allowMissingColumns=True)
-        return start_batches(both, self.folder, partial(self._advance, outputs), every)
-
     def blacklist(self) -> DataFrame:
         """Every banned ``userid``, with the end of the tick that did it as ``banned_at``."""
         return self._bans.read().select("userid", self.rule.end_of("ban_tick").alias("banned_at"))
 
-    def _advance(self, outputs: Sequence[Output], both: DataFrame, batch_id: int) -> None:
-        with cached(both):
-            new_bans = self._ban_offenders(both, batch_id)
-            judged = lookup(both, self._bans.read(before=batch_id + 1), "userid", "left").selectExpr(
-                "*", "if(reject_reason IS NULL, tick > coalesce(ban_tick, tick), NULL) AS dropped"
-            )
-            records = judged.where("click_count IS NULL").drop("click_count")
-            publish(GatedBatch(batch_id, records, new_bans, _admitted_totals(judged)), outputs)
+    def _advance(
+        self, records: DataFrame, counted: DataFrame, totals: ClickTotals, outputs: Sequence[Output], batch_id: int
+    ) -> None:
+        new_bans = self._ban_offenders(records, totals.by(counted, COUNTER), batch_id)
+        judged = lookup(records, self._bans.read(before=batch_id + 1), "userid", "left").selectExpr(
+            "*", "if(reject_reason IS NULL, tick > coalesce(ban_tick, tick), NULL) AS dropped", "false AS repeated"
+        )
+        totals.refuse(judged, batch_id)
+        admitted = totals.admitted(counted, before=batch_id + 1)
+        publish(GatedBatch(batch_id, judged, new_bans, partial(totals.by, admitted)), outputs)
 
-    def _ban_offenders(self, both: DataFrame, batch_id: int) -> DataFrame:
-        over_limit = both.where(F.col("click_count") > self.rule.threshold).selectExpr(*COUNTER, "click_count")
+    def _ban_offenders(self, records: DataFrame, counters: DataFrame, batch_id: int) -> DataFrame:
+        over_limit = counters.where(F.col("click_count") > self.rule.threshold)
         with cached(over_limit.join(self._bans.read(before=batch_id), "userid", "left_anti")) as offenders:
             if offenders.isEmpty():
                 return offenders.select("userid").limit(0)
-            ticks = lookup(both.where("click_count IS NULL").drop("click_count"), offenders, COUNTER)
             from_here_on = F.sum("count").over(Window.partitionBy(*COUNTER).orderBy(F.desc("tick")))
             bans = (
-                ticks.groupBy(*COUNTER, "click_count", "tick")
+                lookup(records, offenders, COUNTER)
+                .groupBy(*COUNTER, "click_count", "tick")
                 .count()
                 .withColumn("level", F.expr("click_count + count") - from_here_on)
                 .where(F.col("level") > self.rule.threshold)
@@ -107,15 +144,3 @@ class FraudGate:
                 .agg(F.expr("min(tick) AS ban_tick"))
             )
             return self._bans.append(bans, batch_id)
-
-
-def _admitted_totals(judged: DataFrame) -> DataFrame:
-    """The counters that admitted a click in this batch, without the dropped clicks that their state includes."""
-    untouched = judged.where("ban_tick IS NULL AND click_count IS NOT NULL").selectExpr(*COUNTER, "click_count")
-    # A counter that admits a click now can't have dropped one in an earlier batch.
-    corrected = (
-        judged.where("ban_tick IS NOT NULL")
-        .groupBy(*COUNTER)
-        .agg(F.expr("max(click_count) - count_if(dropped) AS click_count"), F.expr("bool_and(dropped) AS frozen"))
-    )
-    return untouched.unionByName(corrected.where("NOT frozen").drop("frozen"))

@@ -1,8 +1,7 @@
 """The fraud gate for runs that outsiders take part in: carried-over counters and operators' edits.
 
-After a pardon, a user's counters no longer equal their raw clicks, so bans can't be read off a running
-aggregation as in ``FraudGate``. Here the admitted counts are a stored table, and the few users near the
-limit are followed tick by tick.
+After a pardon, a user's counters no longer equal their raw clicks, so bans can't be read off the raw totals
+as in ``FraudGate``. Here the few users near the limit are followed tick by tick.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -13,7 +12,6 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.concurrency import together
 from shoptrail.functions.rendering import joined_name
@@ -21,21 +19,19 @@ from shoptrail.functions.times import MINUTE, span_number
 from shoptrail.operators.joins import asof_join, lookup
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.plans.ad_bans import COUNTER, STANDARD_RULE, BanRule
-from shoptrail.plans.ad_log import parse_ad_log
-from shoptrail.sources.batch_tables import CountTable, HistoryTable, KeyedTable
+from shoptrail.sources.batch_tables import HistoryTable, KeyedTable
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import cached
-from shoptrail.streaming.gate import GatedBatch, Output, publish, register_outputs
-from shoptrail.streaming.runner import start_batches
+from shoptrail.streaming.gate import Gate, GatedBatch, Output, publish
+from shoptrail.streaming.totals import ClickTotals
 
-_CARRIED_BATCH = 0
 _SLICE_TICKS = 20_000
 _COUNTER_KEY = ["event_day", "counter_field"]
 _BAN_SCHEMA = "userid string, period string, ban_tick bigint"
 
 
-class LedgerGate:
-    """Applies a ``BanRule`` with stored counters and a blacklist that operators can edit.
+class LedgerGate(Gate):
+    """The gate that can start from earlier counters, and whose blacklist operators can edit.
 
     ``edits`` is called before every micro-batch and returns all edits so far. An edit counts from the
     first tick that starts at or after it. A removal lifts any ban but keeps the counters.
@@ -45,6 +41,8 @@ class LedgerGate:
     known by its id and ignored.
     """
 
+    counted_by = _COUNTER_KEY
+
     def __init__(
         self,
         folder: Folder,
@@ -52,107 +50,145 @@ class LedgerGate:
         edits: Callable[[], DataFrame] | None = None,
         separator: str = ":",
     ):
-        self.folder = folder
-        self.rule = rule
+        super().__init__(folder, rule)
         self.edits = edits
         self.separator = separator
         schema = "event_day date, counter_field string, counter_value bigint"
-        self._counters = CountTable(folder / "counters", schema, _COUNTER_KEY, "event_day")
+        self._carried = HistoryTable(folder / "carried", schema, "event_day")
+        self._raised = KeyedTable(folder / "counters", schema, _COUNTER_KEY, "event_day")
         self._bans = KeyedTable(folder / "bans", _BAN_SCHEMA, ["userid", "ban_tick"])
         self._seen = HistoryTable(folder / "seen", "minute bigint, record_id bigint", "minute")
 
     def carry_over(self, counters: DataFrame) -> None:
         """Start from an earlier run's ``counter_field`` and ``counter_value``, unless the gate has started."""
-        if self._counters.last_batch() is None:
+        if self._carried.last_batch() is None and self._bans.last_batch() is None:
             # No click can raise a counter without a real day, so any day will do for filing it.
             day = F.substring_index("counter_field", self.separator, 1).try_cast("date")
-            dated = counters.withColumn("event_day", F.coalesce(day, F.expr("DATE '1970-01-01'")))
-            self._counters.upsert(dated, _CARRIED_BATCH)
-
-    def start(self, records: DataFrame, outputs: Sequence[Output], every: str | None = None) -> StreamingQuery:
-        register_outputs(self.folder, outputs)
-        return start_batches(records, self.folder, partial(self._advance, outputs), every)
+            self._carried.append(counters.withColumn("event_day", F.coalesce(day, F.expr("DATE '1970-01-01'"))), 0)
 
     def counters(self) -> DataFrame:
-        return self._counters.read().drop("event_day")
+        """Every ``counter_field`` that was carried over or raised, with its ``counter_value``."""
+        both = self._raised.read().unionByName(self._carried.read())
+        return both.groupBy("counter_field").agg(F.expr("max(counter_value) AS counter_value"))
 
     def automatic_bans(self) -> DataFrame:
         """One row per ``userid`` and ``ban_tick`` after which the rule added them."""
         return self._bans.read()
 
-    def _advance(self, outputs: Sequence[Output], records: DataFrame, micro_batch: int) -> None:
-        batch_id = _CARRIED_BATCH + 1 + micro_batch
-        named = {"tick": self.rule.tick(), "counter_field": joined_name(*COUNTER, separator=self.separator)}
+    def changes(self, before: int | None = None) -> DataFrame:
+        """All bans and edits: a ``userid`` is ``banned`` or not from ``tick`` on, and the last ``turn`` wins."""
+        changes = self._bans.read(before).selectExpr(
+            "userid", "ban_tick + 1 AS tick", "true AS banned", "timestamp(NULL) AS edited_at", "0L AS edit_id"
+        )
+        if self.edits:
+            micros, length = "unix_micros(edited_at)", self.rule.tick_seconds * 1_000_000
+            first_tick = f"({micros} + pmod(-{micros}, {length})) div {length} AS tick"
+            changes = changes.union(self.edits().selectExpr("userid", first_tick, "banned", "edited_at", "edit_id"))
+        return changes.selectExpr("userid", "tick", "banned", "(tick, edited_at, edit_id) AS turn")
+
+    def _labelled(self, records: DataFrame) -> DataFrame:
+        labels = {
+            "counter_field": joined_name(*COUNTER, separator=self.separator),
+            "minute": span_number("arrival_time", MINUTE),
+        }
+        return super()._labelled(records).withColumns(labels)
+
+    def _advance(
+        self, records: DataFrame, counted: DataFrame, totals: ClickTotals, outputs: Sequence[Output], batch_id: int
+    ) -> None:
+        def counters(before: int) -> DataFrame:
+            return self._with_carried(totals.by(totals.admitted(counted, before), _COUNTER_KEY))
+
         with (
-            cached(parse_ad_log(self._unseen(records, batch_id)).withColumns(named)) as parsed,
-            cached(self._standings(parsed, batch_id)) as standings,
+            cached(self._repeated_ids(records, batch_id)) as repeats,
+            cached(self._standings(records, batch_id)) as standings,
+            cached(self._near_limit(records, counters(before=batch_id))) as near_limit,
         ):
-            placed = lookup(parsed, standings, ["userid", "tick"], "left").fillna({"period": "", "listed": False})
-            unlisted = placed.where("reject_reason IS NULL AND NOT listed")
-            with cached(self._near_limit(unlisted, batch_id)) as near_limit:
-                bans = self._bans.upsert(self._find_bans(lookup(unlisted, near_limit, "counter_field")), batch_id)
+            marked = _mark_repeats(records, repeats)
+            placed = lookup(marked, standings, ["userid", "tick"], "left").fillna({"period": "", "listed": False})
+            unlisted = placed.where("reject_reason IS NULL AND NOT listed AND NOT repeated")
+            bans = self._bans.upsert(self._find_bans(lookup(unlisted, near_limit, "counter_field")), batch_id)
             judged = lookup(placed, bans, ["userid", "period"], "left").selectExpr(
                 "*", "if(reject_reason IS NULL, listed OR tick > coalesce(ban_tick, tick), NULL) AS dropped"
             )
-            raised = judged.where("NOT dropped").groupBy(*_COUNTER_KEY).agg(F.expr("count(*) AS counter_value"))
-            counters, _ = together(
+            totals.refuse(judged.where("reject_reason IS NULL"), batch_id)
+            fresh, admitted = judged.where("NOT repeated"), totals.admitted(counted, before=batch_id + 1)
+            together(
                 records.sparkSession,
-                partial(self._counters.add, raised, batch_id),
-                partial(self._seen.append, parsed, batch_id),
+                partial(self._raised.upsert, counters(before=batch_id + 1).where("click_count > 0"), batch_id),
+                partial(self._seen.append, fresh, batch_id),
+                partial(publish, GatedBatch(batch_id, fresh, bans, partial(totals.by, admitted)), outputs),
             )
-            publish(GatedBatch(batch_id, judged, bans, counters), outputs)
 
-    def _unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
-        dated = records.withColumn("minute", span_number("arrival_time", MINUTE))
-        seen = self._seen.read(before=batch_id, among=dated.select("minute").distinct())
-        return dated.distinct().join(seen, "record_id", "left_anti")
+    def _with_carried(self, counters: DataFrame) -> DataFrame:
+        carried = self._carried.read(among=counters.select("event_day").distinct())
+        value = F.expr("click_count + coalesce(counter_value, 0)")
+        return counters.join(carried, _COUNTER_KEY, "left").withColumn("counter_value", value)
+
+    def _repeated_ids(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Each ``record_id`` that has come more than once, and whether an ``earlier`` batch had it."""
+        seen = self._seen.read(before=batch_id, among=records.select("minute").distinct())
+        ids = records.selectExpr("record_id", "false AS earlier").union(seen.selectExpr("record_id", "true"))
+        deliveries = ids.groupBy("record_id").agg(F.expr("count(*) AS count"), F.expr("bool_or(earlier) AS earlier"))
+        return deliveries.where("count > 1").drop("count")
 
-    def _standings(self, parsed: DataFrame, batch_id: int) -> DataFrame:
+    def _standings(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Whether a user is ``listed`` at a tick, and the ``period`` since their last edit or ban, if any."""
-        changes = self._bans.read(before=batch_id).selectExpr(
-            "userid", "ban_tick + 1 AS tick", "true AS banned", "timestamp(NULL) AS edited_at", "0L AS edit_id"
-        )
-        if self.edits:
-            micros, length = "unix_micros(edited_at)", self.rule.tick_seconds * 1_000_000
-            first_tick = f"({micros} + pmod(-{micros}, {length})) div {length} AS tick"
-            changes = changes.union(self.edits().selectExpr("userid", first_tick, "banned", "edited_at", "edit_id"))
-        latest = changes.groupBy("userid", "tick").agg(F.expr("max_by(banned, (edited_at, edit_id)) AS listed"))
-        moments = parsed.select("userid", "tick").distinct().join(changes, "userid", "left_semi")
+        changes = self.changes(before=batch_id).join(records.select("userid").distinct(), "userid", "left_semi")
+        latest = changes.groupBy("userid", "tick").agg(F.expr("max_by(banned, turn) AS listed"))
+        moments = records.select("userid", "tick").distinct().join(changes, "userid", "left_semi")
         return (
             asof_join(moments, latest, ["userid"], "tick", _SLICE_TICKS)
             .where("match IS NOT NULL")
             .selectExpr("userid", "tick", "string(match.tick) AS period", "match.listed")
         )
 
-    def _near_limit(self, unlisted: DataFrame, batch_id: int) -> DataFrame:
-        """The counters that these clicks could take over the threshold, with the value they ``start`` from."""
+    def _near_limit(self, records: DataFrame, highest: DataFrame) -> DataFrame:
+        """The counters that admitting the whole batch would take over the threshold, and where they ``start``."""
+        over = highest.where(F.col("counter_value") > self.rule.threshold).select("counter_field", "counter_value")
         # The users behind one counter name are its beginnings, so different users differ in length.
-        raised = unlisted.groupBy(*_COUNTER_KEY).agg(
+        raised = records.groupBy("counter_field").agg(
             F.expr("count(*) AS clicks"), F.expr("min(length(userid)) != max(length(userid)) AS shared")
         )
-        stored = self._counters.read(before=batch_id, among=unlisted.select(*_COUNTER_KEY).distinct())
-        return (
-            raised.join(stored, _COUNTER_KEY, "left")
-            .selectExpr("counter_field", "shared", "coalesce(counter_value, 0) AS start", "clicks")
-            .where(f"start + clicks > {self.rule.threshold}")
-            .drop("clicks")
-        )
+        near = raised.join(over, "counter_field")
+        return near.selectExpr("counter_field", "shared", "counter_value - clicks AS start")
 
     def _find_bans(self, clicks: DataFrame) -> DataFrame:
-        """The ``ban_tick``, if any, that ends each period in which a user starts out unlisted."""
+        """The ``ban_tick``, if any, that ends each period in which a user starts out unlisted.
+
+        A running sum finds it, except for users whose counters depend on an earlier ban in the same batch: those
+        with several periods, and those who share a counter.
+        """
         threshold = self.rule.threshold
         ticks = clicks.groupBy("counter_field", "shared", "start", "userid", "period", "tick").count()
         # A period is over by a counter's tick number threshold + 1, so even a robot leaves few rows.
-        decisive = top_n_per_group(ticks, ["userid", "period", "counter_field"], ["tick"], threshold + 1)
+        decisive = top_n_per_group(ticks, ["userid", "period", "counter_field"], ["tick"], threshold + 1).selectExpr(
+            "*",
+            "bool_or(shared) OVER (PARTITION BY userid) AS shares",
+            "min(period) OVER (PARTITION BY userid) != max(period) OVER (PARTITION BY userid) AS pardoned",
+            "start + sum(count) OVER (PARTITION BY userid, counter_field ORDER BY tick) AS level",
+        )
+        plain = decisive.where(f"NOT (shares OR pardoned) AND level > {threshold}").groupBy("userid", "period")
         # Users who share a counter agree up to the first separator and must be followed together.
-        stem = F.substring_index("userid", self.separator, 1)
-        party = F.when(F.expr("bool_or(shared) OVER (PARTITION BY userid)"), stem).otherwise(F.col("userid"))
-        in_order = (
-            decisive.select(party.alias("party"), "tick", "userid", "period", "counter_field", "start", "count")
+        party = F.when(F.col("shares"), F.substring_index("userid", self.separator, 1)).otherwise(F.col("userid"))
+        followed = (
+            decisive.where("shares OR pardoned")
+            .select(party.alias("party"), "tick", "userid", "period", "counter_field", "start", "count")
             .repartition("party")
             .sortWithinPartitions("party", "tick")
+            .mapInArrow(_ban_finder(threshold), _BAN_SCHEMA)
         )
-        return in_order.mapInArrow(_ban_finder(threshold), _BAN_SCHEMA)
+        return plain.agg(F.expr("min(tick) AS ban_tick")).unionByName(followed)
+
+
+def _mark_repeats(records: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Add ``repeated``, which is false only for a record's first delivery."""
+    first = records.withColumn("repeated", F.lit(False))
+    if repeats.isEmpty():
+        return first
+    repeated = F.expr("earlier OR row_number() OVER (PARTITION BY record_id ORDER BY arrival_time) > 1")
+    again = records.join(repeats, "record_id").withColumn("repeated", repeated).drop("earlier")
+    return first.join(repeats, "record_id", "left_anti").unionByName(again)
 
 
 def _ban_finder(threshold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -1,5 +1,6 @@
 """What a fraud gate keeps current. Each output works on its batch and on the stored rows that the batch touches."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,14 +10,15 @@ from shoptrail.concurrency import together
 from shoptrail.functions.rendering import counts_json, joined_name
 from shoptrail.functions.times import MINUTE, span_number
 from shoptrail.plans.ad_bans import COUNTER
-from shoptrail.plans.ad_counts import ad_click_trend, area_ad_counts, daily_ad_counts, minute_counts, trend_lines
-from shoptrail.plans.ad_log import malformed_records
+from shoptrail.plans.ad_counts import ad_click_trend, minute_counts, trend_lines
+from shoptrail.plans.ad_log import CLICK_FIELDS, malformed_records
 from shoptrail.sources import serving
-from shoptrail.sources.batch_tables import CountTable, HistoryTable, KeyedTable, LogTable, SnapshotTable
+from shoptrail.sources.batch_tables import CountTable, KeyedTable, LogTable, SnapshotTable
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.serving import ServingStore
-from shoptrail.streaming.gate import GatedBatch
+from shoptrail.streaming.gate import GatedBatch, Output
 from shoptrail.streaming.leaderboard import Leaderboard
+from shoptrail.streaming.ledger import LedgerGate
 
 CLICK_SCHEMA = "record_id bigint, event_time timestamp, area string, city string, userid string, adid string"
 
@@ -25,7 +27,7 @@ def _entries(rows: DataFrame, key: Column, field: Column, value: Column) -> Data
     return rows.select(key.alias("store_key"), field.alias("field"), value.cast("string").alias("value"))
 
 
-class AdmittedClicks:
+class AdmittedClicks(Output):
     """The admitted clicks, each once, as a Parquet table for other jobs."""
 
     def __init__(self, folder: Folder):
@@ -35,7 +37,7 @@ class AdmittedClicks:
         self.table.append(batch.admitted, batch.id)
 
 
-class Quarantine:
+class Quarantine(Output):
     """The malformed records, with their raw line and the reason."""
 
     def __init__(self, folder: Folder):
@@ -46,20 +48,30 @@ class Quarantine:
         self.table.append(malformed_records(batch.records), batch.id)
 
 
-class UserTallies:
+class Preview(Output):
+    """Prints the first ``rows`` admitted clicks of each batch."""
+
+    def __init__(self, rows: int):
+        self.rows = rows
+
+    def update(self, batch: GatedBatch) -> None:
+        if self.rows:
+            first = batch.admitted.orderBy("arrival_time", "record_id").limit(self.rows)
+            first.select(F.lit(batch.id).alias("batch"), *CLICK_FIELDS).show(self.rows, truncate=False)
+
+
+class UserTallies(Output):
     """How many clicks of each user were admitted and dropped."""
 
+    counted_by = ("userid",)
+
     def __init__(self, folder: Folder):
-        self._increments = HistoryTable(folder / "user_tallies", "userid string, admitted bigint, dropped bigint")
+        schema = "userid string, admitted_clicks bigint, dropped_clicks bigint"
+        self.table = KeyedTable(folder / "user_tallies", schema, self.counted_by)
 
     def update(self, batch: GatedBatch) -> None:
-        clicks = batch.records.where("dropped IS NOT NULL").groupBy("userid")
-        tallies = clicks.agg(F.expr("count_if(NOT dropped) AS admitted"), F.expr("count_if(dropped) AS dropped"))
-        self._increments.append(tallies, batch.id)
-
-    def read(self) -> DataFrame:
-        increments = self._increments.read().groupBy("userid")
-        return increments.agg(F.expr("sum(admitted) AS admitted_clicks"), F.expr("sum(dropped) AS dropped_clicks"))
+        names = {"click_count": "admitted_clicks", "dropped": "dropped_clicks"}
+        self.table.upsert(batch.totals(self.counted_by).withColumnsRenamed(names), batch.id)
 
 
 class _ServedCounts:
@@ -69,7 +81,7 @@ class _ServedCounts:
     with a colon too many are remembered for that; all others go straight to the store.
     """
 
-    def __init__(self, folder: Folder, store: ServingStore, key: str, parts: list[str]):
+    def __init__(self, folder: Folder, store: ServingStore, key: str, parts: Sequence[str]):
         self.store = store
         self.key = key
         self.parts = parts
@@ -85,6 +97,8 @@ class _ServedCounts:
         )
 
     def _serve_ambiguous(self, named: DataFrame, batch_id: int) -> None:
+        if named.isEmpty():
+            return
         changed = self._ambiguous.upsert(named, batch_id)
         namesakes = self._ambiguous.read(before=batch_id, among=changed.select("event_day", "field"))
         current = changed.unionByName(namesakes.join(changed, "name", "left_anti"))
@@ -95,52 +109,88 @@ class _ServedCounts:
         self.store.upsert(section, _entries(fields, F.lit(self.key), F.col("field"), F.col("click_count")), batch_id)
 
 
-class Blacklist:
-    """Serves the banned users and the fraud counters of a ``FraudGate``."""
+def _members(users: DataFrame) -> DataFrame:
+    return _entries(users, F.lit(serving.BLACKLIST_KEY), F.col("userid"), F.lit(1))
 
-    def __init__(self, folder: Folder, store: ServingStore):
+
+class Blacklist(Output):
+    """Serves the banned users of a gate that never pardons."""
+
+    def __init__(self, store: ServingStore):
         self.store = store
-        self._counters = _ServedCounts(folder, store, serving.USER_COUNTS_KEY, COUNTER)
 
     def update(self, batch: GatedBatch) -> None:
-        banned = _entries(batch.bans, F.lit(serving.BLACKLIST_KEY), F.col("userid"), F.lit(1))
-        together(
-            batch.records.sparkSession,
-            partial(self.store.upsert, serving.BLACKLIST_KEY, banned, batch.id),
-            partial(self._counters.serve, batch.counters, batch.id),
-        )
+        if not batch.bans.isEmpty():
+            self.store.upsert(serving.BLACKLIST_KEY, _members(batch.bans), batch.id)
+
+
+class EditedBlacklist(Output):
+    """Serves the users who are listed after all bans and edits so far, as a whole and whenever there is a new one."""
 
+    def __init__(self, store: ServingStore, gate: LedgerGate):
+        self.store = store
+        self.gate = gate
+        self._served: int | None = None
+
+    def update(self, batch: GatedBatch) -> None:
+        self.serve()
+
+    def serve(self) -> None:
+        changes = self.gate.changes()
+        # Bans and edits are only ever added, so their number names a version of the list.
+        version = changes.count()
+        if version != self._served:
+            standings = changes.groupBy("userid").agg(F.expr("max_by(banned, turn) AS listed"))
+            self.store.replace(serving.BLACKLIST_KEY, _members(standings.where("listed")), version)
+            self._served = version
 
-class DailyCounts:
+
+class FraudCounters(Output):
+    """Serves the admitted clicks per day, user and ad."""
+
+    counted_by = COUNTER
+
+    def __init__(self, folder: Folder, store: ServingStore):
+        self._served = _ServedCounts(folder, store, serving.USER_COUNTS_KEY, self.counted_by)
+
+    def update(self, batch: GatedBatch) -> None:
+        self._served.serve(batch.admitted_totals(self.counted_by), batch.id)
+
+
+class DailyCounts(Output):
     """Running totals of admitted clicks per day, area, city and ad. They never expire."""
 
+    counted_by = ("event_day", "area", "city", "adid")
+
     def __init__(self, folder: Folder, store: ServingStore):
-        keys = ["event_day", "area", "city", "adid"]
         schema = "event_day date, area string, city string, adid string, click_count bigint"
-        self.table = CountTable(folder / "daily_counts", schema, keys, "event_day")
-        self._served = _ServedCounts(folder, store, serving.CITY_COUNTS_KEY, keys)
+        self.table = KeyedTable(folder / "daily_counts", schema, self.counted_by, "event_day")
+        self._served = _ServedCounts(folder, store, serving.CITY_COUNTS_KEY, self.counted_by)
 
     def update(self, batch: GatedBatch) -> None:
-        self._served.serve(self.table.add(daily_ad_counts(batch.admitted), batch.id), batch.id)
+        totals = batch.admitted_totals(self.counted_by)
+        writers = (self.table.upsert, self._served.serve)
+        together(totals.sparkSession, *(partial(write, totals, batch.id) for write in writers))
 
 
-class TopAds:
+class TopAds(Output):
     """The ``n`` most clicked ads of every day and area, served as JSON under one key per day."""
 
+    counted_by = ("event_day", "area", "adid")
+
     def __init__(self, folder: Folder, store: ServingStore, n: int = 3):
         self.store = store
         schema = "event_day date, area string, adid string, click_count bigint"
-        self._totals = CountTable(folder / "area_counts", schema, ["event_day", "area", "adid"], "event_day")
         self.leaders = Leaderboard(folder / "top_ads", schema, ["event_day", "area"], "adid", n)
 
     def update(self, batch: GatedBatch) -> None:
-        leaders = self.leaders.update(self._totals.add(area_ad_counts(batch.admitted), batch.id), batch.id)
+        leaders = self.leaders.update(batch.admitted_totals(self.counted_by), batch.id)
         lists = leaders.groupBy("event_day", "area").agg(counts_json("rank", "adid", "click_count").alias("ads"))
         key = joined_name(f"'{serving.TOP_ADS_KEY}'", "event_day")
         self.store.upsert(serving.TOP_ADS_KEY, _entries(lists, key, F.col("area"), F.col("ads")), batch.id)
 
 
-class WindowTrend:
+class WindowTrend(Output):
     """Each ad's admitted clicks per minute in every sliding window of ``event_time`` or ``arrival_time``."""
 
     def __init__(self, folder: Folder, window_minutes: int = 3, slide_minutes: int = 1, clock: str = "event_time"):
@@ -154,10 +204,10 @@ class WindowTrend:
         self.table.add(self._count(batch.admitted), batch.id)
 
 
-class RecentTrend:
+class RecentTrend(Output):
     """Each ad's admitted clicks per event minute in the last ``minutes``, served as a whole.
 
-    "Now" is the latest arrival of any record, so a replay shows what the live run showed, and a click that
+    "Now" is the latest arrival in any batch, so a replay shows what the live run showed, and a click that
     is dated ahead neither moves the window nor shows before its time.
     """
 
@@ -167,14 +217,22 @@ class RecentTrend:
         schema = "minute bigint, adid string, click_count bigint"
         self._counts = CountTable(folder / "minute_counts", schema, ["minute", "adid"], "minute")
         self.table = SnapshotTable(folder / "recent_trend", "adid string, click_count bigint, trend string")
+        self._clock = SnapshotTable(folder / "trend_clock", "minute bigint")
 
     def update(self, batch: GatedBatch) -> None:
-        clock = batch.records.agg(F.max(span_number("arrival_time", MINUTE)))
         count = partial(self._counts.add, minute_counts(batch.admitted), batch.id)
-        (now,), _ = together(batch.records.sparkSession, clock.first, count)
+        now, _ = together(batch.records.sparkSession, partial(self._advance_clock, batch), count)
         if now is None:
             return
         recent = self._counts.read(before=batch.id + 1).where(f"minute BETWEEN {now - self.minutes + 1} AND {now}")
         lines = self.table.replace(trend_lines(recent), batch.id)
         entries = _entries(lines, F.lit(serving.TREND_KEY), F.col("adid"), F.col("trend"))
         self.store.replace(serving.TREND_KEY, entries, batch.id)
+
+    def _advance_clock(self, batch: GatedBatch) -> int | None:
+        arrivals = batch.records.select(span_number("arrival_time", MINUTE), F.lit(False))
+        both = self._clock.read().selectExpr("minute", "true AS stored").union(arrivals)
+        now, before = both.selectExpr("max(minute)", "max(minute) FILTER (WHERE stored)").first()
+        if now != before:
+            self._clock.replace(both.sparkSession.range(now, now + 1, numPartitions=1).toDF("minute"), batch.id)
+        return now

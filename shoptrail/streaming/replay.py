@@ -1,20 +1,40 @@
-"""Feeding an archived ad log to the streaming jobs."""
+"""Feeding the ad log to the streaming jobs, which always end up following the table itself."""
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from shoptrail.functions.times import MINUTE, span_number
-from shoptrail.operators.joins import estimated_bytes, lookup
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import rank_all
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.schemas import SCHEMAS
 from shoptrail.sources.scratch import counted_checkpoint
 from shoptrail.sources.tables import read_table, stream_table
 
-# A backlog is worked off in micro-batches of about this size on disk.
-BYTES_PER_BATCH = 256 * 2**30
+_FILE = "_metadata.file_path AS file"
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a job takes in the ad log.
+
+    With ``every``, such as ``3 seconds``, it follows the table live until it is stopped; otherwise it catches up.
+    A backlog is one micro-batch, unless it is split. ``bytes_per_batch`` splits it between files, which suits files
+    that were written in order of arrival. ``deliveries`` suits any archive: a first run copies it into so many
+    parts by arrival time. ``reader_options`` are ``name=value`` settings for the stream's reader.
+    """
+
+    every: str | None = None
+    deliveries: int | None = None
+    bytes_per_batch: int | None = None
+    reader_options: Sequence[str] = ()
+
+
+def named_values(settings: Sequence[str]) -> dict[str, str]:
+    """``name=value`` texts as a dictionary."""
+    return dict(setting.split("=", 1) for setting in settings)
 
 
 class Inbox:
@@ -46,23 +66,25 @@ def cut_into_deliveries(records: DataFrame, folder: Folder, count: int) -> list[
     return [folder / name for name in folder.names() if name.startswith("delivery=")]
 
 
-def replay_ad_log(source: str, folder: Folder, deliveries: int | None = None) -> Iterator[DataFrame]:
-    """Yield the log's stream once per delivery; the caller runs its query to the end each time.
+def replay_ad_log(source: str, folder: Folder, pace: Pace) -> Iterator[tuple[DataFrame, str | None]]:
+    """Yield streams of the log, each with the interval to run it at; the caller runs its query to the end each time.
 
-    As one delivery, the table is followed where it lies, along with files that are added later. Several
-    deliveries cost a copy of the archive as it is now, but bound the size of a micro-batch and the work lost
-    in a stop. By default there is one per ``BYTES_PER_BATCH``. A job goes on the way it began.
+    The last stream follows the table. If the archive was cut into deliveries, these come first, and the last
+    stream leaves out the files that the cut covered, so every record comes once however the job is resumed.
     """
-    records = read_table(folder.spark, source, "ads_log")
-    deliveries = deliveries or math.ceil(estimated_bytes(records) / BYTES_PER_BATCH)
-    in_place, waiting = folder / "follows-in-place", folder / "waiting"
-    if in_place.exists() or (deliveries <= 1 and not waiting.exists()):
-        in_place.create()
-        yield stream_table(folder.spark, source, "ads_log")
-        return
-    inbox = Inbox(folder / "inbox")
-    if inbox.folder.exists():
-        yield inbox.stream()
-    for delivery in cut_into_deliveries(records, waiting, deliveries):
-        inbox.receive(delivery, delivery.path.rpartition("=")[2])
-        yield inbox.stream()
+    spark, covered, following = folder.spark, folder / "covered_files", folder / "follows_the_table"
+    if not following.exists() and (pace.deliveries or covered.exists()):
+        archive, waiting, inbox = read_table(spark, source, "ads_log"), folder / "waiting", Inbox(folder / "inbox")
+        if not (waiting / "_SUCCESS").exists():
+            archive.selectExpr(_FILE).distinct().write.mode("overwrite").parquet(covered.path)
+        if inbox.folder.exists():
+            yield inbox.stream(), None
+        for delivery in cut_into_deliveries(archive, waiting, pace.deliveries or 1):
+            inbox.receive(delivery, delivery.path.rpartition("=")[2])
+            yield inbox.stream(), None
+    following.create()
+    records = stream_table(spark, source, "ads_log", pace.bytes_per_batch, named_values(pace.reader_options))
+    if covered.exists():
+        delivered = spark.read.parquet(covered.path)
+        records = records.selectExpr("*", _FILE).join(delivered, "file", "left_anti").drop("file")
+    yield records, pace.every

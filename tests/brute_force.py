@@ -1,6 +1,7 @@
 """The rules as plain loops over all rows, for results that SQL can't state."""
 
 import datetime as dt
+import json
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
@@ -18,6 +19,28 @@ class GateRun:
     admitted: Counter = field(default_factory=Counter)
     dropped: Counter = field(default_factory=Counter)
     bans: Counter = field(default_factory=Counter)
+    listed: set[str] = field(default_factory=set)
+    clicks: list[tuple] = field(default_factory=list)
+
+    def served(self, now: dt.datetime) -> list[tuple]:
+        """The serving store after the run."""
+        counts, ads, minutes = Counter(), defaultdict(Counter), defaultdict(Counter)
+        for time, area, city, user, ad in self.clicks:
+            day, minute = time.date(), time.replace(second=0, microsecond=0)
+            counts.update([("date-user-ads", f"{day}:{user}:{ad}"), ("day-area-city-ads", f"{day}:{area}:{city}:{ad}")])
+            ads[f"top3_ads_per_day:{day}", area][ad] += 1
+            if minute <= now < minute + dt.timedelta(minutes=3):
+                minutes["last_hour_ads_click", ad][minute] += 1
+
+        def as_json(pairs: Iterable[tuple]) -> str:
+            return json.dumps([dict([pair]) for pair in pairs], separators=(",", ":"), ensure_ascii=False)
+
+        return [
+            *(("blackList", user, "1") for user in self.listed),
+            *((*key, str(count)) for key, count in counts.items()),
+            *((*key, as_json(sorted(own.items(), key=lambda ad: (-ad[1], ad[0]))[:3])) for key, own in ads.items()),
+            *((*key, as_json((f"{at:%H:%M}", own[at]) for at in sorted(own))) for key, own in minutes.items()),
+        ]
 
     def tallies(self) -> list[tuple]:
         return [
@@ -31,25 +54,30 @@ def run_gate(
     """The fraud gate, one tick after the other."""
     ticks = defaultdict(list)
     for record in records:
-        if click := re.match(r"([0-9]{1,13}) [^ ]+ [^ ]+ ([^ ]+) ([^ ]+)", record["value"] or ""):
-            day = (EPOCH + dt.timedelta(milliseconds=int(click[1]))).date()
-            ticks[(record["arrival_time"] - EPOCH) // TICK].append(
-                (click[2], separator.join([str(day), click[2], click[3]]))
-            )
+        if found := re.match(r"([0-9]{1,13}) ([^ ]+) ([^ ]+) ([^ ]+) ([^ ]+)", record["value"] or ""):
+            time, (area, city, user, ad) = EPOCH + dt.timedelta(milliseconds=int(found[1])), found.groups()[1:]
+            counter = separator.join([str(time.date()), user, ad])
+            ticks[(record["arrival_time"] - EPOCH) // TICK].append((user, counter, (time, area, city, user, ad)))
 
     run = GateRun(Counter({row["counter_field"]: row["counter_value"] for row in carried}))
-    waiting, listed = sorted(edits, key=lambda edit: (edit["edited_at"], edit["edit_id"])), set()
-    for tick, clicks in sorted(ticks.items()):
-        while waiting and waiting[0]["edited_at"] <= EPOCH + tick * TICK:
+    waiting = sorted(edits, key=lambda edit: (edit["edited_at"], edit["edit_id"]))
+
+    def apply_edits(until: dt.datetime) -> None:
+        while waiting and waiting[0]["edited_at"] <= until:
             edit = waiting.pop(0)
-            (listed.add if edit["banned"] else listed.discard)(edit["userid"])
-        admitted = [(user, counter) for user, counter in clicks if user not in listed]
-        run.dropped.update(user for user, _ in clicks if user in listed)
-        run.admitted.update(user for user, _ in admitted)
-        run.counters.update(counter for _, counter in admitted)
-        offenders = {user for user, counter in admitted if run.counters[counter] > threshold}
+            (run.listed.add if edit["banned"] else run.listed.discard)(edit["userid"])
+
+    for tick, clicks in sorted(ticks.items()):
+        apply_edits(EPOCH + tick * TICK)
+        admitted = [click for click in clicks if click[0] not in run.listed]
+        run.dropped.update(user for user, *_ in clicks if user in run.listed)
+        run.admitted.update(user for user, *_ in admitted)
+        run.counters.update(counter for _, counter, _ in admitted)
+        run.clicks += [fields for *_, fields in admitted]
+        offenders = {user for user, counter, _ in admitted if run.counters[counter] > threshold}
         run.bans.update(offenders)
-        listed |= offenders
+        run.listed |= offenders
+    apply_edits(dt.datetime.max)
     return run
 
 

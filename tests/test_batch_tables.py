@@ -71,6 +71,13 @@ def test_a_snapshot_shows_only_its_newest_version(folder, rows):
     assert rows_of(table.read()) == []
 
 
+def test_a_log_never_lists_its_folders_to_commit(folder, rows, monkeypatch):
+    monkeypatch.setattr(batch_tables, "FOLD_WIDTH", 1)
+    monkeypatch.delattr(type(folder), "names")
+    table = LogTable(folder, SCHEMA)
+    assert [table.append(rows((1, "a", batch)), batch).count() for batch in range(3)] == [1, 1, 1]
+
+
 def test_folding_keeps_the_contents_and_few_folders(folder, rows, monkeypatch):
     monkeypatch.setattr(batch_tables, "FOLD_WIDTH", 2)
     counts, history = CountTable(folder / "counts", SCHEMA, KEYS, "day"), HistoryTable(folder / "history", SCHEMA)

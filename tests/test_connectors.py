@@ -2,12 +2,13 @@
 
 import sqlite3
 from contextlib import closing
+from unittest.mock import Mock
 
 import pytest
 
+from shoptrail.jobs import streams
 from shoptrail.sources import broker, serving
 from shoptrail.sources.tables import stream_table
-from shoptrail.streaming.app import start_ad_app
 from tests.support import assert_matches_statement, rows_of, table_of
 
 
@@ -63,16 +64,26 @@ def contents(database: str) -> list[tuple]:
         return connection.execute("SELECT * FROM store ORDER BY key, field").fetchall()
 
 
-def test_the_live_app_fills_a_key_value_store_from_broker_messages(spark, awkward, folder, store, database):
+def test_the_live_job_fills_the_store_from_broker_messages(spark, awkward, folder, store, database, monkeypatch):
+    def stop_when_caught_up(query) -> None:
+        try:
+            query.processAllAvailable()
+            assert query.isActive
+        finally:
+            query.stop()
+
     messages = stream_table(spark, awkward, "ads_log").selectExpr(
         "binary(value) AS value", "shard AS partition", "record_id AS offset", "arrival_time AS timestamp"
     )
-    app = start_ad_app(broker.as_ad_records(messages), folder, store, every="1 second")
-    try:
-        app.processAllAvailable()
-        assert app.isActive
-    finally:
-        app.stop()
+    subscribe = Mock(return_value=messages)
+    monkeypatch.setattr(streams, "read_ad_topic", subscribe)
+    monkeypatch.setattr(streams, "run_to_end", stop_when_caught_up)
+    monkeypatch.setattr(serving.KeyValueStore, "from_url", lambda url: store)
+    # The addresses are made up for the test.
+    streams.stream_broker_to_store(
+        spark, "broker.invalid", target=folder.path, store_url="store.invalid", reader_options=["kafka.group.id=ads"]
+    )
+    subscribe.assert_called_once_with(spark, "broker.invalid", "ads_log", {"kafka.group.id": "ads"})
     entries = table_of(spark, contents(database), "store_key string, field string, value string, kind string")
     assert_matches_statement(entries.drop("kind"), "realtime_ad_app", awkward)
     assert rows_of(entries.where("kind = 'set'").select("store_key").distinct()) == [(serving.BLACKLIST_KEY,)]
@@ -87,6 +98,12 @@ def test_replacing_a_key_leaves_no_stale_fields(spark, store, database):
     assert contents(database) == []
 
 
+def test_a_replaced_blacklist_is_still_a_set(spark, store, database):
+    entries = table_of(spark, [(serving.BLACKLIST_KEY, "u", "1")], "store_key string, field string, value string")
+    store.replace(serving.BLACKLIST_KEY, entries, 0)
+    assert contents(database) == [(serving.BLACKLIST_KEY, "u", "1", "set")]
+
+
 def test_a_new_subscription_starts_at_the_newest_offset():
     # The broker's address is made up for the test.
     options = broker.subscription("broker.invalid:9092")

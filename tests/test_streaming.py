@@ -10,14 +10,13 @@ import pytest
 from shoptrail.cli import JOBS
 from shoptrail.jobs import streams
 from shoptrail.jobs.sql import statement_names
-from shoptrail.operators.joins import estimated_bytes
 from shoptrail.plans.ad_bans import BanRule, drop_blacklisted
 from shoptrail.plans.ad_log import ad_clicks
 from shoptrail.sources import serving
-from shoptrail.sources.tables import read_table, stream_table
+from shoptrail.sources.tables import stream_table
 from shoptrail.streaming import gate, replay
 from shoptrail.streaming.ad_monitors import ClosedDayCounts
-from shoptrail.streaming.app import start_ad_app
+from shoptrail.streaming.app import AdApp
 from shoptrail.streaming.ledger import LedgerGate
 from shoptrail.streaming.outputs import Quarantine
 from shoptrail.streaming.runner import run_to_end, start_batches
@@ -88,17 +87,49 @@ def test_an_archive_can_be_cut_into_deliveries_and_run_again(spark, awkward, fol
     for _ in range(2):
         admitted = streams.stream_admitted_clicks(spark, awkward, target=folder.path, pace=streams.Pace(deliveries=3))
     assert_matches_statement(admitted, "stream_admitted_clicks", awkward)
-    assert len((folder / "admitted_clicks").names()) == 3
+    assert spark.read.parquet((folder / "admitted_clicks").path).select("batches").distinct().count() == 3
     reasons = Quarantine(folder).table.read().select("reject_reason").distinct()
     assert rows_of(reasons) == [("bad_time",), ("blank_field",), ("empty",), ("short",)]
 
 
-def test_a_large_archive_is_cut_by_itself_and_a_stop_loses_no_delivery(spark, awkward, folder, monkeypatch):
-    monkeypatch.setattr(replay, "BYTES_PER_BATCH", estimated_bytes(read_table(spark, awkward, "ads_log")) - 1)
-    next(replay.replay_ad_log(awkward, folder))
+def test_a_stop_loses_no_delivery(spark, awkward, folder):
+    next(replay.replay_ad_log(awkward, folder, replay.Pace(deliveries=2)))
     clicks = streams.stream_dedup_ad_clicks(spark, awkward, target=folder.path)
     assert_matches_statement(clicks, "stream_dedup_ad_clicks", awkward)
-    assert len((folder / "distinct_clicks").names()) == 2
+
+
+@pytest.mark.parametrize("every", [None, "1 second"])
+def test_files_added_after_a_cut_are_read_once(resume, monkeypatch, every):
+    def stop_when_caught_up(query) -> None:
+        query.processAllAvailable()
+        query.stop()
+
+    clicks = [record(number, 60 * number) for number in range(15)]
+    resume(streams.stream_admitted_clicks, {"ads_log": clicks[:10]}, pace=replay.Pace(deliveries=2))
+    monkeypatch.setattr(streams, "run_to_end", stop_when_caught_up)
+    admitted = resume(streams.stream_admitted_clicks, {"ads_log": clicks[10:]}, pace=replay.Pace(every))
+    assert rows_of(admitted.select("record_id")) == list(zip(range(15)))
+
+
+def test_reader_options_reach_the_source_and_each_batch_is_previewed(source, resume, capsys):
+    deliver(source, "ads_log", [record(1, 0, "first"), record(2, 1, "unshown")])
+    pace = replay.Pace(reader_options=["maxFilesPerTrigger=1"])
+    resume(streams.realtime_ad_app, {"ads_log": [record(3, 2, "second")]}, pace=pace, preview=1)
+    shown = capsys.readouterr().out
+    assert "first" in shown and "second" in shown and "unshown" not in shown
+
+
+def test_a_lagging_delivery_keeps_the_clock_and_the_totals(resume):
+    rule = BanRule(threshold=2)
+    clicks = [record(number, arrives) for number, arrives in enumerate([0, 0.5, 1, 4, 4.5])]
+    resume(streams.realtime_ad_app, {"ads_log": [*clicks, record(8, 61, "v", "8")]}, rule=rule)
+    served = rows_of(resume(streams.realtime_ad_app, {"ads_log": [record(9, 2)]}, rule=rule))
+    keys = (serving.USER_COUNTS_KEY, serving.CITY_COUNTS_KEY, serving.TREND_KEY)
+    assert [[value for key, _, value in served if key == wanted] for wanted in keys] == [
+        ["4", "1"],
+        ["4", "1"],
+        ['[{"12:00":4}]', '[{"12:01":1}]'],
+    ]
 
 
 def test_a_batch_that_fails_halfway_is_counted_once(spark, awkward, source, folder):
@@ -112,7 +143,7 @@ def test_a_batch_that_fails_halfway_is_counted_once(spark, awkward, source, fold
             super().upsert(section, entries, batch_id)
 
     def run() -> None:
-        run_to_end(start_ad_app(stream_table(spark, str(source), "ads_log"), folder, store))
+        run_to_end(*AdApp(folder, store).start(stream_table(spark, str(source), "ads_log")))
 
     store = UnreliableStore(folder / "serving")
     first, second, third = ad_deliveries(awkward)
@@ -167,6 +198,27 @@ def test_edits_are_taken_up_between_batches(awkward, resume):
     assert_same_rows(rows_of(tallies), expected.tallies())
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_the_moderated_app_serves_what_a_plain_loop_does(spark, request, data):
+    source = request.getfixturevalue(data)
+    records, edits = (stored_rows(source, table) for table in ("ads_log", "blacklist_edits"))
+    now = max((record["arrival_time"] for record in records), default=NOON)
+    expected = run_gate(records, edits, separator=" ").served(now)
+    assert_same_rows(rows_of(streams.moderated_ad_app(spark, source)), expected)
+
+
+def test_a_ban_between_batches_changes_the_served_counts_and_a_pardon_needs_no_click(resume):
+    def served(**tables: list) -> list[tuple]:
+        entries = resume(streams.moderated_ad_app, tables)
+        return [entry[1:] for entry in rows_of(entries) if entry[0] in (serving.BLACKLIST_KEY, serving.CITY_COUNTS_KEY)]
+
+    field = "2019-12-25:North:Alba:7"
+    ban, pardon = ((number, "u", number == 1, NOON + dt.timedelta(seconds=6 * number)) for number in (1, 2))
+    assert served(ads_log=[record(1, 0)], blacklist_edits=[]) == [(field, "1")]
+    assert served(ads_log=[record(2, 6), record(3, 6, "v")], blacklist_edits=[ban]) == [("u", "1"), (field, "2")]
+    assert served(blacklist_edits=[pardon]) == [(field, "2")]
+
+
 def test_a_repeated_delivery_changes_no_counter(awkward, at_scale, source, resume):
     carried = stored_rows(awkward, "carried_counters")
     deliver(source, "carried_counters", carried)
