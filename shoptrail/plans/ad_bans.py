@@ -18,7 +18,7 @@ from shoptrail.functions.reshaping import fixed_rows
 from shoptrail.functions.times import span_number
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_n_per_group
-from shoptrail.sources.scratch import checkpoint, counted_checkpoint
+from shoptrail.sources.scratch import counted_checkpoint
 
 COUNTER = ["event_day", "userid", "adid"]
 
@@ -51,51 +51,55 @@ def peak_counts(clicks: DataFrame) -> DataFrame:
     return user_ad_daily_counts(clicks).groupBy("userid").agg(F.expr("max(click_count) AS peak_count"))
 
 
-def _tick_counts(clicks: DataFrame, rule: BanRule) -> DataFrame:
-    return clicks.groupBy(*COUNTER, rule.tick().alias("tick")).agg(F.expr("count(*) AS clicks"))
+def _ticks_over_threshold(clicks: DataFrame, rule: BanRule) -> DataFrame:
+    """A counter's ``level`` after each ``tick`` that leaves it above the threshold.
 
-
-def _with_level(tick_counts: DataFrame) -> DataFrame:
-    """Add each counter's ``level`` after the tick. However hot a counter is, it has one row per tick."""
-    return tick_counts.withColumn("level", F.sum("clicks").over(Window.partitionBy(*COUNTER).orderBy("tick")))
+    Only the few counters that end above it are put in order, and however hot one is, it has one row per tick.
+    """
+    over, over_count = counted_checkpoint(user_ad_daily_counts(clicks).where(F.col("click_count") > rule.threshold))
+    return (
+        lookup(clicks, over, COUNTER, "left_semi", over_count)
+        .groupBy(*COUNTER, rule.tick().alias("tick"))
+        .count()
+        .withColumn("level", F.sum("count").over(Window.partitionBy(*COUNTER).orderBy("tick")))
+        .where(F.col("level") > rule.threshold)
+    )
 
 
-def _with_ban_tick(rows: DataFrame, tick_counts: DataFrame, rule: BanRule) -> DataFrame:
-    over = _with_level(tick_counts).where(F.col("level") > rule.threshold)
-    bans, ban_count = counted_checkpoint(over.groupBy("userid").agg(F.expr("min(tick) AS ban_tick")))
-    return lookup(rows, bans, "userid", "left", ban_count)
+def _with_ban_tick(clicks: DataFrame, rule: BanRule) -> DataFrame:
+    """Add each click's ``tick`` and its user's ``ban_tick``, if any."""
+    first_ticks = _ticks_over_threshold(clicks, rule).groupBy("userid").agg(F.expr("min(tick) AS ban_tick"))
+    bans, ban_count = counted_checkpoint(first_ticks)
+    return lookup(clicks.withColumn("tick", rule.tick()), bans, "userid", "left", ban_count)
 
 
 def admitted_clicks(clicks: DataFrame, rule: BanRule = STANDARD_RULE) -> DataFrame:
     """The clicks of an archived log that the live gate would have let through."""
-    judged = _with_ban_tick(clicks.withColumn("tick", rule.tick()), _tick_counts(clicks, rule), rule)
-    return judged.where("ban_tick IS NULL OR tick <= ban_tick").selectExpr(*clicks.columns)
+    return _with_ban_tick(clicks, rule).where("ban_tick IS NULL OR tick <= ban_tick").selectExpr(*clicks.columns)
 
 
 def ad_blacklist(clicks: DataFrame, rule: BanRule = STANDARD_RULE) -> DataFrame:
     """The users that an archived log bans, with the time and their admitted and dropped clicks."""
-    counts = checkpoint(_tick_counts(clicks, rule))
     return (
-        _with_ban_tick(counts, counts, rule)
+        _with_ban_tick(clicks, rule)
         .where("ban_tick IS NOT NULL")
         .groupBy("userid", rule.end_of("ban_tick").alias("banned_at"))
         .agg(
-            F.expr("sum(if(tick <= ban_tick, clicks, 0)) AS admitted_clicks"),
-            F.expr("sum(if(tick > ban_tick, clicks, 0)) AS dropped_clicks"),
+            F.expr("count_if(tick <= ban_tick) AS admitted_clicks"),
+            F.expr("count_if(tick > ban_tick) AS dropped_clicks"),
         )
     )
 
 
 def fraud_cost_per_ad(clicks: DataFrame, rule: BanRule = STANDARD_RULE) -> DataFrame:
     """Per day and ad: all clicks, the admitted ones, and the clean ones, whose users are never banned."""
-    counts = checkpoint(_tick_counts(clicks, rule))
     return (
-        _with_ban_tick(counts, counts, rule)
+        _with_ban_tick(clicks, rule)
         .groupBy("event_day", "adid")
         .agg(
-            F.expr("sum(clicks) AS raw_clicks"),
-            F.expr("sum(if(tick > ban_tick, 0, clicks)) AS admitted_clicks"),
-            F.expr("sum(if(ban_tick IS NULL, clicks, 0)) AS clean_clicks"),
+            F.expr("count(*) AS raw_clicks"),
+            F.expr("count(*) - count_if(tick > ban_tick) AS admitted_clicks"),
+            F.expr("count_if(ban_tick IS NULL) AS clean_clicks"),
         )
     )
 
@@ -105,15 +109,14 @@ def threshold_sweep(
 ) -> DataFrame:
     """What each threshold would ban and drop, and how the banned users were judged, from one pass."""
     thresholds = sorted(set(map(int, thresholds)))
-    counts = checkpoint(_tick_counts(clicks, BanRule(tick_seconds=tick_seconds)))
+    rule = BanRule(thresholds[0], tick_seconds)
     bans, ban_count = counted_checkpoint(
-        _with_level(counts)
-        .where(F.col("level") > thresholds[0])
+        _ticks_over_threshold(clicks, rule)
         .groupBy("userid")
         .agg(*(F.expr(f"min(if(level > {limit}, tick, NULL)) AS ban_{limit}") for limit in thresholds))
     )
-    dropped = [F.expr(f"sum(if(tick > ban_{limit}, clicks, 0)) AS dropped_{limit}") for limit in thresholds]
-    users = lookup(counts, bans, "userid", row_count=ban_count).groupBy(*bans.columns).agg(*dropped)
+    dropped = [F.count_if(rule.tick() > F.col(f"ban_{limit}")).alias(f"dropped_{limit}") for limit in thresholds]
+    users = lookup(clicks, bans, "userid", row_count=ban_count).groupBy(*bans.columns).agg(*dropped)
     outcomes = [
         {
             "threshold": limit,

@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide whether a report scales."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from shoptrail.operators import sequences
 from shoptrail.operators.ranking import top_n_per_group
-from shoptrail.plans import categories, pages, products, tasks
+from shoptrail.plans import ad_bans, categories, pages, products, quality, tasks
 from shoptrail.plans.actions import STANDARD_AUDIENCE, filter_actions
-from shoptrail.sources.tables import read_tables
+from shoptrail.plans.ad_log import ad_clicks
+from shoptrail.sources.schemas import SHOP_TABLES
+from shoptrail.sources.tables import read_table, read_tables
 from tests.support import plan_of
 
 
@@ -57,6 +61,27 @@ def test_busy_sessions_are_sorted_in_slices(reports, at_scale):
     assert re.search(r"hashpartitioning\(session_id#\d+, _slice", plan_of(reports()["pages"]))
 
 
+@pytest.mark.parametrize("report", ["areas", "audit"])
+def test_large_dimensions_cost_one_probe_and_at_most_two_scans(spark, awkward, at_scale, report):
+    actions, users, catalog, cities = read_tables(spark, awkward, *SHOP_TABLES)
+    with (
+        patch.object(type(actions), "sample", autospec=True, side_effect=type(actions).sample) as probes,
+        patch.object(sequences, "checkpoint", side_effect=sequences.checkpoint) as checkpoints,
+    ):
+        if report == "areas":
+            result = pages.area_page_conversion(actions, users, cities, STANDARD_AUDIENCE)
+        else:
+            result = quality.failing_actions(actions, users, catalog, cities)
+    plans = "".join(map(plan_of, [result, *(call.args[0] for call in checkpoints.call_args_list)]))
+    assert probes.call_count == 1 and "_salt" in plans
+    assert 1 <= len(re.findall("ReadSchema: .*session_id", plans)) <= 2
+
+
+def test_the_log_is_judged_without_being_sorted(spark, awkward):
+    judged = ad_bans.fraud_cost_per_ad(ad_clicks(read_table(spark, awkward, "ads_log")))
+    assert not re.search("Sort|Window", plan_of(judged))
+
+
 def test_keeping_ties_still_cuts_groups_before_the_shuffle(spark):
     leaders = top_n_per_group(spark.range(100).selectExpr("id", "id % 3 AS key"), ["key"], ["id"], 3, ties=True)
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(leaders))
