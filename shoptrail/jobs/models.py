@@ -32,11 +32,12 @@ def learn_session_payment(spark: SparkSession, source: str, *, cutoff: str = "20
 
 
 def learn_product_recommendations(
-    spark: SparkSession, source: str, *, cutoff: str = "2019-12-23", n: int = 10
+    spark: SparkSession, source: str, *, cutoff: str = "2019-12-23", n: int = 10, neighbours: int = 20
 ) -> DataFrame:
-    """Recommend to every user products that they haven't clicked yet."""
+    """Recommend to every user products that they haven't clicked yet, among the nearest neighbours of their own."""
     actions = timed_actions(read_table(spark, source, "user_visit_action"))
-    return recommend_products(actions.where(F.col("action_time") < dt.date.fromisoformat(cutoff).isoformat()), n)
+    earlier = actions.where(F.col("action_time") < dt.date.fromisoformat(cutoff).isoformat())
+    return recommend_products(earlier, n, neighbours)
 
 
 def learn_user_segments(spark: SparkSession, source: str, *, segments: int = 8) -> DataFrame:

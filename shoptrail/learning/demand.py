@@ -1,11 +1,10 @@
 """Next week's daily clicks per category.
 
 One category's days are too noisy to extrapolate. So the whole shop is forecast, from its level, trend
-and weekday pattern, and each category gets its recent share of that.
+and weekday pattern, and each category gets its recent share of that. All days count, older ones less.
 """
 
 import datetime as dt
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from shoptrail.plans.actions import timed_actions
 from shoptrail.sources.scratch import checkpoint, measured_checkpoint
 
 _WEEK = 7
-_HISTORY_DAYS = 8 * _WEEK
+_HABIT_HALF_LIFE_WEEKS = 8
 _SHARE_HALF_LIFE_DAYS = 4 * _WEEK
 
 
@@ -29,8 +28,10 @@ def forecast_category_clicks(actions: DataFrame, first_day: dt.date) -> DataFram
     clicks = timed_actions(actions.where(HAS_CATEGORY_CLICK))
     daily = checkpoint(clicks.groupBy(F.expr("click_category_id AS category_id"), day).count())
 
-    history = np.zeros(_HISTORY_DAYS)
-    for number, total in daily.where(F.col("day").between(-_HISTORY_DAYS, -1)).groupBy("day").sum("count").collect():
+    # One row per day of the calendar.
+    totals = dict(daily.where("day < 0").groupBy("day").sum("count").collect())
+    history = np.zeros(-(min(totals, default=-1) // _WEEK) * _WEEK)
+    for number, total in totals.items():
         history[number] = total
     categories, measures = measured_checkpoint(
         daily.groupBy("category_id")
@@ -56,15 +57,24 @@ def forecast_week(daily_totals: np.ndarray) -> np.ndarray:
     weeks = daily_totals.reshape(-1, _WEEK)
     open_weeks = weeks[np.median(weeks, axis=1) > 0]
     if not len(open_weeks):
-        return np.full(_WEEK, weeks[-1].mean())
-    pattern = np.median(open_weeks / np.median(open_weeks, axis=1, keepdims=True), axis=0)
+        return np.full(_WEEK, np.average(weeks.mean(axis=1), weights=_fading(len(weeks))))
+    weights = _fading(len(open_weeks))
+    pattern = _median(open_weeks / np.median(open_weeks, axis=1, keepdims=True), weights)
     if not pattern.any():
         return open_weeks[-1]
     levels = np.median(open_weeks[:, pattern > 0] / pattern[pattern > 0], axis=1)
     weeks_ago = np.arange(len(levels), 0, -1)
-    slopes = [
-        (levels[later] - levels[earlier]) / (later - earlier) for earlier, later in combinations(range(len(levels)), 2)
-    ]
-    trending = np.median(levels + np.median(slopes or [0]) * weeks_ago)
+    earlier, later = np.triu_indices(len(levels), 1)
+    slopes = (levels[later] - levels[earlier]) / (later - earlier)
+    slope = _median(slopes, weights[earlier] * weights[later]) if len(slopes) else 0
+    trending = _median(levels + slope * weeks_ago, weights)
     steady = np.average(levels, weights=0.5**weeks_ago)
     return pattern * max((trending + steady) / 2, 0)
+
+
+def _fading(weeks: int) -> np.ndarray:
+    return 0.5 ** (np.arange(weeks)[::-1] / _HABIT_HALF_LIFE_WEEKS)
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.quantile(values, 0.5, axis=0, weights=weights, method="inverted_cdf")

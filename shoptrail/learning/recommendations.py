@@ -30,8 +30,9 @@ def related_products(actions: DataFrame, neighbours: int) -> DataFrame:
 def recommend_products(actions: DataFrame, n: int = 10, neighbours: int = 20) -> DataFrame:
     """For every user with clicks, ``n`` clicked products that they haven't clicked, best first.
 
-    Each of a user's products votes for its related ones. Products without a vote follow by popularity, so
-    everyone gets ``n``, or all that are left, without users and products ever being crossed.
+    This is a nearest-neighbour model: each of a user's products votes for its ``neighbours`` closest ones. Products
+    without a vote follow by popularity, so everyone gets ``n``, or all that are left, without users and products
+    ever being crossed.
     """
     clicked, model = checkpoint_all(
         product_clicks(actions).groupBy("user_id", "product_id").count(), related_products(actions, neighbours)

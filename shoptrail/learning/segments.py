@@ -12,6 +12,8 @@ from shoptrail.operators.sequences import rank_all
 from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
 _SAME_POINT = 1e-7
+# K-means always settles, so only the movement of its means ends it.
+_UNTIL_SETTLED = 2**31 - 1
 
 
 def user_segments(actions: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
@@ -24,7 +26,7 @@ def user_segments(actions: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
     if k < 2 or profiles.isEmpty():
         clustered = profiles.withColumn("cluster", F.lit(0))
     else:
-        model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster").fit(profiles)
+        model = KMeans(k=k, seed=seed, maxIter=_UNTIL_SETTLED, tol=1e-3, predictionCol="cluster").fit(profiles)
         clustered = checkpoint(model.transform(profiles).drop("features"))
 
     # K-means can leave clusters empty. Each gets the profile that fits its own cluster worst.

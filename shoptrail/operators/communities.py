@@ -7,15 +7,11 @@ moves of a pass decided at once by a join and two aggregations.
 from dataclasses import dataclass
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.sources.scratch import checkpoint, measured_checkpoint, written
-
-MAX_DENSE_COMMUNITIES = 500
+from shoptrail.sources.scratch import checkpoint, measured_checkpoint, scratch_folder, written
 
 # If all nodes moved at once, neighbours would swap communities forever.
 _MOVING_PERCENT = 70
@@ -46,34 +42,32 @@ class _Graph:
     modularity: float
 
 
-def find_communities(edges: DataFrame, start: DataFrame | None = None, min_gain: float = 0.02) -> Grouping:
+def find_communities(edges: DataFrame, start: DataFrame | None = None, min_gain: float = 0.002) -> Grouping:
     """Group the integer nodes of the edges ``(source, target, weight)``, whose direction doesn't matter.
 
     ``start`` gives every ``node`` a first ``community``; without it each is alone. A cycle lets whole
-    communities join others, and then single nodes. Cycles go on while communities join and the modularity
-    gains at least ``min_gain``. The result is never worse than the start.
+    communities join others, and then single nodes. Cycles go on until the modularity gains less than
+    ``min_gain``. The result is never worse than the start.
     """
     graph = _graph(edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)", "weight"))
     members = graph.alone if start is None else checkpoint(graph.alone.drop("community").join(start, "node"))
     coarse = graph if start is None else _contract(graph, members)
     starting_modularity = coarse.modularity
 
-    for cycle in count():
-        merged = _merge(coarse, cycle)
-        if merged is None:
-            break
-        renaming = merged.selectExpr("node AS community", "community AS merged")
-        moved = lookup(members, renaming, "community", row_count=coarse.size)
-        moved = moved.selectExpr("node", "degree", "merged AS community")
-        for step in range(_REFINING_PASSES):
-            moved = _move(graph, checkpoint(moved), f"refine {cycle} {step}")
-        moved = written(moved)
-        contracted = _contract(graph, moved)
-        gain = contracted.modularity - coarse.modularity
-        if gain > 0:
-            members, coarse = moved, contracted
-        if gain < min_gain:
-            break
+    with scratch_folder(edges.sparkSession) as scratch:
+        for cycle in count():
+            merged = _settle(coarse, coarse.alone, _MERGING_PASSES, f"merge {cycle}")
+            renaming = checkpoint(merged).selectExpr("node AS community", "community AS merged")
+            moved = lookup(members, renaming, "community", row_count=coarse.size)
+            moved = checkpoint(moved.selectExpr("node", "degree", "merged AS community"))
+            moved = written(_settle(graph, moved, _REFINING_PASSES, f"refine {cycle}"), scratch)
+            contracted = _contract(graph, moved)
+            gain = contracted.modularity - coarse.modularity
+            if gain > 0:
+                members, coarse = moved, contracted
+            if gain < min_gain:
+                break
+        members = checkpoint(members)
 
     names = members.groupBy("community").agg(F.expr("min(node) AS least"))
     named = lookup(members, names, "community", row_count=coarse.size)
@@ -91,7 +85,7 @@ def _graph(links: DataFrame) -> _Graph:
             F.expr("sum(weight) AS degree"), F.expr("sum(if(node = neighbour, weight, 0)) AS own")
         ),
         size="count(*)",
-        total_degree="sum(degree)",
+        total_degree="coalesce(sum(degree), 0)",
         modularity="coalesce(sum(own) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2), 0)",
     )
     return _Graph(summed, nodes.selectExpr("node", "degree", "node AS community"), **measures)
@@ -106,34 +100,10 @@ def _contract(graph: _Graph, members: DataFrame) -> _Graph:
     return _graph(links.selectExpr("node_community AS node", "neighbour_community AS neighbour", "weight"))
 
 
-def _merge(coarse: _Graph, cycle: int) -> DataFrame | None:
-    """The ``community`` that each ``node`` of a contracted graph joins, or None if no two gain by joining."""
-    if coarse.size <= MAX_DENSE_COMMUNITIES:
-        return _merge_densely(coarse) if coarse.size > 1 else None
-    merged = coarse.alone
-    for step in range(_MERGING_PASSES):
-        merged = checkpoint(_move(coarse, merged, f"merge {cycle} {step}"))
-    return merged
-
-
-def _merge_densely(coarse: _Graph) -> DataFrame | None:
-    """Few communities are one small matrix, in which the best two are joined for as long as that gains."""
-    links = coarse.links.toArrow()
-    nodes, ends = np.unique([links["node"].to_numpy(), links["neighbour"].to_numpy()], return_inverse=True)
-    weights = np.zeros((coarse.size, coarse.size))
-    weights[tuple(ends.reshape(2, -1))] = links["weight"].to_numpy()
-    gains = weights - np.outer(weights.sum(axis=1), weights.sum(axis=1)) / coarse.total_degree
-    np.fill_diagonal(gains, -np.inf)
-
-    communities = nodes.copy()
-    while gains.max() > 0:
-        kept, joining = np.unravel_index(gains.argmax(), gains.shape)
-        communities[communities == nodes[joining]] = nodes[kept]
-        gains[kept] = gains[:, kept] = gains[kept] + gains[joining]
-        gains[joining] = gains[:, joining] = -np.inf
-    if (communities == nodes).all():
-        return None
-    return coarse.links.sparkSession.createDataFrame(pa.table({"node": nodes, "community": communities}))
+def _settle(graph: _Graph, members: DataFrame, passes: int, seed: str) -> DataFrame:
+    for step in range(passes):
+        members = _move(graph, checkpoint(members) if step else members, f"{seed} {step}")
+    return members
 
 
 def _move(graph: _Graph, members: DataFrame, seed: str) -> DataFrame:

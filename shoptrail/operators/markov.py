@@ -2,74 +2,49 @@
 
 from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
 from shoptrail.sources.scratch import checkpoint, counted_checkpoint, measured_checkpoint
 
-MAX_DENSE_STATES = 1000
 _TOLERANCE = 1e-12
 
 
-def expected_rewards(
-    moves: DataFrame, rewards: Mapping[str, str], max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
+def expected_rewards(moves: DataFrame, rewards: Mapping[str, str]) -> DataFrame:
     """For each ``state``, its total ``weight`` and what a walk from there collects on average.
 
     ``moves`` has one row per ``state`` and ``next_state``, which is null where the walk ends. A move is
     taken in proportion to its ``weight``. ``rewards`` maps each result column to the column that holds a
     move's reward times its weight.
 
-    A chain of up to ``max_dense_states`` is solved exactly as one small linear system. A larger one is
-    summed step by step across the cluster.
+    The chain is squared until hardly any walk is still going, so the passes grow with the logarithm of a walk's length.
     """
     moves = checkpoint(moves)
-    sums = [F.expr(f"double(sum({column})) AS {name}") for name, column in rewards.items()]
-    states, state_count = counted_checkpoint(moves.groupBy("state").agg(F.expr("sum(weight) AS weight"), *sums))
-    onward = moves.where("next_state IS NOT NULL").select("state", "next_state", "weight")
-    if state_count == 0:
-        return states
-    if state_count <= max_dense_states:
-        return _solve_densely(states, onward, list(rewards))
-    return _sum_step_by_step(states, state_count, onward, list(rewards))
-
-
-def _solve_densely(states: DataFrame, onward: DataFrame, names: list[str]) -> DataFrame:
-    table, links = states.toArrow().to_pandas(), onward.toArrow().to_pandas()
-    position = pd.Index(table["state"]).get_indexer
-    system = np.diag(table["weight"].to_numpy(dtype=float))
-    system[position(links["state"]), position(links["next_state"])] -= links["weight"].to_numpy()
-    table[names] = np.linalg.solve(system, table[names].to_numpy())
-    return states.sparkSession.createDataFrame(pa.Table.from_pandas(table))
-
-
-def _sum_step_by_step(states: DataFrame, state_count: int, onward: DataFrame, names: list[str]) -> DataFrame:
-    # Staying put is folded into one step, or a state that a robot never leaves would take ages to settle.
-    stays = onward.where("state = next_state").selectExpr("state", "weight AS stays")
-    leaving = states.join(stays, "state", "left").selectExpr("*", "weight - coalesce(stays, 0) AS exits")
-    links = lookup(
-        onward.where("state != next_state"), leaving.select("state", "exits"), "state", row_count=state_count
+    sums = [F.expr(f"sum({column}) AS {name}") for name, column in rewards.items()]
+    # Staying put is folded into one step, which keeps a state that a robot hardly ever leaves precise.
+    exits = F.expr("sum(if(state <=> next_state, 0, weight)) AS exits")
+    states, state_count = counted_checkpoint(moves.groupBy("state").agg(F.expr("sum(weight) AS weight"), exits, *sums))
+    onward = lookup(moves.where("state != next_state"), states.select("state", "exits"), "state", row_count=state_count)
+
+    # A row has the chance of being at a next state after the steps so far or, without one, the rewards until then.
+    walks = onward.selectExpr("state", "next_state", "weight / exits AS _chance").unionByName(
+        states.selectExpr("state", *(f"{name} / exits AS {name}" for name in rewards)), allowMissingColumns=True
     )
-    links = checkpoint(links.selectExpr("state", "next_state", "weight / exits AS chance"))
-
-    values = leaving.selectExpr(
-        "state", *(f"{name} / exits AS {prefix}{name}" for name in names for prefix in ("", "gain_"))
-    )
-    largest_gain = 1.0
-    while largest_gain > _TOLERANCE:
-        gains = values.selectExpr("state AS next_state", *(f"gain_{name}" for name in names))
-        passed_back = lookup(links, gains, "next_state", row_count=state_count).selectExpr(
-            "state", *(f"chance * gain_{name} AS {prefix}{name}" for name in names for prefix in ("", "gain_"))
+    figures = ["_chance", *rewards]
+    while True:
+        walks, found = measured_checkpoint(
+            walks.groupBy("state", "next_state").agg(*(F.sum(name).alias(name) for name in figures)),
+            size="count(*)",
+            going="coalesce(sum(_chance), 0)",
+        )
+        collected = walks.where("next_state IS NULL")
+        if found["going"] < _TOLERANCE:
+            return states.select("state", "weight").join(collected.select("state", *rewards), "state")
+        first_halves = walks.where("next_state IS NOT NULL").selectExpr(
+            "state AS _origin", "next_state AS state", "_chance AS _reach"
         )
-        settled = values.withColumns({f"gain_{name}": F.lit(0.0) for name in names})
-        sums = [F.expr(f"sum({column}) AS {column}") for column in values.columns[1:]]
-        values, measures = measured_checkpoint(
-            settled.unionByName(passed_back).groupBy("state").agg(*sums),
-            largest_gain=f"max({' + '.join(f'abs(gain_{name})' for name in names)})",
+        doubled = lookup(first_halves, walks, "state", row_count=found["size"]).selectExpr(
+            "_origin AS state", "next_state", *(f"_reach * {name} AS {name}" for name in figures)
         )
-        largest_gain = measures["largest_gain"]
-    return states.select("state", "weight").join(values.select("state", *names), "state")
+        walks = collected.unionByName(doubled)

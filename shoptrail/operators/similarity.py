@@ -9,6 +9,8 @@ from shoptrail.operators.cooccurrence import meetings
 from shoptrail.operators.joins import lookup
 from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
+_ELEMENTS_PER_PART = 512
+
 
 def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> DataFrame:
     """Exactly the pairs ``a < b`` of sets with a Jaccard ``similarity`` of at least ``min_similarity``.
@@ -51,13 +53,17 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
     candidates = (
         meetings(rare, "element", "spread", ["set_id", "size", "cutoff", "rest"])
         .where(enough("least(a.size, b.size)", "a.size", "b.size"))
-        .selectExpr("a.set_id AS a", "b.set_id AS b", "a.size + b.size AS sizes", unseen)
-        .groupBy("a", "b", "sizes", "unseen")
+        .selectExpr("a.set_id AS a", "b.set_id AS b", "a.size", "a.size + b.size AS sizes", unseen)
+        .groupBy("a", "b", "size", "sizes", "unseen")
         .count()
         .where(enough("count + unseen", "sizes", "0"))
     )
+    # A large set is verified in parts, so that its elements times its candidates don't fall to one task.
+    parts = f"ceil(size / {_ELEMENTS_PER_PART})"
+    elements = members.selectExpr("set_id AS a", f"pmod(xxhash64(element), {parts}) AS part", "element")
     return (
-        candidates.join(members.selectExpr("set_id AS a", "element"), "a")
+        candidates.selectExpr("a", "b", "sizes", f"explode(sequence(0, {parts} - 1)) AS part")
+        .join(elements, ["a", "part"])
         .join(members.selectExpr("set_id AS b", "element"), ["b", "element"], "left_semi")
         .groupBy("a", "b", "sizes")
         .agg(F.expr("count(*) AS shared"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.concurrency import together
-from shoptrail.sources.folders import Folder
+from shoptrail.sources.folders import Folder, NewFolder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,13 +39,23 @@ def work_folder(spark: SparkSession, path: str | None = None) -> Folder:
     """The folder at ``path``, or a new one in the shared folder if none is given."""
     if path:
         return Folder(spark, path)
-    folder = _fresh_folder(spark)
+    folder = _fresh_folder(Folder(spark, shared_root(spark)))
     logging.getLogger(__name__).info("no target given; writing to %s", folder.path)
     return folder
 
 
-def _fresh_folder(spark: SparkSession) -> Folder:
-    return Folder(spark, shared_root(spark)) / f"shoptrail-{uuid.uuid4().hex}"
+def _fresh_folder(parent: Folder) -> Folder:
+    return parent / f"shoptrail-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder in the shared one, which is removed with its contents at the end of a block."""
+    folder = NewFolder(Folder(spark, shared_root(spark)))
+    try:
+        yield folder
+    finally:
+        folder.discard()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -83,13 +93,13 @@ def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measures["rows_stored"]
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Cut lineage through a table in the shared folder.
+def written(rows: DataFrame, parent: Folder | None = None) -> DataFrame:
+    """Cut lineage through a new table in ``parent``, by default the shared folder.
 
     Slower than ``checkpoint``, but it also resets Spark's size estimate, which in a loop of self-joins
     grows until planning takes longer than running.
     """
-    path = _fresh_folder(rows.sparkSession).path
+    path = _fresh_folder(parent or Folder(rows.sparkSession, shared_root(rows.sparkSession))).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise, product, zip_longest
+from itertools import combinations, pairwise, product, zip_longest
 
 import numpy as np
 import pytest
@@ -108,6 +108,18 @@ def test_a_farm_in_lockstep_is_one_ring_without_its_pairs_being_formed(spark):
     assert rows_of(rings) == [("bot0", 100_001, 100_000, 100_001)]
 
 
+def test_a_farm_with_differing_habits_has_exact_links(spark):
+    dice = random.Random(4)
+    habits = {f"bot{number:03}": set(dice.sample(range(12), dice.randint(4, 7))) for number in range(200)}
+    linked = [pair for pair in combinations(habits, 2) if len(habits[pair[0]] & habits[pair[1]]) >= 3]
+    attended = [(bot, second) for bot, seconds in habits.items() for second in seconds]
+    clicks = table_of(spark, attended, "userid string, second bigint").selectExpr(
+        "userid", "'7' AS adid", "'Alba' AS city", "timestamp_seconds(second) AS event_time"
+    )
+    links = Counter(bot for pair in linked for bot in pair)
+    assert rows_of(click_rings(clicks)) == [(bot, "bot000", 200, links[bot]) for bot in habits]
+
+
 def test_shortening_sessions_keeps_exactly_their_sequences(spark, monkeypatch):
     monkeypatch.setattr(subsequences, "PATTERNS_PER_PASS", 50)
     monkeypatch.setattr(journeys, "_LONG_SESSION_STEPS", 3)

@@ -174,13 +174,12 @@ def test_communities_recover_cliques_on_a_ring(spark):
     assert found.modularity == pytest.approx(150 / 155 - 1 / 5)
 
 
-@pytest.mark.parametrize("max_dense_states", [0, 10])
-def test_expected_rewards_of_a_walk(spark, max_dense_states):
+def test_expected_rewards_of_a_walk(spark):
     # State 1 nearly always stays. State 2 wins 30% of the time, and goes back to state 1 once in a thousand.
     moves = [(1, 1, 999_999, 0), (1, 2, 1, 0), (2, 1, 1, 0), (2, None, 999, 300)]
     chain = table_of(spark, moves, "state bigint, next_state bigint, weight bigint, wins bigint")
     steps = (1 + 1000) / 0.999
     assert_same_rows(
-        rows_of(expected_rewards(chain, {"chance": "wins", "steps": "weight"}, max_dense_states)),
+        rows_of(expected_rewards(chain, {"chance": "wins", "steps": "weight"})),
         [(1, 10**6, 300 / 999, steps + 10**6), (2, 1000, 300 / 999, steps)],
     )
