@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs import ads, categories, models, pages, products, streams, tasks, visitors, warehouse
+from shoptrail.jobs import ads, categories, models, pages, products, reports, streams, tasks, visitors, warehouse
 from shoptrail.session import build_session
 from shoptrail.sources.targets import open_target
 
@@ -28,7 +28,7 @@ def jobs_of(*modules: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS = jobs_of(warehouse, categories, pages, products, visitors, tasks, ads, streams, models)
+JOBS = jobs_of(warehouse, categories, pages, products, visitors, tasks, reports, ads, streams, models)
 
 
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS)
     logging.basicConfig()
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     job = jobs[given.job]
-    spark = SparkSession.getActiveSession() or build_session(f"shoptrail {given.job}", given.master)
+    spark = SparkSession.getActiveSession() or build_session(f"shoptrail {given.job}", given.master, hive=given.hive)
     result = job(spark, given.source, **{option.name: _value(option, given) for option in _options(job)})
     if result is None:
         return
@@ -61,6 +61,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
             else:
                 _add_flag(command, option.name, option.annotation, option.default)
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument("--hive", action="store_true", help="keep the catalog in the Hive metastore")
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
         command.add_argument("--save", metavar="TARGET", help="store the result as the table <job>_result instead")
     return parser

@@ -16,7 +16,7 @@ def task_category_top10(spark: SparkSession, source: str, *, target: str | None
     submitted, actions, users = read_tables(spark, source, "task_conditions", "user_visit_action", "user_info")
     conditions, reports = checkpoint(tasks.task_conditions(submitted)), open_target(spark, target)
     leaders = _run(tasks.task_top_categories(conditions, actions, users), conditions, reports, "category_top10")
-    reports.append("category_top10", leaders)
+    reports.append("category_top10", leaders.drop("rank"))
     return leaders
 
 

@@ -24,10 +24,17 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
-    app_name: str = "shoptrail", master: str | None = None, settings: Mapping[str, str] | None = None
+    app_name: str = "shoptrail",
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+    hive: bool = False,
 ) -> SparkSession:
-    """Start or join a session; without ``master`` the one given to ``spark-submit`` applies."""
+    """Start or join a session; without ``master`` the one given to ``spark-submit`` applies.
+
+    With ``hive``, the catalog is the Hive metastore, so its tables outlive the process.
+    """
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    builder = builder.enableHiveSupport() if hive else builder
     return (builder.master(master) if master else builder).getOrCreate()
 
 

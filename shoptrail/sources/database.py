@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from shoptrail.sources.scratch import is_local
 
 SETTING_PREFIX = "spark.shoptrail.jdbc."
-_ROW_KEY = "staged_row_key"
+_ROW_KEY, _COPY_KEY = "staged_row_key", "staged_copy_key"
 
-# Text columns are VARCHAR rather than Spark's default large objects, which databases can't compare.
-_TEXT_WIDTHS = {"task_id": 255, _ROW_KEY: 100}
-_DEFAULT_TEXT_WIDTH = 4000
+# Keys are VARCHAR, which every database can compare. Other text gets the database's type of unlimited length.
+_KEY_WIDTHS = {"task_id": 255, _ROW_KEY: 100, _COPY_KEY: 36}
 
 
 class Database:
     """A JDBC database as the target of batch jobs.
 
     Executors fill a staging table in parallel, and one transaction then moves its rows into the
-    report table. Readers see a run whole or not at all, and any failure fails the job.
+    report table. Readers see a run whole or not at all, and any failure fails the job. A table that exists
+    keeps its columns: they are filled by name in any case or, if they have other names, by position.
 
     Session settings named ``spark.shoptrail.jdbc.<option>`` are passed on as Spark JDBC options,
     such as ``user``, ``password``, ``batchsize`` or ``numPartitions``.
@@ -46,22 +46,22 @@ class Database:
         return self.spark.read.format("jdbc").options(**self.options, dbtable=table).load()
 
     def _publish(self, table: str, rows: DataFrame, first: list[str]) -> DataFrame:
-        run = uuid.uuid4().hex
-        staging, quote = f"{table}_{run[:12]}", self._dialect.quoteIdentifier
-        # A task that is retried after its commit stages its rows twice. With a key that tells apart even
-        # equal rows, DISTINCT drops just those repeats, whatever the database's collation.
-        keyed = rows.selectExpr("*", f"sha2(to_json(struct(*)), 256) AS {_ROW_KEY}").withColumn(
-            _ROW_KEY, F.expr(f"concat({_ROW_KEY}, row_number() OVER (PARTITION BY {_ROW_KEY} ORDER BY {_ROW_KEY}))")
+        staging, quote = f"{table}_{uuid.uuid4().hex[:12]}", self._dialect.quoteIdentifier
+        # A task that is retried after its commit stages its rows twice. The row key tells apart even equal rows but
+        # is the same in every attempt, while the copy key is new each time.
+        staged = rows.selectExpr("*", f"sha2(to_json(struct(*)), 256) AS {_ROW_KEY}").selectExpr(
+            f"* EXCEPT ({_ROW_KEY})",
+            f"concat({_ROW_KEY}, row_number() OVER (PARTITION BY {_ROW_KEY} ORDER BY {_ROW_KEY})) AS {_ROW_KEY}",
+            f"java_method('java.util.UUID', 'randomUUID') AS {_COPY_KEY}",
         )
-        # Spark binds a null text as a large object, which some databases refuse, so nulls travel as the run's id.
-        staged = keyed.fillna(run)
-        values = [f"NULLIF({quote(name)}, '{run}')" if kind == "string" else quote(name) for name, kind in rows.dtypes]
+        self._insert(table, rows.limit(0), mode="ignore")
+        columns = _in_table_order(rows.columns, self.read(table).columns)
+        first_copies = f"SELECT MIN({quote(_COPY_KEY)}) AS first_copy FROM {staging} GROUP BY {quote(_ROW_KEY)}"
         move = (
-            f"INSERT INTO {table} ({', '.join(map(quote, rows.columns))}) "
-            f"SELECT {', '.join(values)} FROM (SELECT DISTINCT * FROM {staging}) staged"
+            f"INSERT INTO {table} SELECT {', '.join(map(quote, columns))} FROM {staging} "
+            f"JOIN ({first_copies}) chosen ON {quote(_COPY_KEY)} = first_copy"
         )
 
-        self._insert(table, rows.limit(0))
         self._insert(staging, staged.limit(0))
         try:
             self._insert(staging, staged)
@@ -70,14 +70,10 @@ class Database:
             self._transact(staging, [f"DROP TABLE {staging}"])
         return self.read(table)
 
-    def _insert(self, table: str, rows: DataFrame) -> None:
+    def _insert(self, table: str, rows: DataFrame, mode: str = "append") -> None:
         """Add rows through Spark's own writer, which creates the table if it is missing."""
-        texts = [
-            f"{name} VARCHAR({_TEXT_WIDTHS.get(name, _DEFAULT_TEXT_WIDTH)})"
-            for name, kind in rows.dtypes
-            if kind == "string"
-        ]
-        writer = rows.write.format("jdbc").mode("append")
+        texts = [f"{name} VARCHAR({_KEY_WIDTHS[name]})" for name in rows.columns if name in _KEY_WIDTHS]
+        writer = rows.write.format("jdbc").mode(mode)
         if texts:
             writer = writer.option("createTableColumnTypes", ", ".join(texts))
         writer.options(**self.options, dbtable=table).save()
@@ -100,6 +96,13 @@ class Database:
             connection.close()
 
 
+def _in_table_order(given: list[str], stored: list[str]) -> list[str]:
+    if len(given) != len(stored):
+        raise ValueError(f"the columns {given} don't fit a table of {stored}")
+    by_name = {name.lower(): name for name in given}
+    return [by_name[name.lower()] for name in stored] if by_name.keys() == set(map(str.lower, stored)) else given
+
+
 def configured_url(spark: SparkSession) -> str:
     """The database named by ``spark.shoptrail.jdbc.url``.
 

@@ -1,6 +1,10 @@
 """What the batch jobs store, and what happens when they run again or fail."""
 
 import datetime as dt
+import os
+import subprocess
+import sys
+from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -10,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shoptrail.cli import JOBS, main
-from shoptrail.jobs import ads, categories, pages, products, tasks, visitors, warehouse
+from shoptrail.jobs import ads, categories, pages, products, reports, tasks, visitors, warehouse
 from shoptrail.sources.database import Database, configured_url
 from shoptrail.sources.schemas import SchemaError
 from shoptrail.sources.scratch import work_folder
@@ -74,6 +78,43 @@ def test_report_tables_have_one_layout_whichever_job_fills_them(spark, awkward):
     }
 
 
+def test_the_reports_go_into_existing_tables_with_their_own_column_names(spark, awkward):
+    url = configured_url(spark)
+    layouts = {
+        "category_top10": "taskId VARCHAR(40), category BIGINT, clicks BIGINT, orders BIGINT, payments BIGINT",
+        "category_session_top10": "taskId VARCHAR(40), category BIGINT, sessionId VARCHAR(99), clicks BIGINT",
+        "jump_page_ratio": "task_id VARCHAR(40), ratio DOUBLE, jump VARCHAR(9)",
+    }
+    database = Database(spark, url)
+    database._transact("reports", [f"CREATE TABLE {table} ({columns})" for table, columns in layouts.items()])
+    first, second = (rows_of(reports.offline_reports_app(spark, awkward, url=url)) for _ in range(2))
+    assert first == second and {report for report, _ in first} == set(reports.REPORT_TABLES)
+    leaders = rows_of(categories.category_top10(spark, awkward).drop("rank"))
+    assert rows_of(database.read("category_top10").drop("TASKID")) == sorted(leaders * 2)
+
+
+def test_a_database_takes_text_of_any_length_and_drops_only_a_retrys_rows(spark, monkeypatch):
+    database, insert = Database(spark, configured_url(spark)), Database._insert
+    monkeypatch.setattr(Database, "_insert", lambda *given, **named: [insert(*given, **named) for _ in range(2)])
+    rows = spark.range(3).selectExpr("if(id = 0, NULL, repeat('é', 100000)) AS remark")
+    assert rows_of(database.append("remarks", rows)) == rows_of(rows)
+
+
+def test_the_audit_can_keep_its_quarantine_in_a_database(spark, awkward):
+    summary = warehouse.action_quality_audit(spark, awkward, target=configured_url(spark))
+    assert_matches_statement(summary, "action_quality_audit", awkward)
+
+
+def test_a_later_process_finds_the_loaded_catalog(awkward, tmp_path):
+    def command(*arguments: str) -> str:
+        line = [sys.executable, "-m", "shoptrail", *arguments, "--hive", "--master", "local[2]"]
+        environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+        return subprocess.run(line, cwd=tmp_path, env=environment, check=True, capture_output=True, text=True).stdout
+
+    command("warehouse_load", awkward, "--database", "shop", "--show", "0")
+    assert "1-2" in command("page_jump_ratio", "catalog:shop")
+
+
 def test_a_failed_database_write_leaves_no_rows(spark):
     database = Database(spark, configured_url(spark), {"batchsize": "2"})
     database.append("report", spark.range(4).selectExpr("id div 2 AS id"))
@@ -140,7 +181,7 @@ def test_the_quarantine_names_the_failed_checks(spark, tmp_path, stored):
     deliver(source, "product_info", [])
     warehouse.action_quality_audit(spark, str(source), target=str(tmp_path))
     failed = rows_of(stored("action_quarantine").select("page_id", "copies", "failed_checks"))
-    assert failed == [(2, 2, ("repeat",)), (3, 1, ("bad_time", "no_session", "unknown_user"))]
+    assert failed == [(2, 2, "repeat"), (3, 1, "bad_time,no_session,unknown_user")]
 
 
 def test_a_sample_stores_all_actions_of_its_sessions(spark, awkward, tmp_path, stored):
