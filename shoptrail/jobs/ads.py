@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.concurrency import together
-from shoptrail.plans import ad_audience, ad_bans, ad_counts, ad_fraud, ad_log
+from shoptrail.plans import ad_audience, ad_bans, ad_counts, ad_fraud, ad_log, ban_history
 from shoptrail.plans.ad_bans import STANDARD_RULE, BanRule
 from shoptrail.plans.ad_log import CLICK_FIELDS
 from shoptrail.sources.batch_tables import SnapshotTable
@@ -66,6 +66,12 @@ def blacklist_merge(
     return table.replace(ad_bans.merge_offenders(stored, _clicks(spark, source), threshold), version + 1)
 
 
+def blacklist_history(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+    """Build the table ``ban_periods``: whom the operators had banned when, with the clicks that arrived meanwhile."""
+    periods = ban_history.ban_history(read_table(spark, source, "blacklist_edits"), _clicks(spark, source))
+    return open_target(spark, target).replace("ban_periods", periods)
+
+
 def ad_blacklist(spark: SparkSession, source: str, *, rule: BanRule = STANDARD_RULE) -> DataFrame:
     """Work out from the archive, with no stream or state, whom the fraud gate bans and what it drops of theirs."""
     return ad_bans.ad_blacklist(_clicks(spark, source), rule)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.plans import networks, search, sessions, users
+from shoptrail.plans import networks, robots, search, sessions, users
 from shoptrail.plans.actions import STANDARD_AUDIENCE, Audience, filter_actions
 from shoptrail.sources.scratch import checkpoint
 from shoptrail.sources.tables import read_table, read_tables
@@ -38,6 +38,27 @@ def session_sample_by_hour(
     return drawn
 
 
+def robot_sessions(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    limits: robots.HumanLimits = robots.HumanLimits(),
+    store_human_actions: bool = False,
+) -> DataFrame:
+    """Flag the sessions that are too fast, too long or too broad for a person, and store those as ``robot_sessions``.
+
+    Returns every session's figures. With ``store_human_actions``, the log without the robots' sessions is stored
+    for other reports as ``human_actions``.
+    """
+    actions, tables = read_table(spark, source, "user_visit_action"), open_target(spark, target)
+    judged = checkpoint(robots.judge_sessions(actions, limits))
+    flagged = tables.replace("robot_sessions", judged.where("is_robot"))
+    if store_human_actions:
+        tables.replace("human_actions", robots.without_robots(actions, flagged))
+    return judged
+
+
 def active_users_rolling(spark: SparkSession, source: str) -> DataFrame:
     """Count daily, weekly and monthly active users, and new users, exactly and for every day."""
     return users.rolling_active_users(read_table(spark, source, "user_visit_action"))
@@ -64,6 +85,12 @@ def area_top_keywords(spark: SparkSession, source: str) -> DataFrame:
     return search.area_top_keywords(*read_tables(spark, source, "user_visit_action", "city_info"))
 
 
+def search_suggestions(spark: SparkSession, source: str, *, target: str | None = None, min_users: int = 3) -> DataFrame:
+    """Build the table ``search_suggestions``: for whatever has been typed, the five keywords with most users."""
+    completions = search.search_suggestions(read_table(spark, source, "user_visit_action"), min_users=min_users)
+    return open_target(spark, target).replace("search_suggestions", completions)
+
+
 def search_click_through(spark: SparkSession, source: str, *, reach_seconds: int = 1800) -> DataFrame:
     """Credit product clicks to the search before them, to see which keywords lead somewhere."""
     return search.search_click_through(read_table(spark, source, "user_visit_action"), reach_seconds)

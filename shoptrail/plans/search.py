@@ -27,6 +27,20 @@ def area_top_keywords(actions: DataFrame, cities: DataFrame, n: int = 10) -> Dat
     return top_n_per_group(counts, ["area"], [F.desc("search_count"), "keyword"], n)
 
 
+def search_suggestions(actions: DataFrame, n: int = 5, min_users: int = 3) -> DataFrame:
+    """For every text that a shopper may have ``typed``, the ``n`` keywords that begin so and have most users."""
+    popular = (
+        searches(actions)
+        .groupBy("keyword")
+        .agg(F.expr("count(DISTINCT user_id) AS user_count"))
+        .where(F.col("user_count") >= min_users)
+    )
+    beginnings = popular.selectExpr("*", "explode(sequence(1, length(keyword))) AS letters").selectExpr(
+        "left(keyword, letters) AS typed", "keyword", "user_count"
+    )
+    return top_n_per_group(beginnings, ["typed"], [F.desc("user_count"), "keyword"], n)
+
+
 def search_click_through(actions: DataFrame, reach_seconds: int = 30 * MINUTE) -> DataFrame:
     """Per keyword, its searches and the product clicks credited to them.
 

@@ -23,12 +23,12 @@ FLOW = "targetPageFlow"
 _NO_AGE, _NEGATIVE_AGE, _LAST_DECADE = -2, -1, 10
 
 
-def _with_entries(tasks: DataFrame) -> DataFrame:
-    """Add ``entries``, the params as a map, or null unless they are exactly one strict JSON object."""
+def _parsed(schema: str) -> str:
+    """The params under a schema, or null unless they are exactly one strict JSON object."""
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     # The parser ignores text after the object. Inside an array, such text breaks it or ends it early.
     alone = "json_array_length(concat('[', params, ']')) = 1 AND json_array_length(concat('[', params, ',0]')) = 2"
-    return tasks.selectExpr("*", f"if({alone}, from_json(params, 'map<string, variant>', {strict}), NULL) AS entries")
+    return f"if({alone}, from_json(params, '{schema}', {strict}), NULL)"
 
 
 def _text(key: str) -> str:
@@ -37,7 +37,7 @@ def _text(key: str) -> str:
 
 def task_conditions(tasks: DataFrame) -> DataFrame:
     """Each task's conditions as typed columns, null where absent, and a ``reject_reason`` if it is invalid."""
-    texts = _with_entries(tasks).selectExpr(
+    texts = tasks.selectExpr("*", f"{_parsed('map<string, variant>')} AS entries").selectExpr(
         "*", *(f"nullif({_text(key)}, '') AS {column}" for key, column in (BOUNDS | LISTS).items())
     )
     return texts.selectExpr(
@@ -58,7 +58,10 @@ def task_conditions(tasks: DataFrame) -> DataFrame:
 
 def task_flows(tasks: DataFrame) -> DataFrame:
     """Each task's page ``flow`` as text, and a ``reject_reason`` if it has none."""
-    flows = _with_entries(tasks).selectExpr("*", f"{_text(FLOW)} AS flow")
+    # A variant can't hold an object that names a key twice. Such a value under another key mustn't hide the flow.
+    flow_alone = f"nvl2({_parsed('map<string, string>')}, map('{FLOW}', {_parsed(f'{FLOW} variant')}.{FLOW}), NULL)"
+    entries = f"coalesce({_parsed('map<string, variant>')}, {flow_alone}) AS entries"
+    flows = tasks.selectExpr("*", entries).selectExpr("*", f"{_text(FLOW)} AS flow")
     reason = "CASE WHEN entries IS NULL THEN 'not_a_json_object' WHEN flow IS NULL THEN 'no_page_flow' END"
     return flows.selectExpr("task_id", "params", f"{reason} AS reject_reason", "flow")
 
