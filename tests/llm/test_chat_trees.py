@@ -75,7 +75,8 @@ def test_odd_rows_round_trip(spark, folder, filled):
     rows += [(4, None, "user", "last"), (4, 7, None, "no role"), (4, 7, "assistant", "tie"), (4, -1, "tool]", "x")]
     rows += [(5, 0, "assistant", "&#6"), (5, 1, "assistant", "0;"), *[(None, 0, "assistant", "twice")] * 2]
     rows = rows if filled else []
-    assert_same_rows(rows_of(export_chat_trees(corpus_table(spark, "conversations", rows), folder)), plain_receipts(rows))
+    receipts = export_chat_trees(corpus_table(spark, "conversations", rows), folder)
+    assert_same_rows(rows_of(receipts), plain_receipts(rows))
 
 
 def test_the_job_accounts_for_every_conversation(spark, sample):

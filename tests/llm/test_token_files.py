@@ -54,7 +54,8 @@ def test_a_file_follows_the_seekable_format_and_damage_stays_in_its_frame(tmp_pa
     with FrameWriter(path.as_uri()) as file:
         frames = [*map(file.write, contents), file.write_note(b"note")]
     stored = bytearray(path.read_bytes())
-    assert zstandard.ZstdDecompressor().stream_reader(bytes(stored), read_across_frames=True).read() == b"".join(contents)
+    plain_reader = zstandard.ZstdDecompressor().stream_reader(bytes(stored), read_across_frames=True)
+    assert plain_reader.read() == b"".join(contents)
     assert struct.unpack("<IBI", stored[-9:]) == (4, 0x80, 0x8F92EAB1)
     magic, size, _, length, checksum = struct.unpack_from("<5I", stored, len(stored) - 65)
     assert (magic, size, length, checksum) == (0x184D2A5E, 57, 5, xxhash.xxh64_intdigest(b"first") % 2**32)
