@@ -79,9 +79,10 @@ def text_measures(rows: DataFrame) -> DataFrame:
 
 
 def _windows(words: Column) -> Column:
-    count = F.greatest(F.size(words) - (REPEAT_WINDOW_WORDS - 1), F.lit(0))
-    shifted = F.arrays_zip(*(F.slice(words, place + 1, count) for place in range(REPEAT_WINDOW_WORDS)))
-    return F.transform(shifted, lambda run: F.concat_ws(" ", *(run[str(at)] for at in range(REPEAT_WINDOW_WORDS))))
+    """A 64-bit hash for each window of words."""
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW_WORDS - 1), F.lit(0)))
+    steps = range(1, REPEAT_WINDOW_WORDS)
+    return F.transform(firsts, lambda first, place: F.xxhash64(first, *(words[place + step] for step in steps)))
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -90,11 +91,11 @@ def _repeated_words(windows: Column) -> Column:
 
     def starts_of_equal_neighbours(in_order: Column) -> Column:
         following = F.slice(in_order, 2, F.size(in_order))
-        pairs = F.zip_with(in_order, following, lambda a, b: F.when(a.text == b.text, F.array(a.start, b.start)))
+        pairs = F.zip_with(in_order, following, lambda a, b: F.when(a.hash == b.hash, F.array(a.start, b.start)))
         return F.sort_array(F.flatten(F.array_compact(pairs)))
 
     size = F.lit(REPEAT_WINDOW_WORDS)
-    placed = F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start")))
+    placed = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
     # Passing the sorted array through a lambda names it, so that it is computed once.
     starts = F.transform(F.array(F.sort_array(placed)), starts_of_equal_neighbours)[0]
     covered = F.aggregate(starts, F.struct((-size).alias("last"), F.lit(0).alias("words")), visit).words

@@ -12,7 +12,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# In Spark's regular expressions, white space is that of ASCII.
+WORD_PATTERN = r"\S+"
 CHUNK_BYTES = 1 << 20
 
 _SPACE = ord(" ")
