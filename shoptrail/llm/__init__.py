@@ -1,8 +1,9 @@
 """Preparing text for training language models: scoring, filtering, deduplicating, mixing and packing.
 
 Each module is one operator from DataFrames to DataFrames or files, and ``jobs`` runs them on stored tables.
-Unless an operator says otherwise, a word is a run of characters other than ASCII white space, a null text is an
-empty one, an empty table gives an empty result, and columns that it doesn't name are never looked at.
+Unless an operator says otherwise, a word is a run of characters other than ASCII white space and a null text is an
+empty one. Texts of any length are read whole, an empty table gives an empty result, and extra columns never matter,
+whatever their names.
 
 Nothing else in the library depends on this package.
 """

@@ -68,7 +68,7 @@ class ChatTrees:
 
         Rows are ordered by ``turn`` with nulls last, and then by role and text. Repeated rows are repeated turns, a
         null role or text is an empty one, and the rows without ``conv_id`` are one conversation. Like a document, a
-        single conversation must fit in memory.
+        single conversation must fit in memory. Other columns are ignored, and an empty table gives no trees.
         """
         turn = "struct(turn IS NULL AS unnumbered, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
         conversations = (

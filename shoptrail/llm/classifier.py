@@ -95,7 +95,8 @@ class Classifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and ``score``, the probability of label 1 given the whole ``text`` and nothing else.
 
-        Null and empty texts, and those without a known n-gram, all get the score of the bias alone.
+        Null and empty texts, and those without a known n-gram, all get the score of the bias alone. Repeated rows
+        and null ids are scored like any other, and an empty table gives no rows.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
 

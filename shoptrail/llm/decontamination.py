@@ -71,7 +71,8 @@ class ContainmentSearch:
     """A document leaks an item if it has at least ``threshold`` of the item's distinct word shingles.
 
     Case in A-Z and ASCII punctuation are ignored. A leak is missed with a probability of at most ``miss_rate``, and
-    none is reported falsely. Texts shorter than a shingle, null ones included, match nothing on either side.
+    none is reported falsely. Texts shorter than a shingle, null ones included, match nothing on either side. Long
+    texts are searched whole, extra columns may have any name, and with an empty benchmark every document is clean.
     """
 
     shingle_words: int = 5

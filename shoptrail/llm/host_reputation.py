@@ -94,7 +94,8 @@ class UrlFilter:
 
         ``outcomes`` has a ``url`` and a boolean ``good`` per labelled page. Null labels are ignored and repeated
         rows count again. A host without labels is judged by its domain and suffix. A URL without a host has no
-        reputation and is blocked, and so is every URL without a rule if there are no labels at all.
+        reputation and is blocked, and so is every URL without a rule if there are no labels at all. URLs of any
+        length are read whole, other columns are ignored, and an empty table gives no rows.
         """
         url = F.col("url")
         urls = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))

@@ -60,7 +60,8 @@ class DeletedInterpolation:
         row, repeated or not, counts and gets a row of scores: ``doc_id``, whether it was ``held_out`` of training,
         ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and its log10 probability under an add-one
         unigram model (``base_score``) and under the interpolated one (``score``). Without training documents both
-        are 0. Without deleted ones every weight is a half.
+        are 0. Without deleted ones every weight is a half. Long texts are scored whole, other columns are ignored,
+        and an empty table gives no rows.
         """
         is_deleted = F.pmod(F.xxhash64("doc_id"), self.deleted_one_in) == 0
         training_part = F.when(is_deleted, Part.DELETED.value).otherwise(Part.RETAINED.value)

@@ -69,7 +69,8 @@ class TemperatureMix:
         evenly, and each source meets its budget to within half a document.
 
         ``tokens`` gives a document's size, by default ``word_tokens``; null or less than one counts as one. Null is
-        a source like any other. Rows with the same source and id, even a null one, are drawn as one document.
+        a source like any other. Rows with the same source and id, even a null one, are drawn as one document. A long
+        document is drawn whole or not at all, extra columns may have any name, and an empty table gives no rows.
         """
         ranked = rank_all(checkpoint(self._draws(docs, tokens)), ["progress", "pool", "offset"], "n_tokens")
         place = ["bigint(rank - 1) AS position", "running - n_tokens AS start"]

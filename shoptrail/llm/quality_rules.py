@@ -142,7 +142,8 @@ class QualityRules:
 
     A language and source with fewer than ``min_documents`` uses the merged sketch of its language, or failing
     that of the corpus. Null is a language or source like any other. Repeated rows each count and get the same
-    verdict, and a ratio exactly on a fence passes.
+    verdict, and a ratio exactly on a fence passes. Long texts are measured whole, extra columns may have any
+    name, and an empty table gives no rows.
     """
 
     tolerance: float = 4.0

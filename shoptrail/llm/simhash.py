@@ -51,7 +51,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 class SimHash:
     """Group documents whose fingerprints differ in at most ``max_distance`` bits, directly or through others.
 
-    Null and empty texts have the fingerprint zero and are linked like any other.
+    Null and empty texts have the fingerprint zero and are linked like any other. Long texts are read whole, extra
+    columns may have any name, and an empty table gives no rows.
     """
 
     shingle_words: int = 4

@@ -42,7 +42,7 @@ class TokenFiles:
 
         A null or empty text is just the end id. Rows that share a ``doc_id`` are all stored, ordered by a hash of
         their text, and null ids come first. A file is closed once it has passed ``file_bytes``. An empty table
-        gives an empty index. A folder that already has an index is refused.
+        gives an empty index, and other columns are ignored. A folder that already has an index is refused.
         """
         self._files.create()
         write_files = partial(_write_files, self._files.uri(), read_tokenizer(tokenizer), end_id, file_bytes)

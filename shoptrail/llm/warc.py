@@ -76,7 +76,8 @@ class WarcArchive:
         Of pages with the same payload of at least ``min_revisit_bytes``, that with the largest ``page_id`` is the
         response. Repeated rows give repeated records with one id. A null ``page_id`` is the smallest, and a null
         ``url`` is stored as ``about:blank``; characters that a URI can't hold are percent-encoded. An empty table
-        gives an empty index. A folder that already has an index is refused.
+        gives an empty index, a long page makes a long frame, and other columns are ignored. A folder that already has
+        an index is refused.
         """
         rows = pages.select(F.col("page_id").cast("bigint"), "url", utf8("html").alias("payload"))
         # Payloads are compared by SHA-256, since pages can be crafted to share a SHA-1.
