@@ -103,20 +103,20 @@ class SimHash:
     def _grouped(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), utf8("text"))
         signed = checkpoint(map_batches(texts, self._sign, "doc_id bigint, digest bigint, fingerprint bigint"))
+        distinct = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         # Nodes are tiny rows that each turn into many keys, so Spark must not pack them into few tasks.
-        distinct = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
         nodes = checkpoint(distinct.repartition(task_count(docs.sparkSession), F.xxhash64("fingerprint")))
 
         components = connected_components(self.links(nodes.select("fingerprint")))
-        linked = components.selectExpr("node AS fingerprint", "component")
-        placed, node_count = counted_checkpoint(
-            nodes.join(linked, "fingerprint", "left").selectExpr(
-                "fingerprint", "first_id", "coalesce(component, fingerprint) AS group"
-            )
+        shared, shared_count = counted_checkpoint(
+            nodes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .where("copies > 1 OR component IS NOT NULL")
+            .selectExpr("fingerprint", "first_id", "coalesce(component, fingerprint) AS group")
         )
-        names = placed.groupBy("group").agg(F.min("first_id").alias("component_id"))
-        named = lookup(placed.drop("first_id"), names, "group", row_count=node_count)
-        return lookup(signed, named, "fingerprint", row_count=node_count)
+        names, group_count = counted_checkpoint(shared.groupBy("group").agg(F.min("first_id").alias("component_id")))
+        named = lookup(shared.drop("first_id"), names, "group", row_count=group_count)
+        alone = {"group": F.coalesce("group", "fingerprint"), "component_id": F.coalesce("component_id", "doc_id")}
+        return lookup(signed, named, "fingerprint", "left", shared_count).withColumns(alone)
 
     def _sign(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "text"):
