@@ -32,12 +32,12 @@ def learn_session_payment(spark: SparkSession, source: str, *, cutoff: str = "20
 
 
 def learn_product_recommendations(
-    spark: SparkSession, source: str, *, cutoff: str = "2019-12-23", n: int = 10, neighbours: int = 20
+    spark: SparkSession, source: str, *, cutoff: str = "2019-12-23", n: int = 10
 ) -> DataFrame:
-    """Recommend to every user products that they haven't clicked yet, among the nearest neighbours of their own."""
+    """Recommend to every user products that they haven't clicked yet, from the communities that they browse."""
     actions = timed_actions(read_table(spark, source, "user_visit_action"))
     earlier = actions.where(F.col("action_time") < dt.date.fromisoformat(cutoff).isoformat())
-    return recommend_products(earlier, n, neighbours)
+    return recommend_products(earlier, n)
 
 
 def learn_user_segments(spark: SparkSession, source: str, *, segments: int = 8) -> DataFrame:

@@ -1,83 +1,66 @@
-"""Products to recommend to each user, from the products that are browsed next to their own."""
+"""Products to recommend to each user, from the communities of products that they browse.
+
+This is a factor model with one factor per community, learned from all moves between products. A user's taste for
+a community is the number of its products that they clicked, and a product's appeal is its share of the community's
+fans. The best products for a user are therefore at the top of their communities' charts, so they are found exactly
+without crossing users with products or with a best seller's neighbours.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_n_per_group
-from shoptrail.operators.sequences import rank_all
-from shoptrail.operators.skew import find_busy_keys
-from shoptrail.plans.products import product_clicks, product_neighbours
-from shoptrail.sources.scratch import checkpoint_all, counted_checkpoint
+from shoptrail.operators.sequences import Sequences
+from shoptrail.plans.networks import product_communities
+from shoptrail.plans.products import product_clicks
+from shoptrail.sources.scratch import checkpoint, counted_checkpoint
 
-# Imagined moves to nowhere, which weaken the word of a product that has been seen only a few times.
-_PRIOR_MOVES = 20
+# Communities are named after products, whose ids are positive.
+_WHOLE_SHOP = 0
 _BLOCK = 10_000
 
 
-def related_products(actions: DataFrame, neighbours: int) -> DataFrame:
-    """The model: for each ``product_id``, its ``neighbours`` closest products as ``related (candidate, affinity)``."""
-    links = product_neighbours(actions).toDF("product_id", "candidate", "moves")
-    totals = links.groupBy("product_id").agg(F.expr("sum(moves) AS total"))
-    return (
-        top_n_per_group(links, ["product_id"], [F.desc("moves"), "candidate"], neighbours)
-        .join(totals, "product_id")
-        .groupBy("product_id")
-        .agg(F.expr(f"collect_list(struct(candidate, moves / (total + {_PRIOR_MOVES}) AS affinity)) AS related"))
-    )
-
-
-def recommend_products(actions: DataFrame, n: int = 10, neighbours: int = 20) -> DataFrame:
-    """For every user with clicks, ``n`` clicked products that they haven't clicked, best first.
+def recommend_products(actions: DataFrame, n: int = 10) -> DataFrame:
+    """For every user with clicks, ``n`` clicked products that they haven't clicked, by taste times appeal.
 
-    This is a nearest-neighbour model: each of a user's products votes for its ``neighbours`` closest ones. Products
-    without a vote follow by popularity, so everyone gets ``n``, or all that are left, without users and products
-    ever being crossed.
+    Products outside the user's communities follow by popularity, so everyone gets ``n``, or all that are left.
     """
-    clicked, model = checkpoint_all(
-        product_clicks(actions).groupBy("user_id", "product_id").count(), related_products(actions, neighbours)
-    )
-    chart, product_count = counted_checkpoint(
-        rank_all(clicked.groupBy("product_id").count(), [F.desc("count"), "product_id"]).select("rank", "product_id")
+    clicked = checkpoint(product_clicks(actions).select("user_id", "product_id").distinct())
+    charts, entry_count = counted_checkpoint(_charts(clicked, product_communities(actions)))
+    tastes = (
+        lookup(clicked, charts.select("product_id", "chart"), "product_id", row_count=entry_count)
+        .groupBy("user_id", "chart")
+        .agg(F.expr("count(*) AS taste"))
     )
-    # A ballot lists candidates. It also lists the clicked product itself, with no affinity, to rule it out.
-    own = "array(named_struct('candidate', product_id, 'affinity', double(NULL)))"
-    voting = lookup(clicked, model, "product_id", "left", product_count * neighbours).selectExpr(
-        "user_id", f"coalesce(related || {own}, {own}) AS ballot", "sqrt(count) AS say", "0L AS popularity"
+    offers = (
+        lookup(_first_places(tastes, n), charts, ["chart", "place"], row_count=entry_count)
+        .groupBy("user_id", "product_id")
+        .agg(F.expr(f"max(if(chart = {_WHOLE_SHOP}, -place, taste * appeal)) AS score"))
+        .join(clicked, ["user_id", "product_id"], "left_anti")
     )
-    reserve = lookup(_reserve_ranks(clicked, n), chart, "rank", row_count=product_count).selectExpr(
-        "user_id", "array(struct(product_id AS candidate, 0D AS affinity))", "0D", f"{product_count} - rank + 1"
-    )
-    ballots = voting.union(reserve)
+    best = top_n_per_group(offers, ["user_id"], [F.desc("score"), "product_id"], n)
+    return best.select("user_id", "rank", "product_id")
 
-    def best(ballots: DataFrame) -> DataFrame:
-        unseen = (
-            ballots.selectExpr("*", "inline(ballot)")
-            .groupBy("user_id", F.expr("candidate AS product_id"))
-            .agg(
-                # Whole numbers add up alike in any order, so the ranks don't depend on the partitioning.
-                F.expr("sum(bigint(affinity * say * 1e9)) AS votes"),
-                F.expr("max(popularity) AS popularity"),
-                F.expr("bool_or(affinity IS NULL) AS clicked"),
-            )
-            .where("NOT clicked")
-        )
-        order = [F.desc("votes"), F.desc("popularity"), "product_id"]
-        return top_n_per_group(unseen, ["user_id"], order, n).select("user_id", "rank", "product_id")
 
-    # An ordinary user's ballots meet before they are unpacked, so the many votes are never shuffled.
-    [busy] = find_busy_keys(clicked, ["user_id"])
-    if not busy:
-        return best(ballots.repartition("user_id"))
-    return best(ballots.where(~busy.test()).repartition("user_id")).union(best(ballots.where(busy.test())))
+def _charts(clicked: DataFrame, communities: DataFrame) -> DataFrame:
+    """Every product's ``place`` and ``appeal`` in the ``chart`` of the whole shop and in that of its community."""
+    entries = checkpoint(
+        clicked.groupBy("product_id")
+        .agg(F.expr("count(*) AS fans"))
+        .join(communities, "product_id", "left")
+        .selectExpr("product_id", "fans", f"explode(array_compact(array({_WHOLE_SHOP}, community_id))) AS chart")
+    )
+    totals, chart_count = counted_checkpoint(entries.groupBy("chart").agg(F.expr("sum(fans) AS total")))
+    by_fans = Sequences.of_rows(entries.withColumn("obscurity", -F.col("fans")), ["chart"], ["obscurity", "product_id"])
+    ranked = lookup(by_fans.numbered("place").rows(), totals, "chart", row_count=chart_count)
+    return ranked.selectExpr("chart", "place", "product_id", "fans / total AS appeal")
 
 
-def _reserve_ranks(clicked: DataFrame, n: int) -> DataFrame:
-    """For each user, so many of the first places by popularity that ``n`` of them must be new to the user."""
+def _first_places(tastes: DataFrame, n: int) -> DataFrame:
+    """For each user and chart, so many of the first places that ``n`` of them must be new to the user."""
     return (
-        clicked.groupBy("user_id")
-        .agg(F.expr(f"count(*) + {int(n)} AS depth"))
-        .selectExpr("*", f"explode(sequence(1, depth, {_BLOCK})) AS block")
-        .repartition("user_id", "block")
-        .selectExpr("user_id", f"explode(sequence(block, least(block + {_BLOCK - 1}, depth))) AS rank")
+        tastes.selectExpr("*", f"explode(sequence(1, taste + {int(n)}, {_BLOCK})) AS block")
+        .repartition("user_id", "chart", "block")
+        .selectExpr("*", f"explode(sequence(block, least(block + {_BLOCK - 1}, taste + {int(n)}))) AS place")
     )
