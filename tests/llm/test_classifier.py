@@ -22,10 +22,10 @@ def text_of(number: int) -> str:
 
 
 def test_log_count_ratios_by_hand():
-    texts = Indicators.of([b"good", b"good", b"good", b"bad", b"bad", b"rare"])
+    texts = Indicators(features=np.array([0, 0, 0, 1, 1, 2]), sizes=np.ones(6, dtype=int))
     ratios = NaiveBayesSvm(min_documents=2).log_count_ratios(texts, np.array([1, 1, 0, 0, 0, 1], dtype=bool))
     expected = np.log([(3 / 4) / (2 / 5), (1 / 4) / (3 / 5), 1])
-    assert ratios[texts.features[[0, 3, 5]]] == pytest.approx(expected, abs=1e-6)
+    assert ratios[:3] == pytest.approx(expected, abs=1e-6)
 
 
 def test_the_descent_reaches_the_minimum_of_the_hinge_objective():
