@@ -108,7 +108,8 @@ def test_the_audit_can_keep_its_quarantine_in_a_database(spark, awkward):
 def test_a_later_process_finds_the_loaded_catalog(awkward, tmp_path):
     def command(*arguments: str) -> str:
         line = [sys.executable, "-m", "shoptrail", *arguments, "--hive", "--master", "local[2]"]
-        environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+        small = "--conf spark.sql.shuffle.partitions=1 --driver-java-options -XX:TieredStopAtLevel=1 pyspark-shell"
+        environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1]), "PYSPARK_SUBMIT_ARGS": small}
         return subprocess.run(line, cwd=tmp_path, env=environment, check=True, capture_output=True, text=True).stdout
 
     command("warehouse_load", awkward, "--database", "shop", "--show", "0")
