@@ -41,7 +41,7 @@ def cut_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def join_binary(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The reverse of ``cut_binary``: the values of a binary column as one array, and the offsets into it."""
-    column = column.cast(pa.large_binary())
+    column = column if column.type == pa.large_binary() else column.cast(pa.large_binary())
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     _, offsets, content = column.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]

@@ -2,7 +2,7 @@
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -39,7 +39,9 @@ class Encoder:
     def __init__(self, definition: str):
         # Spark has already given each core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._cuts_are_safe = _encodes_word_by_word(json.loads(definition))
+        settings = json.loads(definition)
+        self._cuts_are_safe = _encodes_word_by_word(settings)
+        self._tokens_are_bytes = (settings["decoder"] or {}).get("type") == "ByteLevel"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -69,7 +71,20 @@ class Encoder:
         return ids, piece_offsets[np.searchsorted(cuts, text_offsets)]
 
     def decode(self, ids: np.ndarray) -> str:
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        """The text of some ids, special tokens included. Byte-level tokens are looked up in a table, all at once."""
+        if not self._tokens_are_bytes:
+            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return join_binary(self._token_bytes.take(ids), np.uint8)[0].tobytes().decode(errors="replace")
+
+    @cached_property
+    def _token_bytes(self) -> pa.Array:
+        # The vocabulary writes a byte as its Latin-1 character or, if that is invisible, as one from U+0100 on.
+        invisible = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], start=0x100))
+        vocabulary, added = self.tokenizer.get_vocab(), self.tokenizer.get_added_tokens_decoder()
+        table = [b""] * (max(vocabulary.values()) + 1)
+        for token, number in vocabulary.items():
+            table[number] = token.encode() if number in added else token.translate(invisible).encode("latin-1")
+        return pa.array(table, pa.large_binary())
 
     def _encode_each(self, pieces: pa.Array) -> pa.Array:
         texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
