@@ -125,8 +125,8 @@ class FraudGate(Gate):
             "*", "if(reject_reason IS NULL, tick > coalesce(ban_tick, tick), NULL) AS dropped", "false AS repeated"
         )
         totals.refuse(judged, batch_id)
-        admitted = totals.admitted(counted, before=batch_id + 1)
-        publish(GatedBatch(batch_id, judged, new_bans, partial(totals.by, admitted)), outputs)
+        with cached(totals.admitted(counted, before=batch_id + 1)) as admitted:
+            publish(GatedBatch(batch_id, judged, new_bans, partial(totals.by, admitted)), outputs)
 
     def _ban_offenders(self, records: DataFrame, counters: DataFrame, batch_id: int) -> DataFrame:
         over_limit = counters.where(F.col("click_count") > self.rule.threshold)

@@ -96,13 +96,11 @@ class LedgerGate(Gate):
     def _advance(
         self, records: DataFrame, counted: DataFrame, totals: ClickTotals, outputs: Sequence[Output], batch_id: int
     ) -> None:
-        def counters(before: int) -> DataFrame:
-            return self._with_carried(totals.by(totals.admitted(counted, before), _COUNTER_KEY))
-
+        highest = self._with_carried(totals.by(totals.admitted(counted, before=batch_id), _COUNTER_KEY))
         with (
             cached(self._repeated_ids(records, batch_id)) as repeats,
             cached(self._standings(records, batch_id)) as standings,
-            cached(self._near_limit(records, counters(before=batch_id))) as near_limit,
+            cached(self._near_limit(records, highest)) as near_limit,
         ):
             marked = _mark_repeats(records, repeats)
             placed = lookup(marked, standings, ["userid", "tick"], "left").fillna({"period": "", "listed": False})
@@ -112,13 +110,14 @@ class LedgerGate(Gate):
                 "*", "if(reject_reason IS NULL, listed OR tick > coalesce(ban_tick, tick), NULL) AS dropped"
             )
             totals.refuse(judged.where("reject_reason IS NULL"), batch_id)
-            fresh, admitted = judged.where("NOT repeated"), totals.admitted(counted, before=batch_id + 1)
-            together(
-                records.sparkSession,
-                partial(self._raised.upsert, counters(before=batch_id + 1).where("click_count > 0"), batch_id),
-                partial(self._seen.append, fresh, batch_id),
-                partial(publish, GatedBatch(batch_id, fresh, bans, partial(totals.by, admitted)), outputs),
-            )
+            with cached(totals.admitted(counted, before=batch_id + 1)) as admitted:
+                batch = GatedBatch(batch_id, judged.where("NOT repeated"), bans, partial(totals.by, admitted))
+                together(
+                    records.sparkSession,
+                    partial(self._raised.upsert, self._with_carried(batch.admitted_totals(_COUNTER_KEY)), batch_id),
+                    partial(self._seen.append, batch.records, batch_id),
+                    partial(publish, batch, outputs),
+                )
 
     def _with_carried(self, counters: DataFrame) -> DataFrame:
         carried = self._carried.read(among=counters.select("event_day").distinct())
