@@ -124,7 +124,8 @@ class FraudGate(Gate):
         judged = lookup(records, self._bans.read(before=batch_id + 1), "userid", "left").selectExpr(
             "*", "if(reject_reason IS NULL, tick > coalesce(ban_tick, tick), NULL) AS dropped", "false AS repeated"
         )
-        totals.refuse(judged, batch_id)
+        if any(output.counted_by for output in outputs):
+            totals.refuse(judged, batch_id)
         with cached(totals.admitted(counted, before=batch_id + 1)) as admitted:
             publish(GatedBatch(batch_id, judged, new_bans, partial(totals.by, admitted)), outputs)
 
