@@ -24,6 +24,8 @@ from shoptrail.sources.scratch import checkpoint
 # New column names, each with the column to read and its distance in rows, negative for earlier ones.
 Nearby = Mapping[str, tuple[str, int]]
 
+BLOCK_ROWS = 1024
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -81,6 +83,31 @@ class Sequences:
         """Drop rows, so that those around them become neighbours."""
         return self._apply(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
 
+    def summarised(self, of_rows: Callable[[Column], Column], of_parts: Callable[[Column], Column]) -> DataFrame:
+        """Reduce each key to a ``summary`` of bounded size, never gathering more than ``BLOCK_ROWS`` of its rows.
+
+        ``of_rows`` summarises an array of neighbouring rows, and ``of_parts`` an array of neighbouring summaries.
+        """
+
+        def gathered(rows: DataFrame, keys: Sequence[str], place: str, item: Column) -> DataFrame:
+            placed = F.collect_list(F.struct(place, item.alias("item")))
+            return rows.groupBy(*keys).agg(F.sort_array(placed)["item"].alias("items"))
+
+        def chained(parts: DataFrame, keys: Sequence[str], place: str) -> DataFrame:
+            summary = F.when(F.size("items") > 1, of_parts(F.col("items"))).otherwise(F.col("items")[0])
+            return gathered(parts, keys, place, F.col("summary")).select(*keys, summary.alias("summary"))
+
+        def by_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*self.order)))
+            blocks = numbered.withColumn("_block", F.expr(f"_place div {BLOCK_ROWS}"))
+            parts = gathered(blocks, [*keys, "_block"], "_place", F.struct(*rows.drop(*keys).columns))
+            return chained(parts.withColumn("summary", of_rows(F.col("items"))), keys, "_block")
+
+        summaries = by_blocks(self.ordinary, self.keys)
+        if self.busy is None:
+            return summaries
+        return summaries.unionByName(chained(by_blocks(self.busy, [*self.keys, "slice"]), self.keys, "slice"))
+
     def rows(self) -> DataFrame:
         return self.ordinary if self.busy is None else self.ordinary.unionByName(self.busy.drop("slice"))
 

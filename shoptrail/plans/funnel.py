@@ -1,37 +1,27 @@
 """How far sessions get through a whole flow.
 
-No session is gathered in one piece. Each of its hours is reduced to a summary of fixed size, and the
+No session is gathered in one piece. Each block of its rows is reduced to a summary of fixed size, and the
 summaries are chained.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.reshaping import fixed_rows
-from shoptrail.plans.pages import SHOPPING_FLOW, pages_in_order
-from shoptrail.plans.sessions import session_hour, session_steps
+from shoptrail.plans.pages import SHOPPING_FLOW, pages_of
+from shoptrail.plans.sessions import session_steps
 
 
 def page_flow_funnel(actions: DataFrame, flow: Sequence[int] = SHOPPING_FLOW) -> DataFrame:
     """For each step of a flow, the sessions that get that far at all and those that do without a detour."""
     if not flow:
         raise ValueError("a funnel needs at least one page")
-    hours = (
-        session_steps(actions, "page_id")
-        .rows()
-        .groupBy("session_id", session_hour().alias("hour"))
-        .agg(pages_in_order(most_copies=len(flow)).alias("pages"))
-        .withColumns({"advance": _advance(F.col("pages"), flow), "outline": _outline(F.col("pages"), flow)})
-    )
-    sessions = (
-        hours.groupBy("session_id")
-        .agg(F.expr("sort_array(collect_list(struct(hour, advance, outline))) AS hours"))
-        .select(
-            F.expr("aggregate(hours, 0, (done, hour) -> hour.advance[done]) AS reached"),
-            _longest_run(F.flatten("hours.outline"), flow).alias("direct"),
-        )
+    summaries = session_steps(actions, "page_id").summarised(partial(_summary, flow), partial(_chain, flow))
+    sessions = summaries.select(
+        F.expr("summary.advance[0] AS reached"), _longest_run(F.col("summary.outline"), flow).alias("direct")
     )
     steps = [
         {
@@ -47,6 +37,26 @@ def page_flow_funnel(actions: DataFrame, flow: Sequence[int] = SHOPPING_FLOW) ->
     )
 
 
+def _summary(flow: Sequence[int], steps: Column) -> Column:
+    def describe(pages: Column) -> Column:
+        return F.struct(_advance(pages, flow).alias("advance"), _outline(pages, flow).alias("outline"))
+
+    return _computed_once(pages_of(steps, most_copies=len(flow)), describe)
+
+
+def _chain(flow: Sequence[int], parts: Column) -> Column:
+    """The summary of neighbouring parts of a session, from theirs."""
+    starts = F.sequence(F.lit(0), F.lit(len(flow)))
+    advance = F.transform(starts, lambda before: F.aggregate(parts, before, lambda done, part: part.advance[done]))
+    outline = _computed_once(F.flatten(parts.outline), lambda pages: _outline(pages, flow))
+    return F.struct(advance.alias("advance"), outline.alias("outline"))
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value through a lambda names it, so that Spark doesn't compute it again at each mention."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _as_array(flow: Sequence[int]) -> Column:
     return F.lit(list(flow)).cast("array<bigint>")
 
@@ -65,7 +75,7 @@ def _longest_run(pages: Column, flow: Sequence[int]) -> Column:
     """How many of the flow's first pages occur as neighbours somewhere. A null page breaks a run."""
     beginnings = F.lit([f",{','.join(map(str, flow[:steps]))}," for steps in range(1, len(flow) + 1)])
     text = F.concat(F.lit(","), F.array_join(pages, ",", "break"), F.lit(","))
-    return F.size(F.filter(beginnings, lambda beginning: text.contains(beginning)))
+    return _computed_once(text, lambda joined: F.size(F.filter(beginnings, lambda start: joined.contains(start))))
 
 
 def _outline(pages: Column, flow: Sequence[int]) -> Column:

@@ -1,6 +1,7 @@
 """Graph and sequence results against brute force."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product, zip_longest
 
@@ -8,9 +9,10 @@ import numpy as np
 import pytest
 
 from shoptrail.jobs import pages, products
-from shoptrail.operators import pagerank, subsequences
+from shoptrail.operators import pagerank, sequences, subsequences
 from shoptrail.plans import journeys
 from shoptrail.plans.ad_fraud import click_rings
+from shoptrail.plans.funnel import page_flow_funnel
 from shoptrail.plans.networks import linked_accounts
 from tests.brute_force import modularity, product_moves, sessions_in_order
 from tests.support import action, assert_same_rows, frame, rows_of, stored_rows, table_of
@@ -140,6 +142,24 @@ def test_shortening_sessions_keeps_exactly_their_sequences(spark, monkeypatch):
     assert_same_rows(rows_of(found), [(*key, count) for key, count in expected.items() if count])
 
 
+@pytest.mark.parametrize("block_rows", [2, 13])
+def test_a_funnel_is_followed_across_blocks_and_slices(spark, at_scale, monkeypatch, block_rows):
+    monkeypatch.setattr(sequences, "BLOCK_ROWS", block_rows)
+    dice = random.Random(6)
+    trails = ["".join(dice.choices("1234", [4, 2, 1, 4], k=dice.choice([1, 6, 20, 59]))) for _ in range(60)]
+    rows = [
+        action(f"s{session}", f"2019-11-26 10:00:{second:02}", int(page))
+        for session, trail in enumerate(trails)
+        for second, page in enumerate(trail)
+    ]
+    expected = [
+        (len(steps), *(sum(bool(re.search(gap.join(steps), trail)) for trail in trails) for gap in (".*", "")))
+        for steps in ("1", "12", "123")
+    ]
+    funnel = page_flow_funnel(frame(spark, "user_visit_action", rows), flow=[1, 2, 3])
+    assert rows_of(funnel.drop("step_rate")) == expected
+
+
 @pytest.mark.parametrize(
     "job", [products.product_pagerank, products.product_communities, pages.page_payment_probability]
 )
