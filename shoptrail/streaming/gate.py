@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.concurrency import together
 from shoptrail.operators.joins import lookup
 from shoptrail.plans.ad_bans import COUNTER, STANDARD_RULE, BanRule
-from shoptrail.plans.ad_log import ad_clicks, parse_ad_log
+from shoptrail.plans.ad_log import parse_ad_log
 from shoptrail.sources.batch_tables import HistoryTable
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import cached
@@ -70,7 +70,7 @@ class Gate(ABC):
         self._register(outputs)
         totals = ClickTotals(self.folder, [user.counted_by for user in (self, *outputs)])
         parsed = self._labelled(parse_ad_log(records)).withColumn("value", F.expr("nvl2(reject_reason, value, NULL)"))
-        counted = totals.count(self._labelled(ad_clicks(records)))
+        counted = totals.count(parsed)
 
         def advance(both: DataFrame, batch_id: int) -> None:
             with cached(both):
@@ -124,10 +124,14 @@ class FraudGate(Gate):
         judged = lookup(records, self._bans.read(before=batch_id + 1), "userid", "left").selectExpr(
             "*", "if(reject_reason IS NULL, tick > coalesce(ban_tick, tick), NULL) AS dropped", "false AS repeated"
         )
-        if any(output.counted_by for output in outputs):
-            totals.refuse(judged, batch_id)
-        with cached(totals.admitted(counted, before=batch_id + 1)) as admitted:
-            publish(GatedBatch(batch_id, judged, new_bans, partial(totals.by, admitted)), outputs)
+        wanted = [output.counted_by for output in outputs]
+        admitted = totals.admitted(counted, wanted, batch_id, judged)
+        batch = GatedBatch(batch_id, judged, new_bans, partial(totals.by, admitted))
+        if not any(wanted):
+            return publish(batch, outputs)
+        with cached(admitted):
+            remember = partial(totals.remember, admitted, batch_id)
+            together(records.sparkSession, remember, partial(publish, batch, outputs))
 
     def _ban_offenders(self, records: DataFrame, counters: DataFrame, batch_id: int) -> DataFrame:
         over_limit = counters.where(F.col("click_count") > self.rule.threshold)

@@ -96,7 +96,7 @@ class LedgerGate(Gate):
     def _advance(
         self, records: DataFrame, counted: DataFrame, totals: ClickTotals, outputs: Sequence[Output], batch_id: int
     ) -> None:
-        highest = self._with_carried(totals.by(totals.admitted(counted, before=batch_id), _COUNTER_KEY))
+        highest = self._with_carried(totals.by(totals.admitted(counted, [_COUNTER_KEY], batch_id), _COUNTER_KEY))
         with (
             cached(self._repeated_ids(records, batch_id)) as repeats,
             cached(self._standings(records, batch_id)) as standings,
@@ -109,12 +109,13 @@ class LedgerGate(Gate):
             judged = lookup(placed, bans, ["userid", "period"], "left").selectExpr(
                 "*", "if(reject_reason IS NULL, listed OR tick > coalesce(ban_tick, tick), NULL) AS dropped"
             )
-            totals.refuse(judged.where("reject_reason IS NULL"), batch_id)
-            with cached(totals.admitted(counted, before=batch_id + 1)) as admitted:
+            wanted = [user.counted_by for user in (self, *outputs)]
+            with cached(totals.admitted(counted, wanted, batch_id, judged)) as admitted:
                 batch = GatedBatch(batch_id, judged.where("NOT repeated"), bans, partial(totals.by, admitted))
                 together(
                     records.sparkSession,
                     partial(self._raised.upsert, self._with_carried(batch.admitted_totals(_COUNTER_KEY)), batch_id),
+                    partial(totals.remember, admitted, batch_id),
                     partial(self._seen.append, batch.records, batch_id),
                     partial(publish, batch, outputs),
                 )

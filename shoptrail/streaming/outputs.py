@@ -90,23 +90,24 @@ class _ServedCounts:
 
     def serve(self, totals: DataFrame, batch_id: int) -> None:
         named = totals.withColumns({"field": joined_name(*self.parts), "name": joined_name(*self.parts, separator=" ")})
+        fields = named.where("NOT contains(name, ':')").select("field", "click_count")
+        ambiguous = named.where("contains(name, ':')")
+        if ambiguous.isEmpty():
+            return self._upsert(fields, batch_id)
         together(
             totals.sparkSession,
-            partial(self._upsert, self.key, named.where("NOT contains(name, ':')"), batch_id),
-            partial(self._serve_ambiguous, named.where("contains(name, ':')"), batch_id),
+            partial(self._upsert, fields.union(self._added_up(ambiguous, batch_id)), batch_id),
+            partial(self._ambiguous.upsert, ambiguous, batch_id),
         )
 
-    def _serve_ambiguous(self, named: DataFrame, batch_id: int) -> None:
-        if named.isEmpty():
-            return
-        changed = self._ambiguous.upsert(named, batch_id)
+    def _added_up(self, ambiguous: DataFrame, batch_id: int) -> DataFrame:
+        changed = ambiguous.select(*self._ambiguous.columns)
         namesakes = self._ambiguous.read(before=batch_id, among=changed.select("event_day", "field"))
         current = changed.unionByName(namesakes.join(changed, "name", "left_anti"))
-        added_up = current.groupBy("field").agg(F.expr("sum(click_count) AS click_count"))
-        self._upsert(f"{self.key}-ambiguous", added_up, batch_id)
+        return current.groupBy("field").agg(F.expr("sum(click_count) AS click_count"))
 
-    def _upsert(self, section: str, fields: DataFrame, batch_id: int) -> None:
-        self.store.upsert(section, _entries(fields, F.lit(self.key), F.col("field"), F.col("click_count")), batch_id)
+    def _upsert(self, fields: DataFrame, batch_id: int) -> None:
+        self.store.upsert(self.key, _entries(fields, F.lit(self.key), F.col("field"), F.col("click_count")), batch_id)
 
 
 def _members(users: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from shoptrail.session import SHUFFLE_PARTITIONS, task_count
 from shoptrail.sources.folders import Folder
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_ENCODED_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
 _STARTING = Lock()
 
 
@@ -25,9 +26,13 @@ def start_batches(
     spark = stream.sparkSession
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
-        # Spark switches adaptive execution off for a stateful query, whose plan is fixed by now. The batch
-        # plans that follow need it, to split skewed joins and to write few files.
-        with _setting(rows.sparkSession, _ADAPTIVE, spark.conf.get(_ADAPTIVE)):
+        with (
+            # Spark switches adaptive execution off for a stateful query, whose plan is fixed by now. The batch
+            # plans that follow need it, to split skewed joins and to write few files.
+            _setting(rows.sparkSession, _ADAPTIVE, spark.conf.get(_ADAPTIVE)),
+            # Dictionaries don't repay building them for the life of one batch. What spills is still compressed.
+            _setting(rows.sparkSession, _ENCODED_CACHE, "false"),
+        ):
             advance(rows, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)

@@ -10,9 +10,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.sources.batch_tables import CountTable
+from shoptrail.sources.batch_tables import KeyedTable
 from shoptrail.sources.folders import Folder
 
+KeySets = Iterable[Sequence[str]]
+
 _DAY = "event_day"
 _KEY = [_DAY, "total_name"]
 
@@ -20,40 +22,68 @@ _KEY = [_DAY, "total_name"]
 class ClickTotals:
     """Totals for several sets of keys: maybe ``event_day``, and texts of which only the last may hold spaces."""
 
-    def __init__(self, folder: Folder, key_sets: Iterable[Sequence[str]]):
-        self._key_sets = sorted({tuple(keys) for keys in key_sets if keys})
+    def __init__(self, folder: Folder, key_sets: KeySets):
+        self._key_sets = _distinct(key_sets)
         schema = "event_day date, total_name string, dropped bigint, repeated bigint"
-        self._refused = CountTable(folder / "refused_totals", schema, _KEY, _DAY)
-
-    def count(self, clicks: DataFrame) -> DataFrame:
-        """The streaming aggregation: ``click_count`` over all clicks, for all key sets at once."""
-        return self._named(clicks).groupBy(*_KEY).agg(F.expr("count(*) AS click_count"))
-
-    def refuse(self, clicks: DataFrame, batch_id: int) -> None:
-        """Note the clicks of a batch that are ``dropped``, or ``repeated`` deliveries of a record."""
-        refused = clicks.where("dropped OR repeated")
-        if not refused.isEmpty():
-            counts = (F.expr("count_if(NOT repeated) AS dropped"), F.expr("count_if(repeated) AS repeated"))
-            self._refused.add(self._named(refused, "repeated").groupBy(*_KEY).agg(*counts), batch_id)
-
-    def admitted(self, counted: DataFrame, before: int) -> DataFrame:
-        """Take the clicks refused before a batch off some rows of ``count``, and add how many were ``dropped``."""
-        if self._refused.last_batch(before) is None:
-            return counted.selectExpr(*_KEY, "click_count", "0L AS dropped")
-        refused = self._refused.read(before, among=counted.select(_DAY).distinct())
-        joined = counted.select(*_KEY, "click_count").join(refused, _KEY, "left").fillna(0)
-        return joined.selectExpr(*_KEY, "click_count - dropped - repeated AS click_count", "dropped")
+        self._refused = KeyedTable(folder / "refused_totals", schema, _KEY, _DAY)
+
+    def count(self, records: DataFrame) -> DataFrame:
+        """The streaming aggregation: ``click_count`` over all well-formed records, for all key sets at once."""
+        named = self._named(records, self._key_sets)
+        return named.groupBy(*_KEY).agg(F.expr("count(*) AS click_count"))
+
+    def admitted(
+        self, counted: DataFrame, key_sets: KeySets, batch_id: int, judged: DataFrame | None = None
+    ) -> DataFrame:
+        """Take the refused clicks off a batch's rows of ``count`` for some key sets, and add how many were ``dropped``.
+
+        These are the clicks that earlier batches refused, and the batch's ``judged`` records that are ``dropped``
+        or ``repeated`` deliveries.
+        """
+        key_sets = _distinct(key_sets)
+        own = self._of(counted, key_sets)
+        earlier = self._refused.read(batch_id, among=own.select(*_KEY))
+        entries = own.selectExpr(*_KEY, "click_count", "0L AS dropped", "0L AS repeated", "false AS is_new")
+        entries = entries.union(earlier.selectExpr(*_KEY, "0L", "dropped", "repeated", "false"))
+        if judged is not None and key_sets:
+            refused = self._named(judged.where("dropped OR repeated"), key_sets, "repeated")
+            entries = entries.union(refused.selectExpr(*_KEY, "0L", "bigint(NOT repeated)", "bigint(repeated)", "true"))
+        return entries.groupBy(*_KEY).agg(
+            F.expr("sum(click_count - dropped - repeated) AS click_count"),
+            F.expr("sum(dropped) AS dropped"),
+            F.expr("sum(repeated) AS repeated"),
+            F.expr("bool_or(is_new) AS has_new_refusals"),
+        )
+
+    def remember(self, admitted: DataFrame, batch_id: int) -> None:
+        """Store the refusals behind a batch's ``admitted`` totals, for later batches to take off."""
+        changed = admitted.where("has_new_refusals")
+        if not changed.isEmpty():
+            self._refused.upsert(changed, batch_id)
 
     def by(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The totals of one key set, with its columns restored."""
         texts = [key for key in keys if key != _DAY]
         parts = F.split("total_name", " ", len(texts) + 1)
-        own = totals.where(F.col("total_name").startswith(f"{self._key_sets.index(tuple(keys))} "))
+        own = self._of(totals, [keys])
         return own.withColumns({key: parts[place] for place, key in enumerate(texts, start=1)}).drop("total_name")
 
-    def _named(self, clicks: DataFrame, *columns: str) -> DataFrame:
+    def _prefix(self, keys: Sequence[str]) -> str:
+        return f"'{self._key_sets.index(tuple(keys))} '"
+
+    def _of(self, totals: DataFrame, key_sets: KeySets) -> DataFrame:
+        tests = [f"startswith(total_name, {self._prefix(keys)})" for keys in key_sets]
+        return totals.where(" OR ".join(tests) or "false")
+
+    def _named(self, records: DataFrame, key_sets: Sequence[Sequence[str]], *columns: str) -> DataFrame:
+        """A row per well-formed record and key set."""
         rows = []
-        for number, keys in enumerate(self._key_sets):
-            texts = ", ".join(key for key in keys if key != _DAY)
-            rows += [_DAY if _DAY in keys else "DATE '1970-01-01'", f"concat_ws(' ', '{number}', {texts})"]
-        return clicks.selectExpr(f"stack({len(self._key_sets)}, {', '.join(rows)}) AS ({', '.join(_KEY)})", *columns)
+        for keys in key_sets:
+            texts = " || ' ' || ".join(key for key in keys if key != _DAY)
+            rows += [_DAY if _DAY in keys else "DATE '1970-01-01'", f"{self._prefix(keys)} || {texts}"]
+        clicks = records.where("reject_reason IS NULL")
+        return clicks.selectExpr(f"stack({len(key_sets)}, {', '.join(rows)}) AS ({', '.join(_KEY)})", *columns)
+
+
+def _distinct(key_sets: KeySets) -> list[tuple[str, ...]]:
+    return sorted({tuple(keys) for keys in key_sets if keys})
