@@ -1,13 +1,12 @@
 """Starting and ending streaming queries."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.session import SHUFFLE_PARTITIONS, task_count
+from shoptrail.session import SHUFFLE_PARTITIONS, setting, task_count
 from shoptrail.sources.folders import Folder
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -29,32 +28,19 @@ def start_batches(
         with (
             # Spark switches adaptive execution off for a stateful query, whose plan is fixed by now. The batch
             # plans that follow need it, to split skewed joins and to write few files.
-            _setting(rows.sparkSession, _ADAPTIVE, spark.conf.get(_ADAPTIVE)),
+            setting(rows.sparkSession, _ADAPTIVE, spark.conf.get(_ADAPTIVE)),
             # Dictionaries don't repay building them for the life of one batch. What spills is still compressed.
-            _setting(rows.sparkSession, _ENCODED_CACHE, "false"),
+            setting(rows.sparkSession, _ENCODED_CACHE, "false"),
         ):
             advance(rows, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query keeps the partitions that it first starts with, and Spark's default of 200 suits hardly any cluster.
-    with _STARTING, _setting(spark, SHUFFLE_PARTITIONS, str(task_count(spark))):
+    with _STARTING, setting(spark, SHUFFLE_PARTITIONS, str(task_count(spark))):
         return writer.option("checkpointLocation", (folder / "progress").path).start()
 
 
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails or the wait is interrupted, stop them all."""
     try:
