@@ -29,6 +29,7 @@ SEED = 42
 TILE_SIZE = 2048
 PROBES_PER_TILE = 32
 
+_ROW_KEY = "struct<id: bigint, digest: bigint>"
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 _BYTE_PLACES = 256 * np.arange(8)
 
@@ -72,10 +73,10 @@ class SimHash:
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """One row of every group, with all its columns: that with the least id, ties broken by a hash of the text."""
         first = self._grouped(docs).where("doc_id <=> component_id")
-        chosen, count = counted_checkpoint(
-            first.groupBy("group").agg(F.expr("struct(min(doc_id) AS id, min(digest) AS digest) AS key")).select("key")
-        )
-        key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"))
+        least = F.struct(F.min("doc_id"), F.min("digest")).cast(_ROW_KEY)
+        chosen, count = counted_checkpoint(first.groupBy("group").agg(least.alias("key")).select("key"))
+        # With keys of exactly one type, nullability included, the window below reuses the join's shuffle.
+        key = F.struct("doc_id", F.xxhash64("text")).cast(_ROW_KEY)
         rows = lookup(docs.select(key.alias("key"), F.struct("*").alias("row")), chosen, "key", "left_semi", count)
         # Spark applies this limit before the shuffle too, so a flood of one repeated row never meets in a task.
         place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
