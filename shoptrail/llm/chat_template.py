@@ -26,7 +26,7 @@ def escape(text: str) -> str:
 
 
 def unescape(text: str) -> str:
-    return re.sub(_REFERENCE, lambda found: chr(int(found[1])), text)
+    return re.sub(_REFERENCE, lambda found: chr(int(found[1])), text) if "&" in text else text
 
 
 def render_turn(role: str, text: str) -> tuple[str, str, str]:

@@ -10,6 +10,9 @@ trees in a single pass. A tree is one row:
     nodes           per turn: its ``start`` and ``end``, the number of conversations through it (``weight``), and
                     the intervals of its ``ancestors``. A token attends to those and to its own turn so far.
     conversations   each ``conv_id`` with the ``node`` at which it ends
+
+The first three are packed bytes, to be read with ``np.frombuffer`` and the types in ``TOKEN_ARRAYS``. Spark then moves
+each as one value, and the positions and the mask compress to next to nothing.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,21 +25,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import run_starts
+from shoptrail.llm.arrays import join_binary, ranges
 from shoptrail.llm.chat_template import parse_turns, render_turn, unescape
 from shoptrail.llm.tasks import map_batches
-from shoptrail.llm.text import sized_groups
+from shoptrail.llm.text import in_chunks, sized_groups
 from shoptrail.llm.tokenizing import Encoder, encoder_for, read_tokenizer
 
+TOKEN_ARRAYS = {"input_ids": np.dtype("<i4"), "position_ids": np.dtype("<i4"), "loss_mask": np.dtype(bool)}
+
 _ENCODED_AT_ONCE = 4 << 20
 _TOKENS_PER_BATCH = 1 << 19
 
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
 _TREES = pa.schema(
     {
-        "input_ids": pa.list_(pa.int32()),
-        "position_ids": pa.list_(pa.int32()),
-        "loss_mask": pa.list_(pa.bool_()),
+        **dict.fromkeys(TOKEN_ARRAYS, pa.binary()),
         "nodes": pa.list_(pa.struct({**_INTERVAL, "weight": pa.int32(), "ancestors": pa.list_(pa.struct(_INTERVAL))})),
         "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "node": pa.int32()})),
     }
@@ -87,7 +90,10 @@ class ChatTrees:
 
         That is ``conv_id``, the ``formatted`` text, the ``turns`` parsed from it, and the unescaped ``loss_text``.
         """
-        return map_batches(trees, partial(_unpack, read_tokenizer(self.tokenizer)), _CONVERSATIONS)
+        spans = "array_append(nodes[it.node].ancestors, (nodes[it.node].start AS start, nodes[it.node].end AS end))"
+        view = f"struct(it.conv_id AS conv_id, {spans} AS spans)"
+        views = trees.selectExpr(*TOKEN_ARRAYS, f"transform(conversations, it -> {view}) AS views")
+        return map_batches(views, partial(_unpack, read_tokenizer(self.tokenizer)), _CONVERSATIONS)
 
     def _pack(self, tokenizer: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = self._grow(_tokenized(tokenizer, batches))
@@ -108,7 +114,7 @@ class ChatTrees:
             yield tree
 
 
-@dataclass(frozen=True)
+@dataclass(slots=True)
 class _Turn:
     """A turn's tokens, of which ``body`` are its text's. Turns are equal if their roles and texts are."""
 
@@ -117,10 +123,9 @@ class _Turn:
     ids: np.ndarray = field(compare=False)
     body: slice = field(compare=False)
 
-    def loss_mask(self) -> np.ndarray:
-        mask = np.zeros(len(self.ids), dtype=bool)
-        mask[self.body] = self.role == "assistant"
-        return mask
+    def loss_mask(self) -> bytes:
+        inside = bytes([self.role == "assistant"]) * (self.body.stop - self.body.start)
+        return bytes(self.body.start) + inside + bytes(len(self.ids) - self.body.stop)
 
 
 class _Tree:
@@ -150,12 +155,12 @@ class _Tree:
         self.conversations.append({"conv_id": conv_id, "node": self._path[-1]})
 
     def as_row(self) -> dict:
-        depths = (sum(span["end"] - span["start"] for span in node["ancestors"]) for node in self._nodes)
-        positions = [depth + np.arange(len(turn.ids), dtype=np.int32) for depth, turn in zip(depths, self._turns)]
+        depths = [sum(span["end"] - span["start"] for span in node["ancestors"]) for node in self._nodes]
+        positions = ranges(np.array(depths), np.array([len(turn.ids) for turn in self._turns]))
         return {
-            "input_ids": np.concatenate([turn.ids for turn in self._turns]).astype(np.int32),
-            "position_ids": np.concatenate(positions),
-            "loss_mask": np.concatenate([turn.loss_mask() for turn in self._turns]),
+            "input_ids": np.concatenate([turn.ids for turn in self._turns]).astype(TOKEN_ARRAYS["input_ids"]).tobytes(),
+            "position_ids": positions.astype(TOKEN_ARRAYS["position_ids"]).tobytes(),
+            "loss_mask": b"".join(turn.loss_mask() for turn in self._turns),
             "nodes": self._nodes,
             "conversations": self.conversations,
         }
@@ -183,23 +188,28 @@ def _tokenized(tokenizer: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tu
 
 
 def _unpack(tokenizer: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    trees = (tree for batch in batches for tree in batch.to_struct_array())
-    rows = (row for tree in trees for row in _conversations_in(tree, encoder_for(tokenizer)))
+    encoded = in_chunks(batches, "input_ids")
+    rows = (row for trees in encoded for row in _conversations_in(trees, encoder_for(tokenizer)))
     for group in sized_groups(rows, lambda row: len(row["formatted"])):
         yield pa.RecordBatch.from_pylist(group, _CONVERSATIONS)
 
 
-def _conversations_in(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]:
-    columns = ("input_ids", "position_ids", "loss_mask")
-    ids, positions, mask = (tree[name].values.to_numpy(zero_copy_only=False) for name in columns)
-    nodes, latest, content = tree["nodes"].as_py(), None, {}
-    for conversation in tree["conversations"].as_py():
-        if conversation["node"] != latest:
-            latest = conversation["node"]
-            seen = np.concatenate([np.arange(span["start"], span["end"]) for span in _visible(nodes[latest])])
-            if not np.array_equal(positions[seen], np.arange(len(seen))):
-                raise ValueError(f"the positions of conversation {conversation['conv_id']} aren't consecutive")
-            formatted, runs = encoder.decode(ids[seen]), np.split(seen, run_starts(mask[seen])[1:])
-            loss_text = "".join(unescape(encoder.decode(ids[run])) for run in runs if mask[run[0]])
-            content = {"formatted": formatted, "turns": parse_turns(formatted), "loss_text": loss_text}
-        yield {"conv_id": conversation["conv_id"], **content}
+def _conversations_in(trees: pa.RecordBatch, encoder: Encoder) -> Iterator[dict]:
+    """The trees' tokens lie end to end and are decoded together. A conversation is then a few slices of that."""
+    (ids, origins), (positions, _), (mask, _) = (join_binary(trees[name], kind) for name, kind in TOKEN_ARRAYS.items())
+    text_of = encoder.decoder(ids)
+    # A turn begins and ends with a marker, so no run under loss crosses the edge of a span.
+    loss_edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
+    latest, content = None, {}
+    for origin, views in zip(origins.tolist(), trees["views"]):
+        for view in views.as_py():
+            spans = [(origin + span["start"], origin + span["end"]) for span in view["spans"]]
+            if spans != latest:
+                seen = np.concatenate([positions[start:end] for start, end in spans])
+                if not np.array_equal(seen, np.arange(len(seen))):
+                    raise ValueError(f"the positions of conversation {view['conv_id']} aren't consecutive")
+                edges = np.concatenate([loss_edges[first:last] for first, last in loss_edges.searchsorted(spans)])
+                loss_text = "".join(unescape(text_of([run])) for run in edges.reshape(-1, 2).tolist())
+                latest, formatted = spans, text_of(spans)
+                content = {"formatted": formatted, "turns": parse_turns(formatted), "loss_text": loss_text}
+            yield {"conv_id": view["conv_id"], **content}

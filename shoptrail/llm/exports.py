@@ -11,6 +11,9 @@ from shoptrail.llm.token_files import TokenFiles
 from shoptrail.llm.warc import WarcArchive
 from shoptrail.sources.folders import Folder
 
+# A reader unpacks a row group of trees at once, to several times its stored size.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def export_tokens(docs: DataFrame, folder: Folder, tokenizer: str | None = None, end_id: int = 0) -> DataFrame:
     """Write ``TokenFiles``. Per document: ``doc_id``, ``start``, ``n_tokens`` and the CRC-32 of its 32-bit ids."""
@@ -32,7 +35,7 @@ def export_chat_trees(turns: DataFrame, folder: Folder, packing: ChatTrees = Cha
     The turns are digested as role, line feed, text and line feed each.
     """
     path, trees = (folder / "chat_trees.parquet").path, packing.pack(turns)
-    trees.write.parquet(path, compression="zstd")
+    trees.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
     transcript = "array_join(transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')), '')"
     return packing.unpack(folder.spark.read.schema(trees.schema).parquet(path)).selectExpr(
         "conv_id",

@@ -2,7 +2,8 @@
 
 import json
 import os
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -70,11 +71,16 @@ class Encoder:
         self._ids = piece_ids[: len(self._pieces)]
         return ids, piece_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids, special tokens included. Byte-level tokens are looked up in a table, all at once."""
+    def decoder(self, ids: np.ndarray) -> Callable[[Iterable[Sequence[int]]], str]:
+        """A function from some intervals of ``ids`` to their text in a row, special tokens included.
+
+        Byte-level tokens are looked up in a table, all at once.
+        """
         if not self._tokens_are_bytes:
-            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-        return join_binary(self._token_bytes.take(ids), np.uint8)[0].tobytes().decode(errors="replace")
+            decode = partial(self.tokenizer.decode, skip_special_tokens=False)
+            return lambda spans: decode([token for start, end in spans for token in ids[start:end].tolist()])
+        content, at = join_binary(self._token_bytes.take(ids), np.uint8)
+        return lambda spans: b"".join(content[at[start] : at[end]] for start, end in spans).decode(errors="replace")
 
     @cached_property
     def _token_bytes(self) -> pa.Array:

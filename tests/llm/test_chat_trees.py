@@ -3,13 +3,14 @@
 import hashlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoptrail.llm import jobs
 from shoptrail.llm.chat_template import CONTROL_STRINGS, escape, parse_turns, render_turn
-from shoptrail.llm.chat_trees import ChatTrees
+from shoptrail.llm.chat_trees import TOKEN_ARRAYS, ChatTrees
 from shoptrail.llm.exports import export_chat_trees
 from tests.llm.corpus import ODD_TEXTS, corpus_table
 from tests.support import assert_same_rows, rows_of, stored_rows
@@ -48,7 +49,8 @@ def test_shared_turns_are_stored_once_and_each_conversation_sees_only_its_own(sp
     said[5] = said[1]
     rows = [row for conv_id, texts in said.items() for row in dialogue(conv_id, *texts)]
     [tree] = ChatTrees().pack(corpus_table(spark, "conversations", rows)).collect()
-    stored = [(tokenizer.decode(tree.input_ids[node.start : node.end]), node.weight) for node in tree.nodes]
+    ids, positions, mask = (np.frombuffer(tree[name], kind).tolist() for name, kind in TOKEN_ARRAYS.items())
+    stored = [(tokenizer.decode(ids[node.start : node.end]), node.weight) for node in tree.nodes]
     assert stored[0] == ("[INST]hi[/INST]", 5)
     assert sorted(weight for _, weight in stored) == [1, 1, 1, 2, 2, 4, 5]
 
@@ -56,9 +58,9 @@ def test_shared_turns_are_stored_once_and_each_conversation_sees_only_its_own(sp
         spans = [*tree.nodes[last].ancestors, tree.nodes[last]]
         seen = [place for span in spans for place in range(span.start, span.end)]
         formatted = "".join("".join(render_turn(*row[2:])) for row in dialogue(conv_id, *said[conv_id]))
-        assert tokenizer.decode([tree.input_ids[place] for place in seen]) == formatted
-        assert [tree.position_ids[place] for place in seen] == list(range(len(seen)))
-        under_loss = [tree.input_ids[place] for place in seen if tree.loss_mask[place]]
+        assert tokenizer.decode([ids[place] for place in seen]) == formatted
+        assert [positions[place] for place in seen] == list(range(len(seen)))
+        under_loss = [ids[place] for place in seen if mask[place]]
         assert tokenizer.decode(under_loss) == "".join(said[conv_id][1::2])
 
 
@@ -66,7 +68,13 @@ def test_a_common_opening_is_spread_over_bounded_trees(spark):
     rows = [row for at in range(90) for row in dialogue(at, "the same question", f"answer {at if at % 3 else ''}")]
     trees = ChatTrees(max_tokens=100, max_conversations=12).pack(corpus_table(spark, "conversations", rows)).collect()
     assert sorted(it.conv_id for tree in trees for it in tree.conversations) == list(range(90))
-    assert all(len(tree.input_ids) <= 100 and len(tree.conversations) <= 12 for tree in trees) and len(trees) < 15
+    assert all(len(tree.loss_mask) <= 100 and len(tree.conversations) <= 12 for tree in trees) and len(trees) < 15
+
+
+def test_branches_of_many_trees_round_trip(spark, folder):
+    rows = [row for at in range(120) for row in dialogue(at, f"q{at % 2}", f"ä{at % 6}", "", f"<s>{at % 24}", "end")]
+    receipts = export_chat_trees(corpus_table(spark, "conversations", rows), folder, ChatTrees(max_tokens=150))
+    assert_same_rows(rows_of(receipts), plain_receipts(rows))
 
 
 @pytest.mark.parametrize("filled", [True, False])

@@ -44,7 +44,8 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer, texts):
 def test_decoding_by_table_equals_the_tokenizers_own(tokenizer):
     ids = np.random.default_rng(0).permutation(tokenizer.get_vocab_size())
     for part in (ids, ids[:0]):
-        assert encoder_for(read_tokenizer()).decode(part) == tokenizer.decode(part.tolist(), skip_special_tokens=False)
+        text_of = encoder_for(read_tokenizer()).decoder(part)
+        assert text_of([(0, len(part))]) == tokenizer.decode(part.tolist(), skip_special_tokens=False)
 
 
 @pytest.mark.parametrize("name", [tokenizing.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
