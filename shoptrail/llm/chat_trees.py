@@ -33,7 +33,6 @@ from shoptrail.llm.tokenizing import Encoder, encoder_for, read_tokenizer
 
 TOKEN_ARRAYS = {"input_ids": np.dtype("<i4"), "position_ids": np.dtype("<i4"), "loss_mask": np.dtype(bool)}
 
-_ENCODED_AT_ONCE = 4 << 20
 _TOKENS_PER_BATCH = 1 << 19
 
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
@@ -176,7 +175,7 @@ def _visible(node: dict) -> list[dict]:
 
 def _tokenized(tokenizer: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, list[_Turn]]]:
     rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-    for group in sized_groups(rows, lambda row: sum(len(text) + 100 for text in row["texts"]), _ENCODED_AT_ONCE):
+    for group in sized_groups(rows, lambda row: sum(len(text) + 100 for text in row["texts"])):
         said = [turn for row in group for turn in zip(row["roles"], row["texts"])]
         ids, offsets = encoder_for(tokenizer).encode(pa.array([part for turn in said for part in render_turn(*turn)]))
         bounds = zip(*(offsets[part::3].tolist() for part in range(4)))

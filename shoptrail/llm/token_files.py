@@ -21,10 +21,10 @@ from shoptrail.llm.seekable import FrameReader, FrameWriter, task_file_name
 from shoptrail.llm.tasks import map_batches
 from shoptrail.llm.text import in_chunks, sized_groups, utf8
 from shoptrail.llm.tokenizing import encoder_for, read_tokenizer
-from shoptrail.session import task_count
+from shoptrail.session import setting, task_count
 from shoptrail.sources.folders import Folder
 
-_ENCODED_AT_ONCE = 6 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DOCUMENTS_PER_FILE = 1 << 18
 _INDEX = pa.schema({"doc_id": pa.int64(), "file": pa.string(), "frame": pa.int64(), "n_tokens": pa.int64()})
 _STORED = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
@@ -50,7 +50,9 @@ class TokenFiles:
         # The origin only lets a flood of one repeated row be cut into several ranges.
         rows = rows.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
         in_order = rows.repartitionByRange("doc_id", "digest", "origin").sortWithinPartitions("doc_id", "digest")
-        map_batches(in_order, write_files, _INDEX).write.parquet(self._index_path)
+        # Both the JVM and the worker hold a batch outside the heap, where the tokenizer needs the room.
+        with setting(self._spark, _ARROW_BATCH_BYTES, "4m"):
+            map_batches(in_order, write_files, _INDEX).write.parquet(self._index_path)
 
     def index(self) -> DataFrame:
         return self._spark.read.parquet(self._index_path)
@@ -73,7 +75,7 @@ def _write_files(
     folder: str, tokenizer: str, end_id: int, file_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def encoded() -> Iterator[tuple[int | None, np.ndarray]]:
-        for chunk in in_chunks(batches, "text", _ENCODED_AT_ONCE):
+        for chunk in in_chunks(batches, "text"):
             ids, offsets = encoder_for(tokenizer).encode(chunk["text"])
             yield from zip(chunk["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]))
 

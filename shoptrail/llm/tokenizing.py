@@ -3,19 +3,22 @@
 import json
 import os
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, lru_cache, partial, reduce
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
 from shoptrail.llm.arrays import cut_binary, join_binary, offsets_of
-from shoptrail.llm.text import in_chunks
+from shoptrail.llm.text import in_chunks, join_hashes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_BYTES = 16 << 20
+REMEMBERED_PIECES = 1 << 20
+# A remembered piece is shorter than its key, and has at most so many ids.
+_KEY_BYTES, _MOST_IDS = 24, 11
 _BYTES_PER_CALL = 1 << 15
 
 
@@ -34,7 +37,9 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode`` without added special tokens, padding or truncation.
 
     A byte-level tokenizer never joins a visible character with the white space after it. So texts are cut at such
-    places, and the tokenizer sees each different piece only once. Any other tokenizer gets whole texts.
+    places, and the tokenizer sees only the pieces that aren't remembered. Any other tokenizer gets whole texts.
+
+    The memory is a table of fixed size, in which a piece has one slot and takes it from whichever piece was there.
     """
 
     def __init__(self, definition: str):
@@ -47,7 +52,8 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-        self._pieces = self._ids = pa.array([], pa.binary())
+        slot = [("key", "<u8", _KEY_BYTES // 8), ("count", self.dtype), ("ids", self.dtype, _MOST_IDS)]
+        self._memory = np.zeros(REMEMBERED_PIECES, slot)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's begin. No text may be null."""
@@ -58,17 +64,8 @@ class Encoder:
             is_cut[_word_ends(content)] = True
         cuts = np.flatnonzero(is_cut)
 
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, cut_binary(content, cuts)]).dictionary_encode()
-        new = in_chunks([pa.record_batch({"piece": coded.dictionary[known:]})], "piece", _BYTES_PER_CALL)
-        piece_ids = pa.concat_arrays([self._ids, *(self._encode_each(chunk["piece"]) for chunk in new)])
-        ids, piece_offsets = join_binary(piece_ids.take(coded.indices[known:]), self.dtype)
-
-        # Frequent pieces turn up early, so the latest ones are forgotten first.
-        self._pieces = coded.dictionary
-        while self._pieces.nbytes > REMEMBERED_BYTES:
-            self._pieces = self._pieces[: len(self._pieces) * 9 // 10]
-        self._ids = piece_ids[: len(self._pieces)]
+        coded = cut_binary(content, cuts).dictionary_encode()
+        ids, piece_offsets = join_binary(self._ids_of(coded.dictionary).take(coded.indices), self.dtype)
         return ids, piece_offsets[np.searchsorted(cuts, text_offsets)]
 
     def decoder(self, ids: np.ndarray) -> Callable[[Iterable[Sequence[int]]], str]:
@@ -92,12 +89,47 @@ class Encoder:
             table[number] = token.encode() if number in added else token.translate(invisible).encode("latin-1")
         return pa.array(table, pa.large_binary())
 
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each of some different pieces."""
+        keys = _keys_of(pieces)
+        slots = (reduce(join_hashes, keys.T) % np.uint64(len(self._memory))).astype(np.intp)
+        found = self._memory.take(slots)
+        is_new = (found["key"] != keys).any(axis=1)
+        counts = np.where(is_new, 0, found["count"])
+        recalled = cut_binary(found["ids"][np.arange(_MOST_IDS) < counts[:, None]], offsets_of(counts))
+
+        calls = in_chunks([pa.record_batch({"piece": pieces.filter(is_new)})], "piece", _BYTES_PER_CALL)
+        both = pa.concat_arrays([recalled, *(self._encode_each(call["piece"]) for call in calls)])
+        self._remember(slots[is_new], keys[is_new], both[len(pieces) :])
+        return both.take(np.where(is_new, len(pieces) + np.cumsum(is_new) - 1, np.arange(len(pieces))))
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, encoded: pa.Array) -> None:
+        ids, offsets = join_binary(encoded, self.dtype)
+        entries, counts = np.empty(len(slots), self._memory.dtype), np.diff(offsets)
+        entries["key"], entries["count"], entries["ids"] = keys, counts, _padded(ids, offsets, _MOST_IDS)
+        fits = (keys.view(np.uint8)[:, -1] < _KEY_BYTES) & (counts <= _MOST_IDS)
+        self._memory.put(slots[fits], entries[fits])
+
     def _encode_each(self, pieces: pa.Array) -> pa.Array:
         texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
         ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return cut_binary(np.fromiter(chain.from_iterable(ids), self.dtype), offsets_of(list(map(len, ids))))
 
 
+def _padded(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The values between neighbouring offsets as rows of one width, cut off or filled up with zeros."""
+    windows = sliding_window_view(np.pad(values, (0, width)), width)
+    return windows[offsets[:-1]] * (np.arange(width) < np.diff(offsets)[:, None])
+
+
+def _keys_of(pieces: pa.Array) -> np.ndarray:
+    """Each piece's first bytes and then its length, as a row of 64-bit numbers. Short pieces never share a key."""
+    content, offsets = join_binary(pieces, np.uint8)
+    keys = _padded(content, offsets, _KEY_BYTES)
+    keys[:, -1] = np.minimum(np.diff(offsets), _KEY_BYTES)
+    return keys.view("<u8")
+
+
 def _encodes_word_by_word(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (

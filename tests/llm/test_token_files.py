@@ -50,12 +50,19 @@ def test_decoding_by_table_equals_the_tokenizers_own(tokenizer):
 
 @pytest.mark.parametrize("name", [tokenizing.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_forgetting_pieces_and_other_tokenizers_change_no_id(monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 300)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_PIECES", 30)
     encoder = Encoder(read_tokenizer(str(Path(os.environ["TOKENIZER_DIR"]) / name)))
     for text in (prose(seed % 3, 100) for seed in range(5)):
         assert encoded(encoder, [text]) == [encoder.tokenizer.encode(text, add_special_tokens=False).ids]
 
 
+def test_pieces_that_differ_only_at_their_end_are_told_apart(tokenizer):
+    texts = [stem * times + end for stem in "a😀" for times in range(27) for end in ("", "b", "\x00", "\x18")]
+    encoder = encoder_for(read_tokenizer())
+    for text in texts * 2:
+        assert encoded(encoder, [text]) == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_a_file_follows_the_seekable_format_and_damage_stays_in_its_frame(tmp_path):
     path, contents = tmp_path / "with space.zst", [b"first", b"", os.urandom(500)]
     with FrameWriter(path.as_uri()) as file:
