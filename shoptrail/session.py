@@ -1,7 +1,8 @@
 """A Spark session set up for these jobs. They run on any other session as well."""
 
+import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,11 @@ SETTINGS = {
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SCAN_PARTITIONS = "spark.sql.files.minPartitionNum"
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+# A task that sorts or groups so many rows of a log needs a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 
 
 def build_session(
@@ -41,9 +47,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many partitions to use where Spark can't adapt their number: as configured, or else one per core."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, row_count: int = 0) -> int:
+    """How many partitions to use where Spark can't adapt their number: as configured, or else one per core.
+
+    It is more if ``row_count`` rows would otherwise exceed ``ROWS_PER_TASK``.
+    """
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    return max(configured, math.ceil(row_count / ROWS_PER_TASK))
 
 
 @contextmanager
@@ -58,3 +68,28 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+@contextmanager
+def all_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change several settings of the session for the length of a block."""
+    with ExitStack() as changes:
+        for name, value in values.items():
+            changes.enter_context(setting(spark, name, value))
+        yield
+
+
+def sized_for(spark: SparkSession, row_count: int, row_bytes: int = 32) -> AbstractContextManager[None]:
+    """Split the scans and shuffles that run in a block so that a task gets about ``ROWS_PER_TASK`` of ``row_count``.
+
+    Spark merges small partitions but never splits those of an aggregation or a window, so with a fixed number of
+    them a task's memory grows with the input. ``row_bytes`` is roughly what a row takes in a shuffle, and keeps Spark
+    from merging the partitions again. A session that has enough partitions is left alone.
+    """
+    tasks = task_count(spark, row_count)
+    if tasks == task_count(spark):
+        return nullcontext()
+    merged_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_MERGED_BYTES))
+    sizes = {name: max(tasks, int(spark.conf.get(name, None) or 0)) for name in (SHUFFLE_PARTITIONS, _SCAN_PARTITIONS)}
+    sizes[_MERGED_BYTES] = min(merged_bytes, ROWS_PER_TASK * row_bytes)
+    return all_settings(spark, {name: str(size) for name, size in sizes.items()})

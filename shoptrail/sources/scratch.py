@@ -49,9 +49,9 @@ def _fresh_folder(parent: Folder) -> Folder:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
-    """A new folder in the shared one, which is removed with its contents at the end of a block."""
-    folder = NewFolder(Folder(spark, shared_root(spark)))
+def scratch_folder(spark: SparkSession, parent: Folder | None = None) -> Iterator[Folder]:
+    """A new folder in ``parent`` or the shared one, which is removed with its contents at the end of a block."""
+    folder = NewFolder(parent or Folder(spark, shared_root(spark)))
     try:
         yield folder
     finally:

@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 from shoptrail.concurrency import together
 from shoptrail.functions.rendering import joined_name
 from shoptrail.functions.times import MINUTE, span_number
-from shoptrail.operators.joins import asof_join, lookup
+from shoptrail.operators.joins import asof_join, fits_broadcast, lookup
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.plans.ad_bans import COUNTER, STANDARD_RULE, BanRule
 from shoptrail.sources.batch_tables import HistoryTable, KeyedTable
 from shoptrail.sources.folders import Folder
-from shoptrail.sources.scratch import cached
+from shoptrail.sources.scratch import cached, scratch_folder, written
 from shoptrail.streaming.gate import Gate, GatedBatch, Output, publish
 from shoptrail.streaming.totals import ClickTotals
 
 _SLICE_TICKS = 20_000
 _COUNTER_KEY = ["event_day", "counter_field"]
+_JUDGED_BY = ["record_id", "arrival_time", "tick", "reject_reason", *COUNTER]
 _BAN_SCHEMA = "userid string, period string, ban_tick bigint"
 
 
@@ -101,11 +102,15 @@ class LedgerGate(Gate):
             cached(self._repeated_ids(records, batch_id)) as repeats,
             cached(self._standings(records, batch_id)) as standings,
             cached(self._near_limit(records, highest)) as near_limit,
+            scratch_folder(records.sparkSession, self.folder) as scratch,
         ):
-            marked = _mark_repeats(records, repeats)
-            placed = lookup(marked, standings, ["userid", "tick"], "left").fillna({"period": "", "listed": False})
+            needed = records.drop("counter_field", "minute") if outputs else records.select(*_JUDGED_BY)
+            placed = _with_standings(needed, standings).fillna({"period": "", "listed": False})
+            # Every later step and output reads these rows, and would otherwise shuffle the batch for both joins again.
+            placed = self._labelled(written(_mark_repeats(placed.drop("tick"), repeats), scratch))
             unlisted = placed.where("reject_reason IS NULL AND NOT listed AND NOT repeated")
-            bans = self._bans.upsert(self._find_bans(lookup(unlisted, near_limit, "counter_field")), batch_id)
+            decisive = written(self._decisive_ticks(lookup(unlisted, near_limit, "counter_field")), scratch)
+            bans = self._bans.upsert(self._find_bans(decisive), batch_id)
             judged = lookup(placed, bans, ["userid", "period"], "left").selectExpr(
                 "*", "if(reject_reason IS NULL, listed OR tick > coalesce(ban_tick, tick), NULL) AS dropped"
             )
@@ -116,7 +121,7 @@ class LedgerGate(Gate):
                     records.sparkSession,
                     partial(self._raised.upsert, self._with_carried(batch.admitted_totals(_COUNTER_KEY)), batch_id),
                     partial(totals.remember, admitted, batch_id),
-                    partial(self._seen.append, batch.records, batch_id),
+                    partial(self._seen.append, placed.where("NOT repeated"), batch_id),
                     partial(publish, batch, outputs),
                 )
 
@@ -153,16 +158,20 @@ class LedgerGate(Gate):
         near = raised.join(over, "counter_field")
         return near.selectExpr("counter_field", "shared", "counter_value - clicks AS start")
 
-    def _find_bans(self, clicks: DataFrame) -> DataFrame:
+    def _decisive_ticks(self, clicks: DataFrame) -> DataFrame:
+        """The ``count`` of clicks per counter, user and tick, for the ticks at which a period can end."""
+        ticks = clicks.groupBy("counter_field", "shared", "start", "userid", "period", "tick").count()
+        # A period is over by a counter's tick number threshold + 1, so even a robot leaves few rows.
+        return top_n_per_group(ticks, ["userid", "period", "counter_field"], ["tick"], self.rule.threshold + 1)
+
+    def _find_bans(self, ticks: DataFrame) -> DataFrame:
         """The ``ban_tick``, if any, that ends each period in which a user starts out unlisted.
 
         A running sum finds it, except for users whose counters depend on an earlier ban in the same batch: those
         with several periods, and those who share a counter.
         """
         threshold = self.rule.threshold
-        ticks = clicks.groupBy("counter_field", "shared", "start", "userid", "period", "tick").count()
-        # A period is over by a counter's tick number threshold + 1, so even a robot leaves few rows.
-        decisive = top_n_per_group(ticks, ["userid", "period", "counter_field"], ["tick"], threshold + 1).selectExpr(
+        decisive = ticks.selectExpr(
             "*",
             "bool_or(shared) OVER (PARTITION BY userid) AS shares",
             "min(period) OVER (PARTITION BY userid) != max(period) OVER (PARTITION BY userid) AS pardoned",
@@ -181,14 +190,24 @@ class LedgerGate(Gate):
         return plain.agg(F.expr("min(tick) AS ban_tick")).unionByName(followed)
 
 
+def _with_standings(records: DataFrame, standings: DataFrame) -> DataFrame:
+    """Add each record's standing, if any. Where few users have one, only their records are shuffled."""
+    users = standings.select("userid").distinct()
+    if fits_broadcast(standings) or not fits_broadcast(users, users.count()):
+        return lookup(records, standings, ["userid", "tick"], "left")
+    theirs, others = (records.join(F.broadcast(users), "userid", how) for how in ("left_semi", "left_anti"))
+    return lookup(theirs, standings, ["userid", "tick"], "left").unionByName(others, allowMissingColumns=True)
+
+
 def _mark_repeats(records: DataFrame, repeats: DataFrame) -> DataFrame:
     """Add ``repeated``, which is false only for a record's first delivery."""
-    first = records.withColumn("repeated", F.lit(False))
     if repeats.isEmpty():
-        return first
-    repeated = F.expr("earlier OR row_number() OVER (PARTITION BY record_id ORDER BY arrival_time) > 1")
-    again = records.join(repeats, "record_id").withColumn("repeated", repeated).drop("earlier")
-    return first.join(repeats, "record_id", "left_anti").unionByName(again)
+        return records.withColumn("repeated", F.lit(False))
+    repeated = "earlier"
+    if not repeats.where("NOT earlier").isEmpty():
+        repeated += " OR row_number() OVER (PARTITION BY record_id ORDER BY arrival_time) > 1"
+    known = records.join(repeats, "record_id", "left")
+    return known.withColumn("repeated", F.expr(f"earlier IS NOT NULL AND ({repeated})")).drop("earlier")
 
 
 def _ban_finder(threshold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
