@@ -99,3 +99,10 @@ def test_only_the_records_of_users_with_a_standing_are_shuffled(spark):
         placed = _with_standings(records, standings)
     assert "LeftAnti" in plan_of(placed)
     assert rows_of(placed) == [(None, 1, None), ("a", 1, True), ("a", 99, None), ("b", 1, None)]
+
+
+def test_many_sessions_are_sorted_in_more_tasks_and_counted_there(spark, awkward, at_scale, outgrow):
+    outgrow("user_visit_action", tasks=30)
+    matrix = pages.page_transition_matrix(spark, awkward)
+    assert "REPARTITION_BY_NUM" in plan_of(matrix) and "count(distinct" not in plan_of(matrix)
+    assert_matches_statement(matrix, "page_transition_matrix", awkward)
