@@ -4,13 +4,14 @@ This is the method of Blondel et al., "Fast unfolding of communities in large ne
 moves of a pass decided at once by a join and two aggregations.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import fits_broadcast, lookup
+from shoptrail.operators.skew import BusyKeys, find_busy_keys
 from shoptrail.sources.scratch import checkpoint, measured_checkpoint, scratch_folder, written
 
 # If all nodes moved at once, neighbours would swap communities forever.
@@ -33,14 +34,20 @@ class _Graph:
     """``links`` has the ``weight`` from every ``node`` to each ``neighbour`` and to itself.
 
     ``alone`` has every node's ``degree`` and makes it a ``community`` of its own, which gives ``modularity``.
+    Links run both ways, so the same ``hubs`` are busy at either end.
     """
 
     links: DataFrame
     alone: DataFrame
+    hubs: BusyKeys
     size: int
     total_degree: int
     modularity: float
 
+    def at(self, end: str, links: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Join links to a table with a row per node, by one of their ends."""
+        return lookup(links, nodes, end, row_count=self.size, busy=replace(self.hubs, keys=[end]))
+
 
 def find_communities(edges: DataFrame, start: DataFrame | None = None, min_gain: float = 0.002) -> Grouping:
     """Group the integer nodes of the edges ``(source, target, weight)``, whose direction doesn't matter.
@@ -49,7 +56,8 @@ def find_communities(edges: DataFrame, start: DataFrame | None = None, min_gain:
     communities join others, and then single nodes. Cycles go on until the modularity gains less than
     ``min_gain``. The result is never worse than the start.
     """
-    graph = _graph(edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)", "weight"))
+    ends = "source, target, weight, target, source, weight, source, source, 0L, target, target, 0L"
+    graph = _graph(edges.selectExpr(f"stack(4, {ends}) AS (node, neighbour, weight)"))
     members = graph.alone if start is None else checkpoint(graph.alone.drop("community").join(start, "node"))
     coarse = graph if start is None else _contract(graph, members)
     starting_modularity = coarse.modularity
@@ -75,11 +83,8 @@ def find_communities(edges: DataFrame, start: DataFrame | None = None, min_gain:
 
 
 def _graph(links: DataFrame) -> _Graph:
-    summed = checkpoint(
-        links.selectExpr("node", "stack(2, neighbour, weight, node, 0L) AS (neighbour, weight)")
-        .groupBy("node", "neighbour")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
+    """Add up links that run both ways and include one from every node to itself."""
+    summed = checkpoint(links.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight")))
     nodes, measures = measured_checkpoint(
         summed.groupBy("node").agg(
             F.expr("sum(weight) AS degree"), F.expr("sum(if(node = neighbour, weight, 0)) AS own")
@@ -88,16 +93,20 @@ def _graph(links: DataFrame) -> _Graph:
         total_degree="coalesce(sum(degree), 0)",
         modularity="coalesce(sum(own) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2), 0)",
     )
-    return _Graph(summed, nodes.selectExpr("node", "degree", "node AS community"), **measures)
+    alone = nodes.selectExpr("node", "degree", "node AS community")
+    [hubs] = [BusyKeys(["node"], {})] if fits_broadcast(alone, measures["size"]) else find_busy_keys(summed, ["node"])
+    return _Graph(summed, alone, hubs, **measures)
 
 
 def _contract(graph: _Graph, members: DataFrame) -> _Graph:
-    """The graph whose nodes are the communities."""
-    links = graph.links
+    """The graph whose nodes are the communities. Each link is looked up in one direction and then mirrored."""
+    links = graph.links.where("node <= neighbour")
     for end in ("node", "neighbour"):
         homes = members.selectExpr(f"node AS {end}", f"community AS {end}_community")
-        links = lookup(links, homes, end, row_count=graph.size)
-    return _graph(links.selectExpr("node_community AS node", "neighbour_community AS neighbour", "weight"))
+        links = graph.at(end, links, homes)
+    forth = "node_community, neighbour_community, weight"
+    back = "neighbour_community, node_community, if(node = neighbour, 0L, weight)"
+    return _graph(links.selectExpr(f"stack(2, {forth}, {back}) AS (node, neighbour, weight)"))
 
 
 def _settle(graph: _Graph, members: DataFrame, passes: int, seed: str) -> DataFrame:
@@ -111,15 +120,23 @@ def _move(graph: _Graph, members: DataFrame, seed: str) -> DataFrame:
     volumes = members.groupBy("community").agg(F.expr("sum(degree) AS volume"))
     homes = lookup(members, volumes, "community", row_count=graph.size)
     homes = homes.selectExpr("node AS neighbour", "community", "volume")
+    # One shuffle brings a node's links together for all that follows. A hub's are split by community.
     choices = (
-        lookup(graph.links, homes, "neighbour", row_count=graph.size)
+        graph.at("neighbour", graph.links, homes)
         .where(f"node = neighbour OR pmod(xxhash64(node, '{seed}'), 100) < {_MOVING_PERCENT}")
-        .groupBy("node", "community", "volume")
-        .agg(F.expr("sum(if(node = neighbour, 0, weight)) AS pull"), F.expr("bool_or(node = neighbour) AS is_home"))
+        .withColumn("part", graph.hubs.part("community"))
+        .selectExpr("node", "part", "community", "volume", "weight", "node = neighbour AS is_home")
+        .repartition("node", "part")
+        .groupBy("node", "part", "community", "volume")
+        .agg(F.expr("sum(if(is_home, 0, weight)) AS pull"), F.expr("bool_or(is_home) AS is_home"))
     )
+    parts = F.explode(F.sequence(F.lit(0), graph.hubs.task_count() - 1))
     gain = f"pull - degree / {graph.total_degree} * (volume - if(is_home, degree, 0))"
-    return (
-        lookup(choices, graph.alone.drop("community"), "node", row_count=graph.size)
-        .groupBy("node", "degree")
-        .agg(F.expr(f"max_by(community, ({gain}, is_home, community)) AS community"))
+    best = (
+        choices.join(graph.alone.select("node", "degree", parts.alias("part")), ["node", "part"])
+        .groupBy("node", "part")
+        .agg(F.expr("max(degree) AS degree"), F.expr(f"max(({gain} AS gain, is_home, community)) AS choice"))
     )
+    if graph.hubs:
+        best = best.groupBy("node").agg(F.expr("max(degree) AS degree"), F.expr("max(choice) AS choice"))
+    return best.select("node", "degree", "choice.community")

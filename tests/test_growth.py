@@ -106,3 +106,17 @@ def test_many_sessions_are_sorted_in_more_tasks_and_counted_there(spark, awkward
     matrix = pages.page_transition_matrix(spark, awkward)
     assert "REPARTITION_BY_NUM" in plan_of(matrix) and "count(distinct" not in plan_of(matrix)
     assert_matches_statement(matrix, "page_transition_matrix", awkward)
+
+
+def test_a_graph_with_a_hub_gets_the_same_communities_with_no_join_run_twice(spark, at_scale, probed_plans):
+    cliques = [range(start, start + 4) for start in (10, 20, 30)]
+    links = [(a, b, 9) for clique in cliques for a in clique for b in clique if a < b]
+    links += [(1, node, 3 if node < 20 else 1) for clique in cliques for node in clique] + [(20, 20, 2)]
+    edges = table_of(spark, links, "source bigint, target bigint, weight bigint")
+    homes = [(node, clique[0]) for clique in cliques for node in clique]
+    start = table_of(spark, [(1, 30), *homes], "node bigint, community bigint")
+    found = communities.find_communities(edges, start)
+    expected = [(1, 1), *((node, 1 if home == 10 else home) for node, home in homes)]
+    assert rows_of(found.members.select("node", "community")) == expected
+    assert found.modularity == pytest.approx(176 / 184 - (140**2 + 116**2 + 112**2) / 368**2)
+    assert not [plan for plan in probed_plans if "Join type" in plan]
