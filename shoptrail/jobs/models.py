@@ -15,6 +15,7 @@ from shoptrail.learning.segments import user_segments
 from shoptrail.learning.vectors import product_vectors
 from shoptrail.plans.actions import timed_actions
 from shoptrail.plans.ad_log import ad_clicks
+from shoptrail.session import sized_for
 from shoptrail.sources.tables import read_table, read_tables
 
 
@@ -35,9 +36,10 @@ def learn_product_recommendations(
     spark: SparkSession, source: str, *, cutoff: str = "2019-12-23", n: int = 10
 ) -> DataFrame:
     """Recommend to every user products that they haven't clicked yet, from the communities that they browse."""
-    actions = timed_actions(read_table(spark, source, "user_visit_action"))
-    earlier = actions.where(F.col("action_time") < dt.date.fromisoformat(cutoff).isoformat())
-    return recommend_products(earlier, n)
+    actions = read_table(spark, source, "user_visit_action")
+    earlier = timed_actions(actions).where(F.col("action_time") < dt.date.fromisoformat(cutoff).isoformat())
+    with sized_for(spark, actions.count()):
+        return recommend_products(earlier, n)
 
 
 def learn_user_segments(spark: SparkSession, source: str, *, segments: int = 8) -> DataFrame:

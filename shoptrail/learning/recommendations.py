@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.operators.sequences import Sequences
+from shoptrail.operators.skew import find_busy_keys
 from shoptrail.plans.networks import product_communities
 from shoptrail.plans.products import product_clicks
-from shoptrail.sources.scratch import checkpoint, counted_checkpoint
+from shoptrail.session import task_count
+from shoptrail.sources.scratch import checkpoint, counted_checkpoint, measured_checkpoint, written
 
 # Communities are named after products, whose ids are positive.
 _WHOLE_SHOP = 0
 _BLOCK = 10_000
+# Most users need only so many places of a chart, and that part of the charts is usually small enough to broadcast.
+_TOP_PLACES = 64
 
 
 def recommend_products(actions: DataFrame, n: int = 10) -> DataFrame:
@@ -26,20 +30,35 @@ def recommend_products(actions: DataFrame, n: int = 10) -> DataFrame:
 
     Products outside the user's communities follow by popularity, so everyone gets ``n``, or all that are left.
     """
-    clicked = checkpoint(product_clicks(actions).select("user_id", "product_id").distinct())
-    charts, entry_count = counted_checkpoint(_charts(clicked, product_communities(actions)))
-    tastes = (
-        lookup(clicked, charts.select("product_id", "chart"), "product_id", row_count=entry_count)
+    clicked = written(product_clicks(actions).select("user_id", "product_id").distinct())
+    busy_users, busy_products = find_busy_keys(clicked, ["user_id"], ["product_id"])
+    charts, sizes = measured_checkpoint(
+        _charts(clicked, product_communities(actions)), whole="count(*)", top=f"count_if(place <= {_TOP_PLACES})"
+    )
+    # Among a chart's first ``depth`` places, ``n`` must be new to the user.
+    tastes, wanted = measured_checkpoint(
+        lookup(clicked, charts.select("product_id", "chart"), "product_id", "inner", sizes["whole"], busy_products)
         .groupBy("user_id", "chart")
-        .agg(F.expr("count(*) AS taste"))
+        .agg(F.expr("count(*) AS taste"), F.expr(f"count(*) + {int(n)} AS depth")),
+        places="coalesce(sum(depth), 0)",
     )
+    top_places = tastes.selectExpr("*", f"explode(sequence(1, least(depth, {_TOP_PLACES}))) AS place")
+    top = lookup(top_places, charts.where(f"place <= {_TOP_PLACES}"), ["chart", "place"], row_count=sizes["top"])
+    lower = lookup(_lower_places(tastes), charts, ["chart", "place"], row_count=sizes["whole"])
+    score = f"if(chart = {_WHOLE_SHOP}, -place, taste * appeal) AS score"
+    # One shuffle brings a user's offers and clicks together. A busy user's are split by product.
     offers = (
-        lookup(_first_places(tastes, n), charts, ["chart", "place"], row_count=entry_count)
-        .groupBy("user_id", "product_id")
-        .agg(F.expr(f"max(if(chart = {_WHOLE_SHOP}, -place, taste * appeal)) AS score"))
-        .join(clicked, ["user_id", "product_id"], "left_anti")
+        top.unionByName(lower)
+        .selectExpr("user_id", "product_id", score, "false AS known")
+        .unionByName(clicked.selectExpr("*", "double(NULL) AS score", "true AS known"))
+        .withColumn("part", busy_users.part("product_id"))
+        .repartition(task_count(actions.sparkSession, wanted["places"]), "user_id", "part")
+        .groupBy("user_id", "part", "product_id")
+        .agg(F.expr("max(score) AS score"), F.expr("bool_or(known AND user_id IS NOT NULL) AS known"))
+        .where("score IS NOT NULL AND NOT known")
     )
-    best = top_n_per_group(offers, ["user_id"], [F.desc("score"), "product_id"], n)
+    best_first = [F.desc("score"), "product_id"]
+    best = top_n_per_group(top_n_per_group(offers, ["user_id", "part"], best_first, n), ["user_id"], best_first, n)
     return best.select("user_id", "rank", "product_id")
 
 
@@ -57,10 +76,11 @@ def _charts(clicked: DataFrame, communities: DataFrame) -> DataFrame:
     return ranked.selectExpr("chart", "place", "product_id", "fans / total AS appeal")
 
 
-def _first_places(tastes: DataFrame, n: int) -> DataFrame:
-    """For each user and chart, so many of the first places that ``n`` of them must be new to the user."""
+def _lower_places(tastes: DataFrame) -> DataFrame:
+    """For each user and chart, the places below the top ones down to ``depth``."""
     return (
-        tastes.selectExpr("*", f"explode(sequence(1, taste + {int(n)}, {_BLOCK})) AS block")
-        .repartition("user_id", "chart", "block")
-        .selectExpr("*", f"explode(sequence(block, least(block + {_BLOCK - 1}, taste + {int(n)}))) AS place")
+        tastes.where(f"depth > {_TOP_PLACES}")
+        .selectExpr("*", f"explode(sequence({_TOP_PLACES + 1}, depth, {_BLOCK})) AS block")
+        .repartition(task_count(tastes.sparkSession), "user_id", "chart", "block")
+        .selectExpr("* EXCEPT (block)", f"explode(sequence(block, least(block + {_BLOCK - 1}, depth))) AS place")
     )

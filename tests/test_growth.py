@@ -108,6 +108,18 @@ def test_many_sessions_are_sorted_in_more_tasks_and_counted_there(spark, awkward
     assert_matches_statement(matrix, "page_transition_matrix", awkward)
 
 
+def test_recommendations_reach_below_the_top_places_without_finding_tastes_twice(
+    spark, tmp_path, at_scale, probed_plans, monkeypatch
+):
+    monkeypatch.setattr(recommendations, "_TOP_PLACES", 3)
+    clicked = {1: range(1, 9), 2: range(1, 6), 3: range(1, 3), 4: [1]}
+    clicks = [action(None, user_id=user, click_product_id=item) for user, items in clicked.items() for item in items]
+    deliver(tmp_path, "user_visit_action", clicks)
+    offers = rows_of(models.learn_product_recommendations(spark, str(tmp_path), n=2))
+    assert offers == [(2, 1, 6), (2, 2, 7), (3, 1, 3), (3, 2, 4), (4, 1, 2), (4, 2, 3)]
+    assert not [plan for plan in probed_plans if "taste" in plan and "Join type" in plan]
+
+
 def test_a_graph_with_a_hub_gets_the_same_communities_with_no_join_run_twice(spark, at_scale, probed_plans):
     cliques = [range(start, start + 4) for start in (10, 20, 30)]
     links = [(a, b, 9) for clique in cliques for a in clique for b in clique if a < b]
