@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.plans.ad_bans import STANDARD_RULE, BanRule
+from shoptrail.session import sized_for
 from shoptrail.sources.broker import AD_TOPIC, as_ad_records, read_ad_topic
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import work_folder
 from shoptrail.sources.serving import KeyValueStore, ServingTable
-from shoptrail.sources.tables import read_fresh_table, read_table, read_tables, stream_table
+from shoptrail.sources.tables import count_rows, read_fresh_table, read_table, read_tables, stream_table
 from shoptrail.streaming import ad_monitors, outputs
 from shoptrail.streaming.app import TREND_MINUTES, AdApp
 from shoptrail.streaming.conversion import OrderConversion
@@ -34,8 +35,12 @@ BYTES_PER_BATCH = 256 * 2**30
 def _follow_ad_log(
     source: str, folder: Folder, pace: Pace, start: Callable[[DataFrame, str | None], Iterable[StreamingQuery]]
 ) -> None:
+    record_count = count_rows(folder.spark, source, "ads_log")
     for records, every in replay_ad_log(source, folder, pace):
-        run_to_end(*start(records, every))
+        # A query keeps the settings that it starts with, for its state and for the work of every batch.
+        with sized_for(folder.spark, record_count):
+            queries = list(start(records, every))
+        run_to_end(*queries)
 
 
 def _run_gate(source: str, gate: Gate, pace: Pace, *kept: Output) -> None:

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Reporting the number of keys in the state would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # All partitions of the state on an executor share one memory budget, however many they are.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     # Micro-batches build their plans anew, and recording call sites slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs checkpoint every pass; Spark drops each one when nothing needs it any more.

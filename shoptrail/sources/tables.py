@@ -28,6 +28,13 @@ def read_fresh_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return read_table(spark, source, table)
 
 
+def count_rows(spark: SparkSession, source: str, table: str) -> int:
+    """How many rows a table has now; none if its folder is yet to be delivered."""
+    if not source.startswith(CATALOG_PREFIX) and not Folder(spark, _path(source, table)).exists():
+        return 0
+    return read_fresh_table(spark, source, table).count()
+
+
 def read_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:
     """Scan several input tables of one source."""
     return [read_table(spark, source, table) for table in tables]

@@ -6,11 +6,12 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.session import SHUFFLE_PARTITIONS, setting, task_count
+from shoptrail.session import SETTINGS, SHUFFLE_PARTITIONS, all_settings, setting, task_count
 from shoptrail.sources.folders import Folder
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _ENCODED_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
+_STATE_ON_DISK = {name: value for name, value in SETTINGS.items() if ".stateStore." in name}
 _STARTING = Lock()
 
 
@@ -38,7 +39,10 @@ def start_batches(
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query keeps the partitions that it first starts with, and Spark's default of 200 suits hardly any cluster.
     with _STARTING, setting(spark, SHUFFLE_PARTITIONS, str(task_count(spark))):
-        return writer.option("checkpointLocation", (folder / "progress").path).start()
+        # State never expires here, and Spark's default store would keep all of it on the executors' heaps.
+        unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+        with all_settings(spark, unset):
+            return writer.option("checkpointLocation", (folder / "progress").path).start()
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

@@ -120,6 +120,19 @@ def test_recommendations_reach_below_the_top_places_without_finding_tastes_twice
     assert not [plan for plan in probed_plans if "taste" in plan and "Join type" in plan]
 
 
+def test_a_long_log_spreads_its_distinct_clicks_over_more_state_on_disk(spark, awkward, outgrow, folder):
+    outgrow("ads_log")
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    clicks = streams.stream_dedup_ad_clicks(plain, awkward, target=folder.path)
+    assert_matches_statement(clicks, "stream_dedup_ad_clicks", awkward)
+    assert len(list(Path(folder.path).glob("progress/state/0/*/1.changelog"))) == TASKS
+
+
+def test_a_log_that_is_yet_to_be_delivered_has_no_rows(spark, tmp_path):
+    assert count_rows(spark, str(tmp_path), "ads_log") == 0
+
+
 def test_a_graph_with_a_hub_gets_the_same_communities_with_no_join_run_twice(spark, at_scale, probed_plans):
     cliques = [range(start, start + 4) for start in (10, 20, 30)]
     links = [(a, b, 9) for clique in cliques for a in clique for b in clique if a < b]
