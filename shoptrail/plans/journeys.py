@@ -27,10 +27,8 @@ def top_page_paths(actions: DataFrame, length: int = 4, n: int = 100) -> DataFra
         page_steps(actions)
         .where("NOT next_page <=> page_id")
         .with_neighbours(**leads)
-        .rows()
-        .where(f"page_{length - 1} IS NOT NULL")
-        .groupBy("page_id", *leads)
-        .agg(F.expr("count(*) AS occurrence_count"), F.expr("count(DISTINCT session_id) AS session_count"))
+        .tallied(lambda steps: steps.where(f"page_{length - 1} IS NOT NULL"), ["page_id", *leads])
+        .withColumnsRenamed({"total": "occurrence_count", "key_count": "session_count"})
         .select(F.concat_ws("-", "page_id", *leads).alias("path"), "occurrence_count", "session_count")
     )
     return top_n(paths, [F.desc("occurrence_count"), "path"], n)

@@ -133,6 +133,13 @@ def test_a_log_that_is_yet_to_be_delivered_has_no_rows(spark, tmp_path):
     assert count_rows(spark, str(tmp_path), "ads_log") == 0
 
 
+def test_paths_are_counted_where_their_sessions_were_sorted(spark, awkward, at_scale, outgrow):
+    outgrow("user_visit_action", tasks=30)
+    paths = pages.top_page_paths(spark, awkward)
+    assert "REPARTITION_BY_NUM" in plan_of(paths) and "count(distinct" not in plan_of(paths)
+    assert_matches_statement(paths, "top_page_paths", awkward)
+
+
 def test_a_graph_with_a_hub_gets_the_same_communities_with_no_join_run_twice(spark, at_scale, probed_plans):
     cliques = [range(start, start + 4) for start in (10, 20, 30)]
     links = [(a, b, 9) for clique in cliques for a in clique for b in clique if a < b]
