@@ -9,11 +9,15 @@ from shoptrail.concurrency import together
 from shoptrail.plans import actions as action_plans
 from shoptrail.plans import quality
 from shoptrail.plans.actions import STANDARD_AUDIENCE, Audience
+from shoptrail.session import sized_for
 from shoptrail.sources.schemas import SHOP_TABLES
 from shoptrail.sources.scratch import work_folder
 from shoptrail.sources.tables import read_checked_table, read_table, read_tables
 from shoptrail.sources.targets import CatalogTarget, FolderTarget, open_target
 
+# Roughly what an action with all its columns takes in a shuffle.
+_ACTION_BYTES = 128
+
 
 def warehouse_load(
     spark: SparkSession, source: str, *, database: str | None = None, location: str | None = None, preview: int = 0
@@ -70,5 +74,6 @@ def action_dedup_refile(spark: SparkSession, source: str, *, target: str | None
     """
     actions = read_table(spark, source, "user_visit_action")
     kept = quality.with_filing_day(actions.distinct())
-    stored = FolderTarget(work_folder(spark, target)).replace_partitions("refiled_actions", kept, "action_day")
+    with sized_for(spark, actions.count(), _ACTION_BYTES):
+        stored = FolderTarget(work_folder(spark, target)).replace_partitions("refiled_actions", kept, "action_day")
     return quality.refiling_summary(actions, stored)

@@ -140,6 +140,13 @@ def test_paths_are_counted_where_their_sessions_were_sorted(spark, awkward, at_s
     assert_matches_statement(paths, "top_page_paths", awkward)
 
 
+def test_a_long_log_is_refiled_in_more_tasks(spark, awkward, outgrow):
+    outgrow("user_visit_action")
+    days, tasks = with_widest_stage(spark, warehouse.action_dedup_refile, awkward)
+    assert tasks >= TASKS
+    assert_matches_statement(days, "action_dedup_refile", awkward)
+
+
 def test_a_graph_with_a_hub_gets_the_same_communities_with_no_join_run_twice(spark, at_scale, probed_plans):
     cliques = [range(start, start + 4) for start in (10, 20, 30)]
     links = [(a, b, 9) for clique in cliques for a in clique for b in clique if a < b]
