@@ -147,6 +147,20 @@ def test_a_long_log_is_refiled_in_more_tasks(spark, awkward, outgrow):
     assert_matches_statement(days, "action_dedup_refile", awkward)
 
 
+def test_a_long_log_is_moderated_in_more_tasks(spark, awkward, outgrow, folder, monkeypatch):
+    outgrow("ads_log")
+    batch_tasks = []
+
+    def note_tasks(_, batch: GatedBatch) -> None:
+        batch_tasks.append(session.task_count(batch.records.sparkSession))
+
+    monkeypatch.setattr(streams.outputs.Preview, "update", note_tasks)
+    records, edits = (stored_rows(awkward, table) for table in ("ads_log", "blacklist_edits"))
+    expected = run_gate(records, edits, separator=" ").served(max(record["arrival_time"] for record in records))
+    assert_same_rows(rows_of(streams.moderated_ad_app(spark, awkward, target=folder.path)), expected)
+    assert batch_tasks == [TASKS]
+
+
 def test_a_graph_with_a_hub_gets_the_same_communities_with_no_join_run_twice(spark, at_scale, probed_plans):
     cliques = [range(start, start + 4) for start in (10, 20, 30)]
     links = [(a, b, 9) for clique in cliques for a in clique for b in clique if a < b]
