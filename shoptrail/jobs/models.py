@@ -23,7 +23,8 @@ def learn_click_fraud(spark: SparkSession, source: str, *, cutoff: str = "2020-0
     """Score every ad user for fraud from the verdicts on some, to catch those whom the daily limit misses."""
     records, verdicts = read_tables(spark, source, "ads_log", "fraud_reviews")
     known = verdicts.where(F.unix_seconds("reviewed_at") < epoch_second(dt.date.fromisoformat(cutoff)))
-    return fraud_scores(ad_clicks(records), known)
+    with sized_for(spark, records.count()):
+        return fraud_scores(ad_clicks(records), known)
 
 
 def learn_session_payment(spark: SparkSession, source: str, *, cutoff: str = "2019-12-16") -> DataFrame:

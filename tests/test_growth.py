@@ -161,6 +161,14 @@ def test_a_long_log_is_moderated_in_more_tasks(spark, awkward, outgrow, folder,
     assert batch_tasks == [TASKS]
 
 
+def test_behaviour_in_a_long_log_is_counted_in_more_tasks(spark, awkward, outgrow):
+    expected = rows_of(models.learn_click_fraud(spark, awkward))
+    outgrow("ads_log")
+    scores, tasks = with_widest_stage(spark, models.learn_click_fraud, awkward)
+    assert tasks == TASKS
+    assert_same_rows(rows_of(scores), expected)
+
+
 def test_a_graph_with_a_hub_gets_the_same_communities_with_no_join_run_twice(spark, at_scale, probed_plans):
     cliques = [range(start, start + 4) for start in (10, 20, 30)]
     links = [(a, b, 9) for clique in cliques for a in clique for b in clique if a < b]
