@@ -37,10 +37,10 @@ def _follow_ad_log(
 ) -> None:
     record_count = count_rows(folder.spark, source, "ads_log")
     for records, every in replay_ad_log(source, folder, pace):
-        # A query keeps the settings that it starts with, for its state and for the work of every batch.
+        # A query copies the settings when it starts, but splits each batch's files by those of this session.
+        # So they must hold until it ends, or the tasks that read and count the records would grow with the log.
         with sized_for(folder.spark, record_count):
-            queries = list(start(records, every))
-        run_to_end(*queries)
+            run_to_end(*start(records, every))
 
 
 def _run_gate(source: str, gate: Gate, pace: Pace, *kept: Output) -> None:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail import session
 from shoptrail.jobs import models, pages, streams, warehouse
@@ -161,6 +162,30 @@ def test_a_long_log_is_moderated_in_more_tasks(spark, awkward, outgrow, folder,
     assert batch_tasks == [TASKS]
 
 
+def test_a_long_log_is_streamed_in_small_tasks(spark, awkward, outgrow, tmp_path, folder, monkeypatch):
+    outgrow("ads_log")
+    records, edits = (stored_rows(awkward, table) for table in ("ads_log", "blacklist_edits"))
+    deliver(tmp_path, "blacklist_edits", edits)
+    for part in range(TASKS):
+        deliver(tmp_path, "ads_log", records[part::TASKS])
+    task_rows, advance = [], LedgerGate._advance
+
+    def note_rows(gate: LedgerGate, batch: DataFrame, *others) -> None:
+        task_rows.extend(count for _, count in batch.groupBy(F.spark_partition_id()).count().collect())
+        advance(gate, batch, *others)
+
+    monkeypatch.setattr(LedgerGate, "_advance", note_rows)
+    # As on a single core, where Spark would pack all these files into one task.
+    with session.setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        before = spark.conf.getAll
+        entries = streams.moderated_ad_app(spark, str(tmp_path), target=folder.path)
+        assert spark.conf.getAll == before
+    assert sum(task_rows) == len(records)
+    assert max(task_rows) <= session.ROWS_PER_TASK
+    expected = run_gate(records, edits, separator=" ").served(max(record["arrival_time"] for record in records))
+    assert_same_rows(rows_of(entries), expected)
+
+
 def test_behaviour_in_a_long_log_is_counted_in_more_tasks(spark, awkward, outgrow):
     expected = rows_of(models.learn_click_fraud(spark, awkward))
     outgrow("ads_log")
